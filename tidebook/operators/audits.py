@@ -2,7 +2,6 @@
 
 from collections.abc import Mapping, Sequence
 from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,8 +9,8 @@ from pyspark.sql import functions as F
 from tidebook.functions.amounts import SIDES, on_side
 from tidebook.functions.clock import MICROS, micros_between, period_start, shifted, utc_date
 from tidebook.operators.kpis import window_of
-from tidebook.operators.markets import with_settings
-from tidebook.operators.quality import LEVEL_RULES, VALID_PRICE, VALID_SIDE, VALID_SIZE, band_rule
+from tidebook.operators.markets import with_default_settings, with_settings
+from tidebook.operators.quality import LEVEL_RULES, VALID_PRICE, VALID_SIDE, VALID_SIZE, any_failed
 from tidebook.operators.quantiles import exact_quantiles
 from tidebook.operators.series import with_previous
 from tidebook.operators.snapshots import LEVEL, SNAPSHOT, price_ranges, timed
@@ -64,16 +63,17 @@ def ticker_faults(ticks: DataFrame, markets: DataFrame) -> DataFrame:
 
 def book_faults(book: DataFrame, window_seconds: int, bands: Sequence[PriceBand] = CORE_BANDS) -> DataFrame:
     """Per symbol in ``bands`` and window of landing time, the rows that silver drops or warns about."""
-    dropped = reduce(or_, (rule.failed for rule in LEVEL_RULES))
+    dropped = any_failed(LEVEL_RULES)
     faults = {
         "bad_price": VALID_PRICE.failed,
         "bad_size": VALID_SIZE.failed,
         "bad_side": VALID_SIDE.failed,
         "dropped": dropped,
-        "warned": ~dropped & reduce(or_, (band_rule(band).failed for band in bands)),
+        "warned": ~dropped & F.col("out_of_band"),
     }
     return (
-        book.where(F.col("symbol").isin([band.symbol for band in bands]))
+        with_default_settings(book, bands)
+        .where("enabled")
         .groupBy("symbol", window_of("landed_at", window_seconds))
         .agg(F.count("*").alias("row_count"), *(F.count_if(fault).alias(name) for name, fault in faults.items()))
     )

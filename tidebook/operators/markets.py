@@ -2,10 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidebook.operators.quality import LEVEL_RULES, WARN, Rule
+from tidebook.operators.quality import LEVEL_RULES, WARN, Rule, any_failed, band_rule
 from tidebook.schemas import AMOUNT
 from tidebook.settings import CORE_BANDS, WHALE_NOTIONAL, PriceBand
 
@@ -17,19 +17,15 @@ MARKET_RULES = (
 )
 
 
-def default_markets(spark: SparkSession, bands: Sequence[PriceBand] = CORE_BANDS) -> DataFrame:
-    """A settings table that enables the markets in ``bands``."""
-    rows = (
-        F.struct(
-            F.lit(band.symbol).alias("symbol"),
-            F.lit(True).alias("enabled"),
-            F.lit(band.low).cast(AMOUNT).alias("min_price"),
-            F.lit(band.high).cast(AMOUNT).alias("max_price"),
-            F.lit(WHALE_NOTIONAL).cast(AMOUNT).alias("whale_threshold"),
-        )
-        for band in bands
+def with_default_settings(rows: DataFrame, bands: Sequence[PriceBand] = CORE_BANDS) -> DataFrame:
+    """The columns of ``with_settings`` where there is no settings table, only ``bands``."""
+    return rows.withColumns(
+        {
+            "enabled": F.col("symbol").isin([band.symbol for band in bands]),
+            "whale_threshold": F.lit(WHALE_NOTIONAL),
+            "out_of_band": any_failed([band_rule(band) for band in bands]),
+        }
     )
-    return spark.range(1, numPartitions=1).select(F.inline(F.array(*rows)))
 
 
 def with_settings(rows: DataFrame, markets: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
-from operator import and_
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -58,6 +58,11 @@ def book_rules(bands: Sequence[PriceBand] = CORE_BANDS) -> tuple[Rule, ...]:
 BOOK_RULES = book_rules()
 
 
+def any_failed(rules: Sequence[Rule]) -> Column:
+    """Whether a row fails at least one of ``rules``."""
+    return reduce(or_, (rule.failed for rule in rules), F.lit(False))
+
+
 def passing(rows: DataFrame, rules: Sequence[Rule] = BOOK_RULES) -> DataFrame:
     """The rows that meet every drop rule. The conditions stay plain, so they reach the scan."""
     conditions = (F.expr(rule.condition) for rule in rules if rule.action == DROP)

@@ -5,9 +5,9 @@ folder's owner to expire. Files that land while it runs are not part of it and s
 """
 
 import uuid
+from collections import defaultdict
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
-from itertools import groupby
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,6 +22,7 @@ TARGET_FILE_BYTES = 128 * 1024 * 1024
 COMPACTED_PREFIX = "compacted-"
 UNCOMPACTED_FILES = "part-*"
 
+_FOLDER = "_compaction"
 _PLAN_SCHEMA = "folder string, file string, uri string, piece bigint"
 _SWAP_THREADS = 8
 
@@ -32,7 +33,7 @@ def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES, written_before:
     The new files are complete before any old one moves. If the job stops while it swaps them, the next run
     finishes the swap first. Where a stream reads the folder, pass a ``written_before`` that it has reached.
     """
-    journal = Journal(table.location / "_compaction", lambda staged: _swap(table, staged))
+    journal = Journal(table.location / _FOLDER, lambda staged: _swap(table, staged))
     journal.apply(uuid.uuid4().hex, lambda staged: _stage(table, staged, target_bytes, written_before))
 
 
@@ -69,31 +70,31 @@ def _plan(table: Table, target_bytes: int, written_before: datetime | None) -> D
 def _stage(table: Table, staged: Location, target_bytes: int, written_before: datetime | None) -> None:
     _plan(table, target_bytes, written_before).write.parquet((staged / "plan").path)
     plan = _read_plan(table, staged)
-    files = plan.select("folder", "file").collect()
-    if not files:
-        return
-    rows = table.read_paths([(table.location / file.folder / file.file).path for file in files])
-    assigned = rows.withColumn("uri", F.col("_metadata.file_path")).join(plan, "uri")
-    grouped = assigned.repartition("folder", "piece")
-    table.as_stored(grouped).write.partitionBy(*table.partition_by).parquet((staged / "rows").path)
+    paths = [f"{table.path}/{folder}/{file}" for folder, file in plan.select("folder", "file").collect()]
+    if paths:
+        rows = table.read_paths(paths).withColumn("uri", F.col("_metadata.file_path")).join(plan, "uri")
+        layout = ("piece", *table.partition_by)
+        table.as_stored(rows, "piece").repartition(*layout).write.partitionBy(*layout).parquet((staged / "rows").path)
 
 
 def _swap(table: Table, staged: Location) -> None:
-    """Exchange the files partition by partition. Moves that have happened already are skipped."""
+    """Exchange each piece for the files that it replaces. Moves that have happened already are skipped."""
 
-    def swap_partition(folder: str, files: list[str]) -> None:
-        live, replaced = table.location / folder, table.location / "_compaction" / "replaced" / folder
+    def swap_piece(folder: str, piece: int, files: list[str]) -> None:
+        live, replaced = table.location / folder, table.location / _FOLDER / "replaced" / folder
         replaced.make_folder()
         for file in files:
             if (live / file).exists():
                 (live / file).move_to(replaced / file)
-        for new in (staged / "rows" / folder).children():
-            new.move_to(live / f"{COMPACTED_PREFIX}{new.name}")
+        for new in (staged / "rows" / f"piece={piece}" / folder).children():
+            new.move_to(live / f"{COMPACTED_PREFIX}{piece}-{new.name}")
 
-    files = sorted(_read_plan(table, staged).select("folder", "file").collect())
-    partitions = {folder: [file for _, file in group] for folder, group in groupby(files, lambda row: row.folder)}
+    pieces = defaultdict(list)
+    for folder, piece, file in _read_plan(table, staged).select("folder", "piece", "file").collect():
+        pieces[folder, piece].append(file)
     with ThreadPoolExecutor(_SWAP_THREADS) as pool:
-        list(pool.map(swap_partition, partitions, partitions.values()))
+        for swap in [pool.submit(swap_piece, *piece, files) for piece, files in pieces.items()]:
+            swap.result()
 
 
 def _read_plan(table: Table, staged: Location) -> DataFrame:

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from tidebook import schemas
-from tidebook.operators.markets import MARKET_RULES, default_markets, with_settings
+from tidebook.operators.markets import MARKET_RULES, with_default_settings, with_settings
 from tidebook.operators.quality import BOOK_RULES, Rule
 from tidebook.sources.files import Location
 from tidebook.sources.table import Table
@@ -58,7 +58,7 @@ class Lake:
 
     def with_settings(self, rows: DataFrame) -> DataFrame:
         """``rows`` with the settings of their market."""
-        return with_settings(rows, default_markets(self.spark) if self.markets is None else self.markets)
+        return with_default_settings(rows) if self.markets is None else with_settings(rows, self.markets)
 
     def gold(self) -> Gold:
         """The gold tables in use."""

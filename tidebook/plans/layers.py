@@ -19,7 +19,7 @@ from tidebook.plans.compaction import UNCOMPACTED_FILES
 from tidebook.plans.lake import Gold, Lake
 from tidebook.sources.table import Table
 from tidebook.streaming.gold import merge_days, merge_windows
-from tidebook.streaming.runner import append_stream, for_each_batch, wait_for
+from tidebook.streaming.runner import append_stream, for_each_batch, wait_for_all
 
 Step = Callable[[Lake, int | None], StreamingQuery]
 
@@ -91,7 +91,7 @@ def run_steps(lake: Lake, stages: Sequence[Sequence[Step]], every_seconds: int |
     if every_seconds is not None:
         stages = [[step for stage in stages for step in stage]]
     for stage in stages:
-        wait_for(*(step(lake, every_seconds) for step in stage))
+        wait_for_all(step(lake, every_seconds) for step in stage)
 
 
 def update_layers(lake: Lake, every_seconds: int | None = None) -> None:
@@ -131,8 +131,7 @@ def layer_volumes(lake: Lake) -> DataFrame:
 
 
 def _ready_for_rules(lake: Lake, bronze: DataFrame) -> DataFrame:
-    typed = enforce_types(bronze, schemas.BOOK)
-    return typed if lake.markets is None else lake.with_settings(typed)
+    return lake.with_settings(enforce_types(bronze, schemas.BOOK))
 
 
 def _take_landed(landing: Table, bronze: Table, every_seconds: int | None) -> StreamingQuery:

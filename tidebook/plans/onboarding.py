@@ -10,7 +10,6 @@ from tidebook.plans.lake import Lake
 from tidebook.plans.layers import daily_gold_step
 from tidebook.schemas import DATE_AND_SYMBOL
 from tidebook.session import broadcast_if_small
-from tidebook.streaming.runner import wait_for
 
 
 def backfill_markets(lake: Lake, bronze: DataFrame) -> None:
@@ -27,4 +26,4 @@ def backfill_markets(lake: Lake, bronze: DataFrame) -> None:
     stored = broadcast_if_small(silver.read().select(partition.alias("stored")).distinct())
     admitted = silver_book(lake.with_settings(bronze), lake.rules)
     silver.append_once(f"backfill-{uuid.uuid4().hex}", admitted.join(stored, partition == F.col("stored"), "left_anti"))
-    wait_for(daily_gold_step(lake))
+    daily_gold_step(lake).awaitTermination()

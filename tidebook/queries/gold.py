@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidebook.operators import history, kpis, trends
-from tidebook.operators.silver import silver_book
 from tidebook.plans import layers
 from tidebook.plans.lake import Lake
 from tidebook.plans.onboarding import backfill_markets
@@ -14,10 +13,9 @@ from tidebook.queries.inputs import SECOND_LOAD, Inputs, new_lake
 from tidebook.schemas import DAILY_GOLD, DATE_AND_SYMBOL, WINDOW_GOLD
 from tidebook.session import scratch_folder
 from tidebook.settings import CORE_SYMBOLS
-from tidebook.sources.replay import deliveries, split_at
+from tidebook.sources.replay import deliver
 from tidebook.sources.table import Table
 from tidebook.streaming.gold import merge_action, merge_days
-from tidebook.streaming.runner import wait_for
 
 
 def side_notional(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,19 +60,17 @@ def gold_orderbook_daily_metrics(spark: SparkSession, data_dir: str) -> DataFram
 def gold_orderbook_30s_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep 30-second gold up to date from the silver stream, as silver grows in several deliveries."""
     lake = new_lake(spark)
-    for delivery in deliveries(Inputs(spark, data_dir).book()):
-        lake.silver_book.append(silver_book(delivery))
-        wait_for(layers.window_gold_step(lake))
+    for _ in deliver(Inputs(spark, data_dir).core_silver(), lake.silver_book):
+        layers.window_gold_step(lake).awaitTermination()
     return lake.gold().windows.read().select(*WINDOW_GOLD)
 
 
 def gold_full_refresh(spark: SparkSession, data_dir: str, stale_from: datetime = SECOND_LOAD) -> DataFrame:
     """Rebuild both gold tables from all of silver, after they have missed everything from ``stale_from`` on."""
-    lake = new_lake(spark)
-    seen, missed = split_at(Inputs(spark, data_dir).core_silver(), "landed_at", [stale_from])
-    lake.silver_book.append(seen)
+    lake, silver = new_lake(spark), Inputs(spark, data_dir).core_silver()
+    lake.silver_book.append(silver.where(F.col("landed_at") < stale_from))
     layers.run_steps(lake, [layers.GOLD_STEPS])
-    lake.silver_book.append(missed)
+    lake.silver_book.append(silver.where(F.col("landed_at") >= stale_from))
     layers.refresh_gold(lake)
 
     gold = lake.gold()
@@ -85,9 +81,9 @@ def gold_daily_incremental(spark: SparkSession, data_dir: str, second_load: date
     """Store daily gold from a first load, merge in a second, and tell what that did to each row."""
     lake = new_lake(spark)
     daily = lake.gold().daily
-    first, second = split_at(lake.with_settings(Inputs(spark, data_dir).core_silver()), "landed_at", [second_load])
-    merge_days(daily, "first", first)
-    merge_days(daily, "second", second)
+    silver = lake.with_settings(Inputs(spark, data_dir).core_silver())
+    merge_days(daily, "first", silver.where(F.col("landed_at") < second_load))
+    merge_days(daily, "second", silver.where(F.col("landed_at") >= second_load))
     return daily.read().select(*DAILY_GOLD, merge_action("second"))
 
 

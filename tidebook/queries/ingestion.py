@@ -8,7 +8,7 @@ from tidebook.plans.compaction import TARGET_FILE_BYTES, compact, partition_file
 from tidebook.queries.inputs import Inputs, new_lake
 from tidebook.schemas import DATE_AND_SYMBOL, POLLED_BOOK, TOTAL_SIZE
 from tidebook.session import materialize, scratch_folder
-from tidebook.sources.replay import deliveries
+from tidebook.sources.replay import deliver
 from tidebook.sources.table import Table
 
 
@@ -84,8 +84,7 @@ def book_drift_rescue(spark: SparkSession, data_dir: str) -> DataFrame:
 def landing_compaction(spark: SparkSession, data_dir: str, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
     """Land the book in several appends, compact the folder, and sum up each partition's rows and files."""
     landing = Table(spark, scratch_folder(spark, "landing"), POLLED_BOOK, DATE_AND_SYMBOL)
-    for delivery in deliveries(Inputs(spark, data_dir).book()):
-        landing.append(delivery)
+    list(deliver(Inputs(spark, data_dir).book(), landing))
     before = materialize(partition_files(landing))
     compact(landing, target_bytes)
 

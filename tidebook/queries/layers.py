@@ -9,26 +9,23 @@ from tidebook.operators import silver
 from tidebook.plans import layers
 from tidebook.queries.inputs import SECOND_LOAD, Inputs, new_lake
 from tidebook.session import scratch_folder
-from tidebook.sources.replay import deliveries, split_at
+from tidebook.sources.replay import deliver, even_cuts
 from tidebook.sources.table import Table
-from tidebook.streaming.runner import wait_for
 
 
 def bronze_orderbook(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream order-book files into bronze as they land in several deliveries, each file exactly once."""
     lake = new_lake(spark)
-    for delivery in deliveries(Inputs(spark, data_dir).book()):
-        lake.book_landing.append(delivery)
-        wait_for(layers.bronze_book_step(lake))
+    for _ in deliver(Inputs(spark, data_dir).book(), lake.book_landing):
+        layers.bronze_book_step(lake).awaitTermination()
     return lake.bronze_book.read()
 
 
 def bronze_ticker(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream ticker files into bronze as they land in several deliveries, each file exactly once."""
     lake = new_lake(spark)
-    for delivery in deliveries(Inputs(spark, data_dir).ticks()):
-        lake.ticker_landing.append(delivery)
-        wait_for(layers.bronze_ticker_step(lake))
+    for _ in deliver(Inputs(spark, data_dir).ticks(), lake.ticker_landing):
+        layers.bronze_ticker_step(lake).awaitTermination()
     return lake.bronze_ticker.read()
 
 
@@ -80,8 +77,8 @@ def orderbook_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
 def ticker_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Carry the ticker responses to silver as they arrive, stopping and resuming halfway."""
     lake, inbox = new_lake(spark), _new_inbox(spark)
-    for delivery in deliveries(Inputs(spark, data_dir).table("ticker_responses"), "fetched_at", 2):
-        inbox.append(delivery)
+    responses = Inputs(spark, data_dir).table("ticker_responses")
+    for _ in deliver(responses, inbox, "fetched_at", even_cuts(responses, "fetched_at", 2)):
         layers.process_tickers(inbox.path, lake)
     return lake.silver_ticker.read()
 
@@ -100,8 +97,7 @@ def checkpoint_resume(spark: SparkSession, data_dir: str, stop_at: datetime = SE
     """Run bronze, silver and 30-second gold until ``stop_at``, land the rest, and restart all three."""
     lake = new_lake(spark)
     stages = [[layers.bronze_book_step], [layers.silver_book_step], [layers.window_gold_step]]
-    for delivery in split_at(Inputs(spark, data_dir).book(), "landed_at", [stop_at]):
-        lake.book_landing.append(delivery)
+    for _ in deliver(Inputs(spark, data_dir).book(), lake.book_landing, cuts=[stop_at]):
         layers.run_steps(lake, stages)
     return lake.gold().windows.read().select(*schemas.WINDOW_GOLD)
 

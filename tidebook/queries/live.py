@@ -17,7 +17,7 @@ from tidebook.sources.replay import replay
 from tidebook.sources.table import Table
 from tidebook.streaming import boards, dedup, gold, intent, monitor, whales
 from tidebook.streaming.merges import standing
-from tidebook.streaming.runner import wait_for
+from tidebook.streaming.runner import wait_for_all
 
 
 def late_data_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,7 +31,7 @@ def stream_gold_bounded_lateness(spark: SparkSession, data_dir: str) -> DataFram
     windows = gold.window_table(spark, scratch_folder(spark, "windows"))
     set_aside = gold.set_aside_table(spark, scratch_folder(spark, "set_aside"))
     for [book] in replay(Inputs(spark, data_dir).book()):
-        wait_for(*gold.stream_bounded_windows(silver_book(book), windows, set_aside))
+        wait_for_all(gold.stream_bounded_windows(silver_book(book), windows, set_aside))
     return windows.read().select("window_start", "symbol", *KPIS)
 
 
@@ -78,7 +78,7 @@ def stream_trades_at_walls(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trades that reach a whale wall within 30 seconds of its being seen."""
     inputs, matches = Inputs(spark, data_dir), whales.match_table(spark, scratch_folder(spark, "matches"))
     for book, ticks in replay(inputs.book(), inputs.ticks()):
-        wait_for(whales.stream_wall_matches(_valid(book), ticks, matches))
+        whales.stream_wall_matches(_valid(book), ticks, matches).awaitTermination()
     return matches.read().select(*whales.MATCHES)
 
 
@@ -100,5 +100,5 @@ def _run(
 ) -> DataFrame:
     table = table_at(history.sparkSession, scratch_folder(history.sparkSession, job.__name__))
     for [stream] in replay(history):
-        wait_for(job(prepare(stream), table))
+        job(prepare(stream), table).awaitTermination()
     return table.read()

@@ -18,9 +18,14 @@ _REQUIRED = {
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
-# Spark's defaults suit remote storage. On one machine, opening a file and listing a folder cost little.
+_DEFAULTS = {
+    # Writing a small batch costs time per file, not per byte, so it must not be coalesced into one task.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+}
+
+# Spark's own defaults suit remote storage. On one machine, opening a file and listing a folder cost little.
 _SINGLE_MACHINE_DEFAULTS = {
-    "spark.sql.files.openCostInBytes": str(256 * 1024),
+    "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
 }
 
@@ -45,11 +50,13 @@ def configure(spark: SparkSession) -> SparkSession:
     """Apply the settings that results depend on, and fill in the tuning that the user left unset."""
     for name, value in _REQUIRED.items():
         spark.conf.set(name, value)
+    defaults = dict(_DEFAULTS)
     if _on_one_machine(spark):
-        cores = str(spark.sparkContext.defaultParallelism)
-        for name, value in {**_SINGLE_MACHINE_DEFAULTS, "spark.sql.shuffle.partitions": cores}.items():
-            if spark.conf.get(name, None) is None:
-                spark.conf.set(name, value)
+        defaults |= _SINGLE_MACHINE_DEFAULTS
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    for name, value in defaults.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
     return spark
 
 

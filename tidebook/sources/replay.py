@@ -1,4 +1,4 @@
-"""Cut recorded history into the deliveries in which it arrived, to run it through a streaming job."""
+"""Deliver recorded history in the order in which it arrived, to run it through a streaming job."""
 
 from collections.abc import Iterator, Sequence
 from datetime import UTC, datetime
@@ -20,29 +20,22 @@ def even_cuts(rows: DataFrame, arrival: str, count: int = DELIVERIES) -> list[da
     return [datetime.fromtimestamp(cut, UTC) for cut in cuts]
 
 
-def split_at(rows: DataFrame, arrival: str, cuts: Sequence[datetime]) -> list[DataFrame]:
-    """Every row, unchanged, in exactly one delivery: before the first cut, between two, or after the last.
+def deliver(
+    rows: DataFrame, table: Table, arrival: str = "landed_at", cuts: Sequence[datetime] | None = None
+) -> Iterator[int]:
+    """Append ``rows`` to ``table``, unchanged, in deliveries that end at ``cuts``, and yield after each.
 
-    ``arrival`` names a timestamp column without nulls.
+    ``arrival`` names a timestamp column without nulls. The last delivery holds everything after the cuts.
     """
-    parts = []
-    for cut in sorted(cuts):
-        parts.append(rows.where(F.col(arrival) < cut))
-        rows = rows.where(F.col(arrival) >= cut)
-    return [*parts, rows]
-
-
-def deliveries(rows: DataFrame, arrival: str = "landed_at", count: int = DELIVERIES) -> list[DataFrame]:
-    """``rows`` as ``count`` deliveries of about the same size, in order of arrival."""
-    return split_at(rows, arrival, even_cuts(rows, arrival, count))
+    if cuts is None:
+        cuts = even_cuts(rows, arrival)
+    cuts_passed = sum(((F.col(arrival) >= cut).cast("int") for cut in cuts), F.lit(0))
+    return table.append_in_parts(rows, cuts_passed, len(cuts) + 1)
 
 
 def replay(*histories: DataFrame, arrival: str = "landed_at") -> Iterator[list[DataFrame]]:
-    """Write the next delivery of each history to a folder of its own, and yield streams of those folders."""
+    """Make the next delivery of each history to a folder of its own, and yield streams of those folders."""
     spark = histories[0].sparkSession
     inboxes = [Table(spark, scratch_folder(spark, "replay"), dict(rows.dtypes)) for rows in histories]
-    for parts in zip_longest(*(deliveries(rows, arrival) for rows in histories)):
-        for inbox, part in zip(inboxes, parts):
-            if part is not None:
-                inbox.append(part)
+    for _ in zip_longest(*(deliver(rows, inbox, arrival) for rows, inbox in zip(histories, inboxes))):
         yield [inbox.read_stream() for inbox in inboxes]

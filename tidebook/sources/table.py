@@ -1,11 +1,13 @@
 """A folder of Parquet files with a declared schema and partition layout."""
 
 import re
-from collections.abc import Callable, Sequence
+import uuid
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from datetime import date
 from functools import cached_property
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Row, SparkSession
 
 from tidebook.schemas import Schema, ddl
 from tidebook.session import cached, configure
@@ -21,8 +23,8 @@ _ESCAPED = re.compile(r"""[\x01-\x1f\x7f"#%'*/:=?\[\\\]^{]""")
 class Table:
     """Plain partitioned Parquet, readable by any engine. Bookkeeping lives in hidden subfolders.
 
-    A folder name cannot tell an empty symbol from a null one. Tables that are partitioned by symbol
-    therefore carry such symbols in ``symbol_text``, a column that is null in every other row.
+    Partition columns are text, integers or dates. A folder name cannot tell an empty symbol from a null one, so
+    tables that are partitioned by symbol carry it in ``symbol_text``, a column that is null in all other rows.
     """
 
     spark: SparkSession
@@ -54,7 +56,7 @@ class Table:
 
     def read_partitions(self, rows: DataFrame) -> DataFrame:
         """What is stored in the partitions that ``rows`` belong to."""
-        return self._read_folders(self._folders_of(rows))
+        return self._read_stored(self._partitions_of(rows))
 
     def read_stream(self, **options: str | int) -> DataFrame:
         """The table's files as they appear. ``options`` are those of Spark's file stream source."""
@@ -75,6 +77,15 @@ class Table:
         """Like ``append``, but a load that is attempted again adds nothing twice."""
         self._appends.apply(load_id, lambda staged: self._writer(rows).parquet(staged.path))
 
+    def append_in_parts(self, rows: DataFrame, part: Column, count: int) -> Iterator[int]:
+        """Write ``rows`` in one pass, then add those whose ``part`` is 0, 1 and so on, yielding after each."""
+        staged = self.location / "_parts" / uuid.uuid4().hex
+        self._writer(rows.withColumn("part", part), "part").parquet(staged.path)
+        for number in range(count):
+            _move_files(staged / f"part={number}", self.location, f"-{number}")
+            yield number
+        staged.remove()
+
     def rewrite(self, load_id: str, build: Callable[[], DataFrame]) -> None:
         """Replace, once per load, the partitions for which ``build`` returns rows.
 
@@ -86,23 +97,26 @@ class Table:
 
     def merge(
         self, load_id: str, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
-    ) -> None:
-        """Replace the partitions that ``changes`` touch with ``combine(stored, changes)``, once per load."""
+    ) -> list[Row]:
+        """Replace the partitions that ``changes`` touch with ``combine(stored, changes)``, once per load.
+
+        Returns the values of those partitions.
+        """
+        self.location.make_folder()
         with cached(changes):
-            folders = self._folders_of(changes)
-            if folders:
-                self.rewrite(load_id, lambda: combine(self._read_folders(folders), changes))
-            else:
-                self.location.make_folder()
+            partitions = self._partitions_of(changes)
+            if partitions:
+                self.rewrite(load_id, lambda: combine(self._read_stored(partitions), changes))
+        return partitions
 
     def recover(self) -> None:
         """Complete a load that was interrupted while it was being published."""
         self._appends.recover()
         self._rewrites.recover()
 
-    def as_stored(self, rows: DataFrame) -> DataFrame:
-        """``rows`` with exactly the columns and types of the table's files and folders."""
-        rows = self._conform(rows)
+    def as_stored(self, rows: DataFrame, *also: str) -> DataFrame:
+        """``rows`` with the columns and types of the table's files and folders, and the columns ``also``."""
+        rows = self._conform(rows, *also)
         if "symbol" not in self.partition_by:
             return rows
         return rows.selectExpr("*", f"IF(symbol IN ('', '{_NO_VALUE}'), symbol, NULL) AS symbol_text")
@@ -128,9 +142,9 @@ class Table:
             columns["symbol_text"] = "string"
         return ddl(columns | {name: self.schema[name] for name in self.partition_by})
 
-    def _conform(self, rows: DataFrame) -> DataFrame:
+    def _conform(self, rows: DataFrame, *also: str) -> DataFrame:
         configure(rows.sparkSession)
-        return rows.selectExpr(*(f"CAST(`{name}` AS {kind})" for name, kind in self.schema.items()))
+        return rows.selectExpr(*(f"CAST(`{name}` AS {kind})" for name, kind in self.schema.items()), *also)
 
     def _restore(self, stored: DataFrame) -> DataFrame:
         columns = {name: f"`{name}`" for name in self.schema}
@@ -138,34 +152,35 @@ class Table:
             columns["symbol"] = "coalesce(symbol, symbol_text) AS symbol"
         return stored.selectExpr(*columns.values())
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        # A rebalance gathers each partition in one task, but splits those that outgrow the advisory size.
-        rows = self.as_stored(rows)
+    def _writer(self, rows: DataFrame, *outer_partitions: str) -> DataFrameWriter:
+        rows = self.as_stored(rows, *outer_partitions)
         if self.partition_by:
-            rows = rows.hint("rebalance", *self.partition_by)
-        writer = rows.write.partitionBy(*self.partition_by)
+            # This gathers each partition in one task, but splits those that outgrow the advisory size.
+            rows = rows.hint("rebalance", *outer_partitions, *self.partition_by)
+        writer = rows.write.partitionBy(*outer_partitions, *self.partition_by)
         return writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
 
-    def _folders_of(self, rows: DataFrame) -> list[Location]:
-        values = rows.selectExpr(*(f"CAST(`{name}` AS string)" for name in self.partition_by)).distinct()
-        return [
-            self.location / "/".join(map(_folder_name, self.partition_by, partition))
-            for partition in values.collect()
-        ]
+    def _partitions_of(self, rows: DataFrame) -> list[Row]:
+        # One small row per folder: less than the file listing that Spark holds for any scan of them.
+        return rows.select(*self.partition_by).distinct().collect()
 
-    def _read_folders(self, folders: Sequence[Location]) -> DataFrame:
+    def _read_stored(self, partitions: Sequence[Row]) -> DataFrame:
+        names = {"/".join(map(_folder_name, self.partition_by, values)) for values in partitions}
+        folders = (self.location / name for name in sorted(names))
         return self.read_paths([folder.path for folder in folders if folder.exists()])
 
 
-def _folder_name(column: str, value: str | None) -> str:
-    return f"{column}=" + _ESCAPED.sub(lambda match: f"%{ord(match[0]):02X}", value or _NO_VALUE)
+def _folder_name(column: str, value: str | int | date | None) -> str:
+    text = _NO_VALUE if value in (None, "") else str(value)
+    return f"{column}=" + _ESCAPED.sub(lambda match: f"%{ord(match[0]):02X}", text)
 
 
-def _move_files(source: Location, target: Location) -> None:
-    """Move a staged tree into a table. File names are unique, so only folders can exist on both sides."""
+def _move_files(source: Location, target: Location, tag: str = "") -> None:
+    """Move a staged tree into a table. One job reuses its file names in each tree, so ``tag`` tells them apart."""
     for entry in source.children():
-        destination = target / entry.name
-        if "=" in entry.name and destination.exists():
-            _move_files(entry, destination)
+        if "=" not in entry.name:
+            entry.move_to(target / entry.name.replace(".", f"{tag}.", 1))
+        elif (target / entry.name).exists():
+            _move_files(entry, target / entry.name, tag)
         else:
-            entry.move_to(destination)
+            entry.move_to(target / entry.name)

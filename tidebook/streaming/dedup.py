@@ -31,7 +31,7 @@ TRADES = {
     "notional_value": NOTIONAL,
 }
 
-_TRADES_PER_RANGE_BITS = 23
+_TRADES_PER_RANGE_BITS = 20
 _TRADE_RANGES = 4_096
 
 

@@ -70,9 +70,9 @@ def stream_signals(silver: DataFrame, table: Table, every_seconds: int | None =
 
     def load(load_id: str, batch: DataFrame) -> None:
         totals = with_window_date(window_totals(batch)).select(*schema)
-        since = totals.agg(F.min("window_date")).first()[0]
-        if since is not None:
-            add_totals(windows, load_id, totals, DATED_WINDOW_KEYS, lambda summed: summed)
+        days = add_totals(windows, load_id, totals, DATED_WINDOW_KEYS)
+        if days:
+            since = min(day.window_date for day in days)
             table.rewrite(load_id, lambda: _signals_since(since, windows.read(), table.read()))
 
     return for_each_batch(silver, table, load, every_seconds)

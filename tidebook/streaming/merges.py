@@ -6,7 +6,7 @@ so these jobs keep their state in the table itself and touch only the partitions
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from tidebook.operators.kpis import add_up
@@ -15,14 +15,21 @@ from tidebook.sources.table import Table
 
 
 def add_totals(
-    table: Table, load_id: str, totals: DataFrame, keys: Sequence[str], finish: Callable[[DataFrame], DataFrame]
-) -> None:
-    """Add ``totals`` to those stored under the same ``keys``; ``finish`` derives the remaining columns."""
+    table: Table,
+    load_id: str,
+    totals: DataFrame,
+    keys: Sequence[str],
+    finish: Callable[[DataFrame], DataFrame] = lambda summed: summed,
+) -> list[Row]:
+    """Add ``totals`` to those stored under the same ``keys``, and return the partitions that changed.
+
+    ``finish`` derives the table's remaining columns from the sums.
+    """
 
     def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
         return finish(add_up(stored.select(*new.columns).unionByName(new), keys))
 
-    table.merge(load_id, totals, combine)
+    return table.merge(load_id, totals, combine)
 
 
 def replace_rows(table: Table, load_id: str, rows: DataFrame, keys: Sequence[str]) -> None:
@@ -40,7 +47,9 @@ def insert_unseen(table: Table, rows: DataFrame, keys: Sequence[str]) -> None:
     This needs no journal: after a stop, whatever was already written is recognised as seen.
     """
     with cached(rows):
-        table.append(rows.join(table.read_partitions(rows), list(keys), "left_anti"))
+        # The semi join lets Spark broadcast a small batch, which an anti join alone would not.
+        seen = table.read_partitions(rows).join(rows, list(keys), "left_semi")
+        table.append(rows.join(seen, list(keys), "left_anti"))
 
 
 def supersede(stored: DataFrame, current: DataFrame, keys: Sequence[str]) -> DataFrame:

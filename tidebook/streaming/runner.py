@@ -4,7 +4,7 @@ Every job takes ``every_seconds``. With a number it runs until it is stopped, at
 ``None`` it works off what has arrived and ends; started again, it goes on from its stored progress.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -32,10 +32,12 @@ def for_each_batch(
     return _start(writer.foreachBatch(lambda batch, number: load(f"batch-{number}", batch)), table, every_seconds)
 
 
-def wait_for(*queries: StreamingQuery) -> None:
-    """Block until all ``queries`` have ended. If one fails, stop the others and raise its error."""
-    running = list(queries)
+def wait_for_all(queries: Iterable[StreamingQuery]) -> None:
+    """Block until all ``queries`` have ended. If one fails, or fails to start, stop the others and raise."""
+    running: list[StreamingQuery] = []
     try:
+        for query in queries:
+            running.append(query)
         while running:
             running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
     finally:
