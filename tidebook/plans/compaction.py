@@ -4,58 +4,60 @@ Compaction deletes no data. The files that it replaces are kept under ``_compact
 folder's owner to expire. Files that land while it runs are not part of it and stay where they are.
 """
 
-import uuid
-from collections import defaultdict
-from concurrent.futures import ThreadPoolExecutor
-from datetime import datetime
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidebook.sources.files import Location
-from tidebook.sources.journal import Journal
+from tidebook.sources.files import Location, side_by_side
+from tidebook.sources.journal import Journal, one_off
 from tidebook.sources.table import Table
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
 # Compacted files hold rows that bronze has taken already, so they are named such that its stream skips them.
-COMPACTED_PREFIX = "compacted-"
-UNCOMPACTED_FILES = "part-*"
+COMPACTED_PREFIX = "~compacted-"
+UNCOMPACTED_FILES = "[!~]*"
 
 _FOLDER = "_compaction"
 _PLAN_SCHEMA = "folder string, file string, uri string, piece bigint"
-_SWAP_THREADS = 8
 
 
-def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES, written_before: datetime | None = None) -> None:
+def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES, catch_up: Callable[[], None] | None = None) -> None:
     """Rewrite the partitions that have several files under ``target_bytes``, without changing a row.
 
     The new files are complete before any old one moves. If the job stops while it swaps them, the next run
-    finishes the swap first. Where a stream reads the folder, pass a ``written_before`` that it has reached.
+    finishes the swap first. Where a stream reads the folder, ``catch_up`` must let it read all that has landed.
+    It is called after the files have been chosen, so that none is replaced unread.
     """
-    journal = Journal(table.location / _FOLDER, lambda staged: _swap(table, staged))
-    journal.apply(uuid.uuid4().hex, lambda staged: _stage(table, staged, target_bytes, written_before))
+
+    def stage(staged: Location) -> None:
+        _plan(table, target_bytes).write.parquet((staged / "plan").path)
+        if catch_up is not None:
+            catch_up()
+        _write_pieces(table, staged, target_bytes)
+
+    table.location.make_folder()
+    Journal(table.location / _FOLDER, lambda staged: _swap(table, staged)).apply(one_off("compaction"), stage)
 
 
 def partition_files(table: Table) -> DataFrame:
     """The number of data ``files`` in each partition."""
-    files = table.read().select(*table.partition_by, "_metadata.file_path")
-    return files.groupBy(*table.partition_by).agg(F.count_distinct("file_path").alias("files"))
+    files = table.read().select(*table.partition_by, "_metadata.file_name")
+    return files.groupBy(*table.partition_by).agg(F.count_distinct("file_name").alias("files"))
 
 
-def _plan(table: Table, target_bytes: int, written_before: datetime | None) -> DataFrame:
+def _plan(table: Table, target_bytes: int) -> DataFrame:
     """The files to replace, each with the ``piece`` of its partition that it goes into. No file is opened."""
     listing = table.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(table.path)
-    small = listing.where(F.col("length") < target_bytes)
-    if written_before is not None:
-        small = small.where(F.col("modificationTime") < written_before)
     depth = len(table.partition_by)
     partition = Window.partitionBy("folder")
     bytes_before = F.sum("length").over(partition.orderBy("file")) - F.col("length")
     # Without a new file there is nothing to gain, even if earlier output came out smaller than the target.
     anything_new = F.bool_or(~F.col("file").startswith(COMPACTED_PREFIX)).over(partition)
     return (
-        small.select(
+        listing.where(F.col("length") < target_bytes)
+        .select(
             F.array_join(F.slice(F.split("path", "/"), -depth - 1, depth), "/").alias("folder"),
             F.substring_index("path", "/", -1).alias("file"),
             F.col("_metadata.file_path").alias("uri"),
@@ -67,14 +69,15 @@ def _plan(table: Table, target_bytes: int, written_before: datetime | None) -> D
     )
 
 
-def _stage(table: Table, staged: Location, target_bytes: int, written_before: datetime | None) -> None:
-    _plan(table, target_bytes, written_before).write.parquet((staged / "plan").path)
+def _write_pieces(table: Table, staged: Location, target_bytes: int) -> None:
     plan = _read_plan(table, staged)
-    paths = [f"{table.path}/{folder}/{file}" for folder, file in plan.select("folder", "file").collect()]
-    if paths:
-        rows = table.read_paths(paths).withColumn("uri", F.col("_metadata.file_path")).join(plan, "uri")
-        layout = ("piece", *table.partition_by)
-        table.as_stored(rows, "piece").repartition(*layout).write.partitionBy(*layout).parquet((staged / "rows").path)
+    folders = [row.folder for row in plan.select("folder").distinct().collect()]
+    if not folders:
+        return
+    small_files = table.read_folders(folders).where(F.col("_metadata.file_size") < target_bytes)
+    rows = small_files.withColumn("uri", F.col("_metadata.file_path")).join(plan, "uri")
+    layout = ("piece", *table.partition_by)
+    table.as_stored(rows, "piece").repartition(*layout).write.partitionBy(*layout).parquet((staged / "rows").path)
 
 
 def _swap(table: Table, staged: Location) -> None:
@@ -89,12 +92,8 @@ def _swap(table: Table, staged: Location) -> None:
         for new in (staged / "rows" / f"piece={piece}" / folder).children():
             new.move_to(live / f"{COMPACTED_PREFIX}{piece}-{new.name}")
 
-    pieces = defaultdict(list)
-    for folder, piece, file in _read_plan(table, staged).select("folder", "piece", "file").collect():
-        pieces[folder, piece].append(file)
-    with ThreadPoolExecutor(_SWAP_THREADS) as pool:
-        for swap in [pool.submit(swap_piece, *piece, files) for piece, files in pieces.items()]:
-            swap.result()
+    pieces = _read_plan(table, staged).groupBy("folder", "piece").agg(F.collect_list("file"))
+    side_by_side(swap_piece, pieces.toLocalIterator(prefetchPartitions=True))
 
 
 def _read_plan(table: Table, staged: Location) -> DataFrame:

@@ -34,17 +34,26 @@ class Lake:
     """The tables under ``root``.
 
     Without ``markets``, silver admits the five core symbols under the nine default rules. With a settings
-    table it admits the enabled markets, each with its own price band and whale threshold.
+    table it admits the enabled markets, each with its own price band and whale threshold. ``rules`` take the
+    place of either set. ``files_per_batch`` makes the streams work off a backlog in batches of that size.
     """
 
-    def __init__(self, spark: SparkSession, root: str, markets: DataFrame | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        markets: DataFrame | None = None,
+        rules: Sequence[Rule] | None = None,
+        files_per_batch: int | None = None,
+    ):
         def table(name: str, schema: schemas.Schema, partition_by: Sequence[str] = ()) -> Table:
             return Table(spark, f"{root}/{name}", schema, partition_by)
 
         self.spark = spark
         self.root = root
         self.markets = markets
-        self.rules: Sequence[Rule] = BOOK_RULES if markets is None else MARKET_RULES
+        self.rules = rules or (BOOK_RULES if markets is None else MARKET_RULES)
+        self.files_per_batch = files_per_batch
 
         self.book_landing = table("landing/orderbook", schemas.BOOK, schemas.DATE_AND_SYMBOL)
         self.ticker_landing = table("landing/ticker", schemas.TICKER, schemas.DATE_AND_SYMBOL)
@@ -60,6 +69,12 @@ class Lake:
         """``rows`` with the settings of their market."""
         return with_default_settings(rows) if self.markets is None else with_settings(rows, self.markets)
 
+    def stream(self, table: Table, **options: str | int) -> DataFrame:
+        """The files of ``table`` as they appear, in batches of the lake's size."""
+        if self.files_per_batch is not None:
+            options["maxFilesPerTrigger"] = self.files_per_batch
+        return table.read_stream(**options)
+
     def gold(self) -> Gold:
         """The gold tables in use."""
         published = [folder for folder in self._generations.children() if (folder / _PUBLISHED).exists()]
@@ -70,9 +85,15 @@ class Lake:
         return self._generation(_latest(self._generations.children()) + 1)
 
     def layers(self) -> list[Table]:
-        """The six bronze, silver and gold tables."""
+        """Those of the six bronze, silver and gold tables that have been started."""
         gold = self.gold()
-        return [self.bronze_book, self.bronze_ticker, self.silver_book, self.silver_ticker, gold.daily, gold.windows]
+        tables = (self.bronze_book, self.bronze_ticker, self.silver_book, self.silver_ticker, gold.daily, gold.windows)
+        return _started(tables)
+
+    def create_views(self) -> None:
+        """Offer each stored table to Spark SQL as a view named like its folder. Call it again after an update."""
+        for table in (*self.layers(), *_started((self.rule_counts, self.quarantine))):
+            table.read().createOrReplaceTempView(table.location.name)
 
     def _generation(self, number: int) -> Gold:
         folder = self._generations / f"generation-{number}"
@@ -83,5 +104,9 @@ class Lake:
         )
 
 
+def _started(tables: Sequence[Table]) -> list[Table]:
+    return [table for table in tables if table.location.exists()]
+
+
 def _latest(generations: Sequence[Location]) -> int:
     return max((int(folder.name.removeprefix("generation-")) for folder in generations), default=0)

@@ -15,8 +15,9 @@ from tidebook import schemas
 from tidebook.operators.decode import decode_books, decode_ticks
 from tidebook.operators.quality import failing, rule_counts
 from tidebook.operators.silver import enforce_types, silver_book, silver_ticks
-from tidebook.plans.compaction import UNCOMPACTED_FILES
+from tidebook.plans.compaction import TARGET_FILE_BYTES, UNCOMPACTED_FILES, compact
 from tidebook.plans.lake import Gold, Lake
+from tidebook.sources.journal import Load
 from tidebook.sources.table import Table
 from tidebook.streaming.gold import merge_days, merge_windows
 from tidebook.streaming.runner import append_stream, for_each_batch, wait_for_all
@@ -24,63 +25,65 @@ from tidebook.streaming.runner import append_stream, for_each_batch, wait_for_al
 Step = Callable[[Lake, int | None], StreamingQuery]
 
 
-def store_silver_book(lake: Lake, load_id: str, bronze: DataFrame) -> None:
+def store_silver_book(lake: Lake, load: Load, bronze: DataFrame) -> None:
     """Append the rows that pass the rules to silver, and record how every rule fared."""
     rows = _ready_for_rules(lake, bronze)
-    lake.silver_book.append_once(load_id, silver_book(rows, lake.rules))
-    lake.rule_counts.append_once(load_id, rule_counts(rows, lake.rules).withColumn("load_id", F.lit(load_id)))
+    lake.silver_book.append_once(load, silver_book(rows, lake.rules))
+    lake.rule_counts.append_once(load, rule_counts(rows, lake.rules).withColumn("load_id", F.lit(str(load))))
 
 
-def store_quarantine(lake: Lake, load_id: str, polled: DataFrame) -> None:
+def store_quarantine(lake: Lake, load: Load, polled: DataFrame) -> None:
     """Set aside the rows that silver drops, with their ``poll_id`` and the rules that they failed."""
-    lake.quarantine.append_once(load_id, failing(_ready_for_rules(lake, polled), lake.rules))
+    lake.quarantine.append_once(load, failing(_ready_for_rules(lake, polled), lake.rules))
 
 
-def store_silver_ticks(lake: Lake, load_id: str, bronze: DataFrame) -> None:
+def store_silver_ticks(lake: Lake, load: Load, bronze: DataFrame) -> None:
     """Append ticks to silver."""
-    lake.silver_ticker.append_once(load_id, silver_ticks(bronze))
+    lake.silver_ticker.append_once(load, silver_ticks(bronze))
 
 
 def bronze_book_step(lake: Lake, every_seconds: int | None = None) -> StreamingQuery:
     """Append each newly landed order-book file to bronze."""
-    return _take_landed(lake.book_landing, lake.bronze_book, every_seconds)
+    landed = lake.stream(lake.book_landing, pathGlobFilter=UNCOMPACTED_FILES)
+    return append_stream(landed, lake.bronze_book, every_seconds)
 
 
 def bronze_ticker_step(lake: Lake, every_seconds: int | None = None) -> StreamingQuery:
     """Append each newly landed ticker file to bronze."""
-    return _take_landed(lake.ticker_landing, lake.bronze_ticker, every_seconds)
+    landed = lake.stream(lake.ticker_landing, pathGlobFilter=UNCOMPACTED_FILES)
+    return append_stream(landed, lake.bronze_ticker, every_seconds)
 
 
 def silver_book_step(lake: Lake, every_seconds: int | None = None) -> StreamingQuery:
     """Validate new bronze order-book rows into silver."""
-    load = partial(store_silver_book, lake)
-    return for_each_batch(lake.bronze_book.read_stream(), lake.silver_book, load, every_seconds)
+    store = partial(store_silver_book, lake)
+    return for_each_batch(lake.stream(lake.bronze_book), lake.silver_book, store, every_seconds)
 
 
 def silver_ticker_step(lake: Lake, every_seconds: int | None = None) -> StreamingQuery:
     """Enrich new bronze ticks into silver."""
-    load = partial(store_silver_ticks, lake)
-    return for_each_batch(lake.bronze_ticker.read_stream(), lake.silver_ticker, load, every_seconds)
+    store = partial(store_silver_ticks, lake)
+    return for_each_batch(lake.stream(lake.bronze_ticker), lake.silver_ticker, store, every_seconds)
 
 
 def daily_gold_step(lake: Lake, every_seconds: int | None = None, gold: Gold | None = None) -> StreamingQuery:
     """Add new silver rows to the days that they belong to."""
     table = (gold or lake.gold()).daily
 
-    def load(load_id: str, silver: DataFrame) -> None:
-        merge_days(table, load_id, lake.with_settings(silver))
+    def store(load: Load, silver: DataFrame) -> None:
+        merge_days(table, load, lake.with_settings(silver))
 
-    return for_each_batch(lake.silver_book.read_stream(), table, load, every_seconds)
+    return for_each_batch(lake.stream(lake.silver_book), table, store, every_seconds)
 
 
 def window_gold_step(lake: Lake, every_seconds: int | None = None, gold: Gold | None = None) -> StreamingQuery:
     """Add new silver rows to the 30-second windows that they belong to, however old those are."""
     table = (gold or lake.gold()).windows
 
-    def load(load_id: str, silver: DataFrame) -> None:
-        merge_windows(table, load_id, lake.with_settings(silver), F.col("whale_threshold"))
+    def store(load: Load, silver: DataFrame) -> None:
+        merge_windows(table, load, lake.with_settings(silver), F.col("whale_threshold"))
 
-    return for_each_batch(lake.silver_book.read_stream(), table, load, every_seconds)
+    return for_each_batch(lake.stream(lake.silver_book), table, store, every_seconds)
 
 
 GOLD_STEPS = (daily_gold_step, window_gold_step)
@@ -124,6 +127,12 @@ def refresh_gold(lake: Lake) -> Gold:
     return gold
 
 
+def compact_landing(lake: Lake, target_bytes: int = TARGET_FILE_BYTES) -> None:
+    """Merge the small files of both landing folders, after bronze has taken them. Stop the bronze steps first."""
+    for landing, step in ((lake.book_landing, bronze_book_step), (lake.ticker_landing, bronze_ticker_step)):
+        compact(landing, target_bytes, catch_up=partial(run_steps, lake, [[step]]))
+
+
 def layer_volumes(lake: Lake) -> DataFrame:
     """The stored rows of each of the six tables, per symbol."""
     parts = (table.read().select(F.lit(table.location.name).alias("table_name"), "symbol") for table in lake.layers())
@@ -134,16 +143,12 @@ def _ready_for_rules(lake: Lake, bronze: DataFrame) -> DataFrame:
     return lake.with_settings(enforce_types(bronze, schemas.BOOK))
 
 
-def _take_landed(landing: Table, bronze: Table, every_seconds: int | None) -> StreamingQuery:
-    return append_stream(landing.read_stream(pathGlobFilter=UNCOMPACTED_FILES), bronze, every_seconds)
-
-
 def _landing_step(responses_folder: str, decode: Callable[[DataFrame], DataFrame], landing: Table) -> Step:
-    def load(load_id: str, responses: DataFrame) -> None:
-        landing.append_once(load_id, decode(responses))
+    def store(load: Load, responses: DataFrame) -> None:
+        landing.append_once(load, decode(responses))
 
     def step(lake: Lake, every_seconds: int | None) -> StreamingQuery:
-        responses = Table(lake.spark, responses_folder, schemas.RESPONSE).read_stream()
-        return for_each_batch(responses, landing, load, every_seconds)
+        responses = lake.stream(Table(lake.spark, responses_folder, schemas.RESPONSE))
+        return for_each_batch(responses, landing, store, every_seconds)
 
     return step

@@ -1,7 +1,5 @@
 """Give newly enabled markets their history."""
 
-import uuid
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,6 +8,7 @@ from tidebook.plans.lake import Lake
 from tidebook.plans.layers import daily_gold_step
 from tidebook.schemas import DATE_AND_SYMBOL
 from tidebook.session import broadcast_if_small
+from tidebook.sources.journal import one_off
 
 
 def backfill_markets(lake: Lake, bronze: DataFrame) -> None:
@@ -20,10 +19,9 @@ def backfill_markets(lake: Lake, bronze: DataFrame) -> None:
     The 30-second table takes up the added rows with its next update.
     """
     silver = lake.silver_book
-    silver.location.make_folder()
     silver.recover()
     partition = F.struct(*DATE_AND_SYMBOL)
     stored = broadcast_if_small(silver.read().select(partition.alias("stored")).distinct())
     admitted = silver_book(lake.with_settings(bronze), lake.rules)
-    silver.append_once(f"backfill-{uuid.uuid4().hex}", admitted.join(stored, partition == F.col("stored"), "left_anti"))
+    silver.append_once(one_off("backfill"), admitted.join(stored, partition == F.col("stored"), "left_anti"))
     daily_gold_step(lake).awaitTermination()

@@ -9,10 +9,11 @@ from tidebook.operators import history, kpis, trends
 from tidebook.plans import layers
 from tidebook.plans.lake import Lake
 from tidebook.plans.onboarding import backfill_markets
-from tidebook.queries.inputs import SECOND_LOAD, Inputs, new_lake
+from tidebook.queries.inputs import HISTORY, SECOND_LOAD, Inputs, new_lake
 from tidebook.schemas import DAILY_GOLD, DATE_AND_SYMBOL, WINDOW_GOLD
 from tidebook.session import scratch_folder
 from tidebook.settings import CORE_SYMBOLS
+from tidebook.sources.journal import Load
 from tidebook.sources.replay import deliver
 from tidebook.sources.table import Table
 from tidebook.streaming.gold import merge_action, merge_days
@@ -53,7 +54,7 @@ def gold_orderbook_daily_metrics(spark: SparkSession, data_dir: str) -> DataFram
     lake = new_lake(spark)
     lake.silver_book.append(Inputs(spark, data_dir).core_silver())
     daily = lake.gold().daily
-    merge_days(daily, "history", lake.with_settings(lake.silver_book.read()))
+    merge_days(daily, HISTORY, lake.with_settings(lake.silver_book.read()))
     return daily.read().select(*DAILY_GOLD)
 
 
@@ -82,9 +83,10 @@ def gold_daily_incremental(spark: SparkSession, data_dir: str, second_load: date
     lake = new_lake(spark)
     daily = lake.gold().daily
     silver = lake.with_settings(Inputs(spark, data_dir).core_silver())
-    merge_days(daily, "first", silver.where(F.col("landed_at") < second_load))
-    merge_days(daily, "second", silver.where(F.col("landed_at") >= second_load))
-    return daily.read().select(*DAILY_GOLD, merge_action("second"))
+    first, second = Load("landed", 1), Load("landed", 2)
+    merge_days(daily, first, silver.where(F.col("landed_at") < second_load))
+    merge_days(daily, second, silver.where(F.col("landed_at") >= second_load))
+    return daily.read().select(*DAILY_GOLD, merge_action(second))
 
 
 def gold_daily_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from tidebook.operators.silver import ANY_MARKET_RULES, silver_book
 from tidebook.plans.lake import Lake
 from tidebook.session import scratch_folder
 from tidebook.sources.captures import read_capture
+from tidebook.sources.journal import Load
 
 # Default times of the queries that take one.
 REPORT_TIME = datetime(2025, 3, 9, 23, 59, tzinfo=UTC)
@@ -18,6 +19,9 @@ SECOND_LOAD = datetime(2025, 3, 9, tzinfo=UTC)
 TRAINING_END = datetime(2025, 3, 8, tzinfo=UTC)
 NORM_TRAINING_END = datetime(2025, 3, 9, tzinfo=UTC)
 
+# The load of the queries that store a whole captured table at once.
+HISTORY = Load("history")
+
 
 @dataclass(frozen=True)
 class Inputs:

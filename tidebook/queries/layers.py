@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tidebook import schemas
 from tidebook.operators import silver
 from tidebook.plans import layers
-from tidebook.queries.inputs import SECOND_LOAD, Inputs, new_lake
+from tidebook.queries.inputs import HISTORY, SECOND_LOAD, Inputs, new_lake
 from tidebook.session import scratch_folder
 from tidebook.sources.replay import deliver, even_cuts
 from tidebook.sources.table import Table
@@ -47,14 +47,14 @@ def ticker_notional(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_orderbook(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the order-book rows that pass the nine rules, with their notional, and record the rule counts."""
     lake = new_lake(spark)
-    layers.store_silver_book(lake, "history", Inputs(spark, data_dir).book())
+    layers.store_silver_book(lake, HISTORY, Inputs(spark, data_dir).book())
     return lake.silver_book.read()
 
 
 def silver_ticker(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every tick with its spread and notional."""
     lake = new_lake(spark)
-    layers.store_silver_ticks(lake, "history", Inputs(spark, data_dir).ticks())
+    layers.store_silver_ticks(lake, HISTORY, Inputs(spark, data_dir).ticks())
     return lake.silver_ticker.read()
 
 

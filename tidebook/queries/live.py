@@ -49,12 +49,14 @@ def stream_intent_signals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_current_book(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's current order book."""
-    return _run(boards.stream_current_book, boards.current_book_table, Inputs(spark, data_dir).book(), _valid)
+    book = Inputs(spark, data_dir).book()
+    return _run(boards.stream_current_book, boards.current_book_table, book, _valid).select(*boards.CURRENT_BOOK)
 
 
 def stream_latest_ticker(spark: SparkSession, data_dir: str) -> DataFrame:
     """A quote board with each symbol's latest trade and quote."""
-    return _run(boards.stream_quote_board, boards.quote_board_table, Inputs(spark, data_dir).ticks())
+    ticks = Inputs(spark, data_dir).ticks()
+    return _run(boards.stream_quote_board, boards.quote_board_table, ticks).select(*boards.QUOTE_BOARD)
 
 
 def stream_snapshot_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidebook.operators import audits, quality
 from tidebook.plans.layers import store_quarantine, store_silver_book
-from tidebook.queries.inputs import Inputs, new_lake
+from tidebook.queries.inputs import HISTORY, Inputs, new_lake
 
 
 def quality_drop(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,8 +25,8 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each order-book row in silver or in quarantine, and return the quarantine with the rules failed."""
     lake, book = new_lake(spark), Inputs(spark, data_dir).book()
-    store_silver_book(lake, "history", book)
-    store_quarantine(lake, "history", book)
+    store_silver_book(lake, HISTORY, book)
+    store_quarantine(lake, HISTORY, book)
     return lake.quarantine.read()
 
 

@@ -3,9 +3,15 @@
 from __future__ import annotations
 
 import copy
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+from itertools import batched
 
 from pyspark.sql import SparkSession
 
+_THREADS = 8
+_QUEUED_CALLS = 4_096
+
 
 class Location:
     """A file or folder on shared storage. ``location / "name"`` is a child of it."""
@@ -56,3 +62,11 @@ class Location:
     def remove(self) -> None:
         """Delete with all contents. Meant only for a staging folder that the caller has just made."""
         self._system.delete(self._handle, True)
+
+
+def side_by_side(action: Callable[..., None], calls: Iterable[Iterable]) -> None:
+    """Run ``action`` with each of the argument lists in ``calls``, overlapping their round trips to storage."""
+    with ThreadPoolExecutor(_THREADS) as pool:
+        for queued in batched(calls, _QUEUED_CALLS):
+            for call in [pool.submit(action, *arguments) for arguments in queued]:
+                call.result()

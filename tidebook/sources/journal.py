@@ -1,14 +1,33 @@
 """Writes that take effect once, however often they are attempted."""
 
+import logging
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
-from urllib.parse import quote
+from urllib.parse import quote, unquote
 
 from tidebook.sources.files import Location
 
 _READY = "_READY"
 
+_log = logging.getLogger(__name__)
+
+
+@dataclass(frozen=True)
+class Load:
+    """One delivery of rows to a table. The loads of a ``source`` come in rising order, like a stream's batches."""
+
+    source: str
+    number: int = 0
+
+    def __str__(self) -> str:
+        return f"{self.source}-{self.number}"
+
+
+def one_off(purpose: str) -> Load:
+    """A load that no other is mistaken for."""
+    return Load(f"{purpose}-{uuid.uuid4().hex}")
+
 
 @dataclass(frozen=True)
 class Journal:
@@ -16,32 +35,52 @@ class Journal:
 
     A stop while staging leaves the table as it was. A stop while publishing leaves a complete staged copy,
     which the next load publishes before it does anything else, so ``publish`` must be safe to repeat.
-    A table has one writer at a time.
+    Each source has a single receipt, named after its last load. A table has one writer at a time.
     """
 
     folder: Location
     publish: Callable[[Location], None]
 
-    def apply(self, load_id: str, stage: Callable[[Location], None]) -> None:
-        """Stage and publish a load, unless one with the same id has been published before."""
+    def apply(self, load: Load, stage: Callable[[Location], None]) -> None:
+        """Stage and publish ``load``, unless it has been published before."""
         self.recover()
-        load = f"load-{quote(load_id, safe='')}"
-        if self._receipt(load).exists():
+        if self._is_published(load):
+            _log.info("Skipping %s, which %s has published already.", load, self.folder.path)
             return
-        attempt = self.folder / "staged" / f"{load}.{uuid.uuid4().hex}"
-        stage(attempt)
+        attempt = self.folder / "staged" / f"{_folder_name(load.source)}.{load.number}.{uuid.uuid4().hex}"
+        try:
+            stage(attempt)
+        except Exception:
+            attempt.remove()
+            raise
         (attempt / _READY).touch()
-        self.publish(attempt)
-        self._receipt(load).touch()
+        self._complete(load, attempt)
         attempt.remove()
 
     def recover(self) -> None:
         """Publish any load that was staged completely but interrupted after that."""
         for attempt in (self.folder / "staged").children():
-            receipt = self._receipt(attempt.name.rpartition(".")[0])
-            if (attempt / _READY).exists() and not receipt.exists():
-                self.publish(attempt)
-                receipt.touch()
+            source, number, _ = attempt.name.rsplit(".", 2)
+            load = Load(unquote(source.removeprefix("from-")), int(number))
+            if (attempt / _READY).exists() and not self._is_published(load):
+                _log.warning("Completing the interrupted load %s in %s.", load, self.folder.path)
+                self._complete(load, attempt)
+
+    def _complete(self, load: Load, attempt: Location) -> None:
+        self.publish(attempt)
+        receipts = self._receipts(load)
+        receipt = receipts / str(load.number)
+        if earlier := receipts.children():
+            earlier[0].move_to(receipt)
+        else:
+            receipt.touch()
+
+    def _is_published(self, load: Load) -> bool:
+        return any(int(receipt.name) >= load.number for receipt in self._receipts(load).children())
+
+    def _receipts(self, load: Load) -> Location:
+        return self.folder / "published" / _folder_name(load.source)
+
 
-    def _receipt(self, load: str) -> Location:
-        return self.folder / "published" / load
+def _folder_name(source: str) -> str:
+    return f"from-{quote(source, safe='')}"

@@ -11,13 +11,17 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, Row, SparkSession
 
 from tidebook.schemas import Schema, ddl
 from tidebook.session import cached, configure
-from tidebook.sources.files import Location
-from tidebook.sources.journal import Journal
+from tidebook.sources.files import Location, side_by_side
+from tidebook.sources.journal import Journal, Load
 
 # How Spark names partition folders: one stand-in for null and empty text, and these characters escaped.
 _NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 _ESCAPED = re.compile(r"""[\x01-\x1f\x7f"#%'*/:=?\[\\\]^{]""")
 
+# A staged load holds either files to move into the table or rows whose partitions are to be overwritten.
+_NEW_FILES = "new_files"
+_REPLACEMENTS = "replacements"
+
 
 @dataclass(frozen=True)
 class Table:
@@ -46,17 +50,17 @@ class Table:
         """The whole table, with its columns in the declared order."""
         return self._restore(self.spark.read.schema(self._file_schema).parquet(self.path))
 
-    def read_paths(self, paths: Sequence[str]) -> DataFrame:
-        """Only the given files or partition folders; the rest of the table is not even listed."""
-        if not paths:
+    def read_folders(self, folders: Sequence[str]) -> DataFrame:
+        """Only the given partition folders, named relative to the table. The others are not even listed."""
+        if not folders:
             nulls = (f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in self.schema.items())
             return self.spark.range(1).selectExpr(*nulls).where("false")
         reader = self.spark.read.schema(self._file_schema).option("basePath", self.path)
-        return self._restore(reader.parquet(*paths))
+        return self._restore(reader.parquet(*(f"{self.path}/{folder}" for folder in folders)))
 
     def read_partitions(self, rows: DataFrame) -> DataFrame:
         """What is stored in the partitions that ``rows`` belong to."""
-        return self._read_stored(self._partitions_of(rows))
+        return self.read_folders(self._stored_folders(self._partitions_of(rows)))
 
     def read_stream(self, **options: str | int) -> DataFrame:
         """The table's files as they appear. ``options`` are those of Spark's file stream source."""
@@ -73,46 +77,47 @@ class Table:
         """Add one file to each partition of ``rows``, or several where one would be too large."""
         self._writer(rows).mode("append").parquet(self.path)
 
-    def append_once(self, load_id: str, rows: DataFrame) -> None:
+    def append_once(self, load: Load, rows: DataFrame) -> None:
         """Like ``append``, but a load that is attempted again adds nothing twice."""
-        self._appends.apply(load_id, lambda staged: self._writer(rows).parquet(staged.path))
+        self._journal.apply(load, lambda staged: self._writer(rows).parquet((staged / _NEW_FILES).path))
 
     def append_in_parts(self, rows: DataFrame, part: Column, count: int) -> Iterator[int]:
         """Write ``rows`` in one pass, then add those whose ``part`` is 0, 1 and so on, yielding after each."""
         staged = self.location / "_parts" / uuid.uuid4().hex
         self._writer(rows.withColumn("part", part), "part").parquet(staged.path)
         for number in range(count):
-            _move_files(staged / f"part={number}", self.location, f"-{number}")
+            side_by_side(Location.move_to, _moves(staged / f"part={number}", self.location, f"-{number}"))
             yield number
         staged.remove()
 
-    def rewrite(self, load_id: str, build: Callable[[], DataFrame]) -> None:
+    def rewrite(self, load: Load, build: Callable[[], DataFrame]) -> None:
         """Replace, once per load, the partitions for which ``build`` returns rows.
 
         ``build`` may read this table: it is called after any interrupted load has been completed.
         """
-        if not self.partition_by:
-            raise ValueError(f"{self.path} has no partitions to rewrite.")
-        self._rewrites.apply(load_id, lambda staged: self._conform(build()).write.parquet(staged.path))
+        self._require_partitions()
+        self._journal.apply(load, lambda staged: self._conform(build()).write.parquet((staged / _REPLACEMENTS).path))
 
-    def merge(
-        self, load_id: str, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
-    ) -> list[Row]:
+    def merge(self, load: Load, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> list[Row]:
         """Replace the partitions that ``changes`` touch with ``combine(stored, changes)``, once per load.
 
         Returns the values of those partitions.
         """
-        self.location.make_folder()
+        self._require_partitions()
+        self.recover()
         with cached(changes):
             partitions = self._partitions_of(changes)
-            if partitions:
-                self.rewrite(load_id, lambda: combine(self._read_stored(partitions), changes))
+            if folders := self._stored_folders(partitions):
+                self.rewrite(load, lambda: combine(self.read_folders(folders), changes))
+            elif partitions:
+                # With nothing to replace, as in a first load of history, the rows need to be written only once.
+                self.append_once(load, combine(self.read_folders([]), changes))
         return partitions
 
     def recover(self) -> None:
-        """Complete a load that was interrupted while it was being published."""
-        self._appends.recover()
-        self._rewrites.recover()
+        """Make the table ready for a writer that reads it first: it exists, and no load is half published."""
+        self.location.make_folder()
+        self._journal.recover()
 
     def as_stored(self, rows: DataFrame, *also: str) -> DataFrame:
         """``rows`` with the columns and types of the table's files and folders, and the columns ``also``."""
@@ -122,17 +127,18 @@ class Table:
         return rows.selectExpr("*", f"IF(symbol IN ('', '{_NO_VALUE}'), symbol, NULL) AS symbol_text")
 
     @property
-    def _appends(self) -> Journal:
-        return Journal(self.location / "_appends", lambda staged: _move_files(staged, self.location))
+    def _journal(self) -> Journal:
+        return Journal(self.location / "_journal", self._publish)
 
-    @property
-    def _rewrites(self) -> Journal:
-        def publish(staged: Location) -> None:
-            rows = self.spark.read.schema(ddl(self.schema)).parquet(staged.path)
-            writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
-            writer.mode("overwrite").parquet(self.path)
+    def _publish(self, staged: Location) -> None:
+        side_by_side(Location.move_to, _moves(staged / _NEW_FILES, self.location))
+        if (staged / _REPLACEMENTS).exists():
+            rows = self.spark.read.schema(ddl(self.schema)).parquet((staged / _REPLACEMENTS).path)
+            self._writer(rows).option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(self.path)
 
-        return Journal(self.location / "_rewrites", publish)
+    def _require_partitions(self) -> None:
+        if not self.partition_by:
+            raise ValueError(f"{self.path} has no partitions to replace.")
 
     @property
     def _file_schema(self) -> str:
@@ -164,10 +170,9 @@ class Table:
         # One small row per folder: less than the file listing that Spark holds for any scan of them.
         return rows.select(*self.partition_by).distinct().collect()
 
-    def _read_stored(self, partitions: Sequence[Row]) -> DataFrame:
-        names = {"/".join(map(_folder_name, self.partition_by, values)) for values in partitions}
-        folders = (self.location / name for name in sorted(names))
-        return self.read_paths([folder.path for folder in folders if folder.exists()])
+    def _stored_folders(self, partitions: Sequence[Row]) -> list[str]:
+        folders = {"/".join(map(_folder_name, self.partition_by, values)) for values in partitions}
+        return [folder for folder in sorted(folders) if (self.location / folder).exists()]
 
 
 def _folder_name(column: str, value: str | int | date | None) -> str:
@@ -175,12 +180,12 @@ def _folder_name(column: str, value: str | int | date | None) -> str:
     return f"{column}=" + _ESCAPED.sub(lambda match: f"%{ord(match[0]):02X}", text)
 
 
-def _move_files(source: Location, target: Location, tag: str = "") -> None:
-    """Move a staged tree into a table. One job reuses its file names in each tree, so ``tag`` tells them apart."""
+def _moves(source: Location, target: Location, tag: str = "") -> Iterator[tuple[Location, Location]]:
+    """The renames that bring a staged tree into a table. ``tag`` tells apart the trees that one job wrote."""
     for entry in source.children():
         if "=" not in entry.name:
-            entry.move_to(target / entry.name.replace(".", f"{tag}.", 1))
+            yield entry, target / entry.name.replace(".", f"{tag}.", 1)
         elif (target / entry.name).exists():
-            _move_files(entry, target / entry.name, tag)
+            yield from _moves(entry, target / entry.name, tag)
         else:
-            entry.move_to(target / entry.name)
+            yield entry, target / entry.name

@@ -3,11 +3,13 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidebook.operators.snapshots import newest_snapshots
 from tidebook.operators.trades import latest_quotes
 from tidebook.schemas import AMOUNT, SPREAD
+from tidebook.sources.journal import Load
 from tidebook.sources.table import Table
 from tidebook.streaming.runner import for_each_batch
 
@@ -28,15 +30,18 @@ QUOTE_BOARD = {
     "bid_ask_spread": SPREAD,
 }
 
+# Nearly every batch touches every symbol, so a folder per symbol would only multiply the files to replace.
+_SYMBOL_BUCKETS = 4
+
 
 def current_book_table(spark: SparkSession, path: str) -> Table:
     """The table of ``stream_current_book``."""
-    return Table(spark, path, CURRENT_BOOK, ("symbol",))
+    return Table(spark, path, CURRENT_BOOK | {"symbol_bucket": "int"}, ("symbol_bucket",))
 
 
 def quote_board_table(spark: SparkSession, path: str) -> Table:
     """The table of ``stream_quote_board``."""
-    return Table(spark, path, QUOTE_BOARD, ("symbol",))
+    return Table(spark, path, QUOTE_BOARD | {"symbol_bucket": "int"}, ("symbol_bucket",))
 
 
 def stream_current_book(silver: DataFrame, table: Table, every_seconds: int | None = None) -> StreamingQuery:
@@ -52,7 +57,10 @@ def stream_quote_board(ticks: DataFrame, table: Table, every_seconds: int | None
 def _keep(
     newest: Callable[[DataFrame], DataFrame], rows: DataFrame, table: Table, every_seconds: int | None
 ) -> StreamingQuery:
-    def load(load_id: str, batch: DataFrame) -> None:
-        table.merge(load_id, newest(batch), lambda stored, new: newest(stored.unionByName(new)))
+    def board(candidates: DataFrame) -> DataFrame:
+        return newest(candidates).withColumn("symbol_bucket", F.crc32("symbol") % _SYMBOL_BUCKETS)
+
+    def store(load: Load, batch: DataFrame) -> None:
+        table.merge(load, board(batch), lambda stored, new: board(stored.unionByName(new)))
 
-    return for_each_batch(rows, table, load, every_seconds)
+    return for_each_batch(rows, table, store, every_seconds)

@@ -6,11 +6,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidebook.functions.clock import epoch_hour
 from tidebook.operators.silver import with_notional
-from tidebook.operators.snapshots import LEVEL, timed
+from tidebook.operators.snapshots import LEVEL, SNAPSHOT, timed
 from tidebook.operators.trades import distinct_trades, first_sightings
 from tidebook.schemas import AMOUNT, NOTIONAL
+from tidebook.session import cached
+from tidebook.sources.journal import Load
 from tidebook.sources.table import Table
-from tidebook.streaming.merges import insert_unseen
+from tidebook.streaming.merges import unseen
 from tidebook.streaming.runner import for_each_batch
 
 DISTINCT_LEVELS = {
@@ -51,13 +53,17 @@ def trade_table(spark: SparkSession, path: str) -> Table:
 
 def stream_distinct_levels(silver: DataFrame, table: Table, every_seconds: int | None = None) -> StreamingQuery:
     """Store each distinct snapshot, side, price and size once, whichever polls delivered it."""
-    keys = (*LEVEL, "size")
+    hour = epoch_hour("book_time").alias("epoch_hour")
 
-    def load(_: str, batch: DataFrame) -> None:
-        levels = with_notional(timed(batch).select(*keys).distinct())
-        insert_unseen(table, levels.withColumn("epoch_hour", epoch_hour("book_time")), keys)
+    def store(load: Load, batch: DataFrame) -> None:
+        table.recover()
+        levels = timed(batch).select(*LEVEL, "size")
+        with cached(levels.select(*SNAPSHOT).distinct()) as snapshots:
+            # Of the stored hours, only the few snapshots that this batch delivers again reach the shuffle.
+            stored = table.read_partitions(snapshots.select(hour)).join(snapshots, list(SNAPSHOT), "left_semi")
+            table.append_once(load, with_notional(unseen(levels, stored)).select("*", hour))
 
-    return for_each_batch(silver, table, load, every_seconds)
+    return for_each_batch(silver, table, store, every_seconds)
 
 
 def stream_trades(ticks: DataFrame, table: Table, every_seconds: int | None = None) -> StreamingQuery:
@@ -70,7 +76,7 @@ def stream_trades(ticks: DataFrame, table: Table, every_seconds: int | None = No
     def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
         return placed(first_sightings(stored.unionByName(new)))
 
-    def load(load_id: str, batch: DataFrame) -> None:
-        table.merge(load_id, placed(distinct_trades(batch)), combine)
+    def store(load: Load, batch: DataFrame) -> None:
+        table.merge(load, placed(distinct_trades(batch)), combine)
 
-    return for_each_batch(ticks, table, load, every_seconds)
+    return for_each_batch(ticks, table, store, every_seconds)

@@ -8,6 +8,7 @@ from tidebook import schemas
 from tidebook.functions.clock import MICROS, micros_between, utc_date
 from tidebook.operators.kpis import WINDOW_KEYS, side_totals, window_totals, with_ratios, with_window_end
 from tidebook.settings import WHALE_NOTIONAL, WINDOW_SECONDS
+from tidebook.sources.journal import Load
 from tidebook.sources.table import Table
 from tidebook.streaming.merges import add_totals, replace_rows
 from tidebook.streaming.runner import append_stream, for_each_batch
@@ -42,29 +43,27 @@ def window_rows(totals: DataFrame) -> DataFrame:
     return with_window_date(with_window_end(with_ratios(totals)))
 
 
-def merge_days(table: Table, load_id: str, silver: DataFrame) -> None:
+def merge_days(table: Table, load: Load, silver: DataFrame) -> None:
     """Add a load of silver rows, which have been through ``markets.with_settings``, to daily gold."""
     counts = F.count_if("out_of_band").alias("out_of_band_rows"), F.lit(1).alias("loads")
     totals = side_totals(silver, schemas.DATE_AND_SYMBOL, F.col("whale_threshold"), counts)
 
     def finish(days: DataFrame) -> DataFrame:
-        return with_ratios(days).withColumn("last_load", F.lit(load_id))
+        return with_ratios(days).withColumn("last_load", F.lit(str(load)))
 
-    add_totals(table, load_id, totals, schemas.DATE_AND_SYMBOL, finish)
+    add_totals(table, load, totals, schemas.DATE_AND_SYMBOL, finish)
 
 
-def merge_action(load_id: str) -> Column:
-    """What the latest load, ``load_id``, did to a row of daily gold: inserted, updated or unchanged."""
+def merge_action(load: Load) -> Column:
+    """What the latest ``load`` did to a row of daily gold: inserted, updated or unchanged."""
     touched = F.when(F.col("loads") == 1, "inserted").otherwise("updated")
-    return F.when(F.col("last_load") == load_id, touched).otherwise("unchanged").alias("merge_action")
+    return F.when(F.col("last_load") == str(load), touched).otherwise("unchanged").alias("merge_action")
 
 
-def merge_windows(
-    table: Table, load_id: str, silver: DataFrame, whale_notional: Column | int = WHALE_NOTIONAL
-) -> None:
+def merge_windows(table: Table, load: Load, silver: DataFrame, whale_notional: Column | int = WHALE_NOTIONAL) -> None:
     """Add a load of silver rows to 30-second gold. A row of any age revises its window."""
     totals = with_window_date(window_totals(silver, whale_notional=whale_notional))
-    add_totals(table, load_id, totals, DATED_WINDOW_KEYS, window_rows)
+    add_totals(table, load, totals, DATED_WINDOW_KEYS, window_rows)
 
 
 def stream_window_state(
@@ -79,11 +78,11 @@ def stream_window_state(
         silver = silver.withWatermark("book_time", f"{watermark_seconds} seconds")
     totals = side_totals(silver, ["symbol", F.window("book_time", f"{WINDOW_SECONDS} seconds")])
 
-    def load(load_id: str, changed: DataFrame) -> None:
+    def store(load: Load, changed: DataFrame) -> None:
         rows = window_rows(changed.withColumn("window_start", F.col("window.start")))
-        replace_rows(table, load_id, rows, WINDOW_KEYS)
+        replace_rows(table, load, rows, WINDOW_KEYS)
 
-    return for_each_batch(totals, table, load, every_seconds, output_mode="update")
+    return for_each_batch(totals, table, store, every_seconds, output_mode="update")
 
 
 def stream_bounded_windows(

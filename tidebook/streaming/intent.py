@@ -10,6 +10,7 @@ from tidebook.functions.amounts import buy_intent
 from tidebook.operators.kpis import intents, window_totals, with_window_end
 from tidebook.operators.trends import intent_signals, sliding_totals
 from tidebook.schemas import NOTIONAL, RATIO
+from tidebook.sources.journal import Load
 from tidebook.sources.table import Table
 from tidebook.streaming.gold import DATED_WINDOW_KEYS, with_window_date
 from tidebook.streaming.merges import add_totals, standing, supersede
@@ -52,11 +53,11 @@ def stream_sliding_intent(
     def finish(totals: DataFrame) -> DataFrame:
         return with_window_end(totals, length_seconds).withColumn("buy_intent_percent", buy_intent(*_SIDE_NOTIONALS))
 
-    def load(load_id: str, batch: DataFrame) -> None:
+    def store(load: Load, batch: DataFrame) -> None:
         totals = with_window_date(sliding_totals(window_totals(batch), length_seconds))
-        add_totals(table, load_id, totals, DATED_WINDOW_KEYS, finish)
+        add_totals(table, load, totals, DATED_WINDOW_KEYS, finish)
 
-    return for_each_batch(silver, table, load, every_seconds)
+    return for_each_batch(silver, table, store, every_seconds)
 
 
 def stream_signals(silver: DataFrame, table: Table, every_seconds: int | None = None) -> StreamingQuery:
@@ -68,14 +69,14 @@ def stream_signals(silver: DataFrame, table: Table, every_seconds: int | None =
     schema = {"symbol": "string", "window_start": "timestamp", **_SIDE_NOTIONALS, "window_date": "date"}
     windows = Table(table.spark, f"{table.path}/_state/windows", schema, ("window_date",))
 
-    def load(load_id: str, batch: DataFrame) -> None:
+    def store(load: Load, batch: DataFrame) -> None:
         totals = with_window_date(window_totals(batch)).select(*schema)
-        days = add_totals(windows, load_id, totals, DATED_WINDOW_KEYS)
+        days = add_totals(windows, load, totals, DATED_WINDOW_KEYS)
         if days:
             since = min(day.window_date for day in days)
-            table.rewrite(load_id, lambda: _signals_since(since, windows.read(), table.read()))
+            table.rewrite(load, lambda: _signals_since(since, windows.read(), table.read()))
 
-    return for_each_batch(silver, table, load, every_seconds)
+    return for_each_batch(silver, table, store, every_seconds)
 
 
 def _signals_since(since: date, windows: DataFrame, stored: DataFrame) -> DataFrame:

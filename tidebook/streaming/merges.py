@@ -10,13 +10,13 @@ from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from tidebook.operators.kpis import add_up
-from tidebook.session import cached
+from tidebook.sources.journal import Load
 from tidebook.sources.table import Table
 
 
 def add_totals(
     table: Table,
-    load_id: str,
+    load: Load,
     totals: DataFrame,
     keys: Sequence[str],
     finish: Callable[[DataFrame], DataFrame] = lambda summed: summed,
@@ -29,27 +29,26 @@ def add_totals(
     def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
         return finish(add_up(stored.select(*new.columns).unionByName(new), keys))
 
-    return table.merge(load_id, totals, combine)
+    return table.merge(load, totals, combine)
 
 
-def replace_rows(table: Table, load_id: str, rows: DataFrame, keys: Sequence[str]) -> None:
+def replace_rows(table: Table, load: Load, rows: DataFrame, keys: Sequence[str]) -> None:
     """Store ``rows`` in place of those with the same non-null ``keys``."""
 
     def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
         return stored.join(new, list(keys), "left_anti").unionByName(new.select(*table.schema))
 
-    table.merge(load_id, rows, combine)
+    table.merge(load, rows, combine)
 
 
-def insert_unseen(table: Table, rows: DataFrame, keys: Sequence[str]) -> None:
-    """Append those of the distinct ``rows`` whose non-null ``keys`` are not stored yet.
+def unseen(rows: DataFrame, stored: DataFrame) -> DataFrame:
+    """The distinct ``rows`` that are not among the ``stored`` ones.
 
-    This needs no journal: after a stop, whatever was already written is recognised as seen.
+    One aggregation does both, so that copies collapse before the only shuffle.
     """
-    with cached(rows):
-        # The semi join lets Spark broadcast a small batch, which an anti join alone would not.
-        seen = table.read_partitions(rows).join(rows, list(keys), "left_semi")
-        table.append(rows.join(seen, list(keys), "left_anti"))
+    old = stored.select(*rows.columns, F.lit(True).alias("seen"))
+    both = rows.withColumn("seen", F.lit(False)).unionByName(old)
+    return both.groupBy(*rows.columns).agg(F.bool_or("seen").alias("seen")).where("NOT seen").drop("seen")
 
 
 def supersede(stored: DataFrame, current: DataFrame, keys: Sequence[str]) -> DataFrame:

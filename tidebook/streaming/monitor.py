@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidebook.operators.audits import book_faults
+from tidebook.sources.journal import Load
 from tidebook.sources.table import Table
 from tidebook.streaming.gold import DATED_WINDOW_KEYS, with_window_date
 from tidebook.streaming.merges import add_totals
@@ -35,7 +36,7 @@ def stream_quality(
     def finish(counts: DataFrame) -> DataFrame:
         return counts.withColumn("alert", F.col("dropped") * 100 > F.col("row_count") * alert_percent)
 
-    def load(load_id: str, batch: DataFrame) -> None:
-        add_totals(table, load_id, with_window_date(book_faults(batch, window_seconds)), DATED_WINDOW_KEYS, finish)
+    def store(load: Load, batch: DataFrame) -> None:
+        add_totals(table, load, with_window_date(book_faults(batch, window_seconds)), DATED_WINDOW_KEYS, finish)
 
-    return for_each_batch(book, table, load, every_seconds)
+    return for_each_batch(book, table, store, every_seconds)

@@ -9,6 +9,7 @@ from collections.abc import Callable, Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tidebook.sources.journal import Load
 from tidebook.sources.table import Table
 
 _POLL_SECONDS = 1
@@ -23,13 +24,13 @@ def append_stream(rows: DataFrame, table: Table, every_seconds: int | None = Non
 def for_each_batch(
     rows: DataFrame,
     table: Table,
-    load: Callable[[str, DataFrame], None],
+    store: Callable[[Load, DataFrame], None],
     every_seconds: int | None = None,
     output_mode: str = "append",
 ) -> StreamingQuery:
-    """Call ``load(load_id, batch)`` to maintain ``table``. A batch that is repeated has the same id."""
-    writer = rows.writeStream.outputMode(output_mode)
-    return _start(writer.foreachBatch(lambda batch, number: load(f"batch-{number}", batch)), table, every_seconds)
+    """Call ``store(load, batch)`` to maintain ``table``. A batch that is repeated is the same load."""
+    writer = rows.writeStream.foreachBatch(lambda batch, number: store(Load("stream", number), batch))
+    return _start(writer.outputMode(output_mode), table, every_seconds)
 
 
 def wait_for_all(queries: Iterable[StreamingQuery]) -> None:

@@ -13,6 +13,7 @@ from tidebook.operators.snapshots import timed
 from tidebook.operators.trades import priced_ticks, trades_at_walls
 from tidebook.schemas import AMOUNT, NOTIONAL, Schema
 from tidebook.session import cached
+from tidebook.sources.journal import Load
 from tidebook.sources.table import Table
 from tidebook.streaming.merges import standing, supersede
 from tidebook.streaming.runner import for_each_batch
@@ -56,13 +57,13 @@ def stream_alerts(silver: DataFrame, table: Table, every_seconds: int | None = N
         keys = ("symbol", "side", "first_seen", "last_date")
         return supersede(stored, alerts.withColumn("last_date", utc_date("last_seen")), keys)
 
-    def load(load_id: str, batch: DataFrame) -> None:
+    def store(load: Load, batch: DataFrame) -> None:
         with cached(short_bursts(batch)) as bursts:
             since = bursts.agg(utc_date(shifted(F.min("first_seen"), -BURST_GAP_SECONDS))).first()[0]
             if since is not None:
-                table.rewrite(load_id, lambda: revised(bursts, since))
+                table.rewrite(load, lambda: revised(bursts, since))
 
-    return for_each_batch(silver, table, load, every_seconds)
+    return for_each_batch(silver, table, store, every_seconds)
 
 
 def stream_wall_matches(
@@ -83,16 +84,16 @@ def stream_wall_matches(
     def matches(wall_rows: DataFrame, print_rows: DataFrame) -> DataFrame:
         return trades_at_walls(wall_rows.select(*_WALL).dropna(), print_rows.select(*_PRINT).dropna(), within_seconds)
 
-    def load(load_id: str, batch: DataFrame) -> None:
+    def store(load: Load, batch: DataFrame) -> None:
         with cached(batch.distinct()) as events:
             nearby = seen.read_partitions(events.select(F.explode(hours_around).alias("epoch_hour")))
-            old = nearby.where(F.col("load_id") != load_id).select(*MATCHES)
+            old = nearby.where(F.col("load_id") != str(load)).select(*MATCHES)
             with cached(events.subtract(old)) as new:
                 completed = matches(new, new.unionByName(old)).unionByName(matches(old, new))
-                table.append_once(load_id, completed.withColumn("epoch_hour", epoch_hour(time)))
-                seen.append_once(load_id, new.withColumns({"epoch_hour": epoch_hour(time), "load_id": F.lit(load_id)}))
+                table.append_once(load, completed.withColumn("epoch_hour", epoch_hour(time)))
+                seen.append_once(load, new.withColumns({"epoch_hour": epoch_hour(time), "load_id": F.lit(str(load))}))
 
-    return for_each_batch(walls.unionByName(prints, allowMissingColumns=True), table, load, every_seconds)
+    return for_each_batch(walls.unionByName(prints, allowMissingColumns=True), table, store, every_seconds)
 
 
 def _hourly_table(spark: SparkSession, path: str, schema: Schema) -> Table:
