@@ -11,6 +11,7 @@ from tidebook.schemas import AMOUNT
 
 # Spark's own cast also accepts bare dates and local times, which do not name an instant.
 _ISO_INSTANT = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d(:?\d\d)?)\z"
+_END_MARKER = "end of body"
 
 
 def top_level_values(body: Column) -> Column:
@@ -18,13 +19,13 @@ def top_level_values(body: Column) -> Column:
 
     Spark stops reading after the first JSON value. Inside brackets, any text after it is an error.
     """
-    parsed = F.try_parse_json(F.concat(F.lit("["), body, F.lit(",null]")))
+    parsed = F.try_parse_json(F.concat(F.lit("["), body, F.lit(f',{{"{_END_MARKER}":null}}]')))
     return F.try_variant_get(parsed, "$", "array<map<string,variant>>")
 
 
 def only_object(values: Column) -> Column:
     """The keys and values of a body that is exactly one JSON object; null for any other body."""
-    return F.when(F.size(values) == 2, F.get(values, 0))
+    return F.when((F.size(values) == 2) & F.map_contains_key(F.get(values, 1), _END_MARKER), F.get(values, 0))
 
 
 def read_amount(value: Column, path: str = "$") -> Column:

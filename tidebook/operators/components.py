@@ -7,7 +7,7 @@ aggregations and joins, so neither a long chain nor a node with many neighbours
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidebook.session import materialize
+from tidebook.session import materialize_as_table
 
 
 def component_roots(links: DataFrame) -> DataFrame:
@@ -18,9 +18,9 @@ def component_roots(links: DataFrame) -> DataFrame:
     edges = links.where("node <> other").select(
         F.greatest("node", "other").alias("node"), F.least("node", "other").alias("other")
     )
-    edges = materialize(edges.distinct())
+    edges = materialize_as_table(edges.distinct())
     while not _only_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+        edges = materialize_as_table(_small_star(_large_star(edges)))
     return edges.withColumnRenamed("other", "root")
 
 

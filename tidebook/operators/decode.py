@@ -46,14 +46,14 @@ def answered(responses: DataFrame) -> DataFrame:
 def with_fields(responses: DataFrame) -> DataFrame:
     """Add ``fields``, a map of the body's top-level values; null unless it is one complete JSON object."""
     configure(responses.sparkSession)
-    # Filters cannot move below a generator. Without it each one would parse the body again.
-    parsed = responses.withColumn("fields", F.explode(F.array(top_level_values(F.col("body")))))
+    parsed = _with_columns_once(responses, {"fields": top_level_values(F.col("body"))})
     return parsed.withColumn("fields", only_object(F.col("fields")))
 
 
-def typed_fields(schema: BodySchema) -> dict[str, Column]:
-    """Each declared key, read from ``fields``; null where it is missing or unreadable."""
-    return {key: read(F.col("fields")[key]) for key, read in schema.items()}
+def with_typed_fields(responses: DataFrame, schema: BodySchema) -> DataFrame:
+    """Add ``fields`` and a column for each declared key, which is null where it is missing or unreadable."""
+    typed = {key: read(F.col("fields")[key]) for key, read in schema.items()}
+    return _with_columns_once(with_fields(responses), typed)
 
 
 def typed_entry(entry: Column) -> dict[str, Column]:
@@ -106,5 +106,9 @@ def union_books(*books: DataFrame) -> DataFrame:
 
 
 def _decoded(responses: DataFrame, schema: BodySchema) -> DataFrame:
-    columns = {**typed_fields(schema), "transaction_date": utc_date("fetched_at")}
-    return with_fields(answered(responses)).withColumns(columns)
+    return with_typed_fields(answered(responses), schema).withColumn("transaction_date", utc_date("fetched_at"))
+
+
+def _with_columns_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    # A filter cannot move below a generator. Below a projection it would repeat the parsing for itself.
+    return rows.select("*", F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items())))))

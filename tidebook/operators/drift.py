@@ -16,8 +16,8 @@ from tidebook.operators.decode import (
     BodySchema,
     answered,
     typed_entry,
-    typed_fields,
     with_fields,
+    with_typed_fields,
 )
 
 
@@ -34,7 +34,7 @@ def response_outcomes(book_responses: DataFrame, ticker_responses: DataFrame) ->
             .otherwise("ok")
         )
         columns = {"feed": F.lit(feed), "fetch_date": utc_date("fetched_at"), "outcome": outcome}
-        typed = with_fields(responses).withColumns(typed_fields(schema))
+        typed = with_typed_fields(responses, schema)
         return typed.withColumns(columns).select("feed", "fetch_date", "symbol", "outcome")
 
     no_levels = F.greatest(F.array_size("bids"), F.array_size("asks"), F.lit(0)) == 0
@@ -125,8 +125,7 @@ def _with_misfits(responses: DataFrame, schema: BodySchema) -> DataFrame:
         return ~key.isin(*schema) | (is_given(value) & F.array_contains("unread", key))
 
     return (
-        with_fields(answered(responses))
-        .withColumns(typed_fields(schema))
+        with_typed_fields(answered(responses), schema)
         .withColumn("unread", F.array_compact(F.array(*(F.when(F.isnull(key), key) for key in schema))))
         .withColumn("misfits", F.map_filter("fields", is_misfit))
     )

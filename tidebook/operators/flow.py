@@ -5,16 +5,17 @@ from pyspark.sql import functions as F
 
 from tidebook.operators.kpis import window_of
 from tidebook.operators.series import with_previous
-from tidebook.operators.snapshots import LEVEL, SNAPSHOT, best_quotes, merged_levels, timed, two_sided
+from tidebook.operators.snapshots import LEVEL, SNAPSHOT, best_quotes, timed, two_sided
 from tidebook.schemas import TOTAL_SIZE
+from tidebook.session import broadcast_if_small
 from tidebook.settings import SNAPSHOT_GAP_SECONDS
 
 
 def level_changes(silver: DataFrame, max_gap_seconds: int = SNAPSHOT_GAP_SECONDS) -> DataFrame:
     """The levels that each snapshot added, removed or resized. Applied to the one before, they give it."""
     times = timed(silver).select(*SNAPSHOT).distinct()
-    # Each comparison asks for the levels of two snapshots, the one it reports on and the one before.
-    comparisons = (
+    # Each comparison asks for the rows of two snapshots, the one it reports on and the one before.
+    comparisons = broadcast_if_small(
         with_previous(times, ["symbol"], "book_time", within=max_gap_seconds)
         .where(F.col("previous").isNotNull())
         .select(*SNAPSHOT, F.col("previous.book_time").alias("previous_time"))
@@ -22,7 +23,7 @@ def level_changes(silver: DataFrame, max_gap_seconds: int = SNAPSHOT_GAP_SECONDS
     )
 
     def size_at(time: str) -> Column:
-        return F.max(F.when(F.col("seen_at") == F.col(time), F.col("size"))).cast(TOTAL_SIZE)
+        return F.sum(F.when(F.col("seen_at") == F.col(time), F.col("size"))).cast(TOTAL_SIZE)
 
     change_type = (
         F.when(F.col("old_size").isNull(), "added")
@@ -30,8 +31,7 @@ def level_changes(silver: DataFrame, max_gap_seconds: int = SNAPSHOT_GAP_SECONDS
         .otherwise("resized")
     )
     return (
-        merged_levels(silver)
-        .withColumnRenamed("book_time", "seen_at")
+        silver.select("symbol", F.col("book_time").alias("seen_at"), "side", "price", "size")
         .join(comparisons, ["symbol", "seen_at"])
         .groupBy(*LEVEL, "previous_time")
         .agg(size_at("previous_time").alias("old_size"), size_at("book_time").alias("new_size"))

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from tidebook.functions.clock import WEEK, period_start
 from tidebook.session import materialize
 
+_STRETCH_POINTS = 64
+
 
 @dataclass(frozen=True)
 class StateMachine:
@@ -48,7 +50,25 @@ def firings(
 
     none_yet = F.array_repeat(firing(F.col("entry"), F.get("points", 0)), 0)
     run = F.aggregate("points", F.struct(F.col("entry").alias("state"), none_yet.alias("fired")), step)
-    return blocks.drop("entry", "exit").join(states, [*keys, "block"]).select(*keys, F.inline(run["fired"]))
+    settled = blocks.drop("entry", "exit").join(states, [*keys, "block"])
+    return _short_stretches(settled, keys, machine).select(*keys, F.inline(run["fired"]))
+
+
+def _short_stretches(blocks: DataFrame, keys: Sequence[str], machine: StateMachine) -> DataFrame:
+    """Cut blocks into a few ``points`` each, with their ``entry`` state.
+
+    Spark copies the accumulator of a fold at every step, so a list of firings has to stay short.
+    """
+
+    def with_exit(states: Column, points: Column) -> Column:
+        return F.array_append(states, F.aggregate(points, F.element_at(states, -1), machine.advance))
+
+    starts = F.sequence(F.lit(1), F.size("points"), F.lit(_STRETCH_POINTS))
+    return (
+        blocks.withColumn("points", F.transform(starts, lambda start: F.slice("points", start, _STRETCH_POINTS)))
+        .withColumn("entry", F.aggregate("points", F.array("entry"), with_exit))
+        .select(*keys, F.inline(F.arrays_zip("points", "entry")))
+    )
 
 
 def _settle(blocks: DataFrame, keys: Sequence[str], machine: StateMachine) -> DataFrame:

@@ -72,13 +72,15 @@ def sketched_quantiles(
     estimates = [F.col("_estimates")[index] for index in range(len(fractions))]
 
     # Rows between two estimates are only counted. Several decimals can share one double and stay apart.
-    stretch = sum((estimate < rough).cast("int") for estimate in estimates)
-    candidate = F.when(F.array_contains("_estimates", rough), F.col(value))
+    stretch = sum((estimate < F.col("_rough")).cast("int") for estimate in estimates)
+    candidate = F.when(F.array_contains("_estimates", F.col("_rough")), F.col(value))
     steps = (
-        rows.join(groups, list(keys))
-        .groupBy(*groups.columns, stretch.alias("_stretch"), candidate.alias(value))
+        rows.select(*keys, value, rough.alias("_rough"))
+        .join(groups, list(keys))
+        .groupBy(*keys, stretch.alias("_stretch"), candidate.alias(value))
         .count()
         .withColumn("_reached", F.sum("count").over(Window.partitionBy(*keys).orderBy("_stretch", value)))
+        .join(groups, list(keys))
     )
 
     def closest(estimate: Column, fraction: float) -> Column:

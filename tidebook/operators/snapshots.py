@@ -32,7 +32,8 @@ def down_the_side() -> WindowSpec:
 def merged_levels(silver: DataFrame) -> DataFrame:
     """One row per snapshot, side and price, with its summed ``size`` and ``notional``."""
     sums = F.sum("size").alias("size"), F.sum("notional_value").alias("notional")
-    return timed(silver).groupBy(*LEVEL).agg(*sums)
+    # A join on the side would infer this filter for its own branch only, and keep it from sharing the shuffle.
+    return timed(silver).where(F.isnotnull("side")).groupBy(*LEVEL).agg(*sums)
 
 
 def price_ranges(silver: DataFrame, also: Sequence[Column] = ()) -> DataFrame:

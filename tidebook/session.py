@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
-BROADCAST_ROW_LIMIT = 100_000
+# A few tens of megabytes, for rows that hold little more than a key.
+BROADCAST_ROW_LIMIT = 500_000
 
 _REQUIRED = {
     # Time filters are not pushed down to the default INT96 encoding.
@@ -84,6 +85,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_as_table(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, for loops that join a result with itself.
+
+    A checkpoint keeps the size estimate of its plan. That number is squared by each self-join, and after a
+    dozen steps it takes longer to compute than the rows do. A written table has its true size.
+    """
+    path = scratch_folder(rows.sparkSession, "step")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def broadcast_if_small(rows: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Count the narrow side of a join and broadcast it if it is within ``limit`` rows.
 

@@ -8,6 +8,7 @@ from datetime import date
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, Row, SparkSession
+from pyspark.sql import functions as F
 
 from tidebook.schemas import Schema, ddl
 from tidebook.session import cached, configure
@@ -124,7 +125,9 @@ class Table:
         rows = self._conform(rows, *also)
         if "symbol" not in self.partition_by:
             return rows
-        return rows.selectExpr("*", f"IF(symbol IN ('', '{_NO_VALUE}'), symbol, NULL) AS symbol_text")
+        symbol = F.col("symbol")
+        ambiguous = symbol.isin("", _NO_VALUE)
+        return rows.withColumns({"symbol": F.when(~ambiguous, symbol), "symbol_text": F.when(ambiguous, symbol)})
 
     @property
     def _journal(self) -> Journal:
