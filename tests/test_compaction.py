@@ -44,9 +44,9 @@ def test_the_target_size_limits_what_is_merged(lake):
     landing = lake.book_landing
     sizes = [Path(landing.path, file).stat().st_size for file in data_files(landing.path)]
     compact(landing, target_bytes=min(sizes))
-    assert files_per_folder(landing) == [1, 3, 3, 3]
+    assert files_per_folder(landing) == [1, 3, 3, 3, 3]
     compact(landing, target_bytes=max(sizes) + 1)
-    assert files_per_folder(landing) == [1, 2, 2, 2]
+    assert files_per_folder(landing) == [1, 2, 2, 2, 2]
     assert landing.read().count() == 16
 
 
@@ -57,12 +57,12 @@ def test_a_stop_during_the_swap_loses_and_doubles_no_row(lake):
         compact(landing)
     compact(landing)
     assert bag(landing.read()) == rows
-    assert files_per_folder(landing) == [1, 1, 1, 1]
+    assert files_per_folder(landing) == [1] * 5
 
 
 def test_bronze_gets_each_row_once_whenever_the_folder_is_compacted(spark, lake):
     layers.compact_landing(lake)
-    assert files_per_folder(lake.book_landing) == [1, 1, 1, 1]
+    assert files_per_folder(lake.book_landing) == [1] * 5
     lake.book_landing.append(book(spark, [level(9, "buy", 1, 1)]))
     layers.bronze_book_step(lake).awaitTermination()
     assert bag(lake.bronze_book.read()) == bag(lake.book_landing.read())

@@ -10,7 +10,8 @@ from tidebook.sources.table import Table
 from tidebook.streaming.merges import add_totals
 
 SCHEMA = {"symbol": "string", "total": "bigint"}
-AWKWARD_SYMBOLS = ("BTC-USD", "btc-usd", "SOL/USD", "ETH-USD ", "007", "a=%2F*[{é", "", "__HIVE_DEFAULT_PARTITION__", None)
+LIKE_NULL = (None, "", "__HIVE_DEFAULT_PARTITION__", "__TEXT__")
+AWKWARD_SYMBOLS = ("BTC-USD", "btc-usd", "SOL/USD", "ETH-USD ", "007", "a=%2F*[{é", *LIKE_NULL)
 FIRST, SECOND, THIRD = (Load("_odd/source.name", number) for number in range(3))
 
 

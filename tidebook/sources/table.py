@@ -19,6 +19,13 @@ from tidebook.sources.journal import Journal, Load
 _NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 _ESCAPED = re.compile(r"""[\x01-\x1f\x7f"#%'*/:=?\[\\\]^{]""")
 
+# Put before a symbol that a folder name could not tell from null, and before one that begins like this itself.
+_LITERALLY = "__TEXT__"
+_SYMBOL_TO_FOLDER = (
+    f"IF(symbol IN ('', '{_NO_VALUE}') OR startswith(symbol, '{_LITERALLY}'), '{_LITERALLY}' || symbol, symbol)"
+)
+_SYMBOL_FROM_FOLDER = f"IF(startswith(symbol, '{_LITERALLY}'), substr(symbol, {len(_LITERALLY) + 1}), symbol)"
+
 # A staged load holds either files to move into the table or rows whose partitions are to be overwritten.
 _NEW_FILES = "new_files"
 _REPLACEMENTS = "replacements"
@@ -28,8 +35,7 @@ _REPLACEMENTS = "replacements"
 class Table:
     """Plain partitioned Parquet, readable by any engine. Bookkeeping lives in hidden subfolders.
 
-    Partition columns are text, integers or dates. A folder name cannot tell an empty symbol from a null one, so
-    tables that are partitioned by symbol carry it in ``symbol_text``, a column that is null in all other rows.
+    Partition columns are the symbol, integers or dates.
     """
 
     spark: SparkSession
@@ -122,12 +128,7 @@ class Table:
 
     def as_stored(self, rows: DataFrame, *also: str) -> DataFrame:
         """``rows`` with the columns and types of the table's files and folders, and the columns ``also``."""
-        rows = self._conform(rows, *also)
-        if "symbol" not in self.partition_by:
-            return rows
-        symbol = F.col("symbol")
-        ambiguous = symbol.isin("", _NO_VALUE)
-        return rows.withColumns({"symbol": F.when(~ambiguous, symbol), "symbol_text": F.when(ambiguous, symbol)})
+        return self._with_symbol(self._conform(rows, *also), _SYMBOL_TO_FOLDER)
 
     @property
     def _journal(self) -> Journal:
@@ -147,8 +148,6 @@ class Table:
     def _file_schema(self) -> str:
         # Partition columns go last, where a stream that starts on an empty folder will later find them.
         columns = {name: kind for name, kind in self.schema.items() if name not in self.partition_by}
-        if "symbol" in self.partition_by:
-            columns["symbol_text"] = "string"
         return ddl(columns | {name: self.schema[name] for name in self.partition_by})
 
     def _conform(self, rows: DataFrame, *also: str) -> DataFrame:
@@ -156,10 +155,10 @@ class Table:
         return rows.selectExpr(*(f"CAST(`{name}` AS {kind})" for name, kind in self.schema.items()), *also)
 
     def _restore(self, stored: DataFrame) -> DataFrame:
-        columns = {name: f"`{name}`" for name in self.schema}
-        if "symbol" in self.partition_by:
-            columns["symbol"] = "coalesce(symbol, symbol_text) AS symbol"
-        return stored.selectExpr(*columns.values())
+        return self._with_symbol(stored.select(*self.schema), _SYMBOL_FROM_FOLDER)
+
+    def _with_symbol(self, rows: DataFrame, spelling: str) -> DataFrame:
+        return rows.withColumn("symbol", F.expr(spelling)) if "symbol" in self.partition_by else rows
 
     def _writer(self, rows: DataFrame, *outer_partitions: str) -> DataFrameWriter:
         rows = self.as_stored(rows, *outer_partitions)
@@ -171,7 +170,7 @@ class Table:
 
     def _partitions_of(self, rows: DataFrame) -> list[Row]:
         # One small row per folder: less than the file listing that Spark holds for any scan of them.
-        return rows.select(*self.partition_by).distinct().collect()
+        return self._with_symbol(rows.select(*self.partition_by).distinct(), _SYMBOL_TO_FOLDER).collect()
 
     def _stored_folders(self, partitions: Sequence[Row]) -> list[str]:
         folders = {"/".join(map(_folder_name, self.partition_by, values)) for values in partitions}
