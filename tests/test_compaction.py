@@ -3,7 +3,7 @@ from pathlib import Path
 
 import pytest
 
-from tests.builders import bag, book, data_files, level
+from tests.builders import bag, book, data_files, in_order, level, silver
 from tests.failures import stopped_at
 from tidebook.plans import layers
 from tidebook.plans.compaction import compact, partition_files
@@ -61,9 +61,25 @@ def test_a_stop_during_the_swap_loses_and_doubles_no_row(lake):
 
 
 def test_bronze_gets_each_row_once_whenever_the_folder_is_compacted(spark, lake):
-    layers.compact_landing(lake)
+    layers.compact_lake(lake)
     assert files_per_folder(lake.book_landing) == [1] * 5
     lake.book_landing.append(book(spark, [level(9, "buy", 1, 1)]))
     layers.bronze_book_step(lake).awaitTermination()
     assert bag(lake.bronze_book.read()) == bag(lake.book_landing.read())
     assert lake.bronze_book.read().count() == 17
+
+
+def test_gold_counts_compacted_silver_once_before_and_after_a_refresh(spark, tmp_path):
+    lake = Lake(spark, str(tmp_path))
+
+    def add_and_compact(appends: int) -> list[tuple]:
+        for _ in range(appends):
+            lake.silver_book.append(silver(spark, [level(0, "buy", 1, 1)]))
+        layers.compact_lake(lake)
+        assert files_per_folder(lake.silver_book) == [1]
+        layers.window_gold_step(lake).awaitTermination()
+        return in_order(lake.gold().windows.read(), "total_buy_notional")
+
+    assert add_and_compact(2) == [(2,)]
+    layers.refresh_gold(lake)
+    assert add_and_compact(1) == [(3,)]

@@ -57,7 +57,8 @@ def test_sketched_quantiles_tell_apart_decimals_that_are_the_same_double(spark):
 
 @pytest.mark.parametrize("dataset", ["recorded", "odd"])
 def test_notional_percentiles_are_within_a_thousandth_in_rank(spark, datasets, dataset):
-    found = {(row.symbol, row.side): row for row in statistics.approx_whale_thresholds(spark, datasets[dataset]).collect()}
+    thresholds = statistics.approx_whale_thresholds(spark, datasets[dataset])
+    found = {(row.symbol, row.side): row for row in thresholds.collect()}
     for truth in run_sql(statistics_sql.SORTED_NOTIONALS, datasets[dataset]).to_pylist():
         for percent in (50, 90, 99):
             estimate = found[truth["symbol"], truth["side"]][f"p{percent}_notional"]

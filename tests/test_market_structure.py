@@ -1,6 +1,7 @@
 """Depth, walls and trades on books small enough to work out by hand."""
 
 import random
+from decimal import Decimal
 from itertools import permutations
 
 import numpy as np
@@ -20,6 +21,13 @@ def test_repeated_rows_form_one_level_of_the_depth_curve(spark):
     ]
 
 
+def test_the_best_level_is_exact_however_its_rows_are_spread_over_tasks(spark):
+    best, next_best = Decimal("99999999999.99999999"), Decimal("99999999999.99999998")
+    rows = [level(0, "buy", price, 1) for price in (best, next_best, 1, 2, 3)] * 4
+    quotes = depth.top_of_book(silver(spark, rows).repartition(7))
+    assert in_order(quotes, "best_bid", "bid_size", "best_ask", "mid_price") == [(best, 4, None, None)]
+
+
 def test_an_order_takes_the_best_levels_until_it_is_filled(spark):
     asks = silver(spark, [level(0, "sell", 200, 10), level(0, "sell", 100, 10)])
     fills = depth.fill_costs(asks, [1_000, 2_000, 5_000]).orderBy("order_notional")
@@ -116,10 +124,10 @@ def test_correlations_in_tiles_are_those_of_each_pair(spark):
         for symbol, walk in prices.items()
     }
     expected = {}
-    for first, second in permutations(moves, 2):
+    for a, b in permutations(moves, 2):
         for lag in (0, 60):
-            pairs = [(move, moves[second][time + lag]) for time, move in moves[first].items() if time + lag in moves[second]]
-            expected[first, second, lag, len(pairs)] = None if "G" in (first, second) else np.corrcoef(*zip(*pairs))[0, 1]
+            pairs = [(move, moves[b][time + lag]) for time, move in moves[a].items() if time + lag in moves[b]]
+            expected[a, b, lag, len(pairs)] = None if "G" in (a, b) else np.corrcoef(*zip(*pairs))[0, 1]
 
     rows = [tick(second, price, symbol) for symbol, walk in prices.items() for second, price in walk.items()]
     found = correlation.return_correlations(returns.window_closes(ticks(spark, rows)), (0, 60), tile_symbols=2)

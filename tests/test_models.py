@@ -155,7 +155,8 @@ def test_a_learned_band_ignores_a_stray_price_and_becomes_a_market_setting(spark
 def test_a_wall_pulled_as_the_price_nears_scores_above_one_that_stands_or_is_traded(spark):
     def market(symbol: str, best_bids: list[int], wall_snapshots: int, orders: int) -> list[dict]:
         bids = [level(30 * step, "buy", price, 1, symbol) for step, bid in enumerate(best_bids) for price in (bid, 80)]
-        return bids + [level(30 * step, "buy", 90, 5_000, symbol, total_orders=orders) for step in range(wall_snapshots)]
+        wall = [level(30 * step, "buy", 90, 5_000, symbol, total_orders=orders) for step in range(wall_snapshots)]
+        return bids + wall
 
     rows = [
         *market("spoofed", [100, 95, 91], 2, orders=1),

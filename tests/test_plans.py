@@ -85,6 +85,11 @@ def test_wall_outcomes_shuffle_the_raw_rows_once(spark, datasets):
     assert "ReusedExchange" in explained(outcomes)
 
 
+def test_only_rows_near_the_touch_are_shuffled_for_the_top_of_the_book(plan_of):
+    before_first_shuffle = plan_of(liquidity.top_of_book).rpartition("Exchange")[2]
+    assert "WindowGroupLimit" in before_first_shuffle
+
+
 def test_a_side_is_broadcast_only_within_its_limit(spark, setting):
     setting("spark.sql.autoBroadcastJoinThreshold", "-1")
     for limit, strategy in ((10, "BroadcastHashJoin"), (9, "SortMergeJoin")):

@@ -143,7 +143,8 @@ def test_repeated_levels_are_recognised_after_a_stop_and_add_no_file(spark, book
     dedup.stream_distinct_levels(books.after(*(row | {"poll_id": 2} for row in rows)), table).awaitTermination()
 
     assert data_files(path) == files
-    assert sorted(in_order(table.read(), "book_time", "size")) == [(at(0), 1), (at(0), 2), (at(0), 3), (at(30 * DAY), 1)]
+    levels = sorted(in_order(table.read(), "book_time", "size"))
+    assert levels == [(at(0), 1), (at(0), 2), (at(0), 3), (at(30 * DAY), 1)]
 
 
 def test_an_earlier_poll_that_arrives_late_replaces_the_stored_trade(spark, prints, path):

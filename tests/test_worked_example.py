@@ -8,7 +8,7 @@ import pytest
 from tests.builders import TODAY, amount, at, bag, book, frame, in_order, level, tick, ticks
 from tidebook import schemas
 from tidebook.operators import dashboard, kpis, markets, quality
-from tidebook.operators.silver import silver_book, silver_ticks
+from tidebook.operators.silver import silver_book, silver_ticks, versioned_silver_ticks
 
 DAY = 86_400
 TOMORROW = TODAY + timedelta(days=1)
@@ -101,6 +101,16 @@ def test_silver_keeps_every_tick(spark):
     assert in_order(rows, "bid_ask_spread", "notional_value") == [(-1, 2), (None, 0), (None, None)]
 
 
+def test_both_ticker_schemas_give_one_table_with_each_value_rounded_once(spark):
+    current = ticks(spark, [tick(0, "4.99999999", size="0.00000001")])
+    wide = frame(spark, schemas.POLLED_WIDE_TICKER, [tick(0, "0.000000005", size=10, volume=10**12)])
+    rows = versioned_silver_ticks({"current": current, "wide": wide})
+    assert in_order(rows, "schema_version", "price", "volume", "notional_value") == [
+        ("current", Decimal("4.99999999"), 100, 0),
+        ("wide", Decimal("0.00000001"), None, Decimal("0.0000001")),
+    ]
+
+
 def test_window_kpis(windows):
     btc_vwaps = Decimal("49997.833333"), Decimal("50018.888889")
     assert windows.dtypes == list(schemas.WINDOW_GOLD.items())

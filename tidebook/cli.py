@@ -78,8 +78,8 @@ def _backfill(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Merge the small files of both landing folders."""
-    layers.compact_landing(Lake(spark, options.lake), options.target_bytes)
+    """Merge the small files of landing and silver."""
+    layers.compact_lake(_lake(spark, options), options.target_bytes)
 
 
 def _volumes(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -137,7 +137,7 @@ def _parser() -> argparse.ArgumentParser:
     command("update", _update, lake, settings, pace)
     command("refresh", _refresh, lake, settings)
     command("backfill", _backfill, lake, settings)
-    command("compact", _compact, lake).add_argument("--target-bytes", type=int, default=TARGET_FILE_BYTES)
+    command("compact", _compact, lake, settings).add_argument("--target-bytes", type=int, default=TARGET_FILE_BYTES)
     command("volumes", _volumes, lake, result)
     command("sql", _sql, lake, result).add_argument("statement")
 

@@ -38,7 +38,8 @@ def learn_bands(
     )
     percentiles = exact_quantiles(prices.where("occurrences > 0"), ["symbol"], "price", {"low": 0.01, "high": 0.99})
     below, above = map(F.lit, margins)
-    stored = bands.create(percentiles.withColumns({"min_price": F.col("low") * below, "max_price": F.col("high") * above}))
+    bounds = {"min_price": F.col("low") * below, "max_price": F.col("high") * above}
+    stored = bands.create(percentiles.withColumns(bounds))
 
     def checked_rows(outside: Column) -> Column:
         return F.sum(F.col("checked") * outside.cast("int"))

@@ -58,7 +58,8 @@ def fake_wall_scores(silver: DataFrame, ticks: DataFrame, poll_seconds: int = WI
     return (
         runs.withColumns({"ending": ending, **marks})
         .withColumn("withdrawn", withdrawn)
-        .select(*WALL, *lifetime, "ending", "tested", "withdrawn", *marks, F.least(score, F.lit(1.0)).alias("fake_score"))
+        .select(*WALL, *lifetime, "ending", "tested", "withdrawn", *marks)
+        .withColumn("fake_score", F.least(score, F.lit(1.0)))
         .withColumn("credible_notional", F.col("peak_notional") * (1 - F.col("fake_score")))
     )
 

@@ -91,7 +91,7 @@ def level_rows(snapshots: DataFrame) -> DataFrame:
 
 
 def decode_books(responses: DataFrame, depth: int = BOOK_DEPTH) -> DataFrame:
-    """Landing rows from order-book responses. An unreadable item becomes null, for silver to judge."""
+    """Landing rows from order-book responses. An unreadable item becomes null, and its row stays."""
     return level_rows(top_levels(book_snapshots(responses), depth)).select(*schemas.BOOK)
 
 

@@ -160,9 +160,9 @@ def time_weighted_liquidity(silver: DataFrame, max_weight_seconds: int = 60) ->
     depths = (
         timed(silver)
         .groupBy(*LEVEL)
-        .agg(F.max("size").alias("size"))
+        .agg(F.max(unrounded_notional()).alias("notional"))
         .groupBy(*SNAPSHOT)
-        .agg(*(F.sum(on_side(side, unrounded_notional()).otherwise(0)).alias(side) for side in SIDES))
+        .agg(*(F.sum(on_side(side, "notional").otherwise(0)).alias(side) for side in SIDES))
     )
     stood = F.coalesce(micros_between("book_time", "next.book_time"), F.lit(max_weight_seconds * MICROS))
     means = (ratio(F.sum(F.col(side) * stood), F.sum(stood)).alias(f"mean_{side}_notional") for side in SIDES)

@@ -46,9 +46,12 @@ def silver_ticks(bronze: DataFrame, schema: schemas.Schema = schemas.SILVER_TICK
 
 
 def versioned_silver_ticks(versions: Mapping[str, DataFrame]) -> DataFrame:
-    """One silver table from ticks that were landed with different decimal types, by ``schema_version``."""
-    parts = (
-        silver_ticks(ticks.withColumn("schema_version", F.lit(version)), schemas.VERSIONED_SILVER_TICKER)
+    """One silver table from ticks that were landed with different decimal types, by ``schema_version``.
+
+    All amounts are widened first, so that every notional is rounded once and in the same way.
+    """
+    widened = (
+        enforce_types(ticks, schemas.POLLED_WIDE_TICKER).withColumn("schema_version", F.lit(version))
         for version, ticks in versions.items()
     )
-    return reduce(DataFrame.unionByName, parts)
+    return reduce(DataFrame.unionByName, (silver_ticks(ticks, schemas.VERSIONED_SILVER_TICKER) for ticks in widened))

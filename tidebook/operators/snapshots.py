@@ -1,8 +1,7 @@
 """Order-book snapshots. A snapshot is the silver rows of one symbol and ``book_time``.
 
 Retried writes and cached responses can repeat a snapshot any number of times. Everything here therefore
-starts with an aggregation, which collapses the copies before they are shuffled, and windows only ever see
-a snapshot's distinct prices.
+collapses the copies before it brings a snapshot together, so that a task only ever sees its distinct prices.
 """
 
 from collections.abc import Sequence
@@ -12,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tidebook.functions.amounts import best_first, on_side
 from tidebook.operators.series import with_next
+from tidebook.operators.silver import with_notional
 from tidebook.settings import SNAPSHOT_GAP_SECONDS
 
 SNAPSHOT = ("symbol", "book_time")
@@ -55,8 +55,10 @@ def price_ranges(silver: DataFrame, also: Sequence[Column] = ()) -> DataFrame:
 def best_quotes(silver: DataFrame) -> DataFrame:
     """One row per snapshot, with the price and size of each side's best level."""
     bid, ask = on_side("buy", "price"), on_side("sell", "price")
+    # Doubles sort faster. Prices that they cannot tell apart tie, and the exact comparison below decides.
+    near_the_touch = _contenders(timed(silver), ["book_time", "symbol", "side"], best_first(F.expr("double(price)")))
     return (
-        merged_levels(silver)
+        merged_levels(near_the_touch)
         .groupBy(*SNAPSHOT)
         .agg(
             F.max(bid).alias("best_bid"),
@@ -81,10 +83,22 @@ def with_next_snapshot(
 
 def newest_snapshots(silver: DataFrame) -> DataFrame:
     """The ranked levels of each symbol's newest snapshot. A price seen twice has the greater size."""
-    newest = silver.groupBy("symbol").agg(F.max("book_time").alias("book_time"))
+    newest_first = F.desc("book_time")
     return (
-        silver.join(newest, list(SNAPSHOT), "left_semi")
+        _contenders(timed(silver), ["symbol"], newest_first)
         .groupBy(*LEVEL)
         .agg(F.max("size").alias("size"))
-        .withColumn("level_rank", F.row_number().over(down_the_side()))
+        .withColumn("age", F.rank().over(Window.partitionBy("symbol").orderBy(newest_first)))
+        .where("age = 1")
+        .select(*LEVEL, "size", F.row_number().over(down_the_side()).alias("level_rank"))
     )
+
+
+def _contenders(silver: DataFrame, keys: Sequence[str], order: Column) -> DataFrame:
+    """The rows that come first for their ``keys`` within their own task, which include the first overall.
+
+    Spark discards the others before the shuffle, and the task's number keeps copies of a winner spread out.
+    """
+    place = F.rank().over(Window.partitionBy(*keys, "task").orderBy(order))
+    rows = silver.select(*LEVEL, "size", F.spark_partition_id().alias("task"))
+    return with_notional(rows.withColumn("place", place).where("place = 1").drop("task", "place"))

@@ -1,7 +1,10 @@
-"""Merge the small files that frequent polls leave in a landing folder.
+"""Merge the small files that frequent polls and batches leave in a partitioned table.
 
 Compaction deletes no data. The files that it replaces are kept under ``_compaction/replaced`` for the
 folder's owner to expire. Files that land while it runs are not part of it and stay where they are.
+
+A compacted file holds rows that the table's streams have taken already, but that a stream started from scratch
+still needs. Its name therefore says which generation of streams was reading the table when it was made.
 """
 
 from collections.abc import Callable
@@ -15,30 +18,42 @@ from tidebook.sources.table import Table
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
-# Compacted files hold rows that bronze has taken already, so they are named such that its stream skips them.
-COMPACTED_PREFIX = "~compacted-"
-UNCOMPACTED_FILES = "[!~]*"
-
+_COMPACTED = "~compacted"
 _FOLDER = "_compaction"
-_PLAN_SCHEMA = "folder string, file string, uri string, piece bigint"
+_PLAN_SCHEMA = "folder string, file string, uri string, piece bigint, generation int"
 
 
-def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES, catch_up: Callable[[], None] | None = None) -> None:
+def compact(
+    table: Table,
+    target_bytes: int = TARGET_FILE_BYTES,
+    catch_up: Callable[[], None] | None = None,
+    generation: int = 0,
+) -> None:
     """Rewrite the partitions that have several files under ``target_bytes``, without changing a row.
 
     The new files are complete before any old one moves. If the job stops while it swaps them, the next run
-    finishes the swap first. Where a stream reads the folder, ``catch_up`` must let it read all that has landed.
-    It is called after the files have been chosen, so that none is replaced unread.
+    finishes the swap first. Where streams of this ``generation`` read the table, ``catch_up`` must let them read
+    all of it. It is called after the files have been chosen, so that none is replaced unread.
     """
 
     def stage(staged: Location) -> None:
-        _plan(table, target_bytes).write.parquet((staged / "plan").path)
+        _plan(table, target_bytes).withColumn("generation", F.lit(generation)).write.parquet((staged / "plan").path)
         if catch_up is not None:
             catch_up()
         _write_pieces(table, staged, target_bytes)
 
-    table.location.make_folder()
-    Journal(table.location / _FOLDER, lambda staged: _swap(table, staged)).apply(one_off("compaction"), stage)
+    table.recover()
+    _journal(table).apply(one_off("compaction"), stage)
+
+
+def finish_compaction(table: Table) -> None:
+    """Complete a swap that was interrupted, so that all rows of ``table`` are in view."""
+    _journal(table).recover()
+
+
+def files_for(generation: int) -> str:
+    """The ``pathGlobFilter`` under which streams of ``generation`` see each row of a compacted table once."""
+    return "{" + ",".join(["[!~]*", *(f"{_COMPACTED}-{earlier}-*" for earlier in range(generation))]) + "}"
 
 
 def partition_files(table: Table) -> DataFrame:
@@ -47,6 +62,10 @@ def partition_files(table: Table) -> DataFrame:
     return files.groupBy(*table.partition_by).agg(F.count_distinct("file_name").alias("files"))
 
 
+def _journal(table: Table) -> Journal:
+    return Journal(table.location / _FOLDER, lambda staged: _swap(table, staged))
+
+
 def _plan(table: Table, target_bytes: int) -> DataFrame:
     """The files to replace, each with the ``piece`` of its partition that it goes into. No file is opened."""
     listing = table.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(table.path)
@@ -54,7 +73,7 @@ def _plan(table: Table, target_bytes: int) -> DataFrame:
     partition = Window.partitionBy("folder")
     bytes_before = F.sum("length").over(partition.orderBy("file")) - F.col("length")
     # Without a new file there is nothing to gain, even if earlier output came out smaller than the target.
-    anything_new = F.bool_or(~F.col("file").startswith(COMPACTED_PREFIX)).over(partition)
+    anything_new = F.bool_or(~F.col("file").startswith(_COMPACTED)).over(partition)
     return (
         listing.where(F.col("length") < target_bytes)
         .select(
@@ -83,16 +102,16 @@ def _write_pieces(table: Table, staged: Location, target_bytes: int) -> None:
 def _swap(table: Table, staged: Location) -> None:
     """Exchange each piece for the files that it replaces. Moves that have happened already are skipped."""
 
-    def swap_piece(folder: str, piece: int, files: list[str]) -> None:
+    def swap_piece(folder: str, piece: int, generation: int, files: list[str]) -> None:
         live, replaced = table.location / folder, table.location / _FOLDER / "replaced" / folder
         replaced.make_folder()
         for file in files:
             if (live / file).exists():
                 (live / file).move_to(replaced / file)
         for new in (staged / "rows" / f"piece={piece}" / folder).children():
-            new.move_to(live / f"{COMPACTED_PREFIX}{piece}-{new.name}")
+            new.move_to(live / f"{_COMPACTED}-{generation}-{piece}-{new.name}")
 
-    pieces = _read_plan(table, staged).groupBy("folder", "piece").agg(F.collect_list("file"))
+    pieces = _read_plan(table, staged).groupBy("folder", "piece", "generation").agg(F.collect_list("file"))
     side_by_side(swap_piece, pieces.toLocalIterator(prefetchPartitions=True))
 
 

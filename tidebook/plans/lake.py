@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tidebook import schemas
 from tidebook.operators.markets import MARKET_RULES, with_default_settings, with_settings
 from tidebook.operators.quality import BOOK_RULES, Rule
+from tidebook.plans.compaction import files_for
 from tidebook.sources.files import Location
 from tidebook.sources.table import Table
 from tidebook.streaming.gold import daily_table, window_table
@@ -21,6 +22,7 @@ _PUBLISHED = "_PUBLISHED"
 class Gold:
     """One generation of the two gold tables. A full refresh builds a new one beside the one in use."""
 
+    generation: int
     folder: Location
     daily: Table
     windows: Table
@@ -69,11 +71,10 @@ class Lake:
         """``rows`` with the settings of their market."""
         return with_default_settings(rows) if self.markets is None else with_settings(rows, self.markets)
 
-    def stream(self, table: Table, **options: str | int) -> DataFrame:
-        """The files of ``table`` as they appear, in batches of the lake's size."""
-        if self.files_per_batch is not None:
-            options["maxFilesPerTrigger"] = self.files_per_batch
-        return table.read_stream(**options)
+    def stream(self, table: Table, generation: int = 0) -> DataFrame:
+        """The rows of ``table`` as they appear, each once however often its files are compacted."""
+        limit = {} if self.files_per_batch is None else {"maxFilesPerTrigger": self.files_per_batch}
+        return table.read_stream(pathGlobFilter=files_for(generation), **limit)
 
     def gold(self) -> Gold:
         """The gold tables in use."""
@@ -98,6 +99,7 @@ class Lake:
     def _generation(self, number: int) -> Gold:
         folder = self._generations / f"generation-{number}"
         return Gold(
+            number,
             folder,
             daily_table(self.spark, f"{folder.path}/gold_orderbook_daily_metrics"),
             window_table(self.spark, f"{folder.path}/gold_orderbook_30s_metrics"),

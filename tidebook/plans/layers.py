@@ -15,7 +15,7 @@ from tidebook import schemas
 from tidebook.operators.decode import decode_books, decode_ticks
 from tidebook.operators.quality import failing, rule_counts
 from tidebook.operators.silver import enforce_types, silver_book, silver_ticks
-from tidebook.plans.compaction import TARGET_FILE_BYTES, UNCOMPACTED_FILES, compact
+from tidebook.plans.compaction import TARGET_FILE_BYTES, compact, finish_compaction
 from tidebook.plans.lake import Gold, Lake
 from tidebook.sources.journal import Load
 from tidebook.sources.table import Table
@@ -44,14 +44,12 @@ def store_silver_ticks(lake: Lake, load: Load, bronze: DataFrame) -> None:
 
 def bronze_book_step(lake: Lake, every_seconds: int | None = None) -> StreamingQuery:
     """Append each newly landed order-book file to bronze."""
-    landed = lake.stream(lake.book_landing, pathGlobFilter=UNCOMPACTED_FILES)
-    return append_stream(landed, lake.bronze_book, every_seconds)
+    return append_stream(lake.stream(lake.book_landing), lake.bronze_book, every_seconds)
 
 
 def bronze_ticker_step(lake: Lake, every_seconds: int | None = None) -> StreamingQuery:
     """Append each newly landed ticker file to bronze."""
-    landed = lake.stream(lake.ticker_landing, pathGlobFilter=UNCOMPACTED_FILES)
-    return append_stream(landed, lake.bronze_ticker, every_seconds)
+    return append_stream(lake.stream(lake.ticker_landing), lake.bronze_ticker, every_seconds)
 
 
 def silver_book_step(lake: Lake, every_seconds: int | None = None) -> StreamingQuery:
@@ -68,22 +66,22 @@ def silver_ticker_step(lake: Lake, every_seconds: int | None = None) -> Streamin
 
 def daily_gold_step(lake: Lake, every_seconds: int | None = None, gold: Gold | None = None) -> StreamingQuery:
     """Add new silver rows to the days that they belong to."""
-    table = (gold or lake.gold()).daily
+    gold = gold or lake.gold()
 
     def store(load: Load, silver: DataFrame) -> None:
-        merge_days(table, load, lake.with_settings(silver))
+        merge_days(gold.daily, load, lake.with_settings(silver))
 
-    return for_each_batch(lake.stream(lake.silver_book), table, store, every_seconds)
+    return for_each_batch(lake.stream(lake.silver_book, gold.generation), gold.daily, store, every_seconds)
 
 
 def window_gold_step(lake: Lake, every_seconds: int | None = None, gold: Gold | None = None) -> StreamingQuery:
     """Add new silver rows to the 30-second windows that they belong to, however old those are."""
-    table = (gold or lake.gold()).windows
+    gold = gold or lake.gold()
 
     def store(load: Load, silver: DataFrame) -> None:
-        merge_windows(table, load, lake.with_settings(silver), F.col("whale_threshold"))
+        merge_windows(gold.windows, load, lake.with_settings(silver), F.col("whale_threshold"))
 
-    return for_each_batch(lake.stream(lake.silver_book), table, store, every_seconds)
+    return for_each_batch(lake.stream(lake.silver_book, gold.generation), gold.windows, store, every_seconds)
 
 
 GOLD_STEPS = (daily_gold_step, window_gold_step)
@@ -121,16 +119,25 @@ def refresh_gold(lake: Lake) -> Gold:
     The rebuild is a new generation with new stream progress, so later updates count nothing twice. Readers
     see the old tables until it is complete, and the old generation is left for its owner to remove.
     """
+    finish_compaction(lake.silver_book)
     gold = lake.next_gold()
     run_steps(lake, [[partial(step, gold=gold) for step in GOLD_STEPS]])
     gold.publish()
     return gold
 
 
-def compact_landing(lake: Lake, target_bytes: int = TARGET_FILE_BYTES) -> None:
-    """Merge the small files of both landing folders, after bronze has taken them. Stop the bronze steps first."""
-    for landing, step in ((lake.book_landing, bronze_book_step), (lake.ticker_landing, bronze_ticker_step)):
-        compact(landing, target_bytes, catch_up=partial(run_steps, lake, [[step]]))
+def compact_lake(lake: Lake, target_bytes: int = TARGET_FILE_BYTES) -> None:
+    """Merge the small files of landing and silver, once the next layer has taken them. Stop all steps first."""
+    readers = (
+        (lake.book_landing, [bronze_book_step]),
+        (lake.ticker_landing, [bronze_ticker_step]),
+        (lake.silver_book, GOLD_STEPS),
+        (lake.silver_ticker, []),
+    )
+    for table, steps in readers:
+        if table.location.exists():
+            generation = lake.gold().generation if table is lake.silver_book else 0
+            compact(table, target_bytes, partial(run_steps, lake, [steps]), generation)
 
 
 def layer_volumes(lake: Lake) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidebook.operators.silver import silver_book
+from tidebook.plans.compaction import finish_compaction
 from tidebook.plans.lake import Lake
 from tidebook.plans.layers import daily_gold_step
 from tidebook.schemas import DATE_AND_SYMBOL
@@ -20,6 +21,7 @@ def backfill_markets(lake: Lake, bronze: DataFrame) -> None:
     """
     silver = lake.silver_book
     silver.recover()
+    finish_compaction(silver)
     partition = F.struct(*DATE_AND_SYMBOL)
     stored = broadcast_if_small(silver.read().select(partition.alias("stored")).distinct())
     admitted = silver_book(lake.with_settings(bronze), lake.rules)

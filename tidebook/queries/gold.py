@@ -10,7 +10,7 @@ from tidebook.plans import layers
 from tidebook.plans.lake import Lake
 from tidebook.plans.onboarding import backfill_markets
 from tidebook.queries.inputs import HISTORY, SECOND_LOAD, Inputs, new_lake
-from tidebook.schemas import DAILY_GOLD, DATE_AND_SYMBOL, WINDOW_GOLD
+from tidebook.schemas import DAILY_GOLD, WINDOW_GOLD
 from tidebook.session import scratch_folder
 from tidebook.settings import CORE_SYMBOLS
 from tidebook.sources.journal import Load

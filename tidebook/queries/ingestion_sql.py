@@ -109,7 +109,9 @@ WHERE status_code = 200
 GROUP BY ALL
 """
 
-_UNREAD = ", ".join(f"CASE WHEN {key} IS NULL AND (doc ->> '{key}') IS NOT NULL THEN '{key}' END" for key in _TICKER_KEYS)
+_UNREAD = ", ".join(
+    f"CASE WHEN {key} IS NULL AND (doc ->> '{key}') IS NOT NULL THEN '{key}' END" for key in _TICKER_KEYS
+)
 
 RESCUED_TICKER_KEYS = f"""
 SELECT response_id, symbol, {", ".join(_TICKER_KEYS)},
@@ -125,7 +127,8 @@ RESCUED_BOOK_PATHS = f"""
 SELECT response_id, symbol, '$' AS path, 'bad_body' AS reason
 FROM {_BOOKS} WHERE status_code = 200 AND body IS NOT NULL AND doc IS NULL
 UNION ALL
-SELECT response_id, symbol, '$.' || key, CASE WHEN key IN ('bids', 'asks', 'time') THEN 'bad_value' ELSE 'unknown_key' END
+SELECT response_id, symbol, '$.' || key,
+    CASE WHEN key IN ('bids', 'asks', 'time') THEN 'bad_value' ELSE 'unknown_key' END
 FROM {_BOOKS}, json_each(doc)
 WHERE status_code = 200 AND CASE
     WHEN key = 'time' THEN type <> 'NULL' AND time IS NULL

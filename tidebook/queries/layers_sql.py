@@ -26,7 +26,8 @@ SILVER_ORDERBOOK = f"SELECT * EXCLUDE (poll_id, landed_at, window_start) FROM {C
 
 SILVER_TICKER = _silver_ticks(TICKS)
 
-_NARROWED = ", ".join(f"try_cast({name} AS DECIMAL(20,8)) AS {name}" for name in ("price", "bid", "ask", "size", "volume"))
+_AMOUNTS = ("price", "bid", "ask", "size", "volume")
+_NARROWED = ", ".join(f"try_cast({name} AS DECIMAL(20,8)) AS {name}" for name in _AMOUNTS)
 
 TICKER_SCHEMA_EVOLUTION = " UNION ALL ".join(
     f"""

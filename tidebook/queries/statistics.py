@@ -61,7 +61,9 @@ def liquidity_regime_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return regimes.assign_regimes(shapes, folder)
 
 
-def snapshot_anomaly_scores(spark: SparkSession, data_dir: str, training_end: datetime = NORM_TRAINING_END) -> DataFrame:
+def snapshot_anomaly_scores(
+    spark: SparkSession, data_dir: str, training_end: datetime = NORM_TRAINING_END
+) -> DataFrame:
     """How unusual each snapshot's mix of spread, depth and imbalance is for its market."""
     shapes = snapshot_shapes(Inputs(spark, data_dir).silver())
     shapes = materialize(shapes.withColumn("split", split_by_time("book_time", training_end)))

@@ -60,7 +60,7 @@ class Location:
             raise OSError(f"Could not move {self.path} to {target.path}")
 
     def remove(self) -> None:
-        """Delete with all contents. Meant only for a staging folder that the caller has just made."""
+        """Delete with all contents. Meant only for a scratch folder that the caller has just made."""
         self._system.delete(self._handle, True)
 
 

@@ -34,8 +34,13 @@ def deliver(
 
 
 def replay(*histories: DataFrame, arrival: str = "landed_at") -> Iterator[list[DataFrame]]:
-    """Make the next delivery of each history to a folder of its own, and yield streams of those folders."""
+    """Make the next delivery of each history to a folder of its own, and yield streams of those folders.
+
+    The folders are new, and are removed again after the last delivery has been dealt with.
+    """
     spark = histories[0].sparkSession
     inboxes = [Table(spark, scratch_folder(spark, "replay"), dict(rows.dtypes)) for rows in histories]
     for _ in zip_longest(*(deliver(rows, inbox, arrival) for rows, inbox in zip(histories, inboxes))):
         yield [inbox.read_stream() for inbox in inboxes]
+    for inbox in inboxes:
+        inbox.location.remove()
