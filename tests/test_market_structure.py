@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from tests.builders import at, bag, in_order, level, silver, tick, ticks
-from tidebook.operators import correlation, depth, flow, returns, support, trades, walls
+from tidebook.operators import correlation, depth, flow, returns, snapshots, support, trades, walls
 
 
 def test_repeated_rows_form_one_level_of_the_depth_curve(spark):
@@ -60,7 +60,9 @@ def test_applying_the_change_log_reproduces_every_snapshot(spark):
 def test_each_fate_of_a_wall(spark):
     before = [level(0, "buy", price, 2_000) for price in (100, 99, 98, 97, 90)] + [level(0, "sell", 101, 2_000)]
     after = [level(120, "buy", 99, 2_000), level(120, "buy", 98, 1), level(120, "buy", 96, 1)]
-    assert sorted(in_order(walls.wall_fates(silver(spark, before + after)), "book_time", "price", "outcome")) == [
+    rows = silver(spark, before + after)
+    fates = walls.wall_fates(snapshots.merged_levels(rows), snapshots.price_ranges(rows))
+    assert sorted(in_order(fates, "book_time", "price", "outcome")) == [
         (at(0), 90, "out_of_view"),
         (at(0), 97, "pulled"),
         (at(0), 98, "shrunk"),

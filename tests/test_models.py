@@ -175,3 +175,15 @@ def test_a_wall_pulled_as_the_price_nears_scores_above_one_that_stands_or_is_tra
     ]
     assert ranked[0][2:] == (0, 450_000)
     assert 0.9 < ranked[-1][2] <= 1
+
+
+def test_neither_a_retried_write_nor_an_order_that_follows_the_price_counts_as_a_withdrawal(spark):
+    def snapshot(second: int, wall_price: int) -> list[dict]:
+        return [level(second, "buy", 100, 700), level(second, "buy", wall_price, 5_000), level(second, "buy", 80, 1)]
+
+    rows = snapshot(0, 90) * 2 + snapshot(30, 90) + snapshot(60, 91)
+    scores = fake_walls.fake_wall_scores(silver(spark, rows), ticks(spark, []))
+    assert sorted(in_order(scores, "price", "snapshots", "peak_notional", "ending")) == [
+        (90, 2, 450_000, "moved"),
+        (91, 1, 455_000, "unseen"),
+    ]

@@ -7,83 +7,110 @@ calibrated probability. It looks at how a wall ended and is therefore known only
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidebook.functions.amounts import best_first, by_side, ratio
+from tidebook.functions.amounts import SIDES, best_first, by_side, on_side, ratio, unrounded_notional
 from tidebook.functions.clock import MICROS, micros_between
-from tidebook.operators.snapshots import LEVEL, SNAPSHOT
+from tidebook.operators.kpis import is_whale
+from tidebook.operators.snapshots import LEVEL, SNAPSHOT, price_ranges, timed
 from tidebook.operators.trades import traded_range_after
-from tidebook.operators.walls import WALL, wall_fates, wall_runs, whale_levels
+from tidebook.operators.walls import WALL, wall_fates, wall_runs
 from tidebook.session import materialize
-from tidebook.settings import WINDOW_SECONDS
+from tidebook.settings import WHALE_NOTIONAL, WINDOW_SECONDS
 
 # A withdrawal alone gives the base score. Each mark, from 0 to 1, adds its weight; all together give 1.
-_BASE_SCORE = 0.4
-_MARK_WEIGHTS = {"brevity": 0.2, "concentration": 0.2, "approach": 0.2}
-# The part of a withdrawal that is assumed when the end of a wall was not observed.
-_UNSEEN_WITHDRAWAL = 0.25
+_BASE_SCORE = 0.3
+_MARK_WEIGHTS = {"brevity": 0.2, "approach": 0.2, "prominence": 0.2, "concentration": 0.1}
+# How much of a withdrawal these endings are. For the others it is the share of the wall that went away.
+_WITHDRAWAL = {"traded": 0.0, "moved": 0.25, "unseen": 0.25}
 # A wall that stood its ground against a trade has shown some willingness to be filled.
 _TESTED_FACTOR = 0.5
 # A wall that stood this long has half the brevity of one that was seen only once.
 _BRIEF_SECONDS = 60
+# Less than this share of the whale threshold at a wall's price is other people's orders, not its remainder.
+_REMAINDER_SHARE = 0.2
 
 
-def fake_wall_scores(silver: DataFrame, ticks: DataFrame, poll_seconds: int = WINDOW_SECONDS) -> DataFrame:
+def fake_wall_scores(
+    silver: DataFrame, ticks: DataFrame, threshold: int = WHALE_NOTIONAL, poll_seconds: int = WINDOW_SECONDS
+) -> DataFrame:
     """One row per wall lifetime, with its ``ending``, the marks against it and a ``fake_score`` from 0 to 1.
 
-    ``credible_notional`` is the peak notional discounted by that score, for use in whale signals. A wall
-    counts as traded at if a trade reaches its price within ``poll_seconds`` of a sighting.
+    A wall was ``traded`` if the market went through it or a trade reached it within ``poll_seconds`` of its
+    last sighting, and ``moved`` if the same size stands at another price next. Otherwise it was ``pulled``,
+    it ``shrunk``, or its end is ``unseen``. The marks are a short life, a price that was closing in, a large
+    share of its side, and few orders. ``credible_notional`` is the peak notional discounted by the score, for
+    use in whale signals.
     """
-    combine = {"opening": F.min, "closing": F.max, "tested": F.max, "orders": F.max}
-    runs = wall_runs(_sightings(silver, ticks, poll_seconds), combine)
+    combine = {"opening": F.min, "closing": F.max, "tested": F.max, "orders": F.max, "prominence": F.max}
+    runs = wall_runs(_sightings(silver, ticks, threshold, poll_seconds), combine)
 
     outcome = F.col("closing.outcome")
     ending = (
-        F.when(F.col("closing.reached") | (outcome == "broken"), "traded")
+        F.when(F.col("closing.moved"), "moved")
+        .when(F.col("closing.reached") | (outcome == "broken"), "traded")
         .when(outcome.isin("pulled", "shrunk"), outcome)
         .otherwise("unseen")
     )
-    withdrawn = (
-        F.when(F.col("ending") == "traded", 0.0)
-        .when(F.col("ending") == "unseen", _UNSEEN_WITHDRAWAL)
-        .otherwise(1 - F.col("closing.share_left"))
-    )
+    assumed = (F.when(F.col("ending") == name, share) for name, share in _WITHDRAWAL.items())
     closed_in = 1 - ratio("closing.distance", "opening.distance")
     marks = {
         "brevity": 1 / (1 + micros_between("first_seen", "last_seen") / (_BRIEF_SECONDS * MICROS)),
-        "concentration": F.when(F.col("orders") > 0, 1 / F.col("orders")).otherwise(0.0),
         "approach": F.least(F.greatest(closed_in, F.lit(0.0)), F.lit(1.0)),
+        "concentration": F.when(F.col("orders") > 0, 1 / F.col("orders")).otherwise(0.0),
     }
     suspicion = sum((F.col(mark) * weight for mark, weight in _MARK_WEIGHTS.items()), F.lit(_BASE_SCORE))
     score = F.col("withdrawn") * suspicion * F.when(F.col("tested"), _TESTED_FACTOR).otherwise(1.0)
     lifetime = ("first_seen", "last_seen", "snapshots", "peak_notional")
     return (
         runs.withColumns({"ending": ending, **marks})
-        .withColumn("withdrawn", withdrawn)
-        .select(*WALL, *lifetime, "ending", "tested", "withdrawn", *marks)
+        .withColumn("withdrawn", F.coalesce(*assumed, 1 - F.col("closing.share_left")))
+        .select(*WALL, *lifetime, "ending", "tested", "withdrawn", *_MARK_WEIGHTS)
         .withColumn("fake_score", F.least(score, F.lit(1.0)))
         .withColumn("credible_notional", F.col("peak_notional") * (1 - F.col("fake_score")))
     )
 
 
-def _sightings(silver: DataFrame, ticks: DataFrame, poll_seconds: int) -> DataFrame:
+def _sightings(silver: DataFrame, ticks: DataFrame, threshold: int, poll_seconds: int) -> DataFrame:
     """Each wall in each snapshot, with what a lifetime needs to know should it be the first or the last."""
 
     def distance(best_price: str) -> Column:
         return ratio(best_first() - best_first(best_price), best_price).alias("distance")
 
-    fates = materialize(wall_fates(silver))
-    reached = F.coalesce(best_first(by_side("traded_low", "traded_high")) >= best_first(), F.lit(False))
-    share_left = F.coalesce(ratio("next_notional", "notional"), F.lit(0.0)).alias("share_left")
+    levels = materialize(_large_levels(silver, round(threshold * _REMAINDER_SHARE)))
+    side_totals = [F.sum(on_side(side, unrounded_notional())).alias(f"{side}_total") for side in SIDES]
+    sizes_next = levels.selectExpr("book_time AS next_time", "symbol", "side", "size", "true AS moved").distinct()
+    closing = F.struct(
+        "book_time",
+        "outcome",
+        "moved",
+        F.col("tested").alias("reached"),
+        F.coalesce(ratio("next_notional", "notional"), F.lit(0.0)).alias("share_left"),
+        distance("next_best_price"),
+    )
     return (
-        fates.join(traded_range_after(fates, ticks, poll_seconds), list(SNAPSHOT), "left")
-        .join(whale_levels(silver), list(LEVEL), "left")
+        wall_fates(levels, price_ranges(silver, side_totals), threshold)
+        .join(traded_range_after(levels, ticks, poll_seconds), list(SNAPSHOT), "left")
+        .join(sizes_next, ["next_time", "symbol", "side", "size"], "left")
+        .withColumn("tested", (best_first(by_side("traded_low", "traded_high")) >= best_first()).eqNullSafe(True))
         .withColumns(
             {
                 "opening": F.struct("book_time", distance("best_price")),
-                "closing": F.struct(
-                    "book_time", "outcome", reached.alias("reached"), share_left, distance("next_best_price")
-                ),
-                "tested": reached,
-                "orders": F.col("total_orders"),
+                "closing": closing,
+                "prominence": ratio("level_total", by_side("buy_total", "sell_total")),
             }
         )
     )
+
+
+def _large_levels(silver: DataFrame, least_notional: int) -> DataFrame:
+    """Levels by their largest row. Summing rows would make a retried write look like a wall that shrank."""
+    return (
+        timed(silver)
+        .where(is_whale(least_notional))
+        .groupBy(*LEVEL)
+        .agg(
+            F.max("size").alias("size"),
+            F.max("notional_value").alias("notional"),
+            F.max("total_orders").alias("orders"),
+            F.sum(unrounded_notional()).alias("level_total"),
+        )
+    )

@@ -16,9 +16,10 @@ _ROLES = {"support": "buy", "resistance": "sell"}
 def heaviest_levels(silver: DataFrame) -> DataFrame:
     """The ``price`` and ``notional`` of each side's largest level. A tie goes to the better price."""
     heaviest = F.max(F.struct("notional", -best_first(), "price"))
+    # This aggregate sorts by its keys, and a sort is quickest when its first key tells the most rows apart.
     return (
         merged_levels(silver)
-        .groupBy(*SNAPSHOT_SIDE)
+        .groupBy("book_time", "symbol", "side")
         .agg(heaviest["price"].alias("price"), heaviest["notional"].alias("notional"))
     )
 

@@ -1,4 +1,4 @@
-"""Whales and the walls that they form. Each function takes silver order-book rows.
+"""Whales and the walls that they form.
 
 A whale is a single row above the threshold. A wall is a merged price level above it.
 """
@@ -78,15 +78,15 @@ def frequent_whale_zones(
     )
 
 
-def wall_fates(silver: DataFrame, threshold: int = WHALE_NOTIONAL) -> DataFrame:
-    """Every wall of every snapshot, with its ``outcome`` in the symbol's snapshot at ``next_time``.
+def wall_fates(levels: DataFrame, ranges: DataFrame, threshold: int = WHALE_NOTIONAL) -> DataFrame:
+    """The walls among ``levels``, each with its ``outcome`` in the symbol's snapshot at ``next_time``.
 
     It is ``held`` if still a wall, ``shrunk`` if still there, ``broken`` if the side has moved past it,
     ``out_of_view`` if the visible levels no longer reach it, and ``pulled`` if it is gone from among them.
-    It is ``unknown`` if an outage follows or the next snapshot lacks the side.
+    It is ``unknown`` if an outage follows or the next snapshot lacks the side. ``ranges`` are the
+    ``price_ranges`` of all snapshots.
     """
-    levels = merged_levels(silver)
-    ranges = with_next_snapshot(price_ranges(silver), ["best_bid", "deepest_bid", "best_ask", "deepest_ask"])
+    ranges = with_next_snapshot(ranges, ["best_bid", "deepest_bid", "best_ask", "deepest_ask"])
     next_levels = levels.selectExpr(*WALL, "book_time AS next_time", "notional AS next_notional")
     outcome = (
         F.when(F.col("next_best_price").isNull(), "unknown")
@@ -106,16 +106,16 @@ def wall_fates(silver: DataFrame, threshold: int = WHALE_NOTIONAL) -> DataFrame:
                 "next_best_price": by_side("next.best_bid", "next.best_ask"),
             }
         )
-        .join(next_levels, ["symbol", "next_time", "side", "price"], "left")
+        .join(next_levels, ["next_time", *WALL], "left")
         .withColumn("outcome", outcome)
-        .select(*LEVEL, "notional", "best_price", "next_time", "next_best_price", "next_notional", "outcome")
+        .drop("next")
     )
 
 
 def wall_outcomes(silver: DataFrame, threshold: int = WHALE_NOTIONAL) -> DataFrame:
     """How many walls met each fate, per symbol, day and side."""
     return (
-        wall_fates(silver, threshold)
+        wall_fates(merged_levels(silver), price_ranges(silver), threshold)
         .groupBy("symbol", utc_date("book_time").alias("book_date"), "side", "outcome")
         .agg(F.count("*").alias("walls"), F.sum("notional").alias("total_notional"))
     )

@@ -22,7 +22,7 @@ from tidebook.streaming.runner import wait_for_all
 
 def late_data_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """30-second gold from Spark's own streaming state without a watermark, so that no row is too late."""
-    book = Inputs(spark, data_dir).book()
+    book = _book(spark, data_dir)
     return _run(gold.stream_window_state, gold.window_table, book, silver_book).select(*WINDOW_GOLD)
 
 
@@ -37,19 +37,19 @@ def stream_gold_bounded_lateness(spark: SparkSession, data_dir: str) -> DataFram
 
 def stream_sliding_intent(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five-minute buy intent and whale count, advancing every 30 seconds."""
-    book = Inputs(spark, data_dir).book()
+    book = _book(spark, data_dir)
     return _run(intent.stream_sliding_intent, intent.sliding_table, book, _valid).select(*intent.SLIDING_INTENT)
 
 
 def stream_intent_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """A bullish or bearish signal whenever buy intent turns decisively."""
-    book = Inputs(spark, data_dir).book()
+    book = _book(spark, data_dir)
     return standing(_run(intent.stream_signals, intent.signal_table, book, _valid)).select(*intent.SIGNALS)
 
 
 def stream_current_book(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's current order book."""
-    book = Inputs(spark, data_dir).book()
+    book = _book(spark, data_dir)
     return _run(boards.stream_current_book, boards.current_book_table, book, _valid).select(*boards.CURRENT_BOOK)
 
 
@@ -61,7 +61,7 @@ def stream_latest_ticker(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_snapshot_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order-book rows free of the repeats that retried writes and cached responses bring."""
-    book = Inputs(spark, data_dir).book()
+    book = _book(spark, data_dir)
     return _run(dedup.stream_distinct_levels, dedup.level_table, book, _valid).select(*dedup.DISTINCT_LEVELS)
 
 
@@ -72,24 +72,29 @@ def stream_trade_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_whale_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One alert per burst of whale activity on a side of a market."""
-    book = Inputs(spark, data_dir).book()
+    book = _book(spark, data_dir)
     return standing(_run(whales.stream_alerts, whales.alert_table, book, _valid)).select(*whales.ALERTS)
 
 
 def stream_trades_at_walls(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trades that reach a whale wall within 30 seconds of its being seen."""
-    inputs, matches = Inputs(spark, data_dir), whales.match_table(spark, scratch_folder(spark, "matches"))
-    for book, ticks in replay(inputs.book(), inputs.ticks()):
+    matches = whales.match_table(spark, scratch_folder(spark, "matches"))
+    prints = Inputs(spark, data_dir).ticks().select("poll_id", "symbol", "time", "price", "landed_at")
+    for book, ticks in replay(_book(spark, data_dir), prints):
         whales.stream_wall_matches(_valid(book), ticks, matches).awaitTermination()
     return matches.read().select(*whales.MATCHES)
 
 
 def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rule failures of the core markets per five minutes of landing, with an alert where many are dropped."""
-    book = Inputs(spark, data_dir).book()
+    book = _book(spark, data_dir)
     return _run(monitor.stream_quality, monitor.monitor_table, book).select(*monitor.QUALITY_WINDOWS)
 
 
+def _book(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Inputs(spark, data_dir).book().select("symbol", "book_time", "side", "price", "size", "landed_at")
+
+
 def _valid(book: DataFrame) -> DataFrame:
     return silver_book(book, ANY_MARKET_RULES)
 

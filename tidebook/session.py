@@ -24,8 +24,10 @@ _DEFAULTS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
 }
 
-# Spark's own defaults suit remote storage. On one machine, opening a file and listing a folder cost little.
+# Spark's own defaults suit remote storage. On one machine, opening a file and listing a folder cost little,
+# and short row groups let all cores share the few files of a batch.
 _SINGLE_MACHINE_DEFAULTS = {
+    "parquet.block.row.count.limit": "50000",
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
 }
