@@ -11,7 +11,6 @@ from tests.builders import amount, at, bag, frame, in_order, level, silver, tick
 from tests.comparison import run_sql
 from tidebook.models import anomalies, bands, breakout, direction, fake_walls, linear, regimes, volatility
 from tidebook.models.shapes import SHAPE
-from tidebook.operators.kpis import window_totals
 from tidebook.operators.markets import replace_bands, with_settings
 from tidebook.operators.returns import window_closes
 from tidebook.queries import statistics, statistics_sql
@@ -49,29 +48,29 @@ def reported_quality(spark, folder: str) -> tuple[float, float]:
     return quality
 
 
-def test_direction_is_ranked_at_least_as_well_as_by_buy_intent(spark, history, folder):
-    scored = direction.train_direction(history.windows(), history.closes(), TRAINING_END, folder)
+def test_direction_is_ranked_better_than_by_buy_intent(spark, history, folder):
+    scored = direction.train_direction(history.silver(), history.closes(), TRAINING_END, folder)
     test = held_out(scored, statistics_sql.DIRECTION_EXAMPLES, history.data_dir, ["symbol", "window_start"])
     model, baseline = (area_under_roc(test["label"], test[score]) for score in ("p_up", "baseline"))
 
     assert test["p_up"].between(0, 1).all()
-    assert model >= baseline - 0.01 > 0.5
+    assert model > baseline > 0.5
     assert reported_quality(spark, folder) == pytest.approx((model, baseline), abs=1e-4)
 
 
-def test_breaks_are_ranked_at_least_as_well_as_by_nearness(spark, history, folder):
+def test_breaks_are_ranked_better_than_by_nearness(spark, history, folder):
     scored = breakout.train_breakouts(history.silver(), history.ticks(), TRAINING_END, folder)
     key = ["symbol", "book_time", "side", "price"]
     test = held_out(scored, statistics_sql.BREAKOUT_EXAMPLES, history.data_dir, key)
     model, baseline = (area_under_roc(test["label"], test[score]) for score in ("p_break", "baseline"))
 
     assert test["p_break"].between(0, 1).all()
-    assert model >= baseline - 0.01 > 0.5
+    assert model > baseline > 0.5
     assert reported_quality(spark, folder) == pytest.approx((model, baseline), abs=1e-4)
 
 
 def test_moves_are_forecast_better_than_by_the_last_move(spark, history, folder):
-    scored = volatility.train_volatility(history.closes(), TRAINING_END, folder)
+    scored = volatility.train_volatility(history.ticks(), TRAINING_END, folder)
     test = held_out(scored, statistics_sql.VOLATILITY_EXAMPLES, history.data_dir, ["symbol", "window_start"])
     model, baseline = (test["next_move"].rank().corr(test[score].rank()) for score in ("forecast_move", "baseline"))
 
@@ -94,23 +93,24 @@ def test_regimes_are_compact_clusters(spark, history):
 
 
 def test_what_happens_later_changes_no_earlier_prediction(spark, tmp_path):
+    sides = {"buy": 99, "sell": 101}
+
     def predictions(later_seed: int) -> list[tuple]:
         chance, levels, prints = random.Random(11), [], []
         for second in range(0, 9_000, 30):
             if second == 6_000:
                 chance.seed(later_seed)
             levels += [level(second, side, price, chance.randint(1, 2_000)) for side, price in sides.items()]
-            prints.append(tick(second + 1, chance.randrange(9_800, 10_200) / 100))
+            prints.append(tick(second + 1, chance.randrange(9_800, 10_200) / 100, bid=97))
         book, trades = silver(spark, levels), ticks(spark, prints)
         closes, root = window_closes(trades), f"{tmp_path}/{later_seed}"
         scored = (
-            direction.train_direction(window_totals(book), closes, at(4_500), f"{root}/direction").drop("label"),
-            volatility.train_volatility(closes, at(4_500), f"{root}/volatility").drop("next_move"),
+            direction.train_direction(book, closes, at(4_500), f"{root}/direction").drop("label"),
+            volatility.train_volatility(trades, at(4_500), f"{root}/volatility").drop("next_move"),
             breakout.train_breakouts(book, trades, at(4_500), f"{root}/breakout").drop("label"),
         )
         return [row for result in scored for row in sorted(in_order(result)) if row[1] < at(6_000)]
 
-    sides = {"buy": 99, "sell": 101}
     one, other = predictions(1), predictions(2)
     assert [row[:-1] for row in one] == [row[:-1] for row in other]
     assert [row[-1] for row in one] == pytest.approx([row[-1] for row in other])

@@ -5,28 +5,34 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidebook.functions.amounts import ratio, unrounded_intent
+from tidebook.functions.amounts import SIDES, on_side, ratio, unrounded_intent, unrounded_notional
 from tidebook.models.linear import fit_logistic, probability, report_area_under_roc, split_by_time
-from tidebook.operators.kpis import WINDOW_KEYS
+from tidebook.operators.kpis import WINDOW_KEYS, side_totals, window_of
 from tidebook.operators.returns import later_closes, with_returns
+from tidebook.operators.snapshots import timed
 from tidebook.session import materialize
 from tidebook.settings import WINDOW_SECONDS
 
-FEATURES = ("lean", "whale_lean", "momentum", "premium")
+FEATURES = ("lean", "typical_lean", "whale_lean", "momentum", "premium")
 
 # Price moves enter through tanh at this scale, so that a stray tenfold price weighs no more than a large move.
 _TYPICAL_MOVE = 0.002
 
 
-def direction_features(windows: DataFrame, closes: DataFrame) -> DataFrame:
+def direction_features(silver: DataFrame, closes: DataFrame) -> DataFrame:
     """The features of each two-sided window with a close, all known when the window ends.
 
-    ``closes`` must have been through ``returns.with_returns``.
+    A few whales decide the buy share of notional, ``lean``. ``typical_lean`` compares the two sides' geometric
+    mean level instead, which shows what the crowd does. ``closes`` must have been through ``with_returns``.
     """
 
     def squashed(move: Column) -> Column:
         return F.tanh(move / _TYPICAL_MOVE)
 
+    typical_buy, typical_sell = (F.avg(on_side(side, F.log(unrounded_notional()))) for side in SIDES)
+    typical_lean = F.tanh(typical_buy - typical_sell).alias("typical_lean")
+    windows = side_totals(timed(silver), ["symbol", window_of("book_time")], also=[typical_lean])
+
     buy_whales, sell_whales = F.col("buy_whale_orders"), F.col("sell_whale_orders")
     book_centre = (ratio("total_buy_notional", "buy_size") + ratio("total_sell_notional", "sell_size")) / 2
     features = {
@@ -44,11 +50,11 @@ def score_direction(features: DataFrame, folder: str) -> DataFrame:
     return features.withColumn("p_up", probability(features.sparkSession, folder))
 
 
-def train_direction(windows: DataFrame, closes: DataFrame, training_end: datetime, folder: str) -> DataFrame:
+def train_direction(silver: DataFrame, closes: DataFrame, training_end: datetime, folder: str) -> DataFrame:
     """Fit and store the model, report its test quality, and score every window after which the price moved."""
     moves = later_closes(with_returns(closes), [WINDOW_SECONDS]).where("later_close <> close")
     examples = materialize(
-        direction_features(windows, moves).select(
+        direction_features(silver, moves).select(
             *WINDOW_KEYS,
             split_by_time("window_start", training_end).alias("split"),
             (F.col("later_close") > F.col("close")).cast("int").alias("label"),

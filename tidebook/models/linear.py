@@ -1,5 +1,6 @@
 """Linear and logistic models: fitted by MLlib, stored as a table of weights, applied as an expression."""
 
+import logging
 import math
 from collections.abc import Mapping, Sequence
 from datetime import datetime
@@ -20,6 +21,8 @@ TEST = "test"
 _INTERCEPT = "(intercept)"
 _RIDGE = 0.01
 
+_log = logging.getLogger(__name__)
+
 
 def split_by_time(time: str, training_end: datetime) -> Column:
     """``train`` before ``training_end`` and ``test`` from then on, so that no test row precedes training."""
@@ -109,5 +112,6 @@ def _store(spark: SparkSession, folder: str, weights: Mapping[str, float]) -> No
 
 
 def _report(spark: SparkSession, folder: str, metric: str, model: float | None, baseline: float | None) -> None:
+    _log.info("Test %s of the model in %s: %s, against %s for its baseline.", metric, folder, model, baseline)
     values = {"metric": F.lit(metric), "model": F.lit(model), "baseline": F.lit(baseline)}
     quality_table(spark, folder).create(spark.range(1, numPartitions=1).withColumns(values))

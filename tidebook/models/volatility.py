@@ -1,7 +1,8 @@
-"""How far will the price move in the next window? A regression on recent moves over three horizons.
+"""How far will the price move in the next window? A regression on recent moves and the quoted spread.
 
 It follows the heterogeneous autoregressive model of Corsi (2009). Moves enter as logarithms, which puts calm
-and wild markets on one scale and keeps stray prices from dominating the fit.
+and wild markets on one scale and keeps stray prices from dominating the fit. The spread is there because
+market makers widen it when they expect the price to move.
 """
 
 from datetime import datetime
@@ -9,32 +10,50 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from tidebook.functions.clock import HOUR, MICROS
+from tidebook.functions.amounts import ratio
+from tidebook.functions.clock import HOUR, MICROS, period_start, shifted
 from tidebook.models.linear import fit_least_squares, linear_score, report_rank_correlation, split_by_time
 from tidebook.operators.kpis import WINDOW_KEYS
-from tidebook.operators.returns import with_returns
+from tidebook.operators.returns import window_closes, with_returns
 from tidebook.operators.series import over_nearby, with_next
+from tidebook.operators.silver import usable_quote
 from tidebook.session import materialize
 from tidebook.settings import WINDOW_SECONDS
 
-# Each feature is the mean logarithmic move of the window itself and of so many seconds before it.
-_HORIZONS = {"last_window": 0, "last_minutes": 300, "last_hour": HOUR}
-FEATURES = tuple(_HORIZONS)
+# Each feature is the mean of a column over the window itself and so many seconds before it.
+_MEANS = {
+    "last_window": ("log_move", 0),
+    "last_minutes": ("log_move", 300),
+    "last_hour": ("log_move", HOUR),
+    "recent_spread": ("log_spread", 120),
+}
+FEATURES = tuple(_MEANS)
 
-# Added to a move before its logarithm is taken, since a price often does not move at all.
+# Added to a move or a relative spread before its logarithm is taken, since either is often zero.
 _MOVE_FLOOR = 1e-4
 
 
-def volatility_features(closes: DataFrame) -> DataFrame:
+def volatility_features(ticks: DataFrame) -> DataFrame:
     """The ``move`` and the features of each window that has a return."""
 
     def recent(nearby: WindowSpec) -> dict[str, Column]:
-        frames = {name: nearby.rangeBetween(-seconds * MICROS, 0) for name, seconds in _HORIZONS.items()}
-        return {name: F.avg("log_move").over(frame) for name, frame in frames.items()}
+        return {
+            name: F.avg(column).over(nearby.rangeBetween(-seconds * MICROS, 0))
+            for name, (column, seconds) in _MEANS.items()
+        }
 
-    moves = with_returns(closes).select(*WINDOW_KEYS, F.abs("log_return").alias("move")).dropna()
-    moves = moves.withColumn("log_move", F.log(F.col("move") + _MOVE_FLOOR))
-    return over_nearby(moves, ["symbol"], "window_start", -max(_HORIZONS.values()), recent)
+    # A tick has the time of its trade but the quote of its poll, which can be later than the window.
+    known = F.col("landed_at") < shifted(period_start("time", WINDOW_SECONDS), WINDOW_SECONDS)
+    spread = F.when(usable_quote() & known, ratio(F.col("ask") - F.col("bid"), "bid"))
+    closes = window_closes(ticks, [F.avg(F.log(spread + _MOVE_FLOOR)).alias("log_spread")])
+    moves = (
+        with_returns(closes)
+        .where(F.isnotnull("log_return"))
+        .select(*WINDOW_KEYS, "log_spread", F.abs("log_return").alias("move"))
+        .withColumn("log_move", F.log(F.col("move") + _MOVE_FLOOR))
+    )
+    features = over_nearby(moves, ["symbol"], "window_start", -HOUR, recent)
+    return features.withColumn("recent_spread", F.coalesce("recent_spread", "last_minutes"))
 
 
 def forecast_moves(features: DataFrame, folder: str) -> DataFrame:
@@ -43,9 +62,9 @@ def forecast_moves(features: DataFrame, folder: str) -> DataFrame:
     return features.withColumn("forecast_move", F.greatest(forecast, F.lit(0.0)))
 
 
-def train_volatility(closes: DataFrame, training_end: datetime, folder: str) -> DataFrame:
+def train_volatility(ticks: DataFrame, training_end: datetime, folder: str) -> DataFrame:
     """Fit and store the model, report its test quality, and forecast every window that has a next return."""
-    features = volatility_features(closes)
+    features = volatility_features(ticks)
     examples = materialize(
         with_next(features, ["symbol"], "window_start", ["move", "log_move"], within=WINDOW_SECONDS)
         .where(F.isnotnull("next"))

@@ -21,10 +21,10 @@ from tidebook.settings import WINDOW_SECONDS
 _ROUNDING_NOISE = 1e-10
 
 
-def window_closes(ticks: DataFrame) -> DataFrame:
+def window_closes(ticks: DataFrame, also: Sequence[Column] = ()) -> DataFrame:
     """The ``close`` of each symbol and window: its last traded price, by time and then by poll."""
     last = F.max(F.struct("time", "poll_id", "price"))
-    return priced_ticks(ticks).groupBy("symbol", window_of("time")).agg(last["price"].alias("close"))
+    return priced_ticks(ticks).groupBy("symbol", window_of("time")).agg(last["price"].alias("close"), *also)
 
 
 def log_return(earlier: str, later: str) -> Column:

@@ -38,7 +38,7 @@ def approx_frequent_wall_prices(spark: SparkSession, data_dir: str) -> DataFrame
 def price_direction_model(spark: SparkSession, data_dir: str, training_end: datetime = TRAINING_END) -> DataFrame:
     """The learned probability that the traded price rises in the next window."""
     inputs, folder = Inputs(spark, data_dir), scratch_folder(spark, "direction_model")
-    return direction.train_direction(inputs.windows(), inputs.closes(), training_end, folder)
+    return direction.train_direction(inputs.silver(), inputs.closes(), training_end, folder)
 
 
 def wall_breakout_model(spark: SparkSession, data_dir: str, training_end: datetime = TRAINING_END) -> DataFrame:
@@ -50,7 +50,7 @@ def wall_breakout_model(spark: SparkSession, data_dir: str, training_end: dateti
 def volatility_forecast(spark: SparkSession, data_dir: str, training_end: datetime = TRAINING_END) -> DataFrame:
     """A learned forecast of how far the traded price moves in the next window."""
     folder = scratch_folder(spark, "volatility_model")
-    return volatility.train_volatility(Inputs(spark, data_dir).closes(), training_end, folder)
+    return volatility.train_volatility(Inputs(spark, data_dir).ticks(), training_end, folder)
 
 
 def liquidity_regime_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
