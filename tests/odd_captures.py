@@ -122,7 +122,9 @@ def _ticks(chance: random.Random) -> list[dict]:
         }
         row = _spoilt(chance, tick(second, mid, symbol, **values, **_landing(chance, second)), faults)
         rows += [row] * chance.choice((1, 1, 1, 2))
-    return rows
+    extremes = ("999999999999.99999999", "0.00000001", "999999999999.99999999")
+    before_epoch = [tick(30 * step - 21_000 * _DAY, price, "x},y") for step, price in enumerate(extremes)]
+    return rows + before_epoch
 
 
 def _book_body(chance: random.Random) -> dict:

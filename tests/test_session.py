@@ -17,7 +17,7 @@ def test_intermediate_results_go_to_the_folder_that_the_session_names(spark):
     assert all(named in file for file in session.materialize_as_table(spark.range(3)).inputFiles())
 
 
-@pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "local-cluster[2,1,1024]"])
+@pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "k8s://https://host"])
 def test_a_cluster_never_falls_back_on_a_temporary_folder(master):
     with pytest.raises(ValueError, match=session.CHECKPOINT_SETTING):
         session.shared_folder(session_without_shared_folder(master))

@@ -28,8 +28,12 @@ def window_closes(ticks: DataFrame, also: Sequence[Column] = ()) -> DataFrame:
 
 
 def log_return(earlier: str, later: str) -> Column:
-    """The logarithm of ``later`` over ``earlier``, taken from their exact difference to keep small moves."""
-    return F.log1p(ratio(F.col(later) - F.col(earlier), earlier))
+    """The logarithm of ``later`` over ``earlier``.
+
+    Taking it from their exact difference over the lesser of the two keeps both tiny moves and collapses precise.
+    """
+    change = F.col(later) - F.col(earlier)
+    return F.signum(change) * F.log1p(ratio(F.abs(change), F.least(earlier, later)))
 
 
 def with_returns(closes: DataFrame) -> DataFrame:

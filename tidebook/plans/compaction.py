@@ -58,8 +58,7 @@ def files_for(generation: int) -> str:
 
 def partition_files(table: Table) -> DataFrame:
     """The number of data ``files`` in each partition."""
-    files = table.read().select(*table.partition_by, "_metadata.file_name")
-    return files.groupBy(*table.partition_by).agg(F.count_distinct("file_name").alias("files"))
+    return table.files().groupBy(*table.partition_by).agg(F.count("*").alias("files"))
 
 
 def _journal(table: Table) -> Journal:
@@ -67,19 +66,19 @@ def _journal(table: Table) -> Journal:
 
 
 def _plan(table: Table, target_bytes: int) -> DataFrame:
-    """The files to replace, each with the ``piece`` of its partition that it goes into. No file is opened."""
-    listing = table.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(table.path)
+    """The files to replace, each with the ``piece`` of its partition that it goes into."""
     depth = len(table.partition_by)
     partition = Window.partitionBy("folder")
     bytes_before = F.sum("length").over(partition.orderBy("file")) - F.col("length")
     # Without a new file there is nothing to gain, even if earlier output came out smaller than the target.
     anything_new = F.bool_or(~F.col("file").startswith(_COMPACTED)).over(partition)
     return (
-        listing.where(F.col("length") < target_bytes)
+        table.files()
+        .where(F.col("length") < target_bytes)
         .select(
             F.array_join(F.slice(F.split("path", "/"), -depth - 1, depth), "/").alias("folder"),
             F.substring_index("path", "/", -1).alias("file"),
-            F.col("_metadata.file_path").alias("uri"),
+            "uri",
             "length",
         )
         .withColumn("fragmented", (F.count("*").over(partition) > 1) & anything_new)

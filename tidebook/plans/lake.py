@@ -64,7 +64,7 @@ class Lake:
         self.silver_book = table("silver_orderbook", schemas.SILVER_BOOK, schemas.DATE_AND_SYMBOL)
         self.silver_ticker = table("silver_ticker", schemas.SILVER_TICKER, schemas.DATE_AND_SYMBOL)
         self.rule_counts = table("rule_counts", {"load_id": "string", **schemas.RULE_COUNTS})
-        self.quarantine = table("quarantine", QUARANTINE, ("transaction_date",))
+        self.quarantine = table("quarantine", QUARANTINE)
         self._generations = Location(spark, f"{root}/gold")
 
     def with_settings(self, rows: DataFrame) -> DataFrame:

@@ -119,4 +119,4 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def _on_one_machine(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.partition("[")[0] == "local"
+    return spark.sparkContext.master.partition("[")[0] in ("local", "local-cluster")

@@ -26,6 +26,8 @@ _SYMBOL_TO_FOLDER = (
 )
 _SYMBOL_FROM_FOLDER = f"IF(startswith(symbol, '{_LITERALLY}'), substr(symbol, {len(_LITERALLY) + 1}), symbol)"
 
+_FILE_LISTING = {"path": "string", "modificationTime": "timestamp", "length": "bigint", "content": "binary"}
+
 # A staged load holds either files to move into the table or rows whose partitions are to be overwritten.
 _NEW_FILES = "new_files"
 _REPLACEMENTS = "replacements"
@@ -75,6 +77,13 @@ class Table:
         reader = self.spark.readStream.schema(self._file_schema).options(**options)
         return self._restore(reader.parquet(self.path))
 
+    def files(self) -> DataFrame:
+        """The partition, ``path``, ``uri`` and ``length`` of each data file. None of them is opened."""
+        schema = _FILE_LISTING | {name: self.schema[name] for name in self.partition_by}
+        listing = self.spark.read.format("binaryFile").schema(ddl(schema)).load(self.path)
+        files = listing.selectExpr(*self.partition_by, "path", "_metadata.file_path AS uri", "length")
+        return self._with_symbol(files, _SYMBOL_FROM_FOLDER)
+
     def create(self, rows: DataFrame) -> DataFrame:
         """Write ``rows`` as a new table and return what was stored. An existing path is an error."""
         self._writer(rows).mode("errorifexists").parquet(self.path)
