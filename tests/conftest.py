@@ -17,6 +17,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     settings = {
         CHECKPOINT_SETTING: str(tmp_path_factory.mktemp("shared")),
         "spark.driver.memory": "4g",
+        # Jobs this small end before the JVM's optimising compiler could pay off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         # Far from UTC and with a change of clocks on 2025-03-09, so that any result that depends on it fails.

@@ -3,7 +3,7 @@ import json
 import pyarrow.parquet as pq
 import pytest
 
-from tests.builders import book_body, responses, ticker_body
+from tests.builders import book, book_body, level, responses, ticker_body
 from tidebook import cli
 from tidebook.queries import catalog
 
@@ -47,6 +47,12 @@ def test_ticker_responses_reach_silver_once_despite_a_compaction(spark, run, tmp
     assert run("volumes", lake, columns=["table_name", "row_count"]) == [("bronze_ticker", 2), ("silver_ticker", 2)]
 
 
+def test_a_live_job_resumes_with_the_files_that_arrived_since(spark, run, tmp_path):
+    for second, whale_rows in ((0, 1), (60, 2)):
+        book(spark, [level(second, "buy", 100, 2_000)]).write.mode("append").parquet(f"{tmp_path}/book_levels.parquet")
+        assert run("watch", "alerts", tmp_path, tmp_path / "alerts", columns=["whale_rows"]) == [(whale_rows,)]
+
+
 def test_named_queries_are_listed_and_shown(run, datasets, capsys):
     run("list")
     assert [line.partition(":")[0] for line in capsys.readouterr().out.splitlines()] == list(catalog())

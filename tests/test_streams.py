@@ -20,7 +20,7 @@ from tidebook.streaming.runner import wait_for_all
 DAY = 86_400
 
 
-class Feed:
+class Inbox:
     """A folder in which the test lets rows arrive."""
 
     def __init__(self, table: Table, prepare: Callable[[DataFrame], DataFrame] = lambda stream: stream):
@@ -36,12 +36,12 @@ class Feed:
 @pytest.fixture
 def books(spark, tmp_path):
     inbox = Table(spark, str(tmp_path / "books"), schemas.POLLED_BOOK)
-    return Feed(inbox, lambda stream: silver_book(stream, ANY_MARKET_RULES))
+    return Inbox(inbox, lambda stream: silver_book(stream, ANY_MARKET_RULES))
 
 
 @pytest.fixture
 def prints(spark, tmp_path):
-    return Feed(Table(spark, str(tmp_path / "ticks"), schemas.POLLED_TICKER))
+    return Inbox(Table(spark, str(tmp_path / "ticks"), schemas.POLLED_TICKER))
 
 
 @pytest.fixture
@@ -185,7 +185,7 @@ def test_a_match_is_stored_once_whichever_side_comes_first(spark, books, prints,
 
 
 def test_the_monitor_alerts_only_above_the_dropped_share(spark, books, path):
-    table, landed = monitor.monitor_table(spark, path), Feed(books.table)
+    table, landed = monitor.monitor_table(spark, path), Inbox(books.table)
 
     def counts(*rows: dict) -> list[tuple]:
         monitor.stream_quality(landed.after(*rows), table).awaitTermination()

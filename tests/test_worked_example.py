@@ -7,7 +7,7 @@ import pytest
 
 from tests.builders import TODAY, amount, at, bag, book, frame, in_order, level, tick, ticks
 from tidebook import schemas
-from tidebook.operators import dashboard, kpis, markets, quality
+from tidebook.operators import dashboard, history, kpis, markets, quality
 from tidebook.operators.silver import silver_book, silver_ticks, versioned_silver_ticks
 
 DAY = 86_400
@@ -133,6 +133,17 @@ def test_daily_kpis_follow_the_pollers_date_and_count_untimed_rows(bronze):
     ]
 
 
+def test_history_shows_a_day_as_it_stood_before_and_after_a_late_load(spark):
+    rows = [level(0, "buy", 50_000, 1), level(1, "sell", 50_000, 3, landed_at=at(2 * DAY))]
+    versions = history.daily_versions(silver_book(book(spark, rows)))
+
+    def shown(days_later: int) -> list[tuple]:
+        current = history.as_shown_on(versions, TODAY + timedelta(days_later))
+        return in_order(current, "version", "total_buy_notional", "total_sell_notional")
+
+    assert [shown(days) for days in (-1, 1, 2)] == [[], [(1, 50_000, None)], [(2, 50_000, 150_000)]]
+
+
 def test_a_rollup_equals_the_kpis_of_its_own_rows(bronze):
     rows = silver_book(bronze)
     rolled_up = kpis.rollups(kpis.window_totals(rows), [300])

@@ -16,9 +16,11 @@ from tidebook.operators.quality import Rule
 from tidebook.plans import layers
 from tidebook.plans.compaction import TARGET_FILE_BYTES
 from tidebook.plans.lake import Lake
+from tidebook.plans.live import LIVE_JOBS
 from tidebook.plans.onboarding import backfill_markets
 from tidebook.queries import catalog
 from tidebook.session import build_session
+from tidebook.sources.captures import capture_table
 from tidebook.sources.table import Table
 
 Command = Callable[[SparkSession, argparse.Namespace], DataFrame | None]
@@ -101,6 +103,15 @@ def _sql(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return spark.sql(options.statement)
 
 
+def _watch(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Keep the table of one live job up to date as files arrive in the captured tables."""
+    job = LIVE_JOBS[options.job]
+    table = job.table_at(spark, options.table)
+    streams = [capture_table(spark, options.data_dir, feed.capture).read_stream() for feed in job.feeds]
+    job.start(streams, table, options.every).awaitTermination()
+    return job.read(table)
+
+
 def _query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Run a named query over a folder of captured tables."""
     return catalog()[options.name](spark, options.data_dir)
@@ -147,6 +158,11 @@ def _parser() -> argparse.ArgumentParser:
     subject.add_argument("--series", choices=_SERIES)
     subject.add_argument("--symbol")
 
+    watch = command("watch", _watch, pace, result)
+    watch.add_argument("job", choices=LIVE_JOBS)
+    watch.add_argument("data_dir", help="folder of the captured tables, each a folder in which files arrive")
+    watch.add_argument("table", help="folder of the job's table and progress")
+
     query = command("query", _query, result)
     query.add_argument("name", choices=catalog(), metavar="name", help="one of the names that list prints")
     query.add_argument("data_dir", help="folder of the captured tables")

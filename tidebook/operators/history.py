@@ -1,5 +1,7 @@
 """The daily totals as they stood after each day's load."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -29,3 +31,8 @@ def daily_versions(silver: DataFrame) -> DataFrame:
         F.row_number().over(loads).alias("version"),
         *(F.sum(name).over(loads).alias(name) for name in _TOTALS),
     )
+
+
+def as_shown_on(versions: DataFrame, day: date) -> DataFrame:
+    """The versions that were current after the load of ``day``."""
+    return versions.where((F.col("valid_from") <= day) & (F.isnull("valid_to") | (F.col("valid_to") > day)))

@@ -10,7 +10,7 @@ from tidebook.operators.returns import window_closes
 from tidebook.operators.silver import ANY_MARKET_RULES, silver_book
 from tidebook.plans.lake import Lake
 from tidebook.session import scratch_folder
-from tidebook.sources.captures import read_capture
+from tidebook.sources.captures import capture_table
 from tidebook.sources.journal import Load
 
 # Default times of the queries that take one.
@@ -32,7 +32,7 @@ class Inputs:
 
     def table(self, name: str) -> DataFrame:
         """One captured table, as it is."""
-        return read_capture(self.spark, self.data_dir, name)
+        return capture_table(self.spark, self.data_dir, name).read()
 
     def book(self) -> DataFrame:
         """Landed order-book rows."""

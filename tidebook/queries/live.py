@@ -4,26 +4,21 @@ Each query delivers a captured table, unchanged and in the order in which it lan
 job is started after each part and resumes from its stored progress. The query returns the job's table.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
-from tidebook.operators.silver import ANY_MARKET_RULES, silver_book
+from tidebook.operators.silver import silver_book
+from tidebook.plans.live import LIVE_JOBS
 from tidebook.queries.inputs import Inputs
-from tidebook.schemas import KPIS, WINDOW_GOLD
+from tidebook.schemas import KPIS
 from tidebook.session import scratch_folder
 from tidebook.sources.replay import replay
-from tidebook.sources.table import Table
-from tidebook.streaming import boards, dedup, gold, intent, monitor, whales
-from tidebook.streaming.merges import standing
+from tidebook.streaming import gold
 from tidebook.streaming.runner import wait_for_all
 
 
 def late_data_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """30-second gold from Spark's own streaming state without a watermark, so that no row is too late."""
-    book = _book(spark, data_dir)
-    return _run(gold.stream_window_state, gold.window_table, book, silver_book).select(*WINDOW_GOLD)
+    return _replayed(spark, data_dir, "windows")
 
 
 def stream_gold_bounded_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,75 +32,52 @@ def stream_gold_bounded_lateness(spark: SparkSession, data_dir: str) -> DataFram
 
 def stream_sliding_intent(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five-minute buy intent and whale count, advancing every 30 seconds."""
-    book = _book(spark, data_dir)
-    return _run(intent.stream_sliding_intent, intent.sliding_table, book, _valid).select(*intent.SLIDING_INTENT)
+    return _replayed(spark, data_dir, "intent")
 
 
 def stream_intent_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """A bullish or bearish signal whenever buy intent turns decisively."""
-    book = _book(spark, data_dir)
-    return standing(_run(intent.stream_signals, intent.signal_table, book, _valid)).select(*intent.SIGNALS)
+    return _replayed(spark, data_dir, "signals")
 
 
 def stream_current_book(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's current order book."""
-    book = _book(spark, data_dir)
-    return _run(boards.stream_current_book, boards.current_book_table, book, _valid).select(*boards.CURRENT_BOOK)
+    return _replayed(spark, data_dir, "book")
 
 
 def stream_latest_ticker(spark: SparkSession, data_dir: str) -> DataFrame:
     """A quote board with each symbol's latest trade and quote."""
-    ticks = Inputs(spark, data_dir).ticks()
-    return _run(boards.stream_quote_board, boards.quote_board_table, ticks).select(*boards.QUOTE_BOARD)
+    return _replayed(spark, data_dir, "quotes")
 
 
 def stream_snapshot_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order-book rows free of the repeats that retried writes and cached responses bring."""
-    book = _book(spark, data_dir)
-    return _run(dedup.stream_distinct_levels, dedup.level_table, book, _valid).select(*dedup.DISTINCT_LEVELS)
+    return _replayed(spark, data_dir, "levels")
 
 
 def stream_trade_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each trade of the tick stream once."""
-    return _run(dedup.stream_trades, dedup.trade_table, Inputs(spark, data_dir).ticks()).select(*dedup.TRADES)
+    return _replayed(spark, data_dir, "trades")
 
 
 def stream_whale_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One alert per burst of whale activity on a side of a market."""
-    book = _book(spark, data_dir)
-    return standing(_run(whales.stream_alerts, whales.alert_table, book, _valid)).select(*whales.ALERTS)
+    return _replayed(spark, data_dir, "alerts")
 
 
 def stream_trades_at_walls(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trades that reach a whale wall within 30 seconds of its being seen."""
-    matches = whales.match_table(spark, scratch_folder(spark, "matches"))
-    prints = Inputs(spark, data_dir).ticks().select("poll_id", "symbol", "time", "price", "landed_at")
-    for book, ticks in replay(_book(spark, data_dir), prints):
-        whales.stream_wall_matches(_valid(book), ticks, matches).awaitTermination()
-    return matches.read().select(*whales.MATCHES)
+    return _replayed(spark, data_dir, "matches")
 
 
 def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rule failures of the core markets per five minutes of landing, with an alert where many are dropped."""
-    book = _book(spark, data_dir)
-    return _run(monitor.stream_quality, monitor.monitor_table, book).select(*monitor.QUALITY_WINDOWS)
-
-
-def _book(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Inputs(spark, data_dir).book().select("symbol", "book_time", "side", "price", "size", "landed_at")
-
-
-def _valid(book: DataFrame) -> DataFrame:
-    return silver_book(book, ANY_MARKET_RULES)
+    return _replayed(spark, data_dir, "quality")
 
 
-def _run(
-    job: Callable[[DataFrame, Table], StreamingQuery],
-    table_at: Callable[[SparkSession, str], Table],
-    history: DataFrame,
-    prepare: Callable[[DataFrame], DataFrame] = lambda stream: stream,
-) -> DataFrame:
-    table = table_at(history.sparkSession, scratch_folder(history.sparkSession, job.__name__))
-    for [stream] in replay(history):
-        job(prepare(stream), table).awaitTermination()
-    return table.read()
+def _replayed(spark: SparkSession, data_dir: str, job_name: str) -> DataFrame:
+    job, inputs = LIVE_JOBS[job_name], Inputs(spark, data_dir)
+    table = job.table_at(spark, scratch_folder(spark, job_name))
+    for streams in replay(*(inputs.table(feed.capture).select(*feed.columns) for feed in job.feeds)):
+        job.start(streams, table).awaitTermination()
+    return job.read(table)

@@ -1,9 +1,10 @@
 """The captured input tables, each a Parquet file or folder named ``<table>.parquet`` in one folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from tidebook import schemas
 from tidebook.session import configure
+from tidebook.sources.table import Table
 
 CAPTURES = {
     "book_levels": schemas.POLLED_BOOK,
@@ -15,7 +16,6 @@ CAPTURES = {
 }
 
 
-def read_capture(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Read one of ``CAPTURES`` with its declared schema."""
-    reader = configure(spark).read.schema(schemas.ddl(CAPTURES[table]))
-    return reader.parquet(f"{data_dir}/{table}.parquet")
+def capture_table(spark: SparkSession, data_dir: str, name: str) -> Table:
+    """One of ``CAPTURES``, with its declared schema."""
+    return Table(configure(spark), f"{data_dir}/{name}.parquet", CAPTURES[name])

@@ -74,6 +74,7 @@ class Journal:
             earlier[0].move_to(receipt)
         else:
             receipt.touch()
+        _log.info("Published %s in %s.", load, self.folder.path)
 
     def _is_published(self, load: Load) -> bool:
         return any(int(receipt.name) >= load.number for receipt in self._receipts(load).children())

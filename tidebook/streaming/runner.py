@@ -48,4 +48,4 @@ def wait_for_all(queries: Iterable[StreamingQuery]) -> None:
 
 def _start(writer: DataStreamWriter, table: Table, every_seconds: int | None) -> StreamingQuery:
     trigger = {"availableNow": True} if every_seconds is None else {"processingTime": f"{every_seconds} seconds"}
-    return writer.option("checkpointLocation", table.checkpoint).trigger(**trigger).start()
+    return writer.queryName(table.path).option("checkpointLocation", table.checkpoint).trigger(**trigger).start()
