@@ -135,3 +135,13 @@ def test_a_new_market_gets_its_history_once_and_stored_partitions_stay(spark, la
         (at(0), 1): 1,
         (at(86_400), 0): 1,
     }
+
+
+def test_a_backfill_completes_a_day_that_the_stream_has_already_begun(spark, lake):
+    layers.run_steps(lake, TO_SILVER)
+    wider = Lake(spark, lake.root, frame(spark, schemas.MARKET, [("XRP-USD", True, None, None, None)]))
+    land(lake, level(0, "buy", 2, 100, "XRP-USD"))
+    layers.run_steps(wider, TO_SILVER)
+
+    backfill_markets(wider, wider.bronze_book.read())
+    assert bought(wider.gold().daily) == [("BTC-USD", 50_000), ("XRP-USD", 400)]

@@ -1,4 +1,5 @@
 from pathlib import Path
+from string import punctuation
 
 import pytest
 
@@ -11,7 +12,7 @@ from tidebook.streaming.merges import add_totals
 
 SCHEMA = {"symbol": "string", "total": "bigint"}
 LIKE_NULL = (None, "", "__HIVE_DEFAULT_PARTITION__", "__TEXT__")
-AWKWARD_SYMBOLS = ("BTC-USD", "btc-usd", "SOL/USD", "ETH-USD ", "007", "a=%2F*[{é", "x},y", *LIKE_NULL)
+AWKWARD_SYMBOLS = ("BTC-USD", "btc-usd", "SOL/USD", "ETH-USD ", "007", "%2F\té", punctuation, "x},y", *LIKE_NULL)
 FIRST, SECOND, THIRD = (Load("_odd/source.name", number) for number in range(3))
 
 

@@ -76,6 +76,7 @@ def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
 def _backfill(spark: SparkSession, options: argparse.Namespace) -> None:
     """Give newly enabled markets their history from bronze."""
     lake = _lake(spark, options)
+    layers.silver_book_step(lake).awaitTermination()
     backfill_markets(lake, lake.bronze_book.read())
 
 

@@ -5,10 +5,9 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidebook.functions.amounts import by_side, ratio
+from tidebook.functions.amounts import BASIS_POINTS, by_side, ratio
 from tidebook.models.linear import fit_logistic, probability, report_area_under_roc, split_by_time
 from tidebook.models.shapes import snapshot_summaries
-from tidebook.operators.depth import BASIS_POINTS
 from tidebook.operators.snapshots import LEVEL, SNAPSHOT
 from tidebook.operators.support import breaks_level
 from tidebook.operators.trades import traded_range_after

@@ -14,7 +14,7 @@ from tidebook.operators.quality import LEVEL_RULES, VALID_PRICE, VALID_SIDE, VAL
 from tidebook.operators.quantiles import exact_quantiles
 from tidebook.operators.series import with_previous
 from tidebook.operators.snapshots import LEVEL, SNAPSHOT, price_ranges, timed
-from tidebook.schemas import DATE_AND_SYMBOL
+from tidebook.schemas import DATE_AND_SYMBOL, TOTAL_SIZE
 from tidebook.session import materialize
 from tidebook.settings import CORE_BANDS, WINDOW_SECONDS, PriceBand
 
@@ -40,6 +40,18 @@ def snapshot_integrity(silver: DataFrame) -> DataFrame:
     )
 
 
+def control_totals(book: DataFrame) -> DataFrame:
+    """Counts, sums and time span of each day and symbol, which any copy of the same landed rows must match."""
+    return book.groupBy(*DATE_AND_SYMBOL).agg(
+        F.count("*").alias("row_count"),
+        F.count_distinct("poll_id").alias("polls"),
+        F.sum("price").cast(TOTAL_SIZE).alias("price_sum"),
+        F.sum("size").cast(TOTAL_SIZE).alias("size_sum"),
+        F.min("book_time").alias("first_book_time"),
+        F.max("book_time").alias("last_book_time"),
+    )
+
+
 def ticker_faults(ticks: DataFrame, markets: DataFrame) -> DataFrame:
     """Per day and symbol, the ticks with each kind of fault. Silver keeps them all."""
     faults = {

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidebook.functions.amounts import (
+    BASIS_POINTS,
     SIDES,
     cut_to_digits,
     on_side,
@@ -27,8 +28,6 @@ from tidebook.operators.snapshots import (
 )
 from tidebook.schemas import NOTIONAL, TOTAL_SIZE
 
-BASIS_POINTS = 10_000
-
 
 def depth_curves(silver: DataFrame) -> DataFrame:
     """Every level with its rank from the touch, and the size and notional resting up to it."""

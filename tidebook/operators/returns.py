@@ -6,9 +6,8 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tidebook.functions.amounts import SIDES, on_side, ratio, unrounded_intent, unrounded_notional
+from tidebook.functions.amounts import BASIS_POINTS, SIDES, on_side, ratio, unrounded_intent, unrounded_notional
 from tidebook.functions.clock import HOUR, MICROS, period_start
-from tidebook.operators.depth import BASIS_POINTS
 from tidebook.operators.kpis import WINDOW_KEYS, intents, window_of
 from tidebook.operators.machines import StateMachine, firings
 from tidebook.operators.series import over_nearby, with_previous

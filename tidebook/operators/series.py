@@ -28,8 +28,9 @@ def over_nearby(
 ) -> DataFrame:
     """Add window ``columns`` that look at most ``reach_seconds`` ahead, or back if that is negative.
 
-    The window is ordered by ``time`` in microseconds. It is sure to hold the rows within reach and may
-    hold others, so ``columns`` must not depend on anything further away.
+    Rows near the edge of a block are also copied into the neighbouring one. The window is ordered by ``time``
+    in microseconds. It is sure to hold the rows within reach and may hold others, so ``columns`` must not
+    depend on anything further away.
     """
     block_seconds = abs(reach_seconds) * _REACHES_PER_BLOCK
     seen_from = shifted(time, -reach_seconds)
@@ -73,7 +74,11 @@ def with_previous(
 def with_earlier(
     rows: DataFrame, keys: Sequence[str], time: str, name: str, combine: Aggregate, value: Column
 ) -> DataFrame:
-    """Add ``name``: ``value`` combined over all earlier rows, by an associative aggregate such as ``F.sum``."""
+    """Add ``name``: ``value`` combined over all earlier rows, by an associative aggregate such as ``F.sum``.
+
+    The first row of each hour, its head, learns that hour's total. The heads alone are then lined up to find
+    what each hour carries in from those before it, and every hour runs on from its carry.
+    """
     block = Window.partitionBy(*keys, "_block").orderBy(time)
     heads = Window.partitionBy(*keys, F.when(~F.col("_head"), F.col("_block"))).orderBy(time)
     whole_block = block.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -113,7 +118,8 @@ def merge_spans(
 ) -> DataFrame:
     """Merge spans from ``start`` to ``reach`` that touch or overlap, combining their other columns.
 
-    No span may reach more than ``overhang_seconds`` beyond the block in which it starts.
+    No span may reach more than ``overhang_seconds`` beyond the block in which it starts. Spans are merged within
+    their blocks first. Runs that stay clear of both edges are settled, and only the few others meet again.
     """
     block = period_start(start, block_seconds)
 

@@ -5,9 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tidebook.functions.amounts import best_first, ratio
+from tidebook.functions.amounts import BASIS_POINTS, best_first, ratio
 from tidebook.functions.clock import period_start, periods_touched, shifted, utc_date
-from tidebook.operators.depth import BASIS_POINTS
 from tidebook.operators.kpis import at_each_grain, window_of
 from tidebook.operators.series import extremes_ahead, over_nearby
 from tidebook.operators.silver import usable_quote, with_notional, with_spread

@@ -6,6 +6,7 @@ With ``every_seconds`` all steps run side by side until stopped. Without it they
 
 from collections.abc import Callable, Sequence
 from functools import partial, reduce
+from itertools import chain, repeat
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +25,10 @@ from tidebook.streaming.runner import append_stream, for_each_batch, wait_for_al
 
 Step = Callable[[Lake, int | None], StreamingQuery]
 
+# Triggers of one interval fire together, so each layer would add a whole interval of delay. Only the first
+# stage keeps the given pace, and those after it look for its output at least this often.
+_FOLLOW_SECONDS = 5
+
 
 def store_silver_book(lake: Lake, load: Load, bronze: DataFrame) -> None:
     """Append the rows that pass the rules to silver, and record how every rule fared."""
@@ -89,10 +94,12 @@ GOLD_STEPS = (daily_gold_step, window_gold_step)
 
 def run_steps(lake: Lake, stages: Sequence[Sequence[Step]], every_seconds: int | None = None) -> None:
     """Run ``stages`` of steps. The steps of one stage do not depend on each other and run side by side."""
-    if every_seconds is not None:
-        stages = [[step for stage in stages for step in stage]]
-    for stage in stages:
-        wait_for_all(step(lake, every_seconds) for step in stage)
+    if every_seconds is None:
+        for stage in stages:
+            wait_for_all(step(lake, None) for step in stage)
+    else:
+        paces = chain([every_seconds], repeat(min(every_seconds, _FOLLOW_SECONDS)))
+        wait_for_all(step(lake, pace) for stage, pace in zip(stages, paces) for step in stage)
 
 
 def update_layers(lake: Lake, every_seconds: int | None = None) -> None:

@@ -13,17 +13,27 @@ from tidebook.sources.journal import one_off
 
 
 def backfill_markets(lake: Lake, bronze: DataFrame) -> None:
-    """Add to silver and daily gold the days and symbols that the lake's settings admit and silver lacks.
+    """Add to silver and daily gold the rows of ``bronze`` that the lake's settings admit and silver lacks.
 
-    Partitions that are stored stay untouched, so a second backfill adds nothing. Run it between updates:
-    after silver has caught up with ``bronze`` under the old settings, and before it goes on under the new.
-    The 30-second table takes up the added rows with its next update.
+    Silver's stream must have read all of ``bronze``, under whichever settings. Complete partitions stay
+    untouched, so a second backfill adds nothing. The 30-second table follows with its next update.
     """
     silver = lake.silver_book
     silver.recover()
     finish_compaction(silver)
-    partition = F.struct(*DATE_AND_SYMBOL)
-    stored = broadcast_if_small(silver.read().select(partition.alias("stored")).distinct())
-    admitted = silver_book(lake.with_settings(bronze), lake.rules)
-    silver.append_once(one_off("backfill"), admitted.join(stored, partition == F.col("stored"), "left_anti"))
+    admitted = silver_book(lake.with_settings(bronze), lake.rules).select(*silver.schema)
+    silver.append_once(one_off("backfill"), _missing_rows(admitted, silver.read()))
     daily_gold_step(lake).awaitTermination()
+
+
+def _missing_rows(admitted: DataFrame, stored: DataFrame) -> DataFrame:
+    """Counts find the days and symbols that lack rows. Rows are compared only where some are there already."""
+    if stored.isEmpty():
+        return admitted
+
+    # Structs are equal even where their fields are null.
+    partition = F.struct(*DATE_AND_SYMBOL)
+    admitted_counts, stored_counts = (rows.groupBy(partition.alias("partition")).count() for rows in (admitted, stored))
+    incomplete = broadcast_if_small(admitted_counts.join(stored_counts, ["partition", "count"], "left_anti"))
+    wanted, begun = (rows.join(incomplete, partition == F.col("partition"), "left_semi") for rows in (admitted, stored))
+    return wanted if begun.isEmpty() else wanted.exceptAll(begun)

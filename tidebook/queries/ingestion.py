@@ -1,12 +1,12 @@
 """From captured responses to the landing folders, and what gets lost on the way."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidebook.operators import decode, drift
+from tidebook.operators import audits, decode, drift
 from tidebook.plans.compaction import TARGET_FILE_BYTES, compact, partition_files
 from tidebook.queries.inputs import Inputs, new_lake
-from tidebook.schemas import DATE_AND_SYMBOL, POLLED_BOOK, TOTAL_SIZE
+from tidebook.schemas import DATE_AND_SYMBOL, POLLED_BOOK
 from tidebook.session import materialize, scratch_folder
 from tidebook.sources.replay import deliver
 from tidebook.sources.table import Table
@@ -26,7 +26,7 @@ def book_levels(spark: SparkSession, data_dir: str) -> DataFrame:
 def book_top_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per order-book response, how many entries each side sent and how many the depth limit keeps."""
 
-    def sizes(suffix: str) -> dict:
+    def sizes(suffix: str) -> dict[str, Column]:
         return {f"{side}_{suffix}": F.coalesce(F.array_size(side), F.lit(0)) for side in ("bids", "asks")}
 
     snapshots = decode.book_snapshots(Inputs(spark, data_dir).table("book_responses"))
@@ -88,18 +88,11 @@ def landing_compaction(spark: SparkSession, data_dir: str, target_bytes: int = T
     before = materialize(partition_files(landing))
     compact(landing, target_bytes)
 
-    contents = landing.read().groupBy(*DATE_AND_SYMBOL).agg(
-        F.count("*").alias("row_count"),
-        F.count_distinct("poll_id").alias("polls"),
-        F.sum("price").cast(TOTAL_SIZE).alias("price_sum"),
-        F.sum("size").cast(TOTAL_SIZE).alias("size_sum"),
-        F.min("book_time").alias("first_book_time"),
-        F.max("book_time").alias("last_book_time"),
-    )
     # Structs are equal even where their fields are null.
     partition = F.struct(*DATE_AND_SYMBOL).alias("partition")
     return (
-        contents.select("*", partition)
+        audits.control_totals(landing.read())
+        .select("*", partition)
         .join(before.select(partition, F.col("files").alias("files_before")), "partition")
         .join(partition_files(landing).select(partition, F.col("files").alias("files_after")), "partition")
         .drop("partition")
