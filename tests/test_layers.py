@@ -1,5 +1,6 @@
 """The lake from landing to gold: reruns, restarts, refreshes and new markets."""
 
+import os
 import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
@@ -66,6 +67,17 @@ def test_a_restart_counts_a_failed_batch_once_and_lets_old_windows_be_revised(sp
     assert bought(lake.gold().daily) == [("BTC-USD", 450_000)]
 
 
+def test_a_file_that_is_copied_in_with_an_old_date_is_still_taken(lake):
+    layers.bronze_book_step(lake).awaitTermination()
+    taken = data_files(lake.book_landing.path)
+    land(lake, level(1, "buy", 50_000, 1))
+    [copied] = data_files(lake.book_landing.path) - taken
+    os.utime(Path(lake.book_landing.path, copied), (time.time() - YEAR,) * 2)
+
+    layers.bronze_book_step(lake).awaitTermination()
+    assert lake.bronze_book.read().count() == 4
+
+
 def test_a_backlog_is_worked_off_in_batches_of_the_given_size(spark, lake):
     query = layers.bronze_book_step(Lake(spark, lake.root, files_per_batch=1))
     query.awaitTermination()

@@ -14,7 +14,8 @@ from tidebook.session import broadcast_if_small, materialize
 
 _BUCKETS = 4_096
 _SORT_LIMIT = 1_000_000
-_SKETCH_ACCURACY = 10_000
+# One task merges a group's sketches from all input tasks, so they should be no finer than needed.
+_SKETCH_ACCURACY = 2_000
 
 
 def exact_quantiles(
@@ -61,7 +62,7 @@ def sketched_quantiles(
 ) -> DataFrame:
     """Estimated quantiles of values that are too varied to count, together with any other ``summaries``.
 
-    A first pass merges sketches, which are within a ten-thousandth in rank. Sketches hold doubles, so a
+    A first pass merges sketches, which are within 0.05 percent in rank. Sketches hold doubles, so a
     second pass looks up the decimal behind each estimate. Neither pass shuffles the rows.
     """
     rough = F.col(value).cast("double")

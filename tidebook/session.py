@@ -1,5 +1,7 @@
 """Session settings, shared scratch space, and the ways in which jobs hold on to intermediate results."""
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
@@ -70,7 +72,7 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if not _on_one_machine(spark):
             raise ValueError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
-        folder = tempfile.mkdtemp(prefix="tidebook-")
+        folder = _new_temporary_folder()
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -118,5 +120,12 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def _new_temporary_folder() -> str:
+    """A local folder that lasts as long as this process."""
+    made = tempfile.mkdtemp(prefix="tidebook-")
+    atexit.register(shutil.rmtree, made, ignore_errors=True)
+    return made
+
+
 def _on_one_machine(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] in ("local", "local-cluster")

@@ -26,6 +26,9 @@ _SYMBOL_TO_FOLDER = (
 )
 _SYMBOL_FROM_FOLDER = f"IF(startswith(symbol, '{_LITERALLY}'), substr(symbol, {len(_LITERALLY) + 1}), symbol)"
 
+# By default a file stream silently ignores files that are a week older than the newest it has seen.
+_ANY_AGE = "36500d"
+
 _FILE_LISTING = {"path": "string", "modificationTime": "timestamp", "length": "bigint", "content": "binary"}
 
 # A staged load holds either files to move into the table or rows whose partitions are to be overwritten.
@@ -74,7 +77,7 @@ class Table:
     def read_stream(self, **options: str | int) -> DataFrame:
         """The table's files as they appear. ``options`` are those of Spark's file stream source."""
         self.location.make_folder()
-        reader = self.spark.readStream.schema(self._file_schema).options(**options)
+        reader = self.spark.readStream.schema(self._file_schema).options(maxFileAge=_ANY_AGE, **options)
         return self._restore(reader.parquet(self.path))
 
     def files(self) -> DataFrame:
