@@ -1,8 +1,12 @@
 """Made-up prose for the tests, and ways to turn it into tables."""
 
+import io
 import random
 from collections.abc import Iterable
+from contextlib import redirect_stdout
+from pathlib import Path
 
+import duckdb
 from pyspark.sql import DataFrame, SparkSession
 
 _SYLLABLES = "ba de fi go hu ka le mi no pu ra se ti vo wu".split()
@@ -30,3 +34,17 @@ def documents(spark: SparkSession, texts: Iterable[str | list[str] | None]) -> D
 
 def by_id(rows: DataFrame, column: str, key: str = "doc_id") -> dict:
     return dict(rows.select(key, column).collect())
+
+
+def sql_rows(sql: str, folder: Path, table: str) -> list[tuple]:
+    """Run DuckDB's SQL over one table of a folder."""
+    with duckdb.connect() as connection:
+        connection.read_parquet(str(folder / f"{table}.parquet")).create_view(table)
+        return connection.sql(sql).fetchall()
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue()

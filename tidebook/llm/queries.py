@@ -1,9 +1,25 @@
 """Each operator applied to a whole table of a folder that holds ``<table>.parquet``."""
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidebook.llm.boilerplate import drop_boilerplate_lines
+from tidebook.llm.decontamination import find_leaks, question_and_answer
 from tidebook.llm.jaccard import near_duplicate_groups
+from tidebook.llm.mixing import cycling_weights, plan_mix
+from tidebook.llm.neighbours import nearest_neighbours
+from tidebook.llm.pii import find_personal_data
+from tidebook.llm.pii_labelers import BASE_PATTERNS
+from tidebook.llm.token_counts import count_tokens
+from tidebook.llm.toxicity import THRESHOLD, ToxicityModel, fit_toxicity, toxicity_score
+from tidebook.llm.warc import read_warc, write_warc
+from tidebook.session import scratch_folder
+
+TOKENIZER = "byte_bpe_50k.json"
+TOKEN_LIMIT = 512
+SOURCE_WEIGHTS = (1, 2, 3)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -16,7 +32,78 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_groups(read_table(spark, data_dir, "documents"))
 
 
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document is contaminated, and with which items of the benchmark."""
+    items = question_and_answer(read_table(spark, data_dir, "benchmark"))
+    return find_leaks(read_table(spark, data_dir, "documents"), items)
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's spans of personal data as ``kind:start:end``, with counts and a digest of the base spans."""
+
+    def listed(spans: Column | str) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("base", lambda span: span.kind == kind)).cast("long").alias(f"n_{kind}")
+
+    found = find_personal_data(read_table(spark, data_dir, "documents"))
+    return found.withColumn("base", F.filter("spans", lambda span: span.base)).select(
+        "doc_id",
+        *map(count, BASE_PATTERNS),
+        F.sha2(listed("base"), 256).alias("base_sha256"),
+        listed("spans").alias("spans"),
+    )
+
+
+def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document's bytes and tokens. The tokenizer is in ``tokenizer_dir``, by default ``$TOKENIZER_DIR``."""
+    tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER)
+    return count_tokens(read_table(spark, data_dir, "documents"), tokenizer_file).select(
+        "doc_id",
+        F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
+        "n_tokens",
+        (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit"),
+    )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, from a model that has not seen the labels of the held-out quarter."""
+    score = toxicity_score("text", toxicity_model(spark, data_dir))
+    scored = read_table(spark, data_dir, "documents").select("doc_id", _held_out().alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """The model learned from the labelled documents outside the held-out quarter."""
+    return fit_toxicity(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels").where(~_held_out()))
+
+
 def text_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the lines that its source, taken as its site, repeats."""
     cleaned = drop_boilerplate_lines(read_table(spark, data_dir, "documents"), host="source")
     return cleaned.select("doc_id", "source", "text", "n_lines", "n_dropped")
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 vectors of largest inner product with each vector whose id is divisible by 20."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    return nearest_neighbours(embeddings, embeddings.where("vec_id % 20 = 0"), k=20)
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words that a mix as large as the corpus takes of each document, where sources weigh 1, 2 and 3 in turn."""
+    documents = read_table(spark, data_dir, "documents")
+    return plan_mix(documents, cycling_weights(documents, SOURCE_WEIGHTS))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive all pages in a new folder under ``spark.checkpoint.dir``, and list the records read back from it."""
+    folder = scratch_folder(spark, "warc")
+    write_warc(read_table(spark, data_dir, "pages"), folder)
+    records = read_warc(spark, folder, payloads=False)
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def _held_out() -> Column:
+    return (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
