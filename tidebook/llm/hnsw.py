@@ -3,7 +3,7 @@
 Nodes come in random order, and each layer holds the first ``1 / degree`` of the nodes of the layer below, so node 0
 is the entry point and a layer is just a block of rows. A row lists a node's neighbours, padded with -1. Many
 searches take their steps together, which is also how nodes are inserted: in waves that are small beside the graph.
-Nearness is the inner product.
+Nearness is the inner product, also while building (Morozov and Babenko, 2018).
 """
 
 import numpy as np
@@ -16,12 +16,8 @@ _WAVE = 256
 _STRIDE = 4
 
 
-def build(vectors: np.ndarray, degree: int, beam: int) -> np.ndarray:
+def build(points: np.ndarray, degree: int, beam: int) -> np.ndarray:
     """The neighbour rows of all layers, lowest first, each with room for ``2 * degree``."""
-    # One more coordinate puts all points on a sphere, where a larger inner product is a smaller distance. A query has
-    # 0 there, so its products are unchanged.
-    squares = np.einsum("nd,nd->n", vectors, vectors)
-    points = np.column_stack([vectors, np.sqrt(squares.max() - squares)])
     neighbours = np.full((sum(_layer_sizes(len(points), degree)), 2 * degree), -1, np.int32)
     # The last column is kept for a ring through each layer, by which every node can be reached.
     layers = _layers(neighbours[:, :-1], len(points))
