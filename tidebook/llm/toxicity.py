@@ -26,6 +26,8 @@ _CANDIDATES = 2_000
 _MOST_INSULTS = 500
 # An entry must raise the log-likelihood of the labels by this much, which chance seldom does among all candidates.
 _LEAST_GAIN = 6.0
+# While entries are chosen, a text is taken to be toxic in proportion to its share of insults, and surely so at this.
+_TELLING_DENSITY = 0.02
 
 
 @dataclass(frozen=True)
@@ -33,7 +35,7 @@ class ToxicityModel:
     """The insult lexicon, the logistic weights of ``clause_evidence``, and the score of a text without abuse."""
 
     insults: Mapping[str, float] = field(default_factory=INSULTS.copy)
-    weights: tuple[float, ...] = (-3.0, 2.5, 1.0, -0.3)
+    weights: tuple[float, ...] = (-3.5, 2.5, 1.0, -0.2)
     floor: float = 0.01
 
 
@@ -101,7 +103,8 @@ def _learn_insults(examples: DataFrame, toxic_share: float) -> dict[str, float]:
     counts = counts.groupBy("entry").agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic"))
     lean = (F.col("toxic") - toxic_share * F.col("texts")) / F.sqrt("texts")
     leaning = counts.where((F.col("toxic") >= 2) & (F.col("toxic") / F.col("texts") >= min(2 * toxic_share, 0.9)))
-    candidates = leaning.orderBy(lean.desc(), "entry").limit(_CANDIDATES).toArrow()["entry"].combine_chunks()
+    strongest = leaning.orderBy(lean.desc(), "entry").limit(_CANDIDATES).collect()
+    candidates = pa.array(sorted({row.entry for row in strongest} | INSULTS.keys()))
 
     def occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, lengths, entries, text, entry, times in _entries_by_text(batches, candidates):
@@ -135,9 +138,10 @@ def _entries_by_text(batches: Iterator[pa.RecordBatch], among: pa.Array | None =
 
 
 def _choose(found: pa.Table) -> dict[str, float]:
-    """Add one entry after another to a noisy-or model, each time that which explains the most labels.
+    """Take the known insults, then one entry after another, each time that which explains the most labels.
 
-    A word that merely keeps company with an insult explains nothing once the insult is in, and stays out.
+    A word that merely keeps company with an insult explains nothing once the insult is in, and stays out. An entry
+    weighs the share of its occurrences that are in toxic texts.
     """
     if not len(found):
         return {}
@@ -145,19 +149,25 @@ def _choose(found: pa.Table) -> dict[str, float]:
     entries, entry = encoded.dictionary.to_pylist(), encoded.indices.to_numpy()
     example = np.unique(found["example"].to_numpy(), return_inverse=True)[1]
     toxic, times = found["toxic"].to_numpy() > 0, found["times"].to_numpy()
-    # Any word turns up in a long text sooner or later, so there it says less.
-    dose = times * np.minimum(1, 100 / found["words"].to_numpy())
-    exposure, chosen = np.full(example.max() + 1, 0.005), {}
-    while len(chosen) < _MOST_INSULTS:
-        before = exposure[example]
-        gains = np.bincount(entry, np.where(toxic, np.log(np.expm1(-before - dose) / np.expm1(-before)), -4 * dose))
+    dose = np.minimum(1, times / found["words"].to_numpy() / _TELLING_DENSITY)
+    chosen = np.isin(entries, list(INSULTS))
+    # An entry that covers words of a chosen one would count them again.
+    spent = np.array([any(_overlap(name, known) for known in INSULTS) for name in entries])
+    while chosen.sum() < _MOST_INSULTS:
+        exposure = 0.005 + np.bincount(example, dose * chosen[entry])[example]
+        before, after = (np.minimum(0.995, chance) for chance in (exposure, exposure + dose))
+        gains = np.bincount(entry, np.log(np.where(toxic, after / before, (1 - after) / (1 - before)))) * ~spent
         if gains.max() < _LEAST_GAIN:
             break
         # Among equals, a whole word claims less than a stem, and a long stem less than a short one.
         equals = np.flatnonzero(gains >= gains.max() - 1e-9)
         best = max(equals, key=lambda number: (not entries[number].endswith(STEM), len(entries[number])))
-        own = entry == best
-        exposure[example[own]] += dose[own]
-        chosen[entries[best]] = round(float(times[own & toxic].sum() / times[own].sum()), 3)
-        dose = np.where(own, 0, dose)
-    return chosen
+        chosen[best] = True
+        spent |= [_overlap(name, entries[best]) for name in entries]
+    prior = np.array([INSULTS.get(name, 0.5) for name in entries])
+    weights = (np.bincount(entry, times * toxic) + prior) / (np.bincount(entry, times) + 1)
+    return {entries[number]: round(float(weights[number]), 3) for number in np.flatnonzero(chosen)}
+
+
+def _overlap(one: str, two: str) -> bool:
+    return one == two or any(stem.endswith(STEM) and other.startswith(stem[:-1]) for stem, other in ((one, two), (two, one)))
