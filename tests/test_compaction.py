@@ -9,6 +9,7 @@ from tidebook.plans import layers
 from tidebook.plans.compaction import compact, partition_files
 from tidebook.plans.lake import Lake
 from tidebook.sources.files import Location
+from tidebook.sources.journal import Journal
 
 
 @pytest.fixture
@@ -50,23 +51,59 @@ def test_the_target_size_limits_what_is_merged(lake):
     assert landing.read().count() == 16
 
 
-def test_a_stop_during_the_swap_loses_and_doubles_no_row(lake):
+@pytest.mark.parametrize("moves", [0, 1, 2, 7, 14, 16, 17])
+def test_a_stop_at_any_step_of_the_swap_loses_and_doubles_no_row(lake, moves):
+    rows = bag(lake.book_landing.read())
+    with stopped_at(Location, "move_to", after_calls=moves):
+        compact(lake.book_landing)
+    assert bag(lake.book_landing.read()) == rows
+
+
+def test_bronze_gets_each_row_once_whenever_the_folder_is_compacted(spark, lake):
     landing = lake.book_landing
-    rows = bag(landing.read())
-    with stopped_at(Location, "move_to", after_calls=7):
+
+    def land(*seconds: int) -> None:
+        for second in seconds:
+            landing.append(book(spark, [level(second, "buy", 1, 1, "SOL/USD ")]))
+
+    def assert_bronze_has(rows: int) -> None:
+        layers.bronze_book_step(lake).awaitTermination()
+        assert bag(lake.bronze_book.read()) == bag(landing.read()) and landing.read().count() == rows
+
+    compact(landing)
+    assert_bronze_has(16)
+    land(7)
+    assert_bronze_has(17)
+
+    # Two files that bronze has read and two that it has not.
+    land(8, 9)
+    with stopped_at(Location, "move_to", after_calls=3):
         compact(landing)
+    assert_bronze_has(19)
+    assert files_per_folder(landing) == [1, 1, 1, 1, 2]
     compact(landing)
-    assert bag(landing.read()) == rows
     assert files_per_folder(landing) == [1] * 5
+    assert_bronze_has(19)
 
+    land(10)
+    compact(landing)
+    opened_before = Lake(spark, lake.root)
+    layers.rebuild_layers(lake)
+    assert_bronze_has(20)
+    assert Lake(spark, lake.root).bronze_book == lake.bronze_book
+    with pytest.raises(ValueError, match="rebuilt"):
+        layers.bronze_book_step(opened_before)
 
-def test_bronze_gets_each_row_once_whenever_the_folder_is_compacted(spark, lake):
-    layers.compact_lake(lake)
-    assert files_per_folder(lake.book_landing) == [1] * 5
-    lake.book_landing.append(book(spark, [level(9, "buy", 1, 1)]))
-    layers.bronze_book_step(lake).awaitTermination()
-    assert bag(lake.bronze_book.read()) == bag(lake.book_landing.read())
-    assert lake.bronze_book.read().count() == 17
+
+def test_the_files_of_a_batch_that_is_to_be_repeated_are_left_alone(spark, tmp_path):
+    lake = Lake(spark, str(tmp_path))
+    for _ in range(2):
+        lake.silver_book.append(silver(spark, [level(0, "buy", 1, 1)]))
+    with stopped_at(Journal, "begin"):
+        layers.window_gold_step(lake).awaitTermination()
+    compact(lake.silver_book)
+    layers.window_gold_step(lake).awaitTermination()
+    assert in_order(lake.gold().windows.read(), "total_buy_notional") == [(2,)]
 
 
 def test_gold_counts_compacted_silver_once_before_and_after_a_refresh(spark, tmp_path):

@@ -50,6 +50,33 @@ def test_a_time_needs_a_zone_and_is_cut_to_microseconds(spark):
     assert in_order(rows, "time") == [(at(29.999999),), (at(1),)]
 
 
+def test_the_shorter_forms_of_an_instant_are_read(spark):
+    times = [
+        "2025-03-06T10:00Z",
+        "2025-03-06T10:00:00,5Z",
+        "20250306T100000Z",
+        "2025-03-06T11+01",
+        "20250306T1001-0030",
+    ]
+    rows = decode.decode_ticks(responses(spark, [ticker_body(time=time) for time in [*times, "2025-0306T10Z"]]))
+    assert in_order(rows, "time") == [(at(second),) for second in (36_000, 36_000.5, 36_000, 36_000, 37_860)]
+
+
+def test_an_unquoted_number_keeps_all_its_digits(spark):
+    def body(price: str) -> str:
+        return json.dumps(book_body(note='1e5, \\" 2e5]', bids=[["PRICE", 2, 1]], asks=[])).replace('"PRICE"', price)
+
+    prices = ["1.2345678901212345678e11", "123456789012.12345678" + "4" * 30, "-25E-9 ", "01e2", "{1e2: 1}"]
+    expected = ["123456789012.12345678", "123456789012.12345678", "-0.00000003"]
+    assert in_order(decode.decode_books(responses(spark, map(body, prices))), "price") == [
+        (Decimal(p),) for p in expected
+    ]
+
+
+def test_no_text_after_an_object_can_pass_for_the_end_of_the_body(spark):
+    assert decode.decode_books(responses(spark, [json.dumps(book_body()) + ',{"end of body":1}] junk'])).isEmpty()
+
+
 def test_a_tick_needs_all_eight_fields_under_their_exact_keys(spark):
     whole = ticker_body(trade_id="007", venue="ignored")
     renamed = [{name.upper() if name == key else name: value for name, value in whole.items()} for key in ticker_body()]

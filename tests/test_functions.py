@@ -57,3 +57,15 @@ def test_periods_exclude_their_end_and_reach_before_the_epoch(spark):
         (before_epoch.replace(second=30, microsecond=0), date(1969, 12, 31), 23),
         (None, None, None),
     ]
+
+
+def test_the_largest_totals_still_have_an_intent_and_a_difference(spark):
+    totals = frame(spark, {"buy": NOTIONAL, "sell": NOTIONAL}, [(Decimal("9e24"), Decimal("3e24"))])
+    result = totals.select(amounts.buy_intent("buy", "sell"), amounts.notional_difference("buy", "sell"))
+    assert in_order(result) == [(75, Decimal("6e24"))]
+
+
+def test_a_product_is_compared_with_all_sixteen_decimals(spark):
+    pairs = [("999999.90000001", "0.10000001"), ("1000", "100"), ("999999999999", "999999999999"), ("1", "1")]
+    rows = frame(spark, {"price": AMOUNT, "size": AMOUNT}, [tuple(map(Decimal, pair)) for pair in pairs])
+    assert in_order(rows.select(amounts.notional_exceeds(100_000))) == [(True,), (False,), (True,), (False,)]

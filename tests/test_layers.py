@@ -4,17 +4,36 @@ import os
 import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
+from functools import partial
 from pathlib import Path
 
 import pytest
 
-from tests.builders import TODAY, amount, at, bag, book, data_files, frame, in_order, level, tick, ticks
+from tests.builders import (
+    TODAY,
+    amount,
+    at,
+    bag,
+    book,
+    book_body,
+    data_files,
+    frame,
+    in_order,
+    level,
+    responses,
+    tick,
+    ticker_body,
+    ticks,
+)
 from tests.failures import stopped_after, stopped_at
 from tidebook import schemas
+from tidebook.operators.dashboard import notional_trend
+from tidebook.operators.kpis import Kpi
 from tidebook.plans import layers
 from tidebook.plans.lake import Gold, Lake
 from tidebook.plans.onboarding import backfill_markets
-from tidebook.sources.journal import Load
+from tidebook.plans.refreshing import delay_table, update_while_serving
+from tidebook.sources.journal import Journal, Load
 from tidebook.sources.table import Table
 from tidebook.streaming.gold import merge_windows
 
@@ -157,3 +176,44 @@ def test_a_backfill_completes_a_day_that_the_stream_has_already_begun(spark, lak
 
     backfill_markets(wider, wider.bronze_book.read())
     assert bought(wider.gold().daily) == [("BTC-USD", 50_000), ("XRP-USD", 400)]
+
+
+@pytest.mark.parametrize(
+    ("process", "body"), [(layers.process_books, book_body), (layers.process_tickers, ticker_body)]
+)
+def test_a_new_key_and_a_cut_off_body_are_on_record_once_after_a_restart(spark, tmp_path, process, body):
+    inbox, lake = str(tmp_path / "responses"), Lake(spark, str(tmp_path / "lake"))
+    # The second body is cut off on purpose.
+    responses(spark, [body(venue="dark"), '{"time": "20']).write.parquet(inbox)
+    with stopped_at(Journal, "finish", after_calls=1):
+        process(inbox, lake)
+    process(inbox, lake)
+
+    assert sorted(in_order(lake.sql("SELECT response_id, outcome, inline(rescued) FROM response_outcomes"))) == [
+        (0, "ok", "$.venue", "unknown_key", '"dark"'),
+        (1, "bad_body", "$", "bad_body", '{"time": "20'),
+    ]
+    assert in_order(lake.sql("SELECT responses, skipped, drifted, alert FROM feed_health")) == [(2, 1, 2, False)]
+
+
+def test_an_added_kpi_covers_history_and_later_rows_and_is_added_once(spark, lake):
+    layers.run_steps(lake, TO_GOLD)
+    largest = Kpi("largest_size", schemas.AMOUNT, "max", "size")
+    layers.add_kpis(lake, [largest])
+    land(lake, level(1, "buy", 50_000, 2), level(30, "buy", 50_000, 7))
+    layers.run_steps(Lake(spark, lake.root), TO_GOLD)
+    files = data_files(lake.root)
+    layers.add_kpis(lake, [largest])
+    assert data_files(lake.root) == files
+    assert bag(lake.gold().windows.read(), "total_buy_notional", "largest_size") == {(150_000, 3): 1, (350_000, 7): 1}
+
+
+def test_refreshes_during_an_update_show_the_window_as_it_was_or_as_it_will_be(lake):
+    view, shown = partial(notional_trend, as_of=at(0)), []
+    first = update_while_serving(lake, view)
+    land(lake, level(1, "buy", 50_000, 1))
+    second = update_while_serving(lake, view, shown.append, pause_seconds=0)
+    before, after, *meanwhile = (in_order(series, "total_buy_notional") for series in (first, second, *shown))
+    assert (before, after) == ([(50_000,)], [(100_000,)])
+    assert meanwhile and all(rows in (before, after) for rows in meanwhile)
+    assert delay_table(lake).read().where("delay_seconds > 0").count() == 2

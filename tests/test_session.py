@@ -17,7 +17,7 @@ def test_intermediate_results_go_to_the_folder_that_the_session_names(spark):
     assert all(named in file for file in session.materialize_as_table(spark.range(3)).inputFiles())
 
 
-@pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "k8s://https://host"])
+@pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "k8s://https://host", "local-cluster[2,1,1024]"])
 def test_a_cluster_never_falls_back_on_a_temporary_folder(master):
     with pytest.raises(ValueError, match=session.CHECKPOINT_SETTING):
         session.shared_folder(session_without_shared_folder(master))
@@ -27,6 +27,6 @@ def test_tuning_that_the_user_has_set_is_kept(spark):
     own = spark.newSession()
     own.conf.set("spark.sql.shuffle.partitions", "3")
     own.conf.set("spark.sql.files.openCostInBytes", "1m")
-    session.configure(own)
+    session.tune_for_one_machine(own)
     assert own.conf.get("spark.sql.shuffle.partitions") == "3"
     assert own.conf.get("spark.sql.files.openCostInBytes") == "1m"

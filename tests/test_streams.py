@@ -10,11 +10,10 @@ from tests.builders import at, bag, data_files, frame, in_order, level, tick
 from tests.failures import stopped_after, stopped_at
 from tidebook import schemas
 from tidebook.operators.silver import ANY_MARKET_RULES, silver_book
-from tidebook.sources.files import Location
 from tidebook.sources.journal import Journal
 from tidebook.sources.table import Table
 from tidebook.streaming import boards, dedup, gold, intent, monitor, whales
-from tidebook.streaming.merges import standing
+from tidebook.streaming.merges import change_table
 from tidebook.streaming.runner import wait_for_all
 
 DAY = 86_400
@@ -62,7 +61,7 @@ def test_bounded_windows_set_late_rows_aside_and_release_old_state(spark, books,
 
     def run(*times: tuple[float | None, float]) -> None:
         rows = [level(second, "buy", 1, 1, landed_at=at(landed)) for second, landed in times]
-        wait_for_all(gold.stream_bounded_windows(books.after(*rows), windows, set_aside))
+        gold.stream_bounded_windows(books.after(*rows), windows, set_aside).awaitTermination()
 
     run((0, 0), (1_200, 600), (None, 600), (DAY, 600))
     run((0, 600), (0, 600.000001), (2 * DAY, 2 * DAY))
@@ -72,11 +71,16 @@ def test_bounded_windows_set_late_rows_aside_and_release_old_state(spark, books,
     assert bag(set_aside.read(), "book_time") == {(None,): 1, (at(DAY),): 1, (at(0),): 1}
     assert spark.read.format("statestore").load(windows.checkpoint).count() == 1
 
+    # A timely row whose file is read only after its window was released.
+    run((5, 5))
+    assert sorted(in_order(windows.read(), "window_start", "total_buy_notional")) == totals
+    assert bag(set_aside.read(), "book_time")[at(5),] == 1
+
 
 def test_windows_from_spark_state_survive_a_repeated_batch(spark, books, path):
     table = gold.window_table(spark, path)
     gold.stream_window_state(books.after(whale(0), whale(30 * DAY)), table).awaitTermination()
-    with stopped_after(Journal, "apply"):
+    with stopped_after(Journal, "finish"):
         gold.stream_window_state(books.after(whale(1)), table).awaitTermination()
     gold.stream_window_state(books.after(whale(2)), table).awaitTermination()
     assert sorted(in_order(table.read(), "window_start", "buy_whale_orders")) == [(at(0), 3), (at(30 * DAY), 1)]
@@ -84,7 +88,7 @@ def test_windows_from_spark_state_survive_a_repeated_batch(spark, books, path):
 
 def test_a_row_counts_once_in_ten_sliding_windows_although_its_batch_is_repeated(spark, books, path):
     table = intent.sliding_table(spark, path)
-    with stopped_after(Journal, "apply"):
+    with stopped_after(Journal, "finish"):
         intent.stream_sliding_intent(books.after(whale(30)), table).awaitTermination()
     intent.stream_sliding_intent(books.after(whale(29, "sell")), table).awaitTermination()
 
@@ -97,7 +101,7 @@ def test_a_late_row_withdraws_a_signal_and_the_one_that_depended_on_it(spark, bo
 
     def signals(*rows: dict) -> list[tuple]:
         intent.stream_signals(books.after(*rows), table).awaitTermination()
-        return sorted(in_order(standing(table.read()), "window_start", "signal", "previous_signal_start"))
+        return sorted(in_order(table.read(), "window_start", "signal", "previous_signal_start"))
 
     days = [row for day, percent in enumerate((60, 40, 59, 70, 10)) for row in window_with_intent(day * DAY, percent)]
     assert signals(*days) == [
@@ -106,9 +110,31 @@ def test_a_late_row_withdraws_a_signal_and_the_one_that_depended_on_it(spark, bo
         (at(3 * DAY), "bullish", at(DAY)),
         (at(4 * DAY), "bearish", at(3 * DAY)),
     ]
-    with stopped_after(Journal, "apply"):
+    with stopped_after(Journal, "finish"):
         signals(level(DAY + 1, "buy", 1, 30))
     assert signals() == [(at(0), "bullish", None), (at(4 * DAY), "bearish", at(0))]
+    assert change_table(table).read().where("withdrawn").count() == 3
+
+    # With the latest signal withdrawn, the one before it decides what counts as a turn.
+    with stopped_at(Journal, "finish", after_calls=2):
+        signals(level(4 * DAY + 1, "buy", 1, 80))
+    assert signals(*window_with_intent(8 * DAY, 90), *window_with_intent(9 * DAY, 5)) == [
+        (at(0), "bullish", None),
+        (at(9 * DAY), "bearish", at(0)),
+    ]
+
+
+@pytest.mark.parametrize(
+    ("stream", "table_at"), [(intent.stream_signals, intent.signal_table), (whales.stream_alerts, whales.alert_table)]
+)
+def test_a_month_old_row_leaves_the_files_of_unaffected_days_untouched(spark, books, path, stream, table_at):
+    table = table_at(spark, path)
+    sides = [("buy", "sell"), ("sell", "buy")] * 2
+    days = [(whale(10 * n * DAY, big), level(10 * n * DAY, small, 1, 9)) for n, (big, small) in enumerate(sides)]
+    stream(books.after(*sum(days, ())), table).awaitTermination()
+    files = data_files(path)
+    stream(books.after(whale(1)), table).awaitTermination()
+    assert len(files) == 4 and files - data_files(path) == {min(files)}
 
 
 def test_the_current_book_is_replaced_whole_and_completed_but_never_set_back(spark, books, path):
@@ -136,7 +162,7 @@ def test_the_quote_board_keeps_the_newest_tick_whole(spark, prints, path):
 def test_repeated_levels_are_recognised_after_a_stop_and_add_no_file(spark, books, path):
     table = dedup.level_table(spark, path)
     rows = [level(0, "buy", 100, 1), level(0, "buy", 100, 2), level(30 * DAY, "buy", 100, 1)]
-    with stopped_at(Location, "move_to", after_calls=1):
+    with stopped_at(Journal, "finish"):
         dedup.stream_distinct_levels(books.after(*rows, *rows), table).awaitTermination()
     dedup.stream_distinct_levels(books.after(level(0, "buy", 100, 3)), table).awaitTermination()
     files = data_files(path)
@@ -157,15 +183,25 @@ def test_an_earlier_poll_that_arrives_late_replaces_the_stored_trade(spark, prin
     assert trades == [("BTC-USD", 7, 4, at(DAY)), ("ETH-USD", 7, 6, at(0))]
 
 
+def test_new_and_repeated_trades_rewrite_no_stored_file(spark, prints, path):
+    table = dedup.trade_table(spark, path)
+    dedup.stream_trades(prints.after(tick(0, 100)), table).awaitTermination()
+    files = data_files(path)
+    with stopped_at(Journal, "finish", after_calls=1):
+        dedup.stream_trades(prints.after(tick(0, 101, poll_id=2_000_000), tick(1, 102)), table).awaitTermination()
+    dedup.stream_trades(prints.after(), table).awaitTermination()
+    assert files < data_files(path) and bag(table.read(), "price") == {(100,): 1, (102,): 1}
+
+
 def test_a_late_whale_joins_two_alerts_across_midnight(spark, books, path):
     table = whales.alert_table(spark, path)
 
     def alerts(*rows: dict) -> list[tuple]:
         whales.stream_alerts(books.after(*rows), table).awaitTermination()
-        return sorted(in_order(standing(table.read()), "first_seen", "last_seen", "whale_rows"))
+        return sorted(in_order(table.read(), "first_seen", "last_seen", "whale_rows"))
 
     assert len(alerts(whale(-60), whale(60), whale(120.000001))) == 3
-    with stopped_after(Journal, "apply"):
+    with stopped_after(Journal, "finish"):
         alerts(whale(0))
     assert alerts() == [(at(-60), at(60), 3), (at(120.000001), at(120.000001), 1)]
 
@@ -178,7 +214,7 @@ def test_a_match_is_stored_once_whichever_side_comes_first(spark, books, prints,
         return sorted(in_order(table.read(), "book_time", "trade_time"))
 
     assert matches([whale(-10)], [tick(DAY + 5, 100)]) == []
-    with stopped_after(Journal, "apply"):
+    with stopped_after(Journal, "finish"):
         matches([whale(DAY - 5, "sell")], [tick(20, 99), tick(21, 99), tick(0, 101)])
     both = [(at(-10), at(20)), (at(DAY - 5), at(DAY + 5))]
     assert matches([whale(-10), whale(DAY - 5, "sell")], [tick(20, 99), tick(DAY + 5, 100)]) == both

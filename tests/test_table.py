@@ -1,13 +1,16 @@
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from string import punctuation
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.builders import bag, data_files, frame
 from tests.failures import stopped_at
 from tidebook.sources.files import Location
-from tidebook.sources.journal import Load
-from tidebook.sources.table import Table
+from tidebook.sources.journal import Journal, Load
+from tidebook.sources.serving import serve
+from tidebook.sources.table import InterruptedLoadError, Table
 from tidebook.streaming.merges import add_totals
 
 SCHEMA = {"symbol": "string", "total": "bigint"}
@@ -68,7 +71,30 @@ def test_a_repeated_load_changes_nothing_and_receipts_do_not_pile_up(table):
 
     assert data_files(table.path) == before
     assert bag(table.read()) == {("a", 2): 1}
-    assert [path.name for path in Path(table.path, "_journal").rglob("[!.]*") if path.is_file()] == ["1"]
+    assert [path.name for path in Path(table.path, "_loads").rglob("[!.]*") if path.is_file()] == ["0_1"]
+
+
+def test_loads_count_once_in_any_order(table):
+    for load in (THIRD, FIRST, THIRD, SECOND, FIRST, SECOND):
+        add(table, load, a=10**load.number)
+    assert bag(table.read()) == {("a", 111): 1}
+
+
+def test_a_merge_writes_its_rows_once(table, monkeypatch):
+    add(table, FIRST, a=1)
+    written, write = [], DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda writer, path: (written.append(path), write(writer, path)))
+    add(table, SECOND, a=1, b=1)
+    assert written == [table.path]
+
+
+def test_a_merge_into_more_partitions_than_are_picked_by_name(table, monkeypatch):
+    monkeypatch.setattr("tidebook.sources.table._NAMED_PARTITIONS", 1)
+    add(table, FIRST, a=1, b=1, c=1)
+    before = data_files(table.path)
+    add(table, SECOND, b=2, c=3)
+    assert bag(table.read()) == {("a", 1): 1, ("b", 3): 1, ("c", 4): 1}
+    assert len(before & data_files(table.path)) == 1
 
 
 def test_a_load_that_fails_while_it_is_computed_leaves_nothing(table):
@@ -79,19 +105,59 @@ def test_a_load_that_fails_while_it_is_computed_leaves_nothing(table):
     assert bag(table.read()) == {("a", 1): 1}
 
 
-def test_an_append_that_stops_between_two_files_is_completed_once(table):
-    rows = totals(table, a=1, b=2, c=3)
-    with stopped_at(Location, "move_to", after_calls=1):
-        table.append_once(FIRST, rows)
-    assert table.read().count() == 1
-    table.append_once(FIRST, rows)
-    assert bag(table.read()) == bag(rows)
+def test_an_append_that_got_only_some_files_in_is_completed_once(spark, table):
+    table.append(totals(table, a=1))
+    with stopped_at(Journal, "finish"):
+        table.append_once(FIRST, totals(table, a=1))
+    table.append_once(FIRST, frame(spark, SCHEMA, [("a", 1), ("a", 1), ("b", 2)]))
+    assert bag(table.read()) == {("a", 1): 3, ("b", 2): 1}
+
+
+def test_a_merge_that_got_only_some_partitions_in_must_be_completed_first(table):
+    add(table, FIRST, a=1, b=1)
+    with stopped_at(Journal, "finish"):
+        add(table, SECOND, a=10)
+    with pytest.raises(InterruptedLoadError, match="Repeat that load"):
+        add(table, THIRD, a=100)
+    add(table, SECOND, a=10, b=10)
+    assert bag(table.read()) == {("a", 11): 1, ("b", 11): 1}
+
+
+def test_a_partition_that_a_stopped_merge_lost_is_never_passed_over(table):
+    add(table, FIRST, a=1)
+    table.journal.begin(SECOND, ["symbol=a", "symbol=lost"])
+    with pytest.raises(InterruptedLoadError, match="symbol=lost"):
+        add(table, SECOND, a=1, lost=1)
+    with pytest.raises(TimeoutError):
+        serve([table], lambda rows: rows, patience_seconds=0)
+
+
+def test_a_read_whose_files_are_replaced_under_it_is_repeated(table):
+    add(table, FIRST, a=1, b=1)
+
+    def overtaken(rows):
+        add(table, SECOND, a=10)
+        return rows
+
+    served = serve([table], overtaken)
+    add(table, THIRD, b=100)
+    assert bag(served) == {("a", 11): 1, ("b", 1): 1}
+
+
+def test_reads_during_merges_see_every_partition_once(spark, table):
+    rows = frame(spark, SCHEMA, [(symbol, 1) for symbol in AWKWARD_SYMBOLS])
+    add_totals(table, FIRST, rows, ["symbol"])
+    with ThreadPoolExecutor(1) as pool:
+        merges = [pool.submit(add_totals, table, Load("busy", number), rows, ["symbol"]) for number in range(6)]
+        while not merges[-1].done():
+            assert bag(serve([table], lambda stored: stored), "symbol") == bag(rows, "symbol")
+    assert bag(table.read(), "total") == {(7,): len(AWKWARD_SYMBOLS)}
 
 
 @pytest.mark.parametrize(
     ("owner", "method"),
-    [(Location, "touch"), (Table, "_publish"), (Location, "move_to")],
-    ids=["before it is ready", "before it is published", "before its receipt"],
+    [(Journal, "begin"), (DataFrameWriter, "parquet"), (Journal, "finish"), (Location, "remove")],
+    ids=["before it is noted", "before it is written", "before its receipt", "after its receipt"],
 )
 def test_a_merge_that_stops_is_counted_once(table, owner, method):
     add(table, FIRST, a=1)

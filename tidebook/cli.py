@@ -6,12 +6,14 @@ import json
 import logging
 from collections.abc import Callable, Sequence
 from datetime import datetime
+from functools import partial
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tidebook import schemas
 from tidebook.operators import dashboard
+from tidebook.operators.kpis import Kpi
 from tidebook.operators.quality import Rule
 from tidebook.plans import layers
 from tidebook.plans.compaction import TARGET_FILE_BYTES
@@ -73,6 +75,16 @@ def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
     layers.refresh_gold(_lake(spark, options))
 
 
+def _rebuild(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Rebuild bronze, silver and gold from the landing folders."""
+    layers.rebuild_layers(_lake(spark, options))
+
+
+def _add_kpis(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Give 30-second gold further KPIs, with their history."""
+    layers.add_kpis(_lake(spark, options), [Kpi(**kpi) for kpi in json.loads(options.kpis.read_text())])
+
+
 def _backfill(spark: SparkSession, options: argparse.Namespace) -> None:
     """Give newly enabled markets their history from bronze."""
     lake = _lake(spark, options)
@@ -86,22 +98,19 @@ def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _volumes(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    """Count the stored rows of each table and symbol."""
+    """Count and total the stored rows of each table and symbol."""
     return layers.layer_volumes(Lake(spark, options.lake)).orderBy("table_name", "symbol")
 
 
 def _dashboard(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Serve the last day of one series for all symbols, or of all series for one symbol."""
-    gold = Lake(spark, options.lake).gold().windows.read()
-    if options.symbol is not None:
-        return dashboard.symbol_view(gold, options.symbol, options.as_of)
-    return _SERIES[options.series](gold, options.as_of)
+    view = _SERIES[options.series] if options.symbol is None else partial(dashboard.symbol_view, symbol=options.symbol)
+    return Lake(spark, options.lake).serve(partial(view, as_of=options.as_of))
 
 
 def _sql(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Run a Spark SQL statement over the lake's tables."""
-    Lake(spark, options.lake).create_views()
-    return spark.sql(options.statement)
+    return Lake(spark, options.lake).sql(options.statement)
 
 
 def _watch(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -148,6 +157,9 @@ def _parser() -> argparse.ArgumentParser:
     command("tickers", _tickers, responses, lake, settings, pace)
     command("update", _update, lake, settings, pace)
     command("refresh", _refresh, lake, settings)
+    command("rebuild", _rebuild, lake, settings)
+    add_kpis = command("add-kpis", _add_kpis, lake, settings)
+    add_kpis.add_argument("kpis", type=Path, help="JSON list of KPIs, each with name, type, aggregate, value")
     command("backfill", _backfill, lake, settings)
     command("compact", _compact, lake, settings).add_argument("--target-bytes", type=int, default=TARGET_FILE_BYTES)
     command("volumes", _volumes, lake, result)

@@ -5,7 +5,7 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tidebook.schemas import AMOUNT, RATIO
+from tidebook.schemas import AMOUNT, NOTIONAL, RATIO
 
 SIDES = ("buy", "sell")
 BASIS_POINTS = 10_000
@@ -33,6 +33,13 @@ def notional() -> Column:
     return F.col("price") * F.col("size")
 
 
+def notional_exceeds(threshold: int) -> Column:
+    """Whether price times size, with all its 16 decimals, is above ``threshold``."""
+    price, size = ((F.col(name) * _UNITS_PER_DOLLAR).cast("decimal(20,0)") for name in ("price", "size"))
+    exactly = price * size > F.lit(Decimal(threshold * _UNITS_PER_DOLLAR**2))
+    return F.when(notional() == threshold, exactly).otherwise(notional() > threshold)
+
+
 def unrounded_notional() -> Column:
     """Price times size as a double, which stays above zero however small the amounts are."""
     return F.col("price").cast("double") * F.col("size").cast("double")
@@ -45,7 +52,8 @@ def vwap(total_notional: Column | str, total_size: Column | str) -> Column:
 
 def buy_intent(buy: Column | str, sell: Column | str) -> Column:
     """The buy share of notional in percent. It is rounded before it is scaled: a third is 33.333300."""
-    return (F.try_divide(buy, _with_carry(buy) + _with_carry(sell)).cast(RATIO) * 100).cast(RATIO)
+    totals = _with_carry(buy) + _with_carry(sell), _column(buy) + _column(sell)
+    return (F.coalesce(*(F.try_divide(buy, total).cast(RATIO) for total in totals)) * 100).cast(RATIO)
 
 
 def unrounded_intent(buy: Column | str, sell: Column | str) -> Column:
@@ -54,8 +62,8 @@ def unrounded_intent(buy: Column | str, sell: Column | str) -> Column:
 
 
 def notional_difference(left: Column | str, right: Column | str) -> Column:
-    """``left`` minus ``right`` with all 13 decimals."""
-    return _with_carry(left) - _with_carry(right)
+    """``left`` minus ``right`` with all 13 decimals, or with 12 where either has 25 digits before the point."""
+    return F.coalesce(_with_carry(left) - _with_carry(right), (_column(left) - _column(right)).cast(NOTIONAL))
 
 
 def ratio(numerator: Column | str, denominator: Column | str) -> Column:
@@ -75,7 +83,8 @@ def cut_to_digits(price: Column | str, digits: int) -> Column:
 
 
 def _with_carry(total: Column | str) -> Column:
-    # At the full precision of 38, Spark gives up a decimal place to make room for the carry of a sum.
+    # At the full precision of 38, Spark gives up a decimal place to make room for the carry of a sum. This
+    # keeps the place, and is null for the totals of 1e24 and more that do need the room.
     return _column(total).try_cast("decimal(37,13)")
 
 

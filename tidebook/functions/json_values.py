@@ -4,6 +4,8 @@ Values are held as variants, which keep a long unquoted decimal exact where ``fr
 through a double on its way to a string.
 """
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,7 +13,28 @@ from tidebook.schemas import AMOUNT
 
 # Spark's own cast also accepts bare dates and local times, which do not name an instant.
 _ISO_INSTANT = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d(:?\d\d)?)\z"
-_END_MARKER = "end of body"
+# ISO-8601 also lets a time go without separators, minutes or seconds, and have a decimal comma.
+_LOOSE_DATE = r"(\d{4})(-?)(\d\d)\2(\d\d)"
+_LOOSE_TIME = r"(\d\d)(?:(:?)(\d\d)(?:\6(\d\d)(?:[.,](\d+))?)?)?"
+_LOOSE_INSTANT = rf"\A{_LOOSE_DATE}T{_LOOSE_TIME}(Z|[+-]\d\d(?::?\d\d)?)\z"
+# No body can hold a marker that is drawn after it was captured.
+_END_MARKER = uuid.uuid4().hex
+
+# A variant keeps a number with an exponent, or with over 38 digits, only as a double. This finds the next such number
+# by stepping over whole strings, other numbers and punctuation.
+_NUMBER_AS_VALUE = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?(?=\s*[,\]}])"
+_UP_TO_INEXACT_NUMBER = rf'\G((?:"(?:[^"\\]|\\.)*+"|-?[\d.]{{1,38}}+(?![\d.eE])|[^"\d-])*+)({_NUMBER_AS_VALUE})'
+
+
+def may_hold_inexact_number(body: Column) -> Column:
+    """A quick test that is true wherever ``quote_inexact_numbers`` changes something."""
+    return body.rlike(r"[eE](?<=\d.)|\.\d{19}")
+
+
+def quote_inexact_numbers(body: Column) -> Column:
+    """The body, as valid or invalid as it was, with quotes around each number that would otherwise lose digits."""
+    quoted = F.regexp_replace(body, _UP_TO_INEXACT_NUMBER, '$1"$2"')
+    return F.when(may_hold_inexact_number(body), quoted).otherwise(body)
 
 
 def top_level_values(body: Column) -> Column:
@@ -46,7 +69,9 @@ def read_id(value: Column) -> Column:
 def read_instant(value: Column) -> Column:
     """ISO-8601 text with ``Z`` or an offset, cut to microseconds."""
     text = _text(value)
-    return F.when(text.rlike(_ISO_INSTANT), text.try_cast("timestamp"))
+    with_separators = F.regexp_replace(text, _LOOSE_INSTANT, r"$1-$3-$4T$5:$7:$8.$9\0$10")
+    spelt_out = F.regexp_replace(with_separators, ":(?=[:.])", ":00")
+    return F.when(text.rlike(_ISO_INSTANT), text).when(text.rlike(_LOOSE_INSTANT), spelt_out).try_cast("timestamp")
 
 
 def read_array(value: Column) -> Column:

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidebook.functions.amounts import BASIS_POINTS, by_side, ratio
+from tidebook.functions.amounts import BASIS_POINTS, by_side, notional_exceeds, ratio
 from tidebook.models.linear import fit_logistic, probability, report_area_under_roc, split_by_time
 from tidebook.models.shapes import snapshot_summaries
 from tidebook.operators.snapshots import LEVEL, SNAPSHOT
@@ -13,7 +13,7 @@ from tidebook.operators.support import breaks_level
 from tidebook.operators.trades import traded_range_after
 from tidebook.operators.walls import whale_levels
 from tidebook.session import materialize
-from tidebook.settings import BREAKOUT_SECONDS
+from tidebook.settings import BREAKOUT_SECONDS, WHALE_NOTIONAL
 
 FEATURES = ("depth_behind_best", "distance_to_other_side", "backing", "log_share")
 
@@ -27,7 +27,7 @@ def wall_features(silver: DataFrame) -> DataFrame:
     best = by_side("best_bid", "best_ask")
     other_side = F.coalesce(by_side("best_ask", "best_bid"), best)
     return (
-        whale_levels(silver)
+        whale_levels(silver, notional_exceeds(WHALE_NOTIONAL))
         .join(snapshot_summaries(silver), list(SNAPSHOT))
         .select(
             *LEVEL,

@@ -53,9 +53,14 @@ def market_trend(gold: DataFrame, as_of: datetime | None = None) -> DataFrame:
     return _series(gold, as_of, _notional_delta())
 
 
+def all_series(gold: DataFrame, as_of: datetime | None = None) -> DataFrame:
+    """Every series of every symbol."""
+    return _series(gold, as_of, *KPIS, _notional_delta())
+
+
 def symbol_view(gold: DataFrame, symbol: str, as_of: datetime | None = None) -> DataFrame:
     """Every series of one symbol. Only that symbol's partitions are read."""
-    return _series(gold.where(F.col("symbol") == symbol), as_of, *KPIS, _notional_delta())
+    return all_series(gold.where(F.col("symbol") == symbol), as_of)
 
 
 def _series(gold: DataFrame, as_of: datetime | None, *values: Column | str) -> DataFrame:

@@ -1,4 +1,7 @@
-"""Turn captured exchange responses into typed order-book levels and ticks."""
+"""Turn captured exchange responses into typed order-book levels and ticks.
+
+A body that repeats a key is readable only in a session with ``session.DECODING_SETTINGS``.
+"""
 
 from collections.abc import Callable, Mapping
 from functools import reduce
@@ -10,6 +13,7 @@ from tidebook import schemas
 from tidebook.functions.clock import utc_date
 from tidebook.functions.json_values import (
     only_object,
+    quote_inexact_numbers,
     read_amount,
     read_array,
     read_count,
@@ -17,7 +21,6 @@ from tidebook.functions.json_values import (
     read_instant,
     top_level_values,
 )
-from tidebook.session import configure
 from tidebook.settings import BOOK_DEPTH
 
 BodySchema = Mapping[str, Callable[[Column], Column]]
@@ -38,22 +41,26 @@ TICKER_BODY: BodySchema = {
 }
 
 
+def is_answered() -> Column:
+    """Whether a response succeeded and has a body."""
+    return (F.col("status_code") == HTTP_OK) & F.col("body").isNotNull()
+
+
 def answered(responses: DataFrame) -> DataFrame:
     """The responses that succeeded and have a body."""
-    return responses.where((F.col("status_code") == HTTP_OK) & F.col("body").isNotNull())
+    return responses.where(is_answered())
 
 
-def with_fields(responses: DataFrame) -> DataFrame:
+def with_fields(responses: DataFrame, body: Column | None = None) -> DataFrame:
     """Add ``fields``, a map of the body's top-level values; null unless it is one complete JSON object."""
-    configure(responses.sparkSession)
-    parsed = _with_columns_once(responses, {"fields": top_level_values(F.col("body"))})
+    parsed = _with_columns_once(responses, {"fields": top_level_values(F.col("body") if body is None else body)})
     return parsed.withColumn("fields", only_object(F.col("fields")))
 
 
 def with_typed_fields(responses: DataFrame, schema: BodySchema) -> DataFrame:
     """Add ``fields`` and a column for each declared key, which is null where it is missing or unreadable."""
     typed = {key: read(F.col("fields")[key]) for key, read in schema.items()}
-    return _with_columns_once(with_fields(responses), typed)
+    return _with_columns_once(with_fields(responses, quote_inexact_numbers(F.col("body"))), typed)
 
 
 def typed_entry(entry: Column) -> dict[str, Column]:

@@ -8,39 +8,48 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidebook.functions.clock import utc_date
-from tidebook.functions.json_values import is_given, json_type, read_array
+from tidebook.functions.json_values import (
+    is_given,
+    json_type,
+    may_hold_inexact_number,
+    only_object,
+    read_array,
+    top_level_values,
+)
 from tidebook.operators.decode import (
     BOOK_BODY,
     HTTP_OK,
     TICKER_BODY,
     BodySchema,
     answered,
+    is_answered,
     typed_entry,
     with_fields,
     with_typed_fields,
 )
+from tidebook.settings import BOOK_DEPTH
 
 
-def response_outcomes(book_responses: DataFrame, ticker_responses: DataFrame) -> DataFrame:
-    """Count responses by feed, day, symbol and the first reason for which they were unusable, or ``ok``."""
+def audit_books(responses: DataFrame, depth: int = BOOK_DEPTH) -> DataFrame:
+    """Each order-book response with its ``outcome``, the number of its ``landed_rows``, and its ``rescued`` parts."""
+    levels = sum(F.least(F.coalesce(F.array_size(side), F.lit(0)), F.lit(depth)) for side in ("bids", "asks"))
+    return _audited("book", responses, BOOK_BODY, levels, "empty_book", _book_findings())
 
-    def judged(feed: str, responses: DataFrame, schema: BodySchema, fault: str, faulty: Column) -> DataFrame:
-        outcome = (
-            F.when(F.col("status_code").isNull(), "no_response")
-            .when(F.col("status_code") != HTTP_OK, "http_error")
-            .when(F.col("fields").isNull(), "bad_body")
-            .when(F.col("time").isNull(), "bad_time")
-            .when(faulty, fault)
-            .otherwise("ok")
-        )
-        columns = {"feed": F.lit(feed), "fetch_date": utc_date("fetched_at"), "outcome": outcome}
-        typed = with_typed_fields(responses, schema)
-        return typed.withColumns(columns).select("feed", "fetch_date", "symbol", "outcome")
 
-    no_levels = F.greatest(F.array_size("bids"), F.array_size("asks"), F.lit(0)) == 0
-    books = judged("book", book_responses, BOOK_BODY, "empty_book", no_levels)
-    ticks = judged("ticker", ticker_responses, TICKER_BODY, "bad_field", _any_null(map(F.col, TICKER_BODY)))
-    return books.unionByName(ticks).groupBy(*books.columns).agg(F.count("*").alias("responses"))
+def audit_ticks(responses: DataFrame) -> DataFrame:
+    """Each ticker response with its ``outcome``, the number of its ``landed_rows``, and its ``rescued`` parts."""
+    complete = ~_any_null(map(F.col, TICKER_BODY))
+    return _audited("ticker", responses, TICKER_BODY, complete.cast("int"), "bad_field", _findings(TICKER_BODY))
+
+
+def response_outcomes(book_responses: DataFrame, ticker_responses: DataFrame) -> DataFrame:
+    """Count responses by feed, day, symbol and the first reason for which they were unusable, or ``ok``."""
+    return (
+        audit_books(book_responses)
+        .unionByName(audit_ticks(ticker_responses))
+        .groupBy("feed", utc_date("fetched_at").alias("fetch_date"), "symbol", "outcome")
+        .agg(F.count("*").alias("responses"))
+    )
 
 
 def field_history(book_responses: DataFrame, ticker_responses: DataFrame) -> DataFrame:
@@ -80,7 +89,7 @@ def rescue_ticks(responses: DataFrame, schema: BodySchema = TICKER_BODY) -> Data
     whole_body = F.create_map(F.lit("_body"), F.col("body").cast("variant"))
     anything = F.size("misfits") > 0
     return (
-        _with_misfits(responses, schema)
+        _with_misfits(answered(responses), schema)
         .withColumn("misfits", F.coalesce("misfits", whole_body))
         .select(
             "response_id",
@@ -94,28 +103,58 @@ def rescue_ticks(responses: DataFrame, schema: BodySchema = TICKER_BODY) -> Data
 
 def rescue_books(responses: DataFrame) -> DataFrame:
     """One row for each part of an order-book response that does not fit, with its JSON path and value."""
+    return _with_misfits(answered(responses), BOOK_BODY).select("response_id", "symbol", F.inline(_book_findings()))
+
+
+def _audited(
+    feed: str, responses: DataFrame, schema: BodySchema, rows: Column, without_rows: str, findings: Column
+) -> DataFrame:
+    outcome = (
+        F.when(F.col("status_code").isNull(), "no_response")
+        .when(F.col("status_code") != HTTP_OK, "http_error")
+        .when(F.col("fields").isNull(), "bad_body")
+        .when(F.col("time").isNull(), "bad_time")
+        .when(rows == 0, without_rows)
+        .otherwise("ok")
+    )
+    return _with_misfits(responses, schema).select(
+        F.lit(feed).alias("feed"),
+        "response_id",
+        "symbol",
+        "status_code",
+        "fetched_at",
+        outcome.alias("outcome"),
+        F.when(outcome == "ok", rows).otherwise(0).alias("landed_rows"),
+        F.when(is_answered(), findings).otherwise(F.array()).alias("rescued"),
+    )
+
+
+def _finding(path: Column, reason: Column, data: Column) -> Column:
+    return F.struct(path.alias("path"), reason.alias("reason"), data.alias("_rescued_data"))
 
-    def finding(path: Column, reason: Column, data: Column) -> Column:
-        return F.struct(path.alias("path"), reason.alias("reason"), data.alias("_rescued_data"))
+
+def _findings(schema: BodySchema, *deeper: Column) -> Column:
+    """The whole body if it is no JSON object, and otherwise its misfits and any ``deeper`` findings."""
 
     def key_finding(misfit: Column) -> Column:
-        reason = F.when(misfit["key"].isin(*BOOK_BODY), "bad_value").otherwise("unknown_key")
-        return finding(F.concat(F.lit("$."), misfit["key"]), reason, F.to_json(misfit["value"]))
+        reason = F.when(misfit["key"].isin(*schema), "bad_value").otherwise("unknown_key")
+        return _finding(F.concat(F.lit("$."), misfit["key"]), reason, F.to_json(misfit["value"]))
+
+    bad_body = F.array(_finding(F.lit("$"), F.lit("bad_body"), F.col("body")))
+    bad_parts = F.concat(F.transform(F.map_entries("misfits"), key_finding), *deeper)
+    return F.when(F.col("fields").isNull(), bad_body).otherwise(bad_parts)
 
+
+def _book_findings() -> Column:
     def level_findings(side: str) -> Column:
         def check(entry: Column, index: Column) -> Column:
             malformed = _any_null(typed_entry(entry).values()) | (F.size(read_array(entry)) != 3)
             path = F.format_string(f"$.{side}[%d]", index)
-            return F.when(malformed, finding(path, F.lit("bad_level"), F.to_json(entry)))
+            return F.when(malformed, _finding(path, F.lit("bad_level"), F.to_json(entry)))
 
         return F.coalesce(F.array_compact(F.transform(side, check)), F.array())
 
-    bad_body = F.array(finding(F.lit("$"), F.lit("bad_body"), F.col("body")))
-    bad_parts = F.concat(
-        F.transform(F.map_entries("misfits"), key_finding), level_findings("bids"), level_findings("asks")
-    )
-    findings = F.when(F.col("fields").isNull(), bad_body).otherwise(bad_parts)
-    return _with_misfits(responses, BOOK_BODY).select("response_id", "symbol", F.inline(findings))
+    return _findings(BOOK_BODY, level_findings("bids"), level_findings("asks"))
 
 
 def _with_misfits(responses: DataFrame, schema: BodySchema) -> DataFrame:
@@ -124,10 +163,12 @@ def _with_misfits(responses: DataFrame, schema: BodySchema) -> DataFrame:
     def is_misfit(key: Column, value: Column) -> Column:
         return ~key.isin(*schema) | (is_given(value) & F.array_contains("unread", key))
 
+    # Reading may have put quotes around numbers, but they are to be rescued as numbers.
+    as_sent = F.when(may_hold_inexact_number(F.col("body")), only_object(top_level_values(F.col("body"))))
     return (
-        with_typed_fields(answered(responses), schema)
+        with_typed_fields(responses, schema)
         .withColumn("unread", F.array_compact(F.array(*(F.when(F.isnull(key), key) for key in schema))))
-        .withColumn("misfits", F.map_filter("fields", is_misfit))
+        .withColumn("misfits", F.map_filter(as_sent.otherwise(F.col("fields")), is_misfit))
     )
 
 

@@ -5,6 +5,7 @@ up again across batches and periods. Ratios are derived from the totals last.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +19,26 @@ WINDOW_KEYS = ("symbol", "window_start")
 ROLLUP_GRAINS = (300, 3_600, 86_400)
 
 
+@dataclass(frozen=True)
+class Kpi:
+    """A further KPI: the ``sum``, ``min`` or ``max`` of an SQL ``value`` of silver rows, stored as ``type``."""
+
+    name: str
+    type: str
+    aggregate: str
+    value: str
+
+    def __post_init__(self):
+        if self.aggregate not in ("sum", "min", "max"):
+            raise ValueError(f"Batches cannot be combined by {self.aggregate}.")
+        if self.name in (*schemas.WINDOW_GOLD, *schemas.SIDE_SIZES, "window_date"):
+            raise ValueError(f"Gold has a column {self.name} already.")
+
+    def over(self, value: str) -> Column:
+        """The aggregate of an SQL expression: the KPI's value in silver rows, or its own name in totals."""
+        return F.expr(f"{self.aggregate}({value})").cast(self.type).alias(self.name)
+
+
 def is_whale(threshold: Column | int = WHALE_NOTIONAL) -> Column:
     """Whether a single row is worth strictly more than ``threshold``."""
     return F.col("notional_value") > threshold
@@ -45,16 +66,21 @@ def side_totals(
 
 
 def window_totals(
-    silver: DataFrame, seconds: int = WINDOW_SECONDS, whale_notional: Column | int = WHALE_NOTIONAL
+    silver: DataFrame,
+    seconds: int = WINDOW_SECONDS,
+    whale_notional: Column | int = WHALE_NOTIONAL,
+    kpis: Sequence[Kpi] = (),
 ) -> DataFrame:
     """``side_totals`` per symbol and window of exchange time. Rows without a time are in no window."""
     timed = silver.where(F.col("book_time").isNotNull())
-    return side_totals(timed, ["symbol", window_of("book_time", seconds)], whale_notional)
+    further = [kpi.over(kpi.value) for kpi in kpis]
+    return side_totals(timed, ["symbol", window_of("book_time", seconds)], whale_notional, further)
 
 
-def add_up(totals: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Sum every column other than ``keys``."""
-    return totals.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in totals.columns if name not in keys))
+def add_up(totals: DataFrame, keys: Sequence[str], kpis: Sequence[Kpi] = ()) -> DataFrame:
+    """Sum every column other than ``keys``, but combine those of ``kpis`` in their own ways."""
+    sums = {name: F.sum(name).alias(name) for name in totals.columns if name not in keys}
+    return totals.groupBy(*keys).agg(*(sums | {kpi.name: kpi.over(f"`{kpi.name}`") for kpi in kpis}).values())
 
 
 def with_ratios(totals: DataFrame) -> DataFrame:

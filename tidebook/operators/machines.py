@@ -7,81 +7,89 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidebook.functions.clock import WEEK, period_start
-from tidebook.session import materialize
+from tidebook.session import materialize, materialize_as_table
 
-_STRETCH_POINTS = 64
+Step = Callable[[Column, Column], Column]
+
+_STRETCH = 64
 
 
 @dataclass(frozen=True)
 class StateMachine:
-    """A rule written as column expressions over a ``state`` struct and a ``point`` struct."""
+    """A rule written as column expressions over a ``state`` struct and a ``point`` struct.
+
+    ``summarise`` reduces the points of a block to a few values. From a state and that summary, ``leap`` gives the
+    state after the block, or null if the summary cannot tell. The two save work and never change a result.
+    """
 
     initial: Column
-    advance: Callable[[Column, Column], Column]
-    fires: Callable[[Column, Column], Column]
+    advance: Step
+    fires: Step
+    summarise: Callable[[Column], Column] = F.size
+    leap: Step = lambda state, summary: F.lit(None)
 
 
-def firings(
-    windows: DataFrame, keys: Sequence[str], time: str, machine: StateMachine, block_seconds: int = WEEK
-) -> DataFrame:
-    """One row for each ``point`` at which the machine fires, with the ``state`` that it was in before.
+def states_before(items: Column | str, entry: Column, advance: Step) -> Column:
+    """The state in which a fold over a non-empty array meets each item.
 
-    ``windows`` has at most one row per key and 30-second window, so a week of them is at most 20,160 points
-    however many raw rows lie behind it. Each block first runs from the initial state. It then runs again
-    whenever the block before it hands over a different state, until none does, which is the sequential
-    result. Rules that reset soon forget where they started, and then a single correction is enough.
+    Spark copies the accumulator of a fold at every step, so the states are gathered in short stretches.
     """
-    point = F.struct(time, *(name for name in windows.columns if name not in (*keys, time)))
-    blocks = materialize(
-        windows.groupBy(*keys, period_start(time, block_seconds).alias("block"))
-        .agg(F.sort_array(F.collect_list(point)).alias("points"))
-        .withColumn("entry", machine.initial)
-        .withColumn("exit", F.aggregate("points", "entry", machine.advance))
-    )
-    states = _settle(blocks, keys, machine)
 
-    def firing(state: Column, point: Column) -> Column:
-        return F.struct(state.alias("state"), point.alias("point"))
+    def walk(part: Column, start: Column, step: Step) -> Column:
+        def extend(past: Column, item: Column) -> Column:
+            return F.array_append(past, step(F.element_at(past, -1), item))
 
-    def step(run: Column, point: Column) -> Column:
-        with_this = F.concat(run["fired"], F.array(firing(run["state"], point)))
-        fired = F.when(machine.fires(run["state"], point), with_this).otherwise(run["fired"])
-        return F.struct(machine.advance(run["state"], point).alias("state"), fired.alias("fired"))
+        return F.slice(F.aggregate(part, F.array(start), extend), 1, F.size(part))
 
-    none_yet = F.array_repeat(firing(F.col("entry"), F.get("points", 0)), 0)
-    run = F.aggregate("points", F.struct(F.col("entry").alias("state"), none_yet.alias("fired")), step)
-    settled = blocks.drop("entry", "exit").join(states, [*keys, "block"])
-    return _short_stretches(settled, keys, machine).select(*keys, F.inline(run["fired"]))
+    firsts = F.sequence(F.lit(1), F.size(items), F.lit(_STRETCH))
+    stretches = F.transform(firsts, lambda first: F.slice(items, first, _STRETCH))
+    entries = walk(stretches, entry, lambda state, stretch: F.aggregate(stretch, state, advance))
+    return F.flatten(F.zip_with(stretches, entries, lambda stretch, state: walk(stretch, state, advance)))
 
 
-def _short_stretches(blocks: DataFrame, keys: Sequence[str], machine: StateMachine) -> DataFrame:
-    """Cut blocks into a few ``points`` each, with their ``entry`` state.
+def handed_over(blocks: DataFrame, keys: Sequence[str], initial: Column, leap: Step) -> DataFrame:
+    """The ``entry`` state of each ``block``, where ``leap`` takes a state across a block given as a struct of its row.
 
-    Spark copies the accumulator of a fold at every step, so a list of firings has to stay short.
+    This is the only step that lines up a whole series, at one small row per block.
     """
+    row = F.struct("block", *(name for name in blocks.columns if name not in (*keys, "block")))
+    series = blocks.groupBy(*keys).agg(F.sort_array(F.collect_list(row)).alias("rows"))
+    entries = F.arrays_zip("rows.block", states_before("rows", initial, leap))
+    return series.select(*keys, F.inline(entries).alias("block", "entry"))
 
-    def with_exit(states: Column, points: Column) -> Column:
-        return F.array_append(states, F.aggregate(points, F.element_at(states, -1), machine.advance))
 
-    starts = F.sequence(F.lit(1), F.size("points"), F.lit(_STRETCH_POINTS))
-    return (
-        blocks.withColumn("points", F.transform(starts, lambda start: F.slice("points", start, _STRETCH_POINTS)))
-        .withColumn("entry", F.aggregate("points", F.array("entry"), with_exit))
-        .select(*keys, F.inline(F.arrays_zip("points", "entry")))
-    )
+def firings(
+    windows: DataFrame, keys: Sequence[str], time: str, machine: StateMachine, block_seconds: int = WEEK
+) -> DataFrame:
+    """One row for each ``point`` at which the machine fires, with the ``state`` that it was in before.
 
+    ``windows`` has at most one row per key and 30-second window, so a week of them is at most 20,160 points
+    however many raw rows lie behind it. Each block first runs from the initial state, and then again from the state
+    that it is handed, until each begins as the one before it ends, which is the sequential result. An eventful block
+    soon forgets where it started, and a state leaps over any number of quiet ones at once, so one correction is
+    usually enough.
+    """
+    point = F.struct(time, *(name for name in windows.columns if name not in (*keys, time)))
+    exit_state = F.aggregate("points", "entry", machine.advance)
+    blocks = materialize(
+        windows.groupBy(*keys, period_start(time, block_seconds).alias("block"))
+        .agg(F.sort_array(F.collect_list(point)).alias("points"))
+        .withColumns({"summary": machine.summarise(F.col("points")), "entry": machine.initial})
+        .withColumn("exit", exit_state)
+    )
 
-def _settle(blocks: DataFrame, keys: Sequence[str], machine: StateMachine) -> DataFrame:
-    """The true entry and exit state of each block. Only these small rows are ordered by key."""
-    points, states = blocks.drop("entry", "exit"), blocks.drop("points")
-    handed_over = F.coalesce(F.lag("exit").over(Window.partitionBy(*keys).orderBy("block")), machine.initial)
-    while True:
-        checked = states.withColumns({"stale": ~handed_over.eqNullSafe(F.col("entry")), "entry": handed_over})
-        if checked.where("stale").isEmpty():
-            return states
-        rerun = (
-            checked.where("stale")
-            .join(points, [*keys, "block"])
-            .withColumn("exit", F.aggregate("points", "entry", machine.advance))
-        )
-        states = materialize(checked.where("NOT stale").unionByName(rerun.drop("points")).drop("stale"))
+    def leap(state: Column, block: Column) -> Column:
+        untried = ~state.eqNullSafe(block["entry"])
+        return F.coalesce(F.when(untried, machine.leap(state, block["summary"])), block["exit"])
+
+    points, states, place = blocks.select(*keys, "block", "points"), blocks.drop("points"), [*keys, "block"]
+    due = F.coalesce(F.lag("exit").over(Window.partitionBy(*keys).orderBy("block")), machine.initial)
+    while not states.withColumn("due", due).where("due IS DISTINCT FROM entry").isEmpty():
+        entries = handed_over(states, keys, machine.initial, leap)
+        checked = states.withColumnRenamed("entry", "tried").join(entries, place)
+        rerun = checked.where("entry IS DISTINCT FROM tried").join(points, place).withColumn("exit", exit_state)
+        states = materialize_as_table(checked.where("entry <=> tried").unionByName(rerun.drop("points")).drop("tried"))
+
+    met = F.arrays_zip(states_before("points", F.col("entry"), machine.advance), "points")
+    steps = points.join(states, place).select(*keys, F.inline(met).alias("state", "point"))
+    return steps.where(machine.fires(F.col("state"), F.col("point")))

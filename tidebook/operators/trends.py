@@ -16,6 +16,7 @@ from tidebook.schemas import RATIO
 from tidebook.settings import WINDOW_SECONDS
 
 _PERCENT = "decimal(18,6)"
+_LEANINGS = ("bullish", "bearish")
 
 
 def fill_gaps(windows: DataFrame, max_age_seconds: int = 300) -> DataFrame:
@@ -142,7 +143,7 @@ def intent_change_points(windows: DataFrame, slack: int = 5, alarm_level: int =
 
     def as_state(bullish: Column, bearish: Column) -> Column:
         floored = (F.greatest(total, F.lit(0)).cast(_PERCENT) for total in (bullish, bearish))
-        return F.struct(*(total.alias(name) for total, name in zip(floored, ("bullish", "bearish"))))
+        return F.struct(*(total.alias(name) for total, name in zip(floored, _LEANINGS)))
 
     def fires(state: Column, point: Column) -> Column:
         return F.greatest(*sums(state, point)) > alarm_level
@@ -150,11 +151,23 @@ def intent_change_points(windows: DataFrame, slack: int = 5, alarm_level: int =
     def advance(state: Column, point: Column) -> Column:
         return F.when(fires(state, point), at_rest).otherwise(as_state(*sums(state, point)))
 
+    def drifts(points: Column) -> Column:
+        def step(so_far: Column, point: Column) -> Column:
+            return F.zip_with(so_far, F.array(*sums(at_rest, point)), _drifted)
+
+        return F.aggregate(points, F.array_repeat(_drift(*[F.lit(0)] * 4), len(_LEANINGS)), step)
+
+    def leap(state: Column, summary: Column) -> Column:
+        sides = [(state[name], summary[number]) for number, name in enumerate(_LEANINGS)]
+        peak = F.greatest(*(F.greatest(start + drift["rise"], drift["peak"]) for start, drift in sides))
+        ends = (F.greatest(start + drift["change"], drift["end"]) for start, drift in sides)
+        return F.when(peak <= alarm_level, as_state(*ends))
+
     at_rest = as_state(F.lit(0), F.lit(0))
     series = intents(windows).select(*WINDOW_KEYS, F.col("buy_intent_percent").cast(_PERCENT).alias("intent"))
     series = with_position(series, ["symbol"], "window_start")
     bullish, bearish = sums(F.col("state"), F.col("point"))
-    alarms = firings(series, ["symbol"], "window_start", StateMachine(at_rest, advance, fires)).select(
+    alarms = firings(series, ["symbol"], "window_start", StateMachine(at_rest, advance, fires, drifts, leap)).select(
         "symbol",
         "point.window_start",
         F.when(bullish > bearish, "bullish").otherwise("bearish").alias("direction"),
@@ -168,14 +181,18 @@ def intent_change_points(windows: DataFrame, slack: int = 5, alarm_level: int =
     )
 
 
-def intent_signals(series: DataFrame, bullish_from: int = 60, bearish_from: int = 40) -> DataFrame:
-    """The windows at which buy intent turned decisively the other way. Takes the result of ``kpis.intents``.
+def decisive_windows(series: DataFrame, bullish_from: int = 60, bearish_from: int = 40) -> DataFrame:
+    """The windows whose buy intent gives a ``signal``. Takes the result of ``kpis.intents``.
 
     Intent between the two levels says nothing, which keeps the signal from flapping around the midpoint.
     """
     intent = F.col("buy_intent_percent")
     signal = F.when(intent >= bullish_from, "bullish").when(intent <= bearish_from, "bearish")
-    decisive = series.select(*WINDOW_KEYS, signal.alias("signal"), intent).where(F.isnotnull("signal"))
+    return series.select(*WINDOW_KEYS, signal.alias("signal"), intent).where(F.isnotnull("signal"))
+
+
+def signal_turns(decisive: DataFrame) -> DataFrame:
+    """Those of the ``decisive_windows`` at which the signal turned the other way, each with the turn before it."""
     turns = (
         with_previous(decisive, ["symbol"], "window_start", ["signal"])
         .where("signal IS DISTINCT FROM previous.signal")
@@ -186,3 +203,17 @@ def intent_signals(series: DataFrame, bullish_from: int = 60, bearish_from: int
         .withColumn("previous_signal_start", F.col("previous.window_start"))
         .drop("previous")
     )
+
+
+def _drift(change: Column, rise: Column, end: Column, peak: Column) -> Column:
+    """What some steps do to a sum that stays at 0 or above, if no alarm resets it.
+
+    ``change`` is their total and ``rise`` their highest running total. From 0, the sum has that ``end`` and ``peak``.
+    """
+    fields = {"change": change, "rise": rise, "end": end, "peak": peak}
+    return F.struct(*(value.cast(_PERCENT).alias(name) for name, value in fields.items()))
+
+
+def _drifted(drift: Column, step: Column) -> Column:
+    change, end = drift["change"] + step, F.greatest(drift["end"] + step, F.lit(0))
+    return _drift(change, F.greatest(drift["rise"], change), end, F.greatest(drift["peak"], end))

@@ -5,7 +5,7 @@ A whale is a single row above the threshold. A wall is a merged price level abov
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidebook.functions.amounts import best_first, by_side, cut_to_digits, ratio
@@ -35,9 +35,9 @@ def whale_rows(silver: DataFrame, threshold: int = WHALE_NOTIONAL) -> DataFrame:
     return whales.select(*LEVEL, "size", "total_orders", "notional_value", share)
 
 
-def whale_levels(silver: DataFrame, threshold: int = WHALE_NOTIONAL) -> DataFrame:
-    """The distinct levels that hold a whale, with its greatest ``notional_value`` and ``total_orders``."""
-    whales = timed(silver).where(is_whale(threshold))
+def whale_levels(silver: DataFrame, whale: Column) -> DataFrame:
+    """The distinct levels that hold a ``whale``, with its greatest ``notional_value`` and ``total_orders``."""
+    whales = timed(silver).where(whale)
     return whales.groupBy(*LEVEL).agg(*(F.max(name).alias(name) for name in ("notional_value", "total_orders")))
 
 
@@ -48,7 +48,7 @@ def whale_leaderboard(silver: DataFrame, places: int = 10, threshold: int = WHAL
         F.desc("peak_notional"), "peak_time", "side", "price"
     )
     return (
-        whale_levels(silver, threshold)
+        whale_levels(silver, is_whale(threshold))
         .groupBy(utc_date("book_time").alias("book_date"), *WALL)
         .agg(
             F.max("notional_value").alias("peak_notional"),

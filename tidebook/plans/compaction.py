@@ -1,59 +1,39 @@
 """Merge the small files that frequent polls and batches leave in a partitioned table.
 
-Compaction deletes no data. The files that it replaces are kept under ``_compaction/replaced`` for the
-folder's owner to expire. Files that land while it runs are not part of it and stay where they are.
-
-A compacted file holds rows that the table's streams have taken already, but that a stream started from scratch
-still needs. Its name therefore says which generation of streams was reading the table when it was made.
+Compaction deletes no data (see ``sources.swaps``), and the table's streams neither miss nor repeat a row, whether or
+not they have caught up (see ``sources.readers``). They must be stopped while it runs. Files that land meanwhile are
+not part of it and stay where they are.
 """
 
-from collections.abc import Callable
+import uuid
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidebook.sources.files import Location, side_by_side
-from tidebook.sources.journal import Journal, one_off
+from tidebook.sources import readers, swaps
+from tidebook.sources.files import Location
 from tidebook.sources.table import Table
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
-_COMPACTED = "~compacted"
-_FOLDER = "_compaction"
-_PLAN_SCHEMA = "folder string, file string, uri string, piece bigint, generation int"
-
 
-def compact(
-    table: Table,
-    target_bytes: int = TARGET_FILE_BYTES,
-    catch_up: Callable[[], None] | None = None,
-    generation: int = 0,
-) -> None:
+def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> None:
     """Rewrite the partitions that have several files under ``target_bytes``, without changing a row.
 
-    The new files are complete before any old one moves. If the job stops while it swaps them, the next run
-    finishes the swap first. Where streams of this ``generation`` read the table, ``catch_up`` must let them read
-    all of it. It is called after the files have been chosen, so that none is replaced unread.
+    Only files that the same streams have read are merged with each other, and those of a batch that a stream has
+    yet to complete are left alone. The new files are complete before any old one moves.
     """
-
-    def stage(staged: Location) -> None:
-        _plan(table, target_bytes).withColumn("generation", F.lit(generation)).write.parquet((staged / "plan").path)
-        if catch_up is not None:
-            catch_up()
-        _write_pieces(table, staged, target_bytes)
-
     table.recover()
-    _journal(table).apply(one_off("compaction"), stage)
-
-
-def finish_compaction(table: Table) -> None:
-    """Complete a swap that was interrupted, so that all rows of ``table`` are in view."""
-    _journal(table).recover()
-
-
-def files_for(generation: int) -> str:
-    """The ``pathGlobFilter`` under which streams of ``generation`` see each row of a compacted table once."""
-    return "{" + ",".join(["[!~]*", *(f"{_COMPACTED}-{earlier}-*" for earlier in range(generation))]) + "}"
+    work = table.location / swaps.FOLDER / uuid.uuid4().hex
+    try:
+        progress = readers.files_taken(table).count()
+        _plan(table, target_bytes).write.parquet((work / "plan").path)
+        if _write_pieces(table, work, target_bytes):
+            if readers.files_taken(table).count() != progress:
+                raise RuntimeError(f"A stream has gone on reading {table.path}. Stop it, and compact again.")
+            swaps.swap_in(table.spark, table.location, work)
+    finally:
+        work.remove()
 
 
 def partition_files(table: Table) -> DataFrame:
@@ -61,58 +41,43 @@ def partition_files(table: Table) -> DataFrame:
     return table.files().groupBy(*table.partition_by).agg(F.count("*").alias("files"))
 
 
-def _journal(table: Table) -> Journal:
-    return Journal(table.location / _FOLDER, lambda staged: _swap(table, staged))
-
-
 def _plan(table: Table, target_bytes: int) -> DataFrame:
-    """The files to replace, each with the ``piece`` of its partition that it goes into."""
+    """The files to replace. A ``piece`` is named after its number and the streams that have read its rows."""
     depth = len(table.partition_by)
-    partition = Window.partitionBy("folder")
-    bytes_before = F.sum("length").over(partition.orderBy("file")) - F.col("length")
-    # Without a new file there is nothing to gain, even if earlier output came out smaller than the target.
-    anything_new = F.bool_or(~F.col("file").startswith(_COMPACTED)).over(partition)
+    taken = readers.files_taken(table).groupBy("key").agg(
+        F.collect_set("reader").alias("readers"), F.bool_and("committed").alias("committed")
+    )
+    inherited = F.regexp_extract_all("file", F.lit(readers.NAME_PATTERN), 0)
+    alike = Window.partitionBy("folder", "readers")
+    bytes_before = F.sum("length").over(alike.orderBy("file")) - F.col("length")
+    # The pieces of one compaction may come out smaller than the target, but merging them again would gain nothing.
+    made_by = F.when(F.col("file").startswith(swaps.MERGED), F.regexp_replace("file", r"(ed|part)-\d+", ""))
+    several = F.min("origin").over(alike) != F.max("origin").over(alike)
     return (
         table.files()
         .where(F.col("length") < target_bytes)
-        .select(
-            F.array_join(F.slice(F.split("path", "/"), -depth - 1, depth), "/").alias("folder"),
-            F.substring_index("path", "/", -1).alias("file"),
-            "uri",
-            "length",
-        )
-        .withColumn("fragmented", (F.count("*").over(partition) > 1) & anything_new)
+        .join(taken, readers.file_key(table, "uri") == F.col("key"), "left")
+        .where("committed IS NOT FALSE")
+        .withColumn("folder", F.array_join(F.slice(F.split("path", "/"), -depth - 1, depth), "/"))
+        .withColumn("file", F.substring_index("path", "/", -1))
+        .withColumn("readers", F.sort_array(F.array_union(inherited, F.coalesce("readers", inherited))))
+        .withColumn("origin", F.coalesce(made_by, "file"))
+        .withColumn("fragmented", several)
         .where("fragmented")
-        .select("folder", "file", "uri", F.floor(bytes_before / target_bytes).alias("piece"))
+        .withColumn("piece", F.concat_ws("-", F.floor(bytes_before / target_bytes), "readers"))
+        .select(*table.partition_by, "folder", "file", "uri", "piece")
     )
 
 
-def _write_pieces(table: Table, staged: Location, target_bytes: int) -> None:
-    plan = _read_plan(table, staged)
-    folders = [row.folder for row in plan.select("folder").distinct().collect()]
-    if not folders:
-        return
-    small_files = table.read_folders(folders).where(F.col("_metadata.file_size") < target_bytes)
-    rows = small_files.withColumn("uri", F.col("_metadata.file_path")).join(plan, "uri")
+def _write_pieces(table: Table, work: Location, target_bytes: int) -> bool:
+    """Write the merged files, and tell whether there are any."""
+    plan = table.spark.read.parquet((work / "plan").path)
+    if plan.isEmpty():
+        return False
+    # With their stamps, the rows of an interrupted load are still recognised when it is repeated.
+    whole = table.stamped
+    small_files = whole.read_partitions(plan).where(F.col("_metadata.file_size") < target_bytes)
+    rows = small_files.withColumn("uri", F.col("_metadata.file_path")).join(plan.select("uri", "piece"), "uri")
     layout = ("piece", *table.partition_by)
-    table.as_stored(rows, "piece").repartition(*layout).write.partitionBy(*layout).parquet((staged / "rows").path)
-
-
-def _swap(table: Table, staged: Location) -> None:
-    """Exchange each piece for the files that it replaces. Moves that have happened already are skipped."""
-
-    def swap_piece(folder: str, piece: int, generation: int, files: list[str]) -> None:
-        live, replaced = table.location / folder, table.location / _FOLDER / "replaced" / folder
-        replaced.make_folder()
-        for file in files:
-            if (live / file).exists():
-                (live / file).move_to(replaced / file)
-        for new in (staged / "rows" / f"piece={piece}" / folder).children():
-            new.move_to(live / f"{_COMPACTED}-{generation}-{piece}-{new.name}")
-
-    pieces = _read_plan(table, staged).groupBy("folder", "piece", "generation").agg(F.collect_list("file"))
-    side_by_side(swap_piece, pieces.toLocalIterator(prefetchPartitions=True))
-
-
-def _read_plan(table: Table, staged: Location) -> DataFrame:
-    return table.spark.read.schema(_PLAN_SCHEMA).parquet((staged / "plan").path)
+    whole.as_stored(rows, "piece").repartition(*layout).write.partitionBy(*layout).parquet((work / "rows").path)
+    return True

@@ -1,29 +1,39 @@
 """Where the landing, bronze, silver and gold tables lie under one root folder."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+import copy
+import json
+from collections.abc import Callable, Sequence
+from dataclasses import asdict, dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tidebook import schemas
+from tidebook.operators.kpis import Kpi
 from tidebook.operators.markets import MARKET_RULES, with_default_settings, with_settings
 from tidebook.operators.quality import BOOK_RULES, Rule
-from tidebook.plans.compaction import files_for
 from tidebook.sources.files import Location
+from tidebook.sources.readers import follow
+from tidebook.sources.serving import serve
 from tidebook.sources.table import Table
+from tidebook.streaming.feeds import FEEDS, health_table, outcome_table
 from tidebook.streaming.gold import daily_table, window_table
 
 QUARANTINE = {"poll_id": "bigint", **schemas.BOOK, "failed_rules": "string"}
 
 _PUBLISHED = "_PUBLISHED"
+_KPIS = "_kpis.json"
 
 
 @dataclass(frozen=True)
 class Gold:
-    """One generation of the two gold tables. A full refresh builds a new one beside the one in use."""
+    """One generation of the two gold tables. A full refresh builds a new one beside the one in use.
+
+    ``kpis`` are those that its 30-second table has beyond the standard seven.
+    """
 
-    generation: int
     folder: Location
+    kpis: Sequence[Kpi]
     daily: Table
     windows: Table
 
@@ -33,7 +43,7 @@ class Gold:
 
 
 class Lake:
-    """The tables under ``root``.
+    """The tables under ``root``. Those from bronze on move to a subfolder of ``rebuilt`` with each rebuild.
 
     Without ``markets``, silver admits the five core symbols under the nine default rules. With a settings
     table it admits the enabled markets, each with its own price band and whale threshold. ``rules`` take the
@@ -48,42 +58,49 @@ class Lake:
         rules: Sequence[Rule] | None = None,
         files_per_batch: int | None = None,
     ):
-        def table(name: str, schema: schemas.Schema, partition_by: Sequence[str] = ()) -> Table:
-            return Table(spark, f"{root}/{name}", schema, partition_by)
-
         self.spark = spark
         self.root = root
         self.markets = markets
         self.rules = rules or (BOOK_RULES if markets is None else MARKET_RULES)
-        self.files_per_batch = files_per_batch
+        self.stream_options = {} if files_per_batch is None else {"maxFilesPerTrigger": files_per_batch}
 
-        self.book_landing = table("landing/orderbook", schemas.BOOK, schemas.DATE_AND_SYMBOL)
-        self.ticker_landing = table("landing/ticker", schemas.TICKER, schemas.DATE_AND_SYMBOL)
-        self.bronze_book = table("bronze_orderbook", schemas.BOOK)
-        self.bronze_ticker = table("bronze_ticker", schemas.TICKER)
-        self.silver_book = table("silver_orderbook", schemas.SILVER_BOOK, schemas.DATE_AND_SYMBOL)
-        self.silver_ticker = table("silver_ticker", schemas.SILVER_TICKER, schemas.DATE_AND_SYMBOL)
-        self.rule_counts = table("rule_counts", {"load_id": "string", **schemas.RULE_COUNTS})
-        self.quarantine = table("quarantine", QUARANTINE)
-        self._generations = Location(spark, f"{root}/gold")
+        self.book_landing = Table(spark, f"{root}/landing/orderbook", schemas.BOOK, schemas.DATE_AND_SYMBOL)
+        self.ticker_landing = Table(spark, f"{root}/landing/ticker", schemas.TICKER, schemas.DATE_AND_SYMBOL)
+        self.outcomes = {feed: outcome_table(spark, f"{root}/feeds/{feed}/response_outcomes") for feed in FEEDS}
+        self.health = {feed: health_table(spark, f"{root}/feeds/{feed}/feed_health") for feed in FEEDS}
+        self._rebuilds = Location(spark, f"{root}/rebuilt")
+        rebuilt = _published(self._rebuilds)
+        self._use(_generation(self._rebuilds, rebuilt) if rebuilt else Location(spark, root))
 
     def with_settings(self, rows: DataFrame) -> DataFrame:
         """``rows`` with the settings of their market."""
         return with_default_settings(rows) if self.markets is None else with_settings(rows, self.markets)
 
-    def stream(self, table: Table, generation: int = 0) -> DataFrame:
-        """The rows of ``table`` as they appear, each once however often its files are compacted."""
-        limit = {} if self.files_per_batch is None else {"maxFilesPerTrigger": self.files_per_batch}
-        return table.read_stream(pathGlobFilter=files_for(generation), **limit)
+    def stream(self, source: Table, target: Table) -> DataFrame:
+        """The rows of ``source`` that ``target`` has yet to take, each once however often they are compacted."""
+        return follow(source, target, **self.stream_options)
 
     def gold(self) -> Gold:
         """The gold tables in use."""
-        published = [folder for folder in self._generations.children() if (folder / _PUBLISHED).exists()]
-        return self._generation(_latest(published))
+        return self._gold(_generation(self._base / "gold", _published(self._base / "gold")))
 
-    def next_gold(self) -> Gold:
+    def next_gold(self, kpis: Sequence[Kpi]) -> Gold:
         """An empty generation of the gold tables, unseen by readers until it is published."""
-        return self._generation(_latest(self._generations.children()) + 1)
+        folder = _unused(self._base / "gold")
+        (folder / _KPIS).write_text(json.dumps(list(map(asdict, kpis))))
+        return self._gold(folder)
+
+    def next_build(self) -> "Lake":
+        """This lake with empty tables from bronze on, unseen by readers until this one has switched to it."""
+        build = copy.copy(self)
+        build._use(_unused(self._rebuilds))
+        build.next_gold(self.gold().kpis).publish()
+        return build
+
+    def switch_to(self, build: "Lake") -> None:
+        """Use the tables of ``build`` from now on, as will every lake that is opened later."""
+        (build._base / _PUBLISHED).touch()
+        self._use(build._base)
 
     def layers(self) -> list[Table]:
         """Those of the six bronze, silver and gold tables that have been started."""
@@ -91,18 +108,43 @@ class Lake:
         tables = (self.bronze_book, self.bronze_ticker, self.silver_book, self.silver_ticker, gold.daily, gold.windows)
         return _started(tables)
 
-    def create_views(self) -> None:
-        """Offer each stored table to Spark SQL as a view named like its folder. Call it again after an update."""
-        for table in (*self.layers(), *_started((self.rule_counts, self.quarantine))):
-            table.read().createOrReplaceTempView(table.location.name)
+    def serve(self, view: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """A ``view`` of 30-second gold as it stands, such as a dashboard series. The streams may be running."""
+        return serve([self.gold().windows], view)
+
+    def sql(self, statement: str) -> DataFrame:
+        """Run a query in which each stored table is a view named like its folder. The streams may be running."""
+        replaced = _started((self.gold().daily, self.gold().windows, *self.health.values()))
+        appended = _started((*self.layers(), self.rule_counts, self.quarantine, *self.outcomes.values()))
+
+        def query(*stored: DataFrame) -> DataFrame:
+            parts = [*zip(replaced, stored), *((table, table.read()) for table in appended if table not in replaced)]
+            for name in {table.location.name for table, _ in parts}:
+                own = (rows for table, rows in parts if table.location.name == name)
+                reduce(DataFrame.unionByName, own).createOrReplaceTempView(name)
+            return self.spark.sql(statement)
+
+        return serve(replaced, query)
+
+    def _use(self, base: Location) -> None:
+        def table(name: str, schema: schemas.Schema, partition_by: Sequence[str] = ()) -> Table:
+            return Table(self.spark, f"{base.path}/{name}", schema, partition_by)
+
+        self._base = base
+        self.bronze_book = table("bronze_orderbook", schemas.BOOK)
+        self.bronze_ticker = table("bronze_ticker", schemas.TICKER)
+        self.silver_book = table("silver_orderbook", schemas.SILVER_BOOK, schemas.DATE_AND_SYMBOL)
+        self.silver_ticker = table("silver_ticker", schemas.SILVER_TICKER, schemas.DATE_AND_SYMBOL)
+        self.rule_counts = table("rule_counts", {"load_id": "string", **schemas.RULE_COUNTS})
+        self.quarantine = table("quarantine", QUARANTINE)
 
-    def _generation(self, number: int) -> Gold:
-        folder = self._generations / f"generation-{number}"
+    def _gold(self, folder: Location) -> Gold:
+        kpis = [Kpi(**kpi) for kpi in json.loads((folder / _KPIS).read_text() or "[]")]
         return Gold(
-            number,
             folder,
+            kpis,
             daily_table(self.spark, f"{folder.path}/gold_orderbook_daily_metrics"),
-            window_table(self.spark, f"{folder.path}/gold_orderbook_30s_metrics"),
+            window_table(self.spark, f"{folder.path}/gold_orderbook_30s_metrics", kpis),
         )
 
 
@@ -110,5 +152,17 @@ def _started(tables: Sequence[Table]) -> list[Table]:
     return [table for table in tables if table.location.exists()]
 
 
+def _generation(parent: Location, number: int) -> Location:
+    return parent / f"generation-{number}"
+
+
 def _latest(generations: Sequence[Location]) -> int:
     return max((int(folder.name.removeprefix("generation-")) for folder in generations), default=0)
+
+
+def _published(parent: Location) -> int:
+    return _latest([folder for folder in parent.children() if (folder / _PUBLISHED).exists()])
+
+
+def _unused(parent: Location) -> Location:
+    return _generation(parent, _latest(parent.children()) + 1)

@@ -13,13 +13,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidebook import schemas
-from tidebook.operators.decode import decode_books, decode_ticks
+from tidebook.operators.kpis import Kpi
 from tidebook.operators.quality import failing, rule_counts
 from tidebook.operators.silver import enforce_types, silver_book, silver_ticks
-from tidebook.plans.compaction import TARGET_FILE_BYTES, compact, finish_compaction
+from tidebook.plans.compaction import TARGET_FILE_BYTES, compact
 from tidebook.plans.lake import Gold, Lake
 from tidebook.sources.journal import Load
+from tidebook.sources.readers import retire
 from tidebook.sources.table import Table
+from tidebook.streaming.feeds import FEEDS, store_outcomes
 from tidebook.streaming.gold import merge_days, merge_windows
 from tidebook.streaming.runner import append_stream, for_each_batch, wait_for_all
 
@@ -29,6 +31,8 @@ Step = Callable[[Lake, int | None], StreamingQuery]
 # stage keeps the given pace, and those after it look for its output at least this often.
 _FOLLOW_SECONDS = 5
 
+_CONTROLLED = (("total_buy_notional", "total_sell_notional"), ("notional_value",), ("size",))
+
 
 def store_silver_book(lake: Lake, load: Load, bronze: DataFrame) -> None:
     """Append the rows that pass the rules to silver, and record how every rule fared."""
@@ -49,24 +53,24 @@ def store_silver_ticks(lake: Lake, load: Load, bronze: DataFrame) -> None:
 
 def bronze_book_step(lake: Lake, every_seconds: int | None = None) -> StreamingQuery:
     """Append each newly landed order-book file to bronze."""
-    return append_stream(lake.stream(lake.book_landing), lake.bronze_book, every_seconds)
+    return append_stream(lake.stream(lake.book_landing, lake.bronze_book), lake.bronze_book, every_seconds)
 
 
 def bronze_ticker_step(lake: Lake, every_seconds: int | None = None) -> StreamingQuery:
     """Append each newly landed ticker file to bronze."""
-    return append_stream(lake.stream(lake.ticker_landing), lake.bronze_ticker, every_seconds)
+    return append_stream(lake.stream(lake.ticker_landing, lake.bronze_ticker), lake.bronze_ticker, every_seconds)
 
 
 def silver_book_step(lake: Lake, every_seconds: int | None = None) -> StreamingQuery:
     """Validate new bronze order-book rows into silver."""
     store = partial(store_silver_book, lake)
-    return for_each_batch(lake.stream(lake.bronze_book), lake.silver_book, store, every_seconds)
+    return for_each_batch(lake.stream(lake.bronze_book, lake.silver_book), lake.silver_book, store, every_seconds)
 
 
 def silver_ticker_step(lake: Lake, every_seconds: int | None = None) -> StreamingQuery:
     """Enrich new bronze ticks into silver."""
     store = partial(store_silver_ticks, lake)
-    return for_each_batch(lake.stream(lake.bronze_ticker), lake.silver_ticker, store, every_seconds)
+    return for_each_batch(lake.stream(lake.bronze_ticker, lake.silver_ticker), lake.silver_ticker, store, every_seconds)
 
 
 def daily_gold_step(lake: Lake, every_seconds: int | None = None, gold: Gold | None = None) -> StreamingQuery:
@@ -76,7 +80,7 @@ def daily_gold_step(lake: Lake, every_seconds: int | None = None, gold: Gold | N
     def store(load: Load, silver: DataFrame) -> None:
         merge_days(gold.daily, load, lake.with_settings(silver))
 
-    return for_each_batch(lake.stream(lake.silver_book, gold.generation), gold.daily, store, every_seconds)
+    return for_each_batch(lake.stream(lake.silver_book, gold.daily), gold.daily, store, every_seconds)
 
 
 def window_gold_step(lake: Lake, every_seconds: int | None = None, gold: Gold | None = None) -> StreamingQuery:
@@ -84,9 +88,9 @@ def window_gold_step(lake: Lake, every_seconds: int | None = None, gold: Gold |
     gold = gold or lake.gold()
 
     def store(load: Load, silver: DataFrame) -> None:
-        merge_windows(gold.windows, load, lake.with_settings(silver), F.col("whale_threshold"))
+        merge_windows(gold.windows, load, lake.with_settings(silver), F.col("whale_threshold"), gold.kpis)
 
-    return for_each_batch(lake.stream(lake.silver_book, gold.generation), gold.windows, store, every_seconds)
+    return for_each_batch(lake.stream(lake.silver_book, gold.windows), gold.windows, store, every_seconds)
 
 
 GOLD_STEPS = (daily_gold_step, window_gold_step)
@@ -108,61 +112,110 @@ def update_layers(lake: Lake, every_seconds: int | None = None) -> None:
     run_steps(lake, stages, every_seconds)
 
 
+def land_responses(book_folder: str, ticker_folder: str, lake: Lake, every_seconds: int | None = None) -> None:
+    """Decode both feeds of captured responses into the landing folders, and go no further."""
+    books = _landing_step(book_folder, "book", lake.book_landing)
+    tickers = _landing_step(ticker_folder, "ticker", lake.ticker_landing)
+    run_steps(lake, [[books, tickers]], every_seconds)
+
+
 def process_books(responses_folder: str, lake: Lake, every_seconds: int | None = None) -> None:
     """Carry captured order-book responses through landing, bronze and silver to both gold tables."""
-    land = _landing_step(responses_folder, decode_books, lake.book_landing)
+    land = _landing_step(responses_folder, "book", lake.book_landing)
     run_steps(lake, [[land], [bronze_book_step], [silver_book_step], GOLD_STEPS], every_seconds)
 
 
 def process_tickers(responses_folder: str, lake: Lake, every_seconds: int | None = None) -> None:
     """Carry captured ticker responses through landing and bronze to silver."""
-    land = _landing_step(responses_folder, decode_ticks, lake.ticker_landing)
+    land = _landing_step(responses_folder, "ticker", lake.ticker_landing)
     run_steps(lake, [[land], [bronze_ticker_step], [silver_ticker_step]], every_seconds)
 
 
-def refresh_gold(lake: Lake) -> Gold:
-    """Rebuild both gold tables from all of silver. Stop the gold steps first.
+def refresh_gold(lake: Lake, kpis: Sequence[Kpi] | None = None) -> Gold:
+    """Rebuild both gold tables from all of silver, with other further ``kpis`` if given. Stop the gold steps first.
 
     The rebuild is a new generation with new stream progress, so later updates count nothing twice. Readers
     see the old tables until it is complete, and the old generation is left for its owner to remove.
     """
-    finish_compaction(lake.silver_book)
-    gold = lake.next_gold()
+    old = lake.gold()
+    gold = lake.next_gold(old.kpis if kpis is None else kpis)
     run_steps(lake, [[partial(step, gold=gold) for step in GOLD_STEPS]])
     gold.publish()
+    for table in (old.daily, old.windows):
+        retire(table)
     return gold
 
 
+def add_kpis(lake: Lake, kpis: Sequence[Kpi]) -> None:
+    """Give 30-second gold further KPIs, for all its history and every later update. Stop the gold steps first.
+
+    One that it has already changes nothing, and one of the same name with another definition is replaced.
+    """
+    present = lake.gold().kpis
+    if not set(kpis) <= set(present):
+        refresh_gold(lake, list({kpi.name: kpi for kpi in (*present, *kpis)}.values()))
+
+
+def rebuild_layers(lake: Lake) -> None:
+    """Reset bronze, silver and gold and rebuild them from the landing folders, as ``refresh_gold`` does for gold.
+
+    The lake's present rules and markets apply to all history. Stop all steps first.
+    """
+    old, build = lake.layers(), lake.next_build()
+    update_layers(build)
+    lake.switch_to(build)
+    for table in old:
+        retire(table)
+
+
 def compact_lake(lake: Lake, target_bytes: int = TARGET_FILE_BYTES) -> None:
-    """Merge the small files of landing and silver, once the next layer has taken them. Stop all steps first."""
-    readers = (
-        (lake.book_landing, [bronze_book_step]),
-        (lake.ticker_landing, [bronze_ticker_step]),
-        (lake.silver_book, GOLD_STEPS),
-        (lake.silver_ticker, []),
-    )
-    for table, steps in readers:
+    """Merge the small files of landing, silver and the tables of rule counts and outcomes. Stop all steps first.
+
+    The steps that have been started catch up beforehand, so that no partition stays divided into read and unread.
+    """
+    gold, started = lake.gold(), lake.layers()
+    readers = (lake.bronze_book, bronze_book_step), (lake.bronze_ticker, bronze_ticker_step)
+    readers += (gold.daily, daily_gold_step), (gold.windows, window_gold_step)
+    run_steps(lake, [[step for table, step in readers if table in started]])
+    layered = (lake.book_landing, lake.ticker_landing, lake.silver_book, lake.silver_ticker)
+    for table in (*layered, lake.rule_counts, *lake.outcomes.values()):
         if table.location.exists():
-            generation = lake.gold().generation if table is lake.silver_book else 0
-            compact(table, target_bytes, partial(run_steps, lake, [steps]), generation)
+            compact(table, target_bytes)
 
 
 def layer_volumes(lake: Lake) -> DataFrame:
-    """The stored rows of each of the six tables, per symbol."""
-    parts = (table.read().select(F.lit(table.location.name).alias("table_name"), "symbol") for table in lake.layers())
-    return reduce(DataFrame.unionByName, parts).groupBy("table_name", "symbol").agg(F.count("*").alias("row_count"))
+    """The stored rows of each of the six tables per symbol, with a ``control_total`` to compare rebuilds by.
+
+    That is the sum of sizes in bronze, and of notional in silver and gold.
+    """
+
+    def amounts(table: Table) -> DataFrame:
+        columns = next(names for names in _CONTROLLED if names[0] in table.schema)
+        values = F.array(*(F.col(name).cast(schemas.NOTIONAL) for name in columns))
+        return table.read().select(F.lit(table.location.name).alias("table_name"), "symbol", F.posexplode(values))
+
+    return (
+        reduce(DataFrame.unionByName, map(amounts, lake.layers()))
+        .groupBy("table_name", "symbol")
+        .agg(F.count_if(F.col("pos") == 0).alias("row_count"), F.sum("col").alias("control_total"))
+    )
 
 
 def _ready_for_rules(lake: Lake, bronze: DataFrame) -> DataFrame:
     return lake.with_settings(enforce_types(bronze, schemas.BOOK))
 
 
-def _landing_step(responses_folder: str, decode: Callable[[DataFrame], DataFrame], landing: Table) -> Step:
-    def store(load: Load, responses: DataFrame) -> None:
-        landing.append_once(load, decode(responses))
+def _landing_step(responses_folder: str, feed: str, landing: Table) -> Step:
+    """Land what decodes, and keep each response's outcome and rescued values beside it."""
+    decode, audit = FEEDS[feed]
 
     def step(lake: Lake, every_seconds: int | None) -> StreamingQuery:
-        responses = lake.stream(Table(lake.spark, responses_folder, schemas.RESPONSE))
+        def store(load: Load, responses: DataFrame) -> None:
+            landing.append_once(load, decode(responses))
+            store_outcomes(lake.outcomes[feed], lake.health[feed], load, audit(responses))
+
+        lake.health[feed].recover()
+        responses = Table(lake.spark, responses_folder, schemas.RESPONSE).read_stream(**lake.stream_options)
         return for_each_batch(responses, landing, store, every_seconds)
 
     return step

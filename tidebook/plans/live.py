@@ -11,7 +11,6 @@ from tidebook.operators.quality import BOOK_RULES, Rule
 from tidebook.operators.silver import ANY_MARKET_RULES, silver_book
 from tidebook.sources.table import Table
 from tidebook.streaming import boards, dedup, gold, intent, monitor, whales
-from tidebook.streaming.merges import standing
 
 _LEVEL_COLUMNS = ("symbol", "book_time", "side", "price", "size", "landed_at")
 _TRADE_COLUMNS = ("poll_id", "symbol", "time", "trade_id", "price", "size", "landed_at")
@@ -52,9 +51,8 @@ class LiveJob:
         return self.stream(*cleaned, table, every_seconds=every_seconds)
 
     def read(self, table: Table) -> DataFrame:
-        """What the job's table shows now, without superseded rows and bookkeeping columns."""
-        rows = table.read()
-        return (standing(rows) if "superseded" in table.schema else rows).select(*self.columns)
+        """What the job's table shows now, without its bookkeeping columns."""
+        return table.read().select(*self.columns)
 
 
 LIVE_JOBS = {

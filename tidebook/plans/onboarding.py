@@ -4,25 +4,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidebook.operators.silver import silver_book
-from tidebook.plans.compaction import finish_compaction
 from tidebook.plans.lake import Lake
 from tidebook.plans.layers import daily_gold_step
 from tidebook.schemas import DATE_AND_SYMBOL
 from tidebook.session import broadcast_if_small
-from tidebook.sources.journal import one_off
 
 
 def backfill_markets(lake: Lake, bronze: DataFrame) -> None:
     """Add to silver and daily gold the rows of ``bronze`` that the lake's settings admit and silver lacks.
 
     Silver's stream must have read all of ``bronze``, under whichever settings. Complete partitions stay
-    untouched, so a second backfill adds nothing. The 30-second table follows with its next update.
+    untouched, so a second backfill adds only what a stopped one left out.
+    The 30-second table follows with its next update.
     """
     silver = lake.silver_book
     silver.recover()
-    finish_compaction(silver)
     admitted = silver_book(lake.with_settings(bronze), lake.rules).select(*silver.schema)
-    silver.append_once(one_off("backfill"), _missing_rows(admitted, silver.read()))
+    silver.append(_missing_rows(admitted, silver.read()))
     daily_gold_step(lake).awaitTermination()
 
 

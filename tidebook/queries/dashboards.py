@@ -1,18 +1,25 @@
 """Dashboard series. Each query stores 30-second gold and serves the day before ``as_of`` from it.
 
-Pass ``as_of=None`` for the current time. To serve from an existing lake, use ``operators.dashboard``.
+Pass ``as_of=None`` for the current time. To serve from an existing lake, use ``Lake.serve``.
 """
 
-from datetime import datetime
+from collections.abc import Sequence
+from datetime import datetime, timedelta
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidebook.operators import dashboard
 from tidebook.operators.kpis import window_totals
-from tidebook.queries.inputs import REPORT_TIME, Inputs, new_lake
+from tidebook.plans.refreshing import update_while_serving
+from tidebook.queries.inputs import REPORT_TIME, SECOND_LOAD, Inputs, new_lake
 from tidebook.schemas import WINDOW_GOLD
+from tidebook.sources.replay import deliver
 from tidebook.streaming.gold import window_rows
 
+REFRESHES = (SECOND_LOAD, SECOND_LOAD + timedelta(seconds=30), REPORT_TIME)
+
 
 def trailing_day(spark: SparkSession, data_dir: str, as_of: datetime | None = REPORT_TIME) -> DataFrame:
     """The whole gold rows of the last day."""
@@ -56,6 +63,15 @@ def dashboard_symbol_view(
     return dashboard.symbol_view(_stored_gold(spark, data_dir), symbol, as_of)
 
 
+def dashboard_live_refresh(spark: SparkSession, data_dir: str, refreshes: Sequence[datetime] = REFRESHES) -> DataFrame:
+    """What each refresh showed as the book landed, while the dashboard also kept refreshing during every write."""
+    lake, shown = new_lake(spark), []
+    for number in deliver(Inputs(spark, data_dir).book(), lake.book_landing, cuts=refreshes[:-1]):
+        series = update_while_serving(lake, partial(dashboard.all_series, as_of=refreshes[number]))
+        shown.append(series.select(F.lit(refreshes[number]).alias("as_of"), "*"))
+    return reduce(DataFrame.unionByName, shown).orderBy("as_of", "window_start", "symbol")
+
+
 def _stored_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     totals = window_totals(Inputs(spark, data_dir).core_silver())
     return new_lake(spark).gold().windows.create(window_rows(totals))

@@ -1,6 +1,7 @@
 """Reference SQL for ``dashboards``."""
 
-from tidebook.queries.gold_sql import GOLD_30S
+from tidebook.queries.gold_sql import GOLD_30S, window_gold
+from tidebook.queries.inputs_sql import CORE_SILVER
 
 _DELTA = "round(total_buy_notional - total_sell_notional, 12) AS notional_delta"
 
@@ -26,3 +27,15 @@ DASHBOARD_WHALE_TREND = _last_day("window_start, symbol, buy_whale_orders, sell_
 DASHBOARD_MARKET_TREND = _last_day(f"window_start, symbol, {_DELTA}")
 
 DASHBOARD_SYMBOL_VIEW = f"SELECT * EXCLUDE (window_end), {_DELTA} FROM ({TRAILING_DAY}) WHERE symbol = 'BTC-USD'"
+
+DASHBOARD_LIVE_REFRESH = " UNION ALL ".join(
+    f"""
+    SELECT TIMESTAMP '{as_of}' AS as_of, * EXCLUDE (window_end), {_DELTA}
+    FROM ({window_gold(f"(SELECT * FROM {CORE_SILVER} WHERE landed_at < TIMESTAMP '{seen_until}')")})
+    WHERE window_start >= TIMESTAMP '{as_of}' - INTERVAL 24 HOUR"""
+    for as_of, seen_until in (
+        ("2025-03-09 00:00:00", "2025-03-09 00:00:00"),
+        ("2025-03-09 00:00:30", "2025-03-09 00:00:30"),
+        ("2025-03-09 23:59:00", "infinity"),
+    )
+)

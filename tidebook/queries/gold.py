@@ -1,5 +1,6 @@
 """The order-book KPIs, and the upkeep of the gold tables that store them."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,7 @@ from tidebook.plans import layers
 from tidebook.plans.lake import Lake
 from tidebook.plans.onboarding import backfill_markets
 from tidebook.queries.inputs import HISTORY, SECOND_LOAD, Inputs, new_lake
-from tidebook.schemas import DAILY_GOLD, WINDOW_GOLD
+from tidebook.schemas import DAILY_GOLD, NOTIONAL, WINDOW_GOLD
 from tidebook.session import scratch_folder
 from tidebook.settings import CORE_SYMBOLS
 from tidebook.sources.journal import Load
@@ -18,6 +19,12 @@ from tidebook.sources.replay import deliver
 from tidebook.sources.table import Table
 from tidebook.streaming.gold import merge_action, merge_days
 
+ORDER_KPIS = (
+    kpis.Kpi("buy_orders", "bigint", "sum", "IF(side = 'buy', total_orders, NULL)"),
+    kpis.Kpi("sell_orders", "bigint", "sum", "IF(side = 'sell', total_orders, NULL)"),
+    kpis.Kpi("peak_notional", NOTIONAL, "max", "notional_value"),
+)
+
 
 def side_notional(spark: SparkSession, data_dir: str) -> DataFrame:
     """Buy and sell notional of each core market over its whole history."""
@@ -106,6 +113,17 @@ def onboard_symbols_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.gold().daily.read().select(*DAILY_GOLD, "out_of_band_rows")
 
 
+def onboard_kpis_backfill(
+    spark: SparkSession, data_dir: str, new_kpis: Sequence[kpis.Kpi] = ORDER_KPIS, added_at: datetime = SECOND_LOAD
+) -> DataFrame:
+    """Add KPIs to a 30-second gold table that is being streamed, fill them for its history, and resume."""
+    lake = new_lake(spark)
+    for _ in deliver(Inputs(spark, data_dir).core_silver(), lake.silver_book, cuts=[added_at]):
+        layers.window_gold_step(lake).awaitTermination()
+        layers.add_kpis(lake, new_kpis)
+    return lake.gold().windows.read().select(*WINDOW_GOLD, *(kpi.name for kpi in new_kpis))
+
+
 def gold_rollups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seven KPIs of every market per five minutes, hour and day."""
     return kpis.rollups(Inputs(spark, data_dir).windows())

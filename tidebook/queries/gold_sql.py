@@ -1,6 +1,6 @@
 """Reference SQL for ``gold``."""
 
-from tidebook.queries.inputs_sql import CORE_SILVER, SILVER, TIMED, WINDOWS, kpis, period
+from tidebook.queries.inputs_sql import CORE_SILVER, SILVER, TIMED, WINDOWS, kpis, period, side_sum
 
 
 def window_gold(silver: str) -> str:
@@ -72,3 +72,11 @@ FROM (
 ) observed
 WHERE age_seconds = 0 OR observed.window_start + to_seconds(age_seconds) < next
 """
+
+ONBOARD_KPIS_BACKFILL = f"""
+SELECT window_start, window_start + INTERVAL 30 SECOND AS window_end, symbol, {kpis()},
+    ({side_sum("buy", "total_orders")})::BIGINT AS buy_orders,
+    ({side_sum("sell", "total_orders")})::BIGINT AS sell_orders,
+    max(notional_value) AS peak_notional
+FROM {CORE_SILVER} WHERE window_start IS NOT NULL GROUP BY window_start, symbol
+"""

@@ -112,14 +112,14 @@ GROUP BY ALL
 _UNREAD = ", ".join(
     f"CASE WHEN {key} IS NULL AND (doc ->> '{key}') IS NOT NULL THEN '{key}' END" for key in _TICKER_KEYS
 )
+_RESCUED_KEYS = f"[key FOR key IN json_keys(doc) IF key NOT IN {_TICKER_KEYS} OR list_contains([{_UNREAD}], key)]"
 
 RESCUED_TICKER_KEYS = f"""
 SELECT response_id, symbol, {", ".join(_TICKER_KEYS)},
     CASE WHEN doc IS NULL THEN '_body' WHEN len(rescued) > 0 THEN array_to_string(list_sort(rescued), ',') END
         AS rescued_keys
 FROM (
-    SELECT *, [key FOR key IN json_keys(doc) IF key NOT IN {_TICKER_KEYS} OR list_contains([{_UNREAD}], key)]
-        AS rescued
+    SELECT *, {_RESCUED_KEYS} AS rescued
     FROM {_TICKERS} WHERE status_code = 200 AND body IS NOT NULL)
 """
 
@@ -139,6 +139,18 @@ SELECT response_id, symbol, '$.' || field || '[' || entry_index || ']', 'bad_lev
 FROM {_ENTRIES} WHERE price IS NULL OR size IS NULL OR total_orders IS NULL OR json_array_length(entry) <> 3
 """
 
+AUDITED_RESPONSES = f"""
+SELECT 'book' AS feed, symbol, fetched_at, status_code,
+    if(status_code = 200 AND time IS NOT NULL,
+        list_sum([least(coalesce(json_array_length(doc, side), 0), 50) FOR side IN ['bids', 'asks']]), 0) AS landed,
+    (SELECT count(*) FROM ({RESCUED_BOOK_PATHS}) paths WHERE paths.response_id = books.response_id) AS rescued
+FROM {_BOOKS} books
+UNION ALL
+SELECT 'ticker', symbol, fetched_at, status_code, if(status_code = 200 AND {_TICK_IS_COMPLETE}, 1, 0),
+    if(status_code = 200 AND body IS NOT NULL, coalesce(len({_RESCUED_KEYS}), 1), 0)
+FROM {_TICKERS}
+"""
+
 LANDED_PARTITION_CONTENTS = f"""
 SELECT transaction_date, symbol, count(*) AS row_count, count(DISTINCT poll_id) AS polls,
     sum(price) AS price_sum, sum(size) AS size_sum,

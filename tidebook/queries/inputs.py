@@ -16,6 +16,7 @@ from tidebook.sources.journal import Load
 # Default times of the queries that take one.
 REPORT_TIME = datetime(2025, 3, 9, 23, 59, tzinfo=UTC)
 SECOND_LOAD = datetime(2025, 3, 9, tzinfo=UTC)
+COMPACTED_LOAD = datetime(2025, 3, 8, tzinfo=UTC)
 TRAINING_END = datetime(2025, 3, 8, tzinfo=UTC)
 NORM_TRAINING_END = datetime(2025, 3, 9, tzinfo=UTC)
 

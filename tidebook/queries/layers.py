@@ -1,16 +1,19 @@
 """The bronze and silver tables, and runs through all layers at once."""
 
 from datetime import datetime
+from itertools import zip_longest
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tidebook import schemas
 from tidebook.operators import silver
 from tidebook.plans import layers
-from tidebook.queries.inputs import HISTORY, SECOND_LOAD, Inputs, new_lake
-from tidebook.session import scratch_folder
+from tidebook.plans.compaction import compact
+from tidebook.queries.inputs import COMPACTED_LOAD, HISTORY, SECOND_LOAD, Inputs, new_lake
+from tidebook.session import materialize, scratch_folder
 from tidebook.sources.replay import deliver, even_cuts
 from tidebook.sources.table import Table
+from tidebook.streaming.feeds import HEALTH
 
 
 def bronze_orderbook(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,7 +93,40 @@ def update_all_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     lake.ticker_landing.append(inputs.ticks())
     layers.update_layers(lake)
     layers.update_layers(lake)
-    return layers.layer_volumes(lake)
+    return layers.layer_volumes(lake).drop("control_total")
+
+
+def rebuild_from_landing(
+    spark: SparkSession, data_dir: str, cuts: tuple[datetime, datetime] = (COMPACTED_LOAD, SECOND_LOAD)
+) -> DataFrame:
+    """Rebuild all six tables from compacted landing folders, carry on with new files, and total them after each."""
+    inputs, lake = Inputs(spark, data_dir), new_lake(spark)
+    loads = zip(
+        deliver(inputs.book(), lake.book_landing, cuts=cuts), deliver(inputs.ticks(), lake.ticker_landing, cuts=cuts)
+    )
+
+    def volumes(stage: str) -> DataFrame:
+        return materialize(layers.layer_volumes(lake).selectExpr(f"'{stage}' AS stage", "*"))
+
+    next(loads)
+    layers.update_layers(lake)
+    next(loads)
+    compact(lake.book_landing)
+    compact(lake.ticker_landing)
+    layers.rebuild_layers(lake)
+    rebuilt = volumes("rebuilt")
+    next(loads)
+    layers.update_layers(lake)
+    return rebuilt.union(volumes("resumed"))
+
+
+def stream_drift_capture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land both response streams, with counts of what was skipped or rescued and an alert where a feed runs empty."""
+    inputs, lake, inboxes = Inputs(spark, data_dir), new_lake(spark), (_new_inbox(spark), _new_inbox(spark))
+    feeds = inputs.table("book_responses"), inputs.table("ticker_responses")
+    for _ in zip_longest(*(deliver(responses, inbox, "fetched_at") for responses, inbox in zip(feeds, inboxes))):
+        layers.land_responses(*(inbox.path for inbox in inboxes), lake)
+    return lake.health["book"].read().union(lake.health["ticker"].read()).select(*HEALTH)
 
 
 def checkpoint_resume(spark: SparkSession, data_dir: str, stop_at: datetime = SECOND_LOAD) -> DataFrame:

@@ -1,8 +1,8 @@
 """Reference SQL for ``layers``."""
 
 from tidebook.queries.gold_sql import GOLD_30S, GOLD_DAILY, window_gold
-from tidebook.queries.ingestion_sql import BOOK_DECODE, TICKER_DECODE
-from tidebook.queries.inputs_sql import BOOK, CORE_SILVER, IS_CORE, NOTIONAL, TICKS, in_utc, period
+from tidebook.queries.ingestion_sql import AUDITED_RESPONSES, BOOK_DECODE, TICKER_DECODE
+from tidebook.queries.inputs_sql import BOOK, CORE_SILVER, IS_CORE, NOTIONAL, TICKS, TIMED, in_utc, period
 
 
 def _silver_ticks(ticks: str) -> str:
@@ -57,3 +57,27 @@ UPDATE_ALL_LAYERS = " UNION ALL ".join(
 )
 
 CHECKPOINT_RESUME = GOLD_30S
+
+REBUILD_FROM_LANDING = " UNION ALL ".join(
+    f"""
+    SELECT '{stage}' AS stage, '{name}' AS table_name, symbol, {rows} AS row_count,
+        sum({amount})::DECIMAL(38,13) AS control_total
+    FROM {source} WHERE landed_at < TIMESTAMP '{landed_until}' GROUP BY symbol"""
+    for stage, landed_until in (("rebuilt", "2025-03-09"), ("resumed", "infinity"))
+    for name, source, rows, amount in (
+        ("bronze_orderbook", BOOK, "count(*)", "size"),
+        ("bronze_ticker", TICKS, "count(*)", "size"),
+        ("silver_orderbook", CORE_SILVER, "count(*)", NOTIONAL),
+        ("silver_ticker", TICKS, "count(*)", NOTIONAL),
+        ("gold_orderbook_daily_metrics", CORE_SILVER, "count(DISTINCT [transaction_date])", NOTIONAL),
+        ("gold_orderbook_30s_metrics", f"(FROM {TIMED} WHERE {IS_CORE})", "count(DISTINCT window_start)", NOTIONAL),
+    )
+)
+
+STREAM_DRIFT_CAPTURE = f"""
+SELECT feed, symbol, {period("fetched_at", 300)} AS window_start, count(*) AS responses,
+    count(*) FILTER (landed = 0) AS skipped, count(*) FILTER (rescued > 0) AS drifted,
+    sum(landed)::BIGINT AS landed_rows, sum(rescued)::BIGINT AS rescued_values,
+    count(*) FILTER (status_code = 200) > 0 AND sum(landed) = 0 AS alert
+FROM ({AUDITED_RESPONSES}) GROUP BY ALL
+"""

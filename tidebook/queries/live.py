@@ -13,7 +13,6 @@ from tidebook.schemas import KPIS
 from tidebook.session import scratch_folder
 from tidebook.sources.replay import replay
 from tidebook.streaming import gold
-from tidebook.streaming.runner import wait_for_all
 
 
 def late_data_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,7 +25,7 @@ def stream_gold_bounded_lateness(spark: SparkSession, data_dir: str) -> DataFram
     windows = gold.window_table(spark, scratch_folder(spark, "windows"))
     set_aside = gold.set_aside_table(spark, scratch_folder(spark, "set_aside"))
     for [book] in replay(Inputs(spark, data_dir).book()):
-        wait_for_all(gold.stream_bounded_windows(silver_book(book), windows, set_aside))
+        gold.stream_bounded_windows(silver_book(book), windows, set_aside).awaitTermination()
     return windows.read().select("window_start", "symbol", *KPIS)
 
 

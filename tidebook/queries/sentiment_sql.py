@@ -1,6 +1,7 @@
 """Reference SQL for ``sentiment``. Sequential rules are stated as recursions, one window at a time."""
 
-from tidebook.queries.inputs_sql import CLOSES, INTENTS, RETURNS, TIMED, WINDOWS, quotient, side_sum
+from tidebook.queries.inputs_sql import CLOSES, INTENTS, RETURNS, TICKS, TIMED, WINDOWS, quotient, side_sum
+from tidebook.queries.live_sql import STREAM_INTENT_SIGNALS
 
 RUNNING_DAILY_VWAP = f"""
 WITH running AS (
@@ -113,3 +114,22 @@ SELECT symbol, count(*) AS observations,
     if(slope IS NULL OR min(y) = max(y), NULL, regr_r2(y, x)) AS r_squared
 FROM points GROUP BY symbol
 """
+
+INTENT_SIGNAL_BACKTEST = f"""
+WITH quotes AS (
+    SELECT * FROM {TICKS} WHERE time IS NOT NULL AND bid > 0 AND ask >= bid
+    QUALIFY row_number() OVER (PARTITION BY symbol, time ORDER BY poll_id) = 1
+), entries AS (
+    SELECT signals.symbol, window_start, signal, time AS entry_time, if(signal = 'bullish', ask, bid) AS entry_price
+    FROM ({STREAM_INTENT_SIGNALS}) signals
+    ASOF LEFT JOIN quotes ON quotes.symbol = signals.symbol AND window_start + INTERVAL 30 SECOND <= time
+), positions AS (
+    SELECT *, if(signal = 'bullish', exit_price - entry_price, entry_price - exit_price)::DECIMAL(21,8) AS profit
+    FROM (SELECT *, lead(entry_price) OVER (PARTITION BY symbol ORDER BY window_start) AS exit_price FROM entries)
+), totals AS (
+    SELECT *, sum(coalesce(profit, 0)) OVER (PARTITION BY symbol ORDER BY window_start) AS cumulative_profit
+    FROM positions
+)
+SELECT *, greatest(max(cumulative_profit) OVER so_far, 0) - cumulative_profit AS drawdown
+FROM totals WINDOW so_far AS (PARTITION BY symbol ORDER BY window_start)
+"""

@@ -19,6 +19,15 @@ RESPONSE = {
     "fetched_at": "timestamp",
 }
 
+WALL_REVIEW = {
+    "review_id": "bigint",
+    "symbol": "string",
+    "book_time": "timestamp",
+    "side": "string",
+    "price": AMOUNT,
+    "verdict": "string",
+}
+
 MARKET = {
     "symbol": "string",
     "enabled": "boolean",

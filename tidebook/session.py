@@ -14,55 +14,46 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 # A few tens of megabytes, for rows that hold little more than a key.
 BROADCAST_ROW_LIMIT = 500_000
 
-_REQUIRED = {
-    # Time filters are not pushed down to the default INT96 encoding.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # A response that repeats a key is valid JSON, and its last value counts.
-    "spark.sql.variant.allowDuplicateKeys": "true",
-}
-
-_DEFAULTS = {
-    # Writing a small batch costs time per file, not per byte, so it must not be coalesced into one task.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
-}
+# A response that repeats a key is valid JSON, and its last value counts.
+DECODING_SETTINGS = {"spark.sql.variant.allowDuplicateKeys": "true"}
 
 # Spark's own defaults suit remote storage. On one machine, opening a file and listing a folder cost little,
-# and short row groups let all cores share the few files of a batch.
+# and short row groups let all cores share the few files of a batch. Writing a small batch costs time per file,
+# not per byte, so it must not be coalesced into one task.
 _SINGLE_MACHINE_DEFAULTS = {
     "parquet.block.row.count.limit": "50000",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
 }
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """A configured session. Leave ``master`` out under ``spark-submit``."""
+    """A configured session. Nothing else in the library tunes one. Leave ``master`` out under ``spark-submit``."""
     builder = SparkSession.builder.appName("tidebook").config(
         map={
             "spark.ui.enabled": "false",
             "spark.sql.session.timeZone": "UTC",
+            # Time filters are not pushed down to the default INT96 encoding.
+            "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
             "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
+            **DECODING_SETTINGS,
             **(settings or {}),
         }
     )
-    if master:
-        builder = builder.master(master)
-    return configure(builder.getOrCreate())
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    if _on_one_machine(spark):
+        tune_for_one_machine(spark)
+    return spark
 
 
-def configure(spark: SparkSession) -> SparkSession:
-    """Apply the settings that results depend on, and fill in the tuning that the user left unset."""
-    for name, value in _REQUIRED.items():
-        spark.conf.set(name, value)
-    defaults = dict(_DEFAULTS)
-    if _on_one_machine(spark):
-        defaults |= _SINGLE_MACHINE_DEFAULTS
-        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    for name, value in defaults.items():
+def tune_for_one_machine(spark: SparkSession) -> None:
+    """Fill in the tuning that the user left unset."""
+    partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    for name, value in (_SINGLE_MACHINE_DEFAULTS | partitions).items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
-    return spark
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -128,4 +119,4 @@ def _new_temporary_folder() -> str:
 
 
 def _on_one_machine(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.partition("[")[0] in ("local", "local-cluster")
+    return spark.sparkContext.master.partition("[")[0] == "local"

@@ -3,7 +3,7 @@
 from pyspark.sql import SparkSession
 
 from tidebook import schemas
-from tidebook.session import configure
+from tidebook.session import DECODING_SETTINGS
 from tidebook.sources.table import Table
 
 CAPTURES = {
@@ -13,9 +13,13 @@ CAPTURES = {
     "book_responses": schemas.RESPONSE,
     "ticker_responses": schemas.RESPONSE,
     "markets": schemas.MARKET,
+    "wall_reviews": schemas.WALL_REVIEW,
 }
 
 
 def capture_table(spark: SparkSession, data_dir: str, name: str) -> Table:
-    """One of ``CAPTURES``, with its declared schema."""
-    return Table(configure(spark), f"{data_dir}/{name}.parquet", CAPTURES[name])
+    """One of ``CAPTURES``, with its declared schema. Opening responses gives the session ``DECODING_SETTINGS``."""
+    if CAPTURES[name] == schemas.RESPONSE:
+        for setting, value in DECODING_SETTINGS.items():
+            spark.conf.set(setting, value)
+    return Table(spark, f"{data_dir}/{name}.parquet", CAPTURES[name])

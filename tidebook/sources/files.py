@@ -5,8 +5,10 @@ from __future__ import annotations
 import copy
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import closing
 from itertools import batched
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 _THREADS = 8
@@ -18,7 +20,8 @@ class Location:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")
-        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm = spark._jvm
+        self._hadoop_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._system = self._handle.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> Location:
@@ -43,9 +46,29 @@ class Location:
         """The entries of a folder that Spark's readers would not skip as hidden, by name."""
         if not self.exists():
             return []
-        names = sorted(status.getPath().getName() for status in self._system.listStatus(self._handle))
+        # Joined on the Java side, a listing takes one round trip instead of two for each entry.
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(self._system.listStatus(self._handle))
+        listing = getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString("\n")
+        names = sorted(path.rpartition("/")[2] for path in listing.split("\n") if path)
         return [self / name for name in names if not name.startswith(("_", "."))]
 
+    def read_text(self) -> str:
+        """The content of a small file, or nothing if there is no such file."""
+        if not self.exists():
+            return ""
+        try:
+            with closing(self._system.open(self._handle)) as stream:
+                return bytes(stream.readAllBytes()).decode()
+        except Py4JJavaError:
+            if self.exists():
+                raise
+            return ""
+
+    def write_text(self, text: str) -> None:
+        """Create a small file and its folders, or give it a new content."""
+        with closing(self._system.create(self._handle)) as stream:
+            stream.write(text.encode())
+
     def make_folder(self) -> None:
         """Create the folder and its parents, where they are missing."""
         self._system.mkdirs(self._handle)
@@ -60,7 +83,7 @@ class Location:
             raise OSError(f"Could not move {self.path} to {target.path}")
 
     def remove(self) -> None:
-        """Delete with all contents. Meant only for a scratch folder that the caller has just made."""
+        """Delete with all contents. Meant only for what the caller has just made."""
         self._system.delete(self._handle, True)
 
 

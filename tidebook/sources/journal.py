@@ -1,21 +1,18 @@
-"""Writes that take effect once, however often they are attempted."""
+"""Receipts for the loads that a table has taken, so that none takes effect twice."""
 
-import logging
-import uuid
-from collections.abc import Callable
+import json
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from urllib.parse import quote, unquote
 
 from tidebook.sources.files import Location
 
-_READY = "_READY"
-
-_log = logging.getLogger(__name__)
+_BEGUN = "begun-"
 
 
 @dataclass(frozen=True)
 class Load:
-    """One delivery of rows to a table. The loads of a ``source`` come in rising order, like a stream's batches."""
+    """One delivery of rows to a table, such as a batch of a stream. Loads may come in any order."""
 
     source: str
     number: int = 0
@@ -24,64 +21,52 @@ class Load:
         return f"{self.source}-{self.number}"
 
 
-def one_off(purpose: str) -> Load:
-    """A load that no other is mistaken for."""
-    return Load(f"{purpose}-{uuid.uuid4().hex}")
-
-
 @dataclass(frozen=True)
 class Journal:
-    """Stages the whole output of a load before any of it reaches the table.
+    """A folder per source, with a receipt for each unbroken run of its loads, named after the first and the last.
 
-    A stop while staging leaves the table as it was. A stop while publishing leaves a complete staged copy,
-    which the next load publishes before it does anything else, so ``publish`` must be safe to repeat.
-    Each source has a single receipt, named after its last load. A table has one writer at a time.
+    A load that is being written, or was interrupted, has a note instead. A table has one writer at a time.
     """
 
     folder: Location
-    publish: Callable[[Location], None]
-
-    def apply(self, load: Load, stage: Callable[[Location], None]) -> None:
-        """Stage and publish ``load``, unless it has been published before."""
-        self.recover()
-        if self._is_published(load):
-            _log.info("Skipping %s, which %s has published already.", load, self.folder.path)
-            return
-        attempt = self.folder / "staged" / f"{_folder_name(load.source)}.{load.number}.{uuid.uuid4().hex}"
-        try:
-            stage(attempt)
-        except Exception:
-            attempt.remove()
-            raise
-        (attempt / _READY).touch()
-        self._complete(load, attempt)
-        attempt.remove()
-
-    def recover(self) -> None:
-        """Publish any load that was staged completely but interrupted after that."""
-        for attempt in (self.folder / "staged").children():
-            source, number, _ = attempt.name.rsplit(".", 2)
-            load = Load(unquote(source.removeprefix("from-")), int(number))
-            if (attempt / _READY).exists() and not self._is_published(load):
-                _log.warning("Completing the interrupted load %s in %s.", load, self.folder.path)
-                self._complete(load, attempt)
-
-    def _complete(self, load: Load, attempt: Location) -> None:
-        self.publish(attempt)
+
+    def has(self, load: Load) -> bool:
+        """Whether ``load`` has been written completely."""
+        return any(first <= load.number <= last for first, last in self._runs(load))
+
+    def was_begun(self, load: Load) -> bool:
+        """Whether an earlier attempt may have written part of ``load``."""
+        return self._note(load).exists()
+
+    def begin(self, load: Load, replacing: Sequence[str] = ()) -> None:
+        """Note that ``load`` is about to be written, in place of the partition folders ``replacing``."""
+        self._note(load).write_text(json.dumps(list(replacing)))
+
+    def finish(self, load: Load) -> None:
+        """Give a receipt for a load that this process has begun."""
         receipts = self._receipts(load)
-        receipt = receipts / str(load.number)
-        if earlier := receipts.children():
-            earlier[0].move_to(receipt)
+        before = [first for first, last in self._runs(load) if last == load.number - 1]
+        if before:
+            (receipts / f"{before[0]}_{load.number - 1}").move_to(receipts / f"{before[0]}_{load.number}")
         else:
-            receipt.touch()
-        _log.info("Published %s in %s.", load, self.folder.path)
+            (receipts / f"{load.number}_{load.number}").touch()
+        self._note(load).remove()
 
-    def _is_published(self, load: Load) -> bool:
-        return any(int(receipt.name) >= load.number for receipt in self._receipts(load).children())
+    def unfinished(self) -> Iterator[tuple[Load, list[str]]]:
+        """The loads that have begun and have no receipt, each with the folders that it replaces."""
+        for receipts in self.folder.children():
+            for note in receipts.children():
+                if note.name.startswith(_BEGUN):
+                    load = Load(unquote(receipts.name.removeprefix("from-")), int(note.name.removeprefix(_BEGUN)))
+                    if not self.has(load):
+                        yield load, json.loads(note.read_text() or "[]")
 
-    def _receipts(self, load: Load) -> Location:
-        return self.folder / "published" / _folder_name(load.source)
+    def _runs(self, load: Load) -> list[list[int]]:
+        names = (receipt.name for receipt in self._receipts(load).children())
+        return [list(map(int, name.split("_"))) for name in names if not name.startswith(_BEGUN)]
 
+    def _note(self, load: Load) -> Location:
+        return self._receipts(load) / f"{_BEGUN}{load.number}"
 
-def _folder_name(source: str) -> str:
-    return f"from-{quote(source, safe='')}"
+    def _receipts(self, load: Load) -> Location:
+        return self.folder / f"from-{quote(load.source, safe='')}"

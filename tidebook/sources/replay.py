@@ -29,8 +29,13 @@ def deliver(
     """
     if cuts is None:
         cuts = even_cuts(rows, arrival)
-    cuts_passed = sum(((F.col(arrival) >= cut).cast("int") for cut in cuts), F.lit(0))
-    return table.append_in_parts(rows, cuts_passed, len(cuts) + 1)
+    table.recover()
+    for number, cut in enumerate(cuts):
+        table.append(rows.where(F.col(arrival) < cut))
+        rows = rows.where(F.col(arrival) >= cut)
+        yield number
+    table.append(rows)
+    yield len(cuts)
 
 
 def replay(*histories: DataFrame, arrival: str = "landed_at") -> Iterator[list[DataFrame]]:

@@ -1,23 +1,22 @@
 """A folder of Parquet files with a declared schema and partition layout."""
 
-import re
-import uuid
-from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
-from datetime import date
+import logging
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 from functools import cached_property
+from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, Row, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from tidebook.schemas import Schema, ddl
-from tidebook.session import cached, configure
-from tidebook.sources.files import Location, side_by_side
+from tidebook.session import cached
+from tidebook.sources.files import Location
 from tidebook.sources.journal import Journal, Load
+from tidebook.sources.swaps import finish_swaps
 
-# How Spark names partition folders: one stand-in for null and empty text, and these characters escaped.
+# The folder name that Spark gives to null and to empty text alike.
 _NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
-_ESCAPED = re.compile(r"""[\x01-\x1f\x7f"#%'*/:=?\[\\\]^{]""")
 
 # Put before a symbol that a folder name could not tell from null, and before one that begins like this itself.
 _LITERALLY = "__TEXT__"
@@ -31,16 +30,24 @@ _ANY_AGE = "36500d"
 
 _FILE_LISTING = {"path": "string", "modificationTime": "timestamp", "length": "bigint", "content": "binary"}
 
-# A staged load holds either files to move into the table or rows whose partitions are to be overwritten.
-_NEW_FILES = "new_files"
-_REPLACEMENTS = "replacements"
+# Up to this many partitions are picked out by name. For more, the whole table is listed and joined.
+_NAMED_PARTITIONS = 10_000
+
+# A column beyond the declared ones, by which a repeated load recognises what its last attempt has written.
+_WRITTEN_BY = "_load"
+
+_log = logging.getLogger(__name__)
+
+
+class InterruptedLoadError(RuntimeError):
+    """A stopped merge has left the table in a state that the next write must not build on."""
 
 
 @dataclass(frozen=True)
 class Table:
-    """Plain partitioned Parquet, readable by any engine. Bookkeeping lives in hidden subfolders.
+    """Plain partitioned Parquet, readable by any engine. Spark writes and commits all rows, each of them once.
 
-    Partition columns are the symbol, integers or dates.
+    Partition columns are the symbol, integers or dates. Bookkeeping lives in hidden subfolders.
     """
 
     spark: SparkSession
@@ -58,33 +65,38 @@ class Table:
         """Where the stream that writes this table keeps its progress, so that the two stay together."""
         return f"{self.path}/_checkpoint"
 
+    @property
+    def journal(self) -> Journal:
+        """The receipts of the loads that the table has taken."""
+        return Journal(self.location / "_loads")
+
     def read(self) -> DataFrame:
         """The whole table, with its columns in the declared order."""
+        finish_swaps(self.spark, self.location)
         return self._restore(self.spark.read.schema(self._file_schema).parquet(self.path))
 
-    def read_folders(self, folders: Sequence[str]) -> DataFrame:
-        """Only the given partition folders, named relative to the table. The others are not even listed."""
-        if not folders:
-            nulls = (f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in self.schema.items())
-            return self.spark.range(1).selectExpr(*nulls).where("false")
-        reader = self.spark.read.schema(self._file_schema).option("basePath", self.path)
-        return self._restore(reader.parquet(*(f"{self.path}/{folder}" for folder in folders)))
-
     def read_partitions(self, rows: DataFrame) -> DataFrame:
         """What is stored in the partitions that ``rows`` belong to."""
-        return self.read_folders(self._stored_folders(self._partitions_of(rows)))
+        finish_swaps(self.spark, self.location)
+        return self._read_folders(self._folders_of(rows), rows)
 
     def read_stream(self, **options: str | int) -> DataFrame:
-        """The table's files as they appear. ``options`` are those of Spark's file stream source."""
-        self.location.make_folder()
+        """The table's files as they appear. ``options`` are those of Spark's file stream source.
+
+        For a table that may be compacted, use ``readers.follow``.
+        """
+        self.recover()
         reader = self.spark.readStream.schema(self._file_schema).options(maxFileAge=_ANY_AGE, **options)
         return self._restore(reader.parquet(self.path))
 
     def files(self) -> DataFrame:
         """The partition, ``path``, ``uri`` and ``length`` of each data file. None of them is opened."""
-        schema = _FILE_LISTING | {name: self.schema[name] for name in self.partition_by}
-        listing = self.spark.read.format("binaryFile").schema(ddl(schema)).load(self.path)
-        files = listing.selectExpr(*self.partition_by, "path", "_metadata.file_path AS uri", "length")
+        partitions = {name: self.schema[name] for name in self.partition_by}
+        finish_swaps(self.spark, self.location)
+        if not self.location.children():
+            return self._no_rows(partitions | {"path": "string", "uri": "string", "length": "bigint"})
+        listing = self.spark.read.format("binaryFile").schema(ddl(_FILE_LISTING | partitions)).load(self.path)
+        files = listing.selectExpr(*partitions, "path", "_metadata.file_path AS uri", "length")
         return self._with_symbol(files, _SYMBOL_FROM_FOLDER)
 
     def create(self, rows: DataFrame) -> DataFrame:
@@ -97,64 +109,80 @@ class Table:
         self._writer(rows).mode("append").parquet(self.path)
 
     def append_once(self, load: Load, rows: DataFrame) -> None:
-        """Like ``append``, but a load that is attempted again adds nothing twice."""
-        self._journal.apply(load, lambda staged: self._writer(rows).parquet((staged / _NEW_FILES).path))
-
-    def append_in_parts(self, rows: DataFrame, part: Column, count: int) -> Iterator[int]:
-        """Write ``rows`` in one pass, then add those whose ``part`` is 0, 1 and so on, yielding after each."""
-        staged = self.location / "_parts" / uuid.uuid4().hex
-        self._writer(rows.withColumn("part", part), "part").parquet(staged.path)
-        for number in range(count):
-            side_by_side(Location.move_to, _moves(staged / f"part={number}", self.location, f"-{number}"))
-            yield number
-        staged.remove()
-
-    def rewrite(self, load: Load, build: Callable[[], DataFrame]) -> None:
-        """Replace, once per load, the partitions for which ``build`` returns rows.
-
-        ``build`` may read this table: it is called after any interrupted load has been completed.
-        """
-        self._require_partitions()
-        self._journal.apply(load, lambda staged: self._conform(build()).write.parquet((staged / _REPLACEMENTS).path))
-
-    def merge(self, load: Load, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> list[Row]:
+        """Like ``append``, but a load that is attempted again adds only the rows that are still missing."""
+        if self._has(load):
+            return
+        if self.journal.was_begun(load):
+            rows = self._conform(rows).exceptAll(_written_by(load, self.stamped.read()))
+        self.journal.begin(load)
+        self.stamped.append(rows.withColumn(_WRITTEN_BY, F.lit(str(load))))
+        self.journal.finish(load)
+
+    def merge(
+        self,
+        load: Load,
+        changes: DataFrame,
+        combine: Callable[[DataFrame, DataFrame], DataFrame],
+        may_empty: bool = False,
+    ) -> None:
         """Replace the partitions that ``changes`` touch with ``combine(stored, changes)``, once per load.
 
-        Returns the values of those partitions.
+        ``combine`` must keep rows within their partitions, so that a repeated load can leave out those that it has
+        replaced already. Unless it ``may_empty`` them, it must return a row for each.
         """
-        self._require_partitions()
+        if not self.partition_by:
+            raise ValueError(f"{self.path} has no partitions to replace.")
+        if self._has(load):
+            return
         self.recover()
+        self._check_interrupted(load)
         with cached(changes):
-            partitions = self._partitions_of(changes)
-            if folders := self._stored_folders(partitions):
-                self.rewrite(load, lambda: combine(self.read_folders(folders), changes))
-            elif partitions:
-                # With nothing to replace, as in a first load of history, the rows need to be written only once.
-                self.append_once(load, combine(self.read_folders([]), changes))
-        return partitions
+            folders = self._folders_of(changes)
+            stored, pending = self.stamped._read_folders(folders, changes), changes
+            if self.journal.was_begun(load):
+                done = _written_by(load, stored)
+                stored, pending = (self._among(rows, done, "left_anti") for rows in (stored, changes))
+            merged = combine(stored.drop(_WRITTEN_BY), pending).withColumn(_WRITTEN_BY, F.lit(str(load)))
+            replacing = self._folders() if folders is None else folders
+            self.journal.begin(load, replacing)
+            writer = self.stamped._writer(merged).option("partitionOverwriteMode", "dynamic")
+            writer.mode("overwrite").parquet(self.path)
+            if may_empty and replacing:
+                self._clear(self.stamped._read_folders(folders, changes).where(~_is_from(load)))
+        self.journal.finish(load)
 
     def recover(self) -> None:
-        """Make the table ready for a writer that reads it first: it exists, and no load is half published."""
+        """Make the table ready for a job that reads it before writing: it exists, and all its files are in place."""
         self.location.make_folder()
-        self._journal.recover()
+        finish_swaps(self.spark, self.location)
 
     def as_stored(self, rows: DataFrame, *also: str) -> DataFrame:
         """``rows`` with the columns and types of the table's files and folders, and the columns ``also``."""
         return self._with_symbol(self._conform(rows, *also), _SYMBOL_TO_FOLDER)
 
-    @property
-    def _journal(self) -> Journal:
-        return Journal(self.location / "_journal", self._publish)
-
-    def _publish(self, staged: Location) -> None:
-        side_by_side(Location.move_to, _moves(staged / _NEW_FILES, self.location))
-        if (staged / _REPLACEMENTS).exists():
-            rows = self.spark.read.schema(ddl(self.schema)).parquet((staged / _REPLACEMENTS).path)
-            self._writer(rows).option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(self.path)
-
-    def _require_partitions(self) -> None:
-        if not self.partition_by:
-            raise ValueError(f"{self.path} has no partitions to replace.")
+    @cached_property
+    def stamped(self) -> "Table":
+        """The same table with one more column, which names the load that wrote each row."""
+        return replace(self, schema={**self.schema, _WRITTEN_BY: "string"})
+
+    def _has(self, load: Load) -> bool:
+        if taken := self.journal.has(load):
+            _log.info("Skipping %s, which %s has taken already.", load, self.path)
+        return taken
+
+    def _check_interrupted(self, load: Load) -> None:
+        for stopped, replacing in self.journal.unfinished():
+            # Spark replaces a folder by deleting it and renaming the new one, and may have been stopped in between.
+            if lost := [folder for folder in replacing if not (self.location / folder).exists()]:
+                raise InterruptedLoadError(f"{self.path} lost {lost} while {stopped} was written. Rebuild the table.")
+            if stopped != load and replacing and not _written_by(stopped, self.stamped.read()).isEmpty():
+                raise InterruptedLoadError(f"{self.path} holds part of {stopped}. Repeat that load before {load}.")
+
+    def _clear(self, leftovers: DataFrame) -> None:
+        """A dynamic overwrite passes over a partition for which it has no row."""
+        values = {name: kind for name, kind in self.schema.items() if name not in self.partition_by}
+        for folder in self._folders(self._partition_names(leftovers).collect()):
+            self._no_rows(values).write.mode("overwrite").parquet(f"{self.path}/{folder}")
 
     @property
     def _file_schema(self) -> str:
@@ -162,8 +190,11 @@ class Table:
         columns = {name: kind for name, kind in self.schema.items() if name not in self.partition_by}
         return ddl(columns | {name: self.schema[name] for name in self.partition_by})
 
+    def _no_rows(self, schema: Schema) -> DataFrame:
+        nulls = (f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in schema.items())
+        return self.spark.range(1).selectExpr(*nulls).where("false")
+
     def _conform(self, rows: DataFrame, *also: str) -> DataFrame:
-        configure(rows.sparkSession)
         return rows.selectExpr(*(f"CAST(`{name}` AS {kind})" for name, kind in self.schema.items()), *also)
 
     def _restore(self, stored: DataFrame) -> DataFrame:
@@ -172,34 +203,52 @@ class Table:
     def _with_symbol(self, rows: DataFrame, spelling: str) -> DataFrame:
         return rows.withColumn("symbol", F.expr(spelling)) if "symbol" in self.partition_by else rows
 
-    def _writer(self, rows: DataFrame, *outer_partitions: str) -> DataFrameWriter:
-        rows = self.as_stored(rows, *outer_partitions)
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        rows = self.as_stored(rows)
         if self.partition_by:
             # This gathers each partition in one task, but splits those that outgrow the advisory size.
-            rows = rows.hint("rebalance", *outer_partitions, *self.partition_by)
-        writer = rows.write.partitionBy(*outer_partitions, *self.partition_by)
+            rows = rows.hint("rebalance", *self.partition_by)
+        writer = rows.write.partitionBy(*self.partition_by)
         return writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
 
-    def _partitions_of(self, rows: DataFrame) -> list[Row]:
-        # One small row per folder: less than the file listing that Spark holds for any scan of them.
-        return self._with_symbol(rows.select(*self.partition_by).distinct(), _SYMBOL_TO_FOLDER).collect()
+    def _among(self, rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
+        # Structs are equal even where their fields are null.
+        partition = F.struct(*self.partition_by)
+        return rows.join(others.select(partition.alias("_partition")).distinct(), partition == F.col("_partition"), how)
+
+    def _read_folders(self, folders: Sequence[str] | None, rows: DataFrame) -> DataFrame:
+        if folders is None:
+            return self._among(self.read(), rows, "left_semi")
+        if not folders:
+            return self._no_rows(self.schema)
+        reader = self.spark.read.schema(self._file_schema).option("basePath", self.path)
+        return self._restore(reader.parquet(*(f"{self.path}/{folder}" for folder in folders)))
+
+    def _partition_names(self, rows: DataFrame) -> DataFrame:
+        values = self._with_symbol(rows.select(*self.partition_by).distinct(), _SYMBOL_TO_FOLDER)
+        return values.selectExpr(*(f"'{name}=' || nvl(string({name}), '{_NO_VALUE}')" for name in self.partition_by))
+
+    def _folders_of(self, rows: DataFrame) -> list[str] | None:
+        """The stored folders that ``rows`` belong to, or None if they belong to too many partitions to name."""
+        if not self.location.children():
+            return []
+        names = self._partition_names(rows)
+        wanted = names.orderBy(1).limit(_NAMED_PARTITIONS + 1).collect()
+        return self._folders(wanted) if len(wanted) <= _NAMED_PARTITIONS else None
 
-    def _stored_folders(self, partitions: Sequence[Row]) -> list[str]:
-        folders = {"/".join(map(_folder_name, self.partition_by, values)) for values in partitions}
-        return [folder for folder in sorted(folders) if (self.location / folder).exists()]
+    def _folders(self, wanted: Sequence[tuple[str, ...]] | None = None) -> list[str]:
+        """All partition folders, or the ``wanted`` ones, as Spark has named them. Each parent is listed once."""
+        found = {(): self.location}
+        for depth in range(1, len(self.partition_by) + 1):
+            found = {(*key, unquote(child.name)): child for key, parent in found.items() for child in parent.children()}
+            if wanted is not None:
+                found = {key: found[key] for key in found.keys() & {names[:depth] for names in wanted}}
+        return sorted(folder.path.removeprefix(f"{self.location.path}/") for folder in found.values())
 
 
-def _folder_name(column: str, value: str | int | date | None) -> str:
-    text = _NO_VALUE if value in (None, "") else str(value)
-    return f"{column}=" + _ESCAPED.sub(lambda match: f"%{ord(match[0]):02X}", text)
+def _is_from(load: Load) -> Column:
+    return F.col(_WRITTEN_BY).eqNullSafe(str(load))
 
 
-def _moves(source: Location, target: Location, tag: str = "") -> Iterator[tuple[Location, Location]]:
-    """The renames that bring a staged tree into a table. ``tag`` tells apart the trees that one job wrote."""
-    for entry in source.children():
-        if "=" not in entry.name:
-            yield entry, target / entry.name.replace(".", f"{tag}.", 1)
-        elif (target / entry.name).exists():
-            yield from _moves(entry, target / entry.name, tag)
-        else:
-            yield entry, target / entry.name
+def _written_by(load: Load, stamped: DataFrame) -> DataFrame:
+    return stamped.where(_is_from(load)).drop(_WRITTEN_BY)

@@ -31,7 +31,8 @@ QUOTE_BOARD = {
 }
 
 # Nearly every batch touches every symbol, so a folder per symbol would only multiply the files to replace.
-_SYMBOL_BUCKETS = 4
+# A table must keep the number of buckets that it began with.
+SYMBOL_BUCKETS = 4
 
 
 def current_book_table(spark: SparkSession, path: str) -> Table:
@@ -44,21 +45,25 @@ def quote_board_table(spark: SparkSession, path: str) -> Table:
     return Table(spark, path, QUOTE_BOARD | {"symbol_bucket": "int"}, ("symbol_bucket",))
 
 
-def stream_current_book(silver: DataFrame, table: Table, every_seconds: int | None = None) -> StreamingQuery:
+def stream_current_book(
+    silver: DataFrame, table: Table, every_seconds: int | None = None, buckets: int = SYMBOL_BUCKETS
+) -> StreamingQuery:
     """Keep each symbol's newest snapshot. A newer one replaces all levels, and a split one is completed."""
-    return _keep(newest_snapshots, silver, table, every_seconds)
+    return _keep(newest_snapshots, silver, table, every_seconds, buckets)
 
 
-def stream_quote_board(ticks: DataFrame, table: Table, every_seconds: int | None = None) -> StreamingQuery:
+def stream_quote_board(
+    ticks: DataFrame, table: Table, every_seconds: int | None = None, buckets: int = SYMBOL_BUCKETS
+) -> StreamingQuery:
     """Keep each symbol's newest tick. A late or repeated one never displaces it."""
-    return _keep(latest_quotes, ticks, table, every_seconds)
+    return _keep(latest_quotes, ticks, table, every_seconds, buckets)
 
 
 def _keep(
-    newest: Callable[[DataFrame], DataFrame], rows: DataFrame, table: Table, every_seconds: int | None
+    newest: Callable[[DataFrame], DataFrame], rows: DataFrame, table: Table, every_seconds: int | None, buckets: int
 ) -> StreamingQuery:
     def board(candidates: DataFrame) -> DataFrame:
-        return newest(candidates).withColumn("symbol_bucket", F.crc32("symbol") % _SYMBOL_BUCKETS)
+        return newest(candidates).withColumn("symbol_bucket", F.crc32("symbol") % buckets)
 
     def store(load: Load, batch: DataFrame) -> None:
         table.merge(load, board(batch), lambda stored, new: board(stored.unionByName(new)))

@@ -7,12 +7,12 @@ from pyspark.sql.streaming import StreamingQuery
 from tidebook.functions.clock import epoch_hour
 from tidebook.operators.silver import with_notional
 from tidebook.operators.snapshots import LEVEL, SNAPSHOT, timed
-from tidebook.operators.trades import distinct_trades, first_sightings
+from tidebook.operators.trades import distinct_trades
 from tidebook.schemas import AMOUNT, NOTIONAL
-from tidebook.session import cached
+from tidebook.session import cached, materialize
 from tidebook.sources.journal import Load
 from tidebook.sources.table import Table
-from tidebook.streaming.merges import unseen
+from tidebook.streaming.merges import replace_rows, unseen
 from tidebook.streaming.runner import for_each_batch
 
 DISTINCT_LEVELS = {
@@ -33,7 +33,7 @@ TRADES = {
     "notional_value": NOTIONAL,
 }
 
-_TRADES_PER_RANGE_BITS = 20
+_TRADES_PER_RANGE_BITS = 18
 _TRADE_RANGES = 4_096
 
 
@@ -48,7 +48,7 @@ def trade_table(spark: SparkSession, path: str) -> Table:
     Two sightings of a trade may disagree about its time, so partitions are ranges of trade numbers. Numbers
     rise with time, which keeps a batch to about one range per market.
     """
-    return Table(spark, path, TRADES | {"trade_range": "int"}, ("trade_range",))
+    return Table(spark, path, TRADES | {"trade_range": "int"}, ("symbol", "trade_range"))
 
 
 def stream_distinct_levels(silver: DataFrame, table: Table, every_seconds: int | None = None) -> StreamingQuery:
@@ -67,16 +67,20 @@ def stream_distinct_levels(silver: DataFrame, table: Table, every_seconds: int |
 
 
 def stream_trades(ticks: DataFrame, table: Table, every_seconds: int | None = None) -> StreamingQuery:
-    """Store each trade once, as its earliest poll saw it, even if that poll arrives last."""
+    """Store each trade once, as its earliest poll saw it, even if that poll arrives last.
 
-    def placed(trades: DataFrame) -> DataFrame:
-        number = F.shiftright("trade_id", _TRADES_PER_RANGE_BITS) % _TRADE_RANGES
-        return trades.withColumn("trade_range", number)
-
-    def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
-        return placed(first_sightings(stored.unionByName(new)))
+    New trades are appended. A range is rewritten only where such a late poll displaces a stored row.
+    """
+    keys = ["symbol", "trade_id"]
+    trade_range = (F.shiftright("trade_id", _TRADES_PER_RANGE_BITS) % _TRADE_RANGES).cast("int").alias("trade_range")
 
     def store(load: Load, batch: DataFrame) -> None:
-        table.merge(load, placed(distinct_trades(batch)), combine)
+        with cached(distinct_trades(batch).select("*", trade_range)) as trades:
+            stored = table.read_partitions(trades).select(*keys, F.col("poll_id").alias("stored_poll"))
+            # Held apart from the table, whose files the replacement may take away.
+            compared = materialize(trades.join(stored.join(trades, keys, "left_semi"), keys, "left"))
+        earlier = compared.where("poll_id < stored_poll")
+        replace_rows(table, Load(f"{load.source}-displaced", load.number), earlier, keys)
+        table.append_once(load, compared.where("stored_poll IS NULL"))
 
     return for_each_batch(ticks, table, store, every_seconds)

@@ -1,17 +1,27 @@
 """The gold tables, kept up to date from silver rows."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidebook import schemas
 from tidebook.functions.clock import MICROS, micros_between, utc_date
-from tidebook.operators.kpis import WINDOW_KEYS, side_totals, window_totals, with_ratios, with_window_end
+from tidebook.operators.kpis import (
+    WINDOW_KEYS,
+    Kpi,
+    side_totals,
+    window_of,
+    window_totals,
+    with_ratios,
+    with_window_end,
+)
 from tidebook.settings import WHALE_NOTIONAL, WINDOW_SECONDS
 from tidebook.sources.journal import Load
 from tidebook.sources.table import Table
 from tidebook.streaming.merges import add_totals, replace_rows
-from tidebook.streaming.runner import append_stream, for_each_batch
+from tidebook.streaming.runner import for_each_update
 
 DATED_WINDOW_KEYS = (*WINDOW_KEYS, "window_date")
 
@@ -22,9 +32,9 @@ def daily_table(spark: SparkSession, path: str) -> Table:
     return Table(spark, path, schemas.DAILY_GOLD | schemas.SIDE_SIZES | bookkeeping, schemas.DATE_AND_SYMBOL)
 
 
-def window_table(spark: SparkSession, path: str) -> Table:
+def window_table(spark: SparkSession, path: str, kpis: Sequence[Kpi] = ()) -> Table:
     """30-second gold. A day within each symbol keeps a partition to 2,880 rows and lets dashboards prune."""
-    schema = schemas.WINDOW_GOLD | schemas.SIDE_SIZES | {"window_date": "date"}
+    schema = schemas.WINDOW_GOLD | {kpi.name: kpi.type for kpi in kpis} | schemas.SIDE_SIZES | {"window_date": "date"}
     return Table(spark, path, schema, ("symbol", "window_date"))
 
 
@@ -60,29 +70,21 @@ def merge_action(load: Load) -> Column:
     return F.when(F.col("last_load") == str(load), touched).otherwise("unchanged").alias("merge_action")
 
 
-def merge_windows(table: Table, load: Load, silver: DataFrame, whale_notional: Column | int = WHALE_NOTIONAL) -> None:
+def merge_windows(
+    table: Table, load: Load, silver: DataFrame, whale_notional: Column | int = WHALE_NOTIONAL, kpis: Sequence[Kpi] = ()
+) -> None:
     """Add a load of silver rows to 30-second gold. A row of any age revises its window."""
-    totals = with_window_date(window_totals(silver, whale_notional=whale_notional))
-    add_totals(table, load, totals, DATED_WINDOW_KEYS, window_rows)
-
+    totals = with_window_date(window_totals(silver, whale_notional=whale_notional, kpis=kpis))
+    add_totals(table, load, totals, DATED_WINDOW_KEYS, window_rows, kpis)
 
-def stream_window_state(
-    silver: DataFrame, table: Table, watermark_seconds: int | None = None, every_seconds: int | None = None
-) -> StreamingQuery:
-    """Maintain 30-second gold with the totals in Spark's state store.
 
-    Windows that fall ``watermark_seconds`` behind the newest row are released, and later rows for them are
-    ignored. Without a watermark nothing is ignored and the state grows with history.
-    """
-    if watermark_seconds is not None:
-        silver = silver.withWatermark("book_time", f"{watermark_seconds} seconds")
-    totals = side_totals(silver, ["symbol", F.window("book_time", f"{WINDOW_SECONDS} seconds")])
+def stream_window_state(silver: DataFrame, table: Table, every_seconds: int | None = None) -> StreamingQuery:
+    """Maintain 30-second gold with the totals in Spark's state store, which ignores no row and grows with history."""
 
     def store(load: Load, changed: DataFrame) -> None:
-        rows = window_rows(changed.withColumn("window_start", F.col("window.start")))
-        replace_rows(table, load, rows, WINDOW_KEYS)
+        replace_rows(table, load, window_rows(changed), WINDOW_KEYS)
 
-    return for_each_batch(totals, table, store, every_seconds, output_mode="update")
+    return for_each_update(_running_totals(silver), table, store, every_seconds)
 
 
 def stream_bounded_windows(
@@ -91,17 +93,31 @@ def stream_bounded_windows(
     set_aside: Table,
     tolerance_seconds: int = 600,
     every_seconds: int | None = None,
-) -> list[StreamingQuery]:
-    """Maintain 30-second gold with bounded state, from silver rows that come in order of ``landed_at``.
+) -> StreamingQuery:
+    """Maintain 30-second gold with bounded state. Every silver row is either counted or goes to ``set_aside``.
 
-    Rows whose exchange time is missing or over ``tolerance_seconds`` from their landing go to ``set_aside``.
-    An accepted row can then trail an earlier one by twice the tolerance at most, so a watermark just beyond
-    that releases old windows without ever ignoring a row.
+    That is where rows go whose exchange time is missing or over ``tolerance_seconds`` from their landing. In order
+    of ``landed_at``, another row can trail an earlier one by twice the tolerance at most, and a watermark just beyond
+    that releases old windows. A row that is read out of that order, after its window was released, is set aside too.
     """
     offset = F.abs(micros_between("book_time", "landed_at"))
     timely = F.coalesce(offset <= tolerance_seconds * MICROS, F.lit(False))
-    watermark_seconds = 2 * tolerance_seconds + WINDOW_SECONDS
-    return [
-        stream_window_state(silver.where(timely), table, watermark_seconds, every_seconds),
-        append_stream(silver.where(~timely), set_aside, every_seconds),
-    ]
+    watermark = f"{2 * tolerance_seconds + WINDOW_SECONDS} seconds"
+    totals = _running_totals(silver.where(timely).withWatermark("book_time", watermark))
+
+    def store(load: Load, batch: DataFrame) -> None:
+        changed, rows = (batch.where(F.isnotnull(part)).select(f"{part}.*") for part in ("total", "row"))
+        replace_rows(table, load, window_rows(changed), WINDOW_KEYS)
+        # The state store reports every window that it counted a row in, so the others have been released.
+        placed = rows.withColumn("window_start", F.when(timely, window_of("book_time")))
+        set_aside.append_once(load, placed.join(changed, list(WINDOW_KEYS), "left_anti"))
+
+    both = totals.selectExpr("struct(*) AS total").unionByName(
+        silver.select(F.struct(*set_aside.schema).alias("row")), allowMissingColumns=True
+    )
+    return for_each_update(both, table, store, every_seconds)
+
+
+def _running_totals(silver: DataFrame) -> DataFrame:
+    totals = side_totals(silver, ["symbol", F.window("book_time", f"{WINDOW_SECONDS} seconds")])
+    return totals.withColumn("window_start", F.col("window.start")).drop("window")

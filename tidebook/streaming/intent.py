@@ -1,19 +1,19 @@
 """Buy intent as it develops: a smoothed series, and a signal for each decisive turn."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidebook.functions.amounts import buy_intent
+from tidebook.functions.clock import utc_date
 from tidebook.operators.kpis import intents, window_totals, with_window_end
-from tidebook.operators.trends import intent_signals, sliding_totals
+from tidebook.operators.trends import decisive_windows, signal_turns, sliding_totals
 from tidebook.schemas import NOTIONAL, RATIO
+from tidebook.session import cached
 from tidebook.sources.journal import Load
 from tidebook.sources.table import Table
 from tidebook.streaming.gold import DATED_WINDOW_KEYS, with_window_date
-from tidebook.streaming.merges import add_totals, standing, supersede
+from tidebook.streaming.merges import add_totals, revise
 from tidebook.streaming.runner import for_each_batch
 
 _SIDE_NOTIONALS = {"total_buy_notional": NOTIONAL, "total_sell_notional": NOTIONAL}
@@ -26,13 +26,8 @@ SLIDING_INTENT = {
     "buy_intent_percent": RATIO,
     "whale_orders": "bigint",
 }
-SIGNALS = {
-    "symbol": "string",
-    "window_start": "timestamp",
-    "signal": "string",
-    "buy_intent_percent": RATIO,
-    "previous_signal_start": "timestamp",
-}
+_TURN = {"symbol": "string", "window_start": "timestamp", "signal": "string"}
+SIGNALS = _TURN | {"buy_intent_percent": RATIO, "previous_signal_start": "timestamp"}
 
 
 def sliding_table(spark: SparkSession, path: str) -> Table:
@@ -41,8 +36,8 @@ def sliding_table(spark: SparkSession, path: str) -> Table:
 
 
 def signal_table(spark: SparkSession, path: str) -> Table:
-    """The table of ``stream_signals``. Signals that were withdrawn are flagged as ``superseded``."""
-    return Table(spark, path, SIGNALS | {"superseded": "boolean", "window_date": "date"}, ("window_date",))
+    """The table of ``stream_signals``. Signals that were withdrawn are only in its ``change_table``."""
+    return Table(spark, path, SIGNALS | {"window_date": "date"}, ("window_date",))
 
 
 def stream_sliding_intent(
@@ -63,31 +58,43 @@ def stream_sliding_intent(
 def stream_signals(silver: DataFrame, table: Table, every_seconds: int | None = None) -> StreamingQuery:
     """Maintain the bullish and bearish signals, correcting or withdrawing those that late rows change.
 
-    A changed window can alter any signal after it and none before it. Each batch therefore derives the
-    signals again from its earliest day on, out of window totals that are kept inside the table's folder.
+    A changed window can alter any signal after it and none before it. Each batch therefore derives a symbol's
+    signals again from that symbol's earliest day in it, and stores what differs. The window totals and each symbol's
+    latest signal are kept inside the table's folder, so that no batch has to read back through history.
     """
     schema = {"symbol": "string", "window_start": "timestamp", **_SIDE_NOTIONALS, "window_date": "date"}
     windows = Table(table.spark, f"{table.path}/_state/windows", schema, ("window_date",))
+    latest = Table(table.spark, f"{table.path}/_state/latest", _TURN | {"part": "int"}, ("part",))
 
     def store(load: Load, batch: DataFrame) -> None:
-        totals = with_window_date(window_totals(batch)).select(*schema)
-        days = add_totals(windows, load, totals, DATED_WINDOW_KEYS)
-        if days:
-            since = min(day.window_date for day in days)
-            table.rewrite(load, lambda: _signals_since(since, windows.read(), table.read()))
+        table.recover()
+        latest.recover()
+        with cached(with_window_date(window_totals(batch)).select(*schema)) as totals:
+            add_totals(windows, load, totals, DATED_WINDOW_KEYS)
+            since = totals.groupBy("symbol").agg(F.min("window_date").alias("since"))
+            recent = F.col("window_date") >= F.lit(totals.agg(F.min("window_date")).first()[0])
+            revised, stored = (
+                rows.read().where(recent).join(since, "symbol").where("window_date >= since")
+                for rows in (windows, table)
+            )
+            settled = latest.read().join(since, "symbol").where(utc_date("window_start") < F.col("since"))
+            before = settled.select(*_TURN).union(_preceding(stored))
+            turns = signal_turns(decisive_windows(intents(revised)).unionByName(before, allowMissingColumns=True))
+            changes = revise(table, load, stored, with_window_date(turns.dropna(subset=["buy_intent_percent"])))
+        latest.merge(load, changes.withColumn("part", F.lit(0)), _latest_signals, may_empty=True)
 
     return for_each_batch(silver, table, store, every_seconds)
 
 
-def _signals_since(since: date, windows: DataFrame, stored: DataFrame) -> DataFrame:
-    affected = F.col("window_date") >= since
-    last_settled = (
-        standing(stored.where(~affected))
-        .groupBy("symbol")
-        .agg(
-            F.max("window_start").alias("window_start"),
-            F.max_by("buy_intent_percent", "window_start").alias("buy_intent_percent"),
-        )
-    )
-    signals = with_window_date(intent_signals(last_settled.unionByName(intents(windows.where(affected)))))
-    return supersede(stored.where(affected), signals.where(affected), DATED_WINDOW_KEYS)
+def _preceding(signals: DataFrame) -> DataFrame:
+    """The other signals that come directly before some of these. Each names the one before it, and they alternate."""
+    before = signals.selectExpr("symbol", "previous_signal_start", "IF(signal = 'bullish', 'bearish', 'bullish')")
+    return before.toDF(*_TURN).dropna().subtract(signals.select(*_TURN))
+
+
+def _latest_signals(latest: DataFrame, changes: DataFrame) -> DataFrame:
+    withdrawn, added = changes.where("withdrawn"), changes.where("NOT withdrawn")
+    kept = latest.select(*_TURN).subtract(withdrawn.select(*_TURN))
+    standing = kept.union(added.select(*_TURN)).union(_preceding(withdrawn))
+    last = F.max("window_start").alias("window_start"), F.max_by("signal", "window_start").alias("signal")
+    return standing.groupBy("symbol").agg(*last, F.lit(0).alias("part"))

@@ -6,10 +6,10 @@ so these jobs keep their state in the table itself and touch only the partitions
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidebook.operators.kpis import add_up
+from tidebook.operators.kpis import Kpi, add_up
 from tidebook.sources.journal import Load
 from tidebook.sources.table import Table
 
@@ -20,16 +20,17 @@ def add_totals(
     totals: DataFrame,
     keys: Sequence[str],
     finish: Callable[[DataFrame], DataFrame] = lambda summed: summed,
-) -> list[Row]:
-    """Add ``totals`` to those stored under the same ``keys``, and return the partitions that changed.
+    kpis: Sequence[Kpi] = (),
+) -> None:
+    """Add ``totals`` to those stored under the same ``keys``.
 
     ``finish`` derives the table's remaining columns from the sums.
     """
 
     def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
-        return finish(add_up(stored.select(*new.columns).unionByName(new), keys))
+        return finish(add_up(stored.select(*new.columns).unionByName(new), keys, kpis))
 
-    return table.merge(load, totals, combine)
+    table.merge(load, totals, combine)
 
 
 def replace_rows(table: Table, load: Load, rows: DataFrame, keys: Sequence[str]) -> None:
@@ -51,17 +52,28 @@ def unseen(rows: DataFrame, stored: DataFrame) -> DataFrame:
     return both.groupBy(*rows.columns).agg(F.bool_or("seen").alias("seen")).where("NOT seen").drop("seen")
 
 
-def supersede(stored: DataFrame, current: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The ``current`` rows, and the ``stored`` ones that are not among them, flagged as ``superseded``.
+def change_table(table: Table) -> Table:
+    """What each ``batch`` added to a revised table and what it withdrew, for consumers that have acted on a row."""
+    schema = {**table.schema, "withdrawn": "boolean", "batch": "bigint"}
+    return Table(table.spark, f"{table.path}/_state/changes", schema, ("batch",))
 
-    The flag lets a consumer take back an alert that it has acted on, and it ensures that a partition is
-    rewritten even if none of its rows stands.
-    """
-    both = stored.withColumn("superseded", F.lit(True)).unionByName(current.withColumn("superseded", F.lit(False)))
-    preference = F.row_number().over(Window.partitionBy(*keys).orderBy("superseded"))
-    return both.withColumn("preference", preference).where("preference = 1").drop("preference")
 
+def revise(table: Table, load: Load, stored: DataFrame, current: DataFrame) -> DataFrame:
+    """Let the distinct ``current`` rows stand in place of some ``stored`` ones, and return the changes.
 
-def standing(rows: DataFrame) -> DataFrame:
-    """The rows that have not been superseded."""
-    return rows.where("NOT superseded").drop("superseded")
+    Only partitions in which the two differ are rewritten. A revision can move a row to another partition, so the
+    changes are recorded first: they stay true even if the table is left half revised.
+    """
+    changes, columns = change_table(table), list(table.schema)
+    old, new = (rows.select(*columns, F.lit(rows is stored).alias("withdrawn")) for rows in (stored, current))
+    differences = old.union(new).groupBy(*columns).agg(F.expr("IF(count(*) = 1, any(withdrawn), NULL) AS withdrawn"))
+    batch = F.lit(load.number).alias("batch")
+    changes.append_once(load, differences.where("withdrawn IS NOT NULL").select("*", batch))
+
+    def combine(standing: DataFrame, changed: DataFrame) -> DataFrame:
+        withdrawn, added = (changed.where(F.col("withdrawn") == flag).select(*columns) for flag in (True, False))
+        return standing.subtract(withdrawn).union(added)
+
+    recorded = changes.read_partitions(table.spark.range(1).select(batch))
+    table.merge(load, recorded, combine, may_empty=True)
+    return recorded

@@ -9,9 +9,12 @@ from collections.abc import Callable, Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tidebook.session import cached
 from tidebook.sources.journal import Load
 from tidebook.sources.table import Table
 
+Store = Callable[[Load, DataFrame], None]
+
 _POLL_SECONDS = 1
 
 
@@ -21,16 +24,22 @@ def append_stream(rows: DataFrame, table: Table, every_seconds: int | None = Non
     return _start(writer.option("path", table.path), table, every_seconds)
 
 
-def for_each_batch(
-    rows: DataFrame,
-    table: Table,
-    store: Callable[[Load, DataFrame], None],
-    every_seconds: int | None = None,
-    output_mode: str = "append",
-) -> StreamingQuery:
+def for_each_batch(rows: DataFrame, table: Table, store: Store, every_seconds: int | None = None) -> StreamingQuery:
     """Call ``store(load, batch)`` to maintain ``table``. A batch that is repeated is the same load."""
     writer = rows.writeStream.foreachBatch(lambda batch, number: store(Load("stream", number), batch))
-    return _start(writer.outputMode(output_mode), table, every_seconds)
+    return _start(writer.outputMode("update"), table, every_seconds)
+
+
+def for_each_update(rows: DataFrame, table: Table, store: Store, every_seconds: int | None = None) -> StreamingQuery:
+    """Like ``for_each_batch``, for the changed rows of an aggregation in Spark's state store."""
+
+    def compute_and_store(load: Load, batch: DataFrame) -> None:
+        with cached(batch):
+            # Spark saves its state only as a batch is computed, so even one that the table has taken must be.
+            batch.count()
+            store(load, batch)
+
+    return for_each_batch(rows, table, compute_and_store, every_seconds)
 
 
 def wait_for_all(queries: Iterable[StreamingQuery]) -> None:

@@ -1,7 +1,5 @@
 """Live whale watching: an alert per burst of activity, and the trades that reach a wall."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -15,7 +13,7 @@ from tidebook.schemas import AMOUNT, NOTIONAL, Schema
 from tidebook.session import cached
 from tidebook.sources.journal import Load
 from tidebook.sources.table import Table
-from tidebook.streaming.merges import standing, supersede
+from tidebook.streaming.merges import revise
 from tidebook.streaming.runner import for_each_batch
 
 ALERTS = {
@@ -35,8 +33,8 @@ MATCHES = _WALL | _PRINT
 
 
 def alert_table(spark: SparkSession, path: str) -> Table:
-    """The table of ``stream_alerts``. Alerts that were merged into another are flagged as ``superseded``."""
-    return Table(spark, path, ALERTS | {"superseded": "boolean", "last_date": "date"}, ("last_date",))
+    """The table of ``stream_alerts``. Alerts that were merged into another are only in its ``change_table``."""
+    return Table(spark, path, ALERTS | {"last_date": "date"}, ("last_date",))
 
 
 def match_table(spark: SparkSession, path: str) -> Table:
@@ -48,20 +46,19 @@ def stream_alerts(silver: DataFrame, table: Table, every_seconds: int | None = N
     """Maintain one alert per burst. A late whale extends a burst, or joins two into one.
 
     Alerts are stored by the day on which they end, so that a batch need not read those that were over
-    before its earliest whale.
+    before its earliest whale. It rewrites only the days on which an alert changes.
     """
 
-    def revised(bursts: DataFrame, since: date) -> DataFrame:
-        stored = table.read().where(F.col("last_date") >= since)
-        alerts = join_bursts(standing(stored).select(*ALERTS).unionByName(bursts))
-        keys = ("symbol", "side", "first_seen", "last_date")
-        return supersede(stored, alerts.withColumn("last_date", utc_date("last_seen")), keys)
-
     def store(load: Load, batch: DataFrame) -> None:
+        table.recover()
         with cached(short_bursts(batch)) as bursts:
-            since = bursts.agg(utc_date(shifted(F.min("first_seen"), -BURST_GAP_SECONDS))).first()[0]
-            if since is not None:
-                table.rewrite(load, lambda: revised(bursts, since))
+            reach = bursts.groupBy("symbol", "side").agg(
+                shifted(F.min("first_seen"), -BURST_GAP_SECONDS).alias("since")
+            )
+            recent = table.read().where(F.col("last_date") >= F.lit(reach.agg(utc_date(F.min("since"))).first()[0]))
+            stored = recent.join(reach, ["symbol", "side"]).where("last_seen >= since")
+            alerts = join_bursts(stored.select(*ALERTS).unionByName(bursts))
+            revise(table, load, stored, alerts.withColumn("last_date", utc_date("last_seen")))
 
     return for_each_batch(silver, table, store, every_seconds)
 
