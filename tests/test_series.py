@@ -1,16 +1,20 @@
 """The block-wise series computations give what a plain walk along each whole series gives."""
 
 import random
+from decimal import Decimal
 from itertools import accumulate, pairwise
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import at, bag, frame, in_order
-from tidebook.functions.clock import shifted
-from tidebook.operators import series
+from tidebook.functions.clock import DAY, shifted
+from tidebook.operators import machines, series
 from tidebook.operators.machines import StateMachine, firings
+from tidebook.operators.returns import price_swings
 from tidebook.operators.smoothing import with_moving_averages
+from tidebook.operators.trends import intent_change_points
+from tidebook.schemas import AMOUNT, NOTIONAL
 
 
 @pytest.fixture(scope="module")
@@ -98,8 +102,9 @@ def test_extremes_ahead(points, walks, include_start):
 
 
 def test_moving_averages(points, walks):
-    averaged = with_moving_averages(points, ["key"], "time", "value", {"fast": 12, "slow": 26})
-    for name, span in (("fast", 12), ("slow", 26)):
+    spans = {f"over_{span}": span for span in (1, 2, 12, 20, 26, 200, 5_000)}
+    averaged = with_moving_averages(points, ["key"], "time", "value", spans)
+    for name, span in spans.items():
         expected = {}
         for key, walk in walks.items():
             average = walk[0][1]
@@ -109,10 +114,50 @@ def test_moving_averages(points, walks):
         assert by_point(averaged, name) == pytest.approx(expected, rel=1e-11)
 
 
-@pytest.mark.parametrize("spans", [{"only": 1}, {"fast": 2, "slow": 500}])
-def test_spans_that_would_lose_precision_are_refused(points, spans):
-    with pytest.raises(ValueError, match="[Ss]pans"):
-        with_moving_averages(points, ["key"], "time", "value", spans)
+def test_a_span_below_one_is_refused(points):
+    with pytest.raises(ValueError, match="Spans"):
+        with_moving_averages(points, ["key"], "time", "value", {"none": 0})
+
+
+@pytest.fixture
+def corrections(monkeypatch) -> list:
+    """Grows by one whenever a state machine has to run blocks again."""
+    made, store = [], machines.materialize_as_table
+    monkeypatch.setattr(machines, "materialize_as_table", lambda rows: made.append(rows) or store(rows))
+    return made
+
+
+@pytest.mark.parametrize("weeks", [4, 200])
+def test_swings_of_a_flat_price_take_one_correction_however_long_it_lasts(spark, corrections, weeks):
+    chance = random.Random(5)
+    creeping = [Decimal(990_000 - step + chance.randrange(9)) for step in range(7 * weeks)]
+    closes = [Decimal(1_000_000), *creeping, *reversed(creeping), Decimal(1_100_000)]
+    expected, sign, extreme = [], 1, 0
+    for step, close in enumerate(closes):
+        if sign * (close - closes[extreme]) > 0:
+            extreme = step
+        elif abs(close - closes[extreme]) >= closes[extreme] * Decimal("0.002"):
+            expected.append((at(extreme * DAY / 2), at(step * DAY / 2)))
+            sign, extreme = -sign, step
+    rows = [("flat", at(step * DAY / 2), close) for step, close in enumerate(closes)]
+    swings = price_swings(frame(spark, {"symbol": "string", "window_start": "timestamp", "close": AMOUNT}, rows))
+    assert sorted(in_order(swings, "window_start", "confirmed_at")) == expected
+    assert (len(expected), len(corrections)) == (2, 1)
+
+
+@pytest.mark.parametrize("weeks", [4, 200])
+def test_a_sum_that_lingers_takes_one_correction_however_long_it_lasts(spark, corrections, weeks):
+    percents = [80, *[56, 54] * (7 * weeks), 61, 61]
+    rows = [("flat", at(step * DAY / 2), Decimal(buy), Decimal(100 - buy)) for step, buy in enumerate(percents)]
+    schema = {
+        "symbol": "string",
+        "window_start": "timestamp",
+        "total_buy_notional": NOTIONAL,
+        "total_sell_notional": NOTIONAL,
+    }
+    alarms = intent_change_points(frame(spark, schema, rows))
+    assert in_order(alarms, "window_start", "score", "windows_since_reset") == [(rows[-2][1], 31, len(rows) - 1)]
+    assert len(corrections) == 1
 
 
 def test_a_machine_that_never_forgets_is_corrected_through_every_block(points, walks):

@@ -94,8 +94,18 @@ def price_swings(closes: DataFrame, reversal: Decimal = Decimal("0.002")) -> Dat
             .otherwise(state)
         )
 
+    def extremes(points: Column) -> Column:
+        closes = points["close"]
+        places = (F.array_position(closes, pick(closes)).cast("int") for pick in (F.array_min, F.array_max))
+        return F.sort_array(F.array(*(F.element_at(points, place) for place in places)))
+
+    def leap(state: Column, outline: Column) -> Column:
+        # In a block that is too flat for a swing of its own, only the lowest and the highest close can leave a mark.
+        flat = F.array_max(outline["close"]) < F.array_min(outline["close"]) * F.lit(1 + reversal)
+        return F.when(flat, F.aggregate(outline, state, advance))
+
     initial = candidate(F.lit(True), F.lit(None).cast(f"struct<window_start: timestamp, close: {AMOUNT}>"))
-    machine = StateMachine(initial, advance, confirms)
+    machine = StateMachine(initial, advance, confirms, extremes, leap)
     return firings(closes.select(*WINDOW_KEYS, "close"), ["symbol"], "window_start", machine).select(
         "symbol",
         "state.extreme.window_start",

@@ -1,19 +1,17 @@
-"""Exponential moving averages, computed with window sums instead of a walk along each series."""
+"""Exponential moving averages over whole series, computed a day at a time and in parallel."""
 
-import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidebook.functions.amounts import ratio, unrounded_notional
+from tidebook.functions.clock import DAY, period_start
 from tidebook.operators.kpis import window_of
-from tidebook.operators.series import with_earlier, with_position
+from tidebook.operators.machines import handed_over, states_before
+from tidebook.operators.series import with_earlier
 from tidebook.operators.snapshots import timed
-
-# Prices span 20 powers of ten and a double has 17 digits, so a smaller weight cannot change a result.
-_NO_WEIGHT = 1e-37
-_LARGEST_FACTOR = 1e280
+from tidebook.session import materialize
 
 
 def with_moving_averages(
@@ -21,31 +19,43 @@ def with_moving_averages(
 ) -> DataFrame:
     """Add an average for each of ``spans``, which starts at the first value and moves by ``2 / (span + 1)``.
 
-    An average is a sum of all values so far with geometrically falling weights. The series is cut into
-    blocks so long that anything before the previous block has lost all weight, and each block sums over
-    itself and that one.
+    ``rows`` has a row per key and window. All that a day does to an average is to shrink it by a known factor and to
+    add what the day would have made of 0. From those two numbers each day learns where it starts.
     """
-    if min(spans.values()) < 2:
-        raise ValueError(f"Spans must be at least 2: {dict(spans)}")
-    decays = {name: 1 - 2 / (span + 1) for name, span in spans.items()}
-    length = math.ceil(math.log(_NO_WEIGHT, max(decays.values())))
-    if -length * math.log(min(decays.values())) > math.log(_LARGEST_FACTOR):
-        raise ValueError(f"These spans are too far apart to share one pass: {dict(spans)}")
+    if min(spans.values()) < 1:
+        raise ValueError(f"Spans must be at least 1: {dict(spans)}")
+    shares = {name: 2 / (span + 1) for name, span in spans.items()}
+
+    def each(average: Callable[[str], Column]) -> Column:
+        return F.struct(*(average(name).cast("double").alias(name) for name in shares))
 
-    own_block = F.floor(F.col("position") / length)
-    offset = F.col("position") - F.col("_block") * length
-    so_far = Window.partitionBy(*keys, "_block").orderBy("position")
+    def advance(state: Column, point: Column) -> Column:
+        return each(lambda name: F.coalesce(state[name] + (point[value] - state[name]) * shares[name], point[value]))
 
-    def average(decay: float) -> Column:
-        share = F.when(F.col("position") == 0, 1.0).otherwise(1 - decay)
-        return F.sum(share * F.col(value) * F.pow(decay, -offset)).over(so_far) * F.pow(decay, offset)
+    def leap(state: Column, day: Column) -> Column:
+        def after(name: str) -> Column:
+            carried = state[name] * F.pow(1 - shares[name], day["length"]) + day["from_zero"][name]
+            return F.coalesce(carried, day["as_first"][name])
 
+        return each(after)
+
+    unset, zero = each(lambda _: F.lit(None)), each(lambda _: F.lit(0))
+    point = F.struct(time, *(name for name in rows.columns if name not in (*keys, time)))
+    # As a struct, a null key is joined like any other.
+    days = materialize(
+        rows.groupBy(F.struct(*keys).alias("series"), period_start(time, DAY).alias("block")).agg(
+            F.sort_array(F.collect_list(point)).alias("points")
+        )
+    )
+    effects = {"from_zero": F.aggregate("points", zero, advance), "as_first": F.aggregate("points", unset, advance)}
+    summaries = days.withColumns({"length": F.size("points"), **effects}).drop("points")
+    entries = handed_over(summaries, ["series"], unset, leap)
+    met = F.arrays_zip(states_before("points", F.col("entry"), advance), "points")
     return (
-        with_position(rows, keys, time)
-        .withColumn("_block", F.explode(F.array(own_block, own_block + 1)))
-        .withColumns({name: average(decay) for name, decay in decays.items()})
-        .where(F.col("_block") == own_block)
-        .drop("_block", "position")
+        days.join(entries, ["series", "block"])
+        .select("series", F.inline(met).alias("state", "point"))
+        .select("series.*", "point.*", advance(F.col("state"), F.col("point")).alias("_averages"))
+        .select(*rows.columns, "_averages.*")
     )
 
 
