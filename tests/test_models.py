@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 
 from tests.builders import amount, at, bag, frame, in_order, level, silver, tick, ticks
 from tests.comparison import run_sql
-from tidebook.models import anomalies, bands, breakout, direction, fake_walls, linear, regimes, volatility
+from tidebook.models import anomalies, bands, breakout, direction, linear, regimes, volatility
+from tidebook.models.fake_walls import fake_wall_scores, train_fake_walls, wall_marks
 from tidebook.models.shapes import SHAPE
 from tidebook.operators.markets import replace_bands, with_settings
 from tidebook.operators.returns import window_closes
@@ -164,7 +165,7 @@ def test_a_wall_pulled_as_the_price_nears_scores_above_one_that_stands_or_is_tra
         *market("standing", [100] * 20, 20, orders=40),
         *market("traded", [100, 95, 91], 2, orders=1),
     ]
-    scores = fake_walls.fake_wall_scores(silver(spark, rows), ticks(spark, [tick(45, 90, "traded")]))
+    scores = fake_wall_scores(wall_marks(silver(spark, rows), ticks(spark, [tick(45, 90, "traded")])))
     ranked = in_order(scores.orderBy("fake_score"), "symbol", "ending", "fake_score", "credible_notional")
 
     assert [row[:2] for row in ranked] == [
@@ -173,7 +174,7 @@ def test_a_wall_pulled_as_the_price_nears_scores_above_one_that_stands_or_is_tra
         ("given up", "pulled"),
         ("spoofed", "pulled"),
     ]
-    assert ranked[0][2:] == (0, 450_000)
+    assert ranked[0][2:] == (0, 450_000) and ranked[1][3] == 450_000
     assert 0.9 < ranked[-1][2] <= 1
 
 
@@ -182,8 +183,28 @@ def test_neither_a_retried_write_nor_an_order_that_follows_the_price_counts_as_a
         return [level(second, "buy", 100, 700), level(second, "buy", wall_price, 5_000), level(second, "buy", 80, 1)]
 
     rows = snapshot(0, 90) * 2 + snapshot(30, 90) + snapshot(60, 91)
-    scores = fake_walls.fake_wall_scores(silver(spark, rows), ticks(spark, []))
+    scores = wall_marks(silver(spark, rows), ticks(spark, []))
     assert sorted(in_order(scores, "price", "snapshots", "peak_notional", "ending")) == [
         (90, 2, 450_000, "moved"),
         (91, 1, 455_000, "unseen"),
     ]
+
+
+def test_planted_spoofs_stand_out_among_many_short_cancellations(spark):
+    rows = []
+    for step in range(200):
+        # After every 20th snapshot the price runs at the wall that it showed. Every wall is gone by the next one.
+        best_bid = 905 if step % 20 == 1 else 1_000
+        rows += [level(30 * step, "buy", price, 1) for price in (best_bid, 800)]
+        rows += [level(30 * step, "buy", 900, 500 + step)] * (step % 2 == 0)
+    scores = fake_wall_scores(wall_marks(silver(spark, rows), ticks(spark, [])))
+    assert bag(scores, "ending") == {("pulled",): 100}
+    assert sorted(in_order(scores.where("fake_score > 0.8"), "first_seen")) == [(at(600 * n),) for n in range(10)]
+    assert scores.where("fake_score < 0.1").count() == 90
+
+
+def test_the_fake_wall_model_agrees_with_later_reviews(spark, data_root, folder):
+    inputs = Inputs(spark, str(data_root / "sf0.01"))
+    train_fake_walls(wall_marks(inputs.silver(), inputs.ticks()), inputs.table("wall_reviews"), TRAINING_END, folder)
+    [(model, rules)] = in_order(linear.quality_table(spark, folder).read(), "model", "baseline")
+    assert model > 0.75 and rules > 0.75

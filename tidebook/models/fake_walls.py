@@ -1,14 +1,17 @@
-"""Score whale walls by the marks of spoofing: shown, never traded at, and withdrawn as the price came near.
+"""Score whale walls by the marks of spoofing: shown near the touch, and taken back or moved as the price came near.
 
-Nobody labels a wall as fake, so the score weighs evidence by fixed rules. It ranks walls and is no
-calibrated probability. It looks at how a wall ended and is therefore known only in hindsight.
+Most walls end by being cancelled, so a withdrawal alone says little. The marks are weighed by fixed rules, or by a
+model fitted to the verdicts of surveillance staff. They look at how a wall ended and are known only in hindsight.
 """
 
-from pyspark.sql import Column, DataFrame
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidebook.functions.amounts import SIDES, best_first, by_side, on_side, ratio, unrounded_notional
-from tidebook.functions.clock import MICROS, micros_between
+from tidebook.functions.amounts import BASIS_POINTS, SIDES, best_first, by_side, on_side, ratio, unrounded_notional
+from tidebook.functions.clock import HOUR, MICROS, micros_between, period_start, periods_touched, utc_date
+from tidebook.models.linear import TRAIN, fit_logistic, probability, report_area_under_roc, split_by_time
 from tidebook.operators.kpis import is_whale
 from tidebook.operators.snapshots import LEVEL, SNAPSHOT, price_ranges, timed
 from tidebook.operators.trades import traded_range_after
@@ -16,81 +19,141 @@ from tidebook.operators.walls import WALL, wall_fates, wall_runs
 from tidebook.session import materialize
 from tidebook.settings import WHALE_NOTIONAL, WINDOW_SECONDS
 
-# A withdrawal alone gives the base score. Each mark, from 0 to 1, adds its weight; all together give 1.
-_BASE_SCORE = 0.3
-_MARK_WEIGHTS = {"brevity": 0.2, "approach": 0.2, "prominence": 0.2, "concentration": 0.1}
-# How much of a withdrawal these endings are. For the others it is the share of the wall that went away.
-_WITHDRAWAL = {"traded": 0.0, "moved": 0.25, "unseen": 0.25}
-# A wall that stood its ground against a trade has shown some willingness to be filled.
-_TESTED_FACTOR = 0.5
-# A wall that stood this long has half the brevity of one that was seen only once.
-_BRIEF_SECONDS = 60
-# Less than this share of the whale threshold at a wall's price is other people's orders, not its remainder.
-_REMAINDER_SHARE = 0.2
-
-
-def fake_wall_scores(
-    silver: DataFrame, ticks: DataFrame, threshold: int = WHALE_NOTIONAL, poll_seconds: int = WINDOW_SECONDS
+# Without reviews, the log-odds of a fake are this base plus each mark, from 0 to 1, times its weight.
+_BASE_ODDS = -4.0
+MARK_WEIGHTS = {
+    "fled": 5.0,
+    "reappeared": 2.0,
+    "recurrence": 2.0,
+    "unusual_withdrawal": 1.0,
+    "nearness": 1.0,
+    "prominence": 1.0,
+    "brevity": 0.5,
+}
+# A wall that stood this long has half the brevity, and one this many basis points from the touch half the nearness.
+_BRIEF_SECONDS, _NEAR_POINTS = 60, 20
+# The same size counts as the same order if it stands within this share of the old price, and this many seconds.
+_MOVE_SHARE, _RECURRENCE_SECONDS = 0.02, 600
+# With fewer reviewed walls of either kind to learn from, the rules are the better judge.
+_LEAST_EXAMPLES = 20
+
+
+def wall_marks(
+    silver: DataFrame,
+    ticks: DataFrame,
+    threshold: int = WHALE_NOTIONAL,
+    poll_seconds: int = WINDOW_SECONDS,
+    remainder_share: float = 0.2,
 ) -> DataFrame:
-    """One row per wall lifetime, with its ``ending``, the marks against it and a ``fake_score`` from 0 to 1.
+    """One row per wall lifetime, with its ``ending`` and the marks against it.
+
+    A wall was ``traded`` if the market went through it or a trade reached it within ``poll_seconds`` of its last
+    sighting. Otherwise it was ``moved``, if its size has ``reappeared`` at a new price nearby, or else it was
+    ``pulled``, it ``shrunk``, or its end is ``unseen``. Up to ``remainder_share`` of the threshold at its price is
+    taken for other people's orders; with 0, anything there is its remainder.
 
-    A wall was ``traded`` if the market went through it or a trade reached it within ``poll_seconds`` of its
-    last sighting, and ``moved`` if the same size stands at another price next. Otherwise it was ``pulled``,
-    it ``shrunk``, or its end is ``unseen``. The marks are a short life, a price that was closing in, a large
-    share of its side, and few orders. ``credible_notional`` is the peak notional discounted by the score, for
-    use in whale signals.
+    It ``fled`` as far as it was withdrawn and the price had closed in on it. A withdrawal is unusual as far as that
+    market's other walls of the day are not cancelled unprovoked. ``recurrence`` grows with each further placement.
     """
-    combine = {"opening": F.min, "closing": F.max, "tested": F.max, "orders": F.max, "prominence": F.max}
-    runs = wall_runs(_sightings(silver, ticks, threshold, poll_seconds), combine)
+    combine = {"opening": F.min, "closing": F.max, "size": F.max, "prominence": F.max}
+    runs = wall_runs(_sightings(silver, ticks, threshold, poll_seconds, remainder_share), combine)
 
     outcome = F.col("closing.outcome")
     ending = (
-        F.when(F.col("closing.moved"), "moved")
-        .when(F.col("closing.reached") | (outcome == "broken"), "traded")
+        F.when(F.col("closing.reached") | (outcome == "broken"), "traded")
+        .when(F.col("closing.moved"), "moved")
         .when(outcome.isin("pulled", "shrunk"), outcome)
         .otherwise("unseen")
     )
-    assumed = (F.when(F.col("ending") == name, share) for name, share in _WITHDRAWAL.items())
-    closed_in = 1 - ratio("closing.distance", "opening.distance")
-    marks = {
+    went_away = F.col("closing.moved") | ending.isin("pulled", "shrunk")
+    same_order = Window.partitionBy("symbol", "side", "size", "day").orderBy(F.unix_seconds("first_seen"))
+    evidence = {
+        "ending": ending,
+        "withdrawn": F.when(went_away, 1 - F.col("closing.share_left")).otherwise(0.0),
+        "approach": F.least(F.greatest(1 - ratio("closing.distance", "opening.distance"), F.lit(0.0)), F.lit(1.0)),
+        "reappeared": F.col("closing.moved").cast("double"),
+        "recurrence": 1 - 1 / F.count("*").over(same_order.rangeBetween(-_RECURRENCE_SECONDS, _RECURRENCE_SECONDS)),
+        "nearness": 1 / (1 + F.col("opening.distance") * BASIS_POINTS / _NEAR_POINTS),
         "brevity": 1 / (1 + micros_between("first_seen", "last_seen") / (_BRIEF_SECONDS * MICROS)),
-        "approach": F.least(F.greatest(closed_in, F.lit(0.0)), F.lit(1.0)),
-        "concentration": F.when(F.col("orders") > 0, 1 / F.col("orders")).otherwise(0.0),
     }
-    suspicion = sum((F.col(mark) * weight for mark, weight in _MARK_WEIGHTS.items()), F.lit(_BASE_SCORE))
-    score = F.col("withdrawn") * suspicion * F.when(F.col("tested"), _TESTED_FACTOR).otherwise(1.0)
-    lifetime = ("first_seen", "last_seen", "snapshots", "peak_notional")
+    walls = materialize(runs.withColumn("day", utc_date("first_seen")).withColumns(evidence))
+    unprovoked = F.col("withdrawn") * (1 - F.col("approach"))
+    ordinary = walls.groupBy("symbol", "day").agg((F.sum(unprovoked) / (F.count("*") + 1)).alias("pull_rate"))
     return (
-        runs.withColumns({"ending": ending, **marks})
-        .withColumn("withdrawn", F.coalesce(*assumed, 1 - F.col("closing.share_left")))
-        .select(*WALL, *lifetime, "ending", "tested", "withdrawn", *_MARK_WEIGHTS)
-        .withColumn("fake_score", F.least(score, F.lit(1.0)))
-        .withColumn("credible_notional", F.col("peak_notional") * (1 - F.col("fake_score")))
+        walls.join(ordinary, ["symbol", "day"])
+        .withColumn("fled", F.col("withdrawn") * F.col("approach"))
+        .withColumn("unusual_withdrawal", F.col("withdrawn") * (1 - F.col("pull_rate")))
+        .select(*WALL, "first_seen", "last_seen", "snapshots", "peak_notional", "ending", *MARK_WEIGHTS)
     )
 
 
-def _sightings(silver: DataFrame, ticks: DataFrame, threshold: int, poll_seconds: int) -> DataFrame:
+def fake_wall_scores(marks: DataFrame, folder: str | None = None) -> DataFrame:
+    """Add a ``fake_score`` from 0 to 1, by the model stored in ``folder`` or else by the rules.
+
+    A wall that was traded and did not come back scores 0. ``credible_notional`` is the peak notional discounted by the
+    score, for use in whale signals. A wall whose end nobody saw is not discounted.
+    """
+    odds = sum((F.col(mark) * weight for mark, weight in MARK_WEIGHTS.items()), F.lit(_BASE_ODDS))
+    score = 1 / (1 + F.exp(-odds)) if folder is None else probability(marks.sparkSession, folder)
+    filled = F.expr("ending = 'traded' AND reappeared = 0")
+    scored = marks.withColumn("fake_score", F.when(filled, 0.0).otherwise(score))
+    return scored.withColumn("credible_notional", F.expr("peak_notional * (1 - IF(ending = 'unseen', 0, fake_score))"))
+
+
+def train_fake_walls(marks: DataFrame, reviews: DataFrame, training_end: datetime, folder: str) -> DataFrame:
+    """Fit and store the model, report its test quality beside that of the rules, and score every wall.
+
+    A wall's label is the verdict of most of its reviews. Where too few walls have one, the rules do the scoring.
+    """
+    marks = materialize(marks)
+    hours = marks.withColumn("hour", F.explode(periods_touched("first_seen", "last_seen", HOUR)))
+    balance = F.count_if(F.col("verdict") == "fake") - F.count_if(F.col("verdict") == "genuine")
+    examples = materialize(
+        hours.join(reviews.withColumn("hour", period_start("book_time", HOUR)), [*WALL, "hour"])
+        .where("book_time BETWEEN first_seen AND last_seen")
+        .groupBy(*marks.columns)
+        .agg(F.when(balance != 0, balance > 0).cast("int").alias("label"))
+        .where("label IS NOT NULL")
+        .withColumn("split", split_by_time("first_seen", training_end))
+    )
+    kinds = examples.where(F.col("split") == TRAIN).groupBy("label").count()
+    if kinds.where(F.col("count") >= _LEAST_EXAMPLES).count() < 2:
+        return fake_wall_scores(marks)
+    fit_logistic(examples, list(MARK_WEIGHTS), folder)
+    by_rules = fake_wall_scores(examples).withColumnRenamed("fake_score", "rule_score")
+    report_area_under_roc(fake_wall_scores(by_rules, folder), "fake_score", "rule_score", folder)
+    return fake_wall_scores(marks, folder)
+
+
+def _sightings(
+    silver: DataFrame, ticks: DataFrame, threshold: int, poll_seconds: int, remainder_share: float
+) -> DataFrame:
     """Each wall in each snapshot, with what a lifetime needs to know should it be the first or the last."""
 
     def distance(best_price: str) -> Column:
         return ratio(best_first() - best_first(best_price), best_price).alias("distance")
 
-    levels = materialize(_large_levels(silver, round(threshold * _REMAINDER_SHARE)))
+    def is_nearby(price: Column) -> Column:
+        return F.abs(ratio(price, "price") - 1) <= _MOVE_SHARE
+
+    levels = materialize(_large_levels(silver, round(threshold * remainder_share)))
     side_totals = [F.sum(on_side(side, unrounded_notional())).alias(f"{side}_total") for side in SIDES]
-    sizes_next = levels.selectExpr("book_time AS next_time", "symbol", "side", "size", "true AS moved").distinct()
+    order = ["symbol", "side", "size"]
+    sizes = levels.groupBy(*order, "book_time").agg(F.collect_list("price").alias("prices"))
+    newly_held = F.array_except("next_prices", "prices")
     closing = F.struct(
         "book_time",
         "outcome",
-        "moved",
-        F.col("tested").alias("reached"),
+        F.exists(newly_held, is_nearby).eqNullSafe(True).alias("moved"),
+        (best_first(by_side("traded_low", "traded_high")) >= best_first()).eqNullSafe(True).alias("reached"),
         F.coalesce(ratio("next_notional", "notional"), F.lit(0.0)).alias("share_left"),
         distance("next_best_price"),
     )
     return (
         wall_fates(levels, price_ranges(silver, side_totals), threshold)
         .join(traded_range_after(levels, ticks, poll_seconds), list(SNAPSHOT), "left")
-        .join(sizes_next, ["next_time", "symbol", "side", "size"], "left")
-        .withColumn("tested", (best_first(by_side("traded_low", "traded_high")) >= best_first()).eqNullSafe(True))
+        .join(sizes, [*order, "book_time"])
+        .join(sizes.toDF(*order, "next_time", "next_prices"), [*order, "next_time"], "left")
         .withColumns(
             {
                 "opening": F.struct("book_time", distance("best_price")),
@@ -110,7 +173,6 @@ def _large_levels(silver: DataFrame, least_notional: int) -> DataFrame:
         .agg(
             F.max("size").alias("size"),
             F.max("notional_value").alias("notional"),
-            F.max("total_orders").alias("orders"),
             F.sum(unrounded_notional()).alias("level_total"),
         )
     )

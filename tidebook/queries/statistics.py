@@ -78,7 +78,8 @@ def learned_price_bands(spark: SparkSession, data_dir: str, training_end: dateti
     return bands.learn_bands(Inputs(spark, data_dir).silver(), training_end, table)
 
 
-def fake_wall_detection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each whale wall, scored by how much it looks placed to mislead and then withdrawn."""
-    inputs = Inputs(spark, data_dir)
-    return fake_walls.fake_wall_scores(inputs.silver(), inputs.ticks())
+def fake_wall_detection(spark: SparkSession, data_dir: str, training_end: datetime = TRAINING_END) -> DataFrame:
+    """Each whale wall, scored by how likely it was placed to mislead, as learned from the reviews of earlier walls."""
+    inputs, folder = Inputs(spark, data_dir), scratch_folder(spark, "fake_wall_model")
+    marks = fake_walls.wall_marks(inputs.silver(), inputs.ticks())
+    return fake_walls.train_fake_walls(marks, inputs.table("wall_reviews"), training_end, folder)
