@@ -23,7 +23,7 @@ from tidebook.llm.prefixes import signatures
 from tidebook.llm.words import hash_strings, ngram_hashes, split_words, word_hashes
 from tidebook.session import materialize, materialize_as_table
 
-_POSTING_TYPES = {"shingle": np.int64, "fingerprint": np.int64, "size": np.int32, "holders": np.int32}
+_POSTING_TYPES = {"shingle": np.int64, "fingerprint": np.int64, "size": np.int32, "run": np.int32, "holders": np.int32}
 
 
 @dataclass(frozen=True)
@@ -68,7 +68,7 @@ def index_shingles(documents: DataFrame, settings: JaccardSettings) -> tuple[Dat
     total = summaries.agg(F.sum("shingles")).first()[0] or 0
     tasks = max(spark.sparkContext.defaultParallelism, math.ceil(total / settings.shingles_per_task))
 
-    packed = "task int, shingle binary, fingerprint binary, size binary"
+    packed = "task int, fingerprint binary, size binary, run binary, shingle binary"
     sets = (
         texts.select("text")
         .mapInArrow(lambda batches: _post(batches, hot, tasks, settings), packed)
@@ -141,7 +141,7 @@ def _post(
 
 def _count(batches: Iterator[pa.RecordBatch], hot: Broadcast, tasks: int) -> Iterator[pa.RecordBatch]:
     """Tell each set which of its shingles other sets hold, and how many do."""
-    postings = _unpack(batches, "shingle", "fingerprint", "size")
+    postings = _unpack(batches, "shingle")
     hot_shingles, hot_holders = hot.value
     ordered = np.sort(postings["shingle"])
     recurring = np.union1d(ordered[1:][ordered[1:] == ordered[:-1]], hot_shingles)
@@ -160,7 +160,7 @@ def _count(batches: Iterator[pa.RecordBatch], hot: Broadcast, tasks: int) -> Ite
 
 def _sign(batches: Iterator[pa.RecordBatch], settings: JaccardSettings) -> Iterator[pa.RecordBatch]:
     """Index the sets that share enough shingles to have a partner."""
-    postings = _unpack(batches, "shingle", "holders", "size", "fingerprint")
+    postings = _unpack(batches, "shingle", "holders")
     postings = _take(postings, np.lexsort(list(postings.values())))
     arities = np.searchsorted(settings.class_limits, postings["holders"]) + 1
     bounds, threshold = runs(postings["fingerprint"], postings["size"]), settings.threshold
@@ -185,23 +185,29 @@ def _take(columns: dict[str, np.ndarray], rows: np.ndarray) -> dict[str, np.ndar
     return {name: values[rows] for name, values in columns.items()}
 
 
-def _pack(columns: dict[str, np.ndarray], tasks: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """One row per destination, with the raw values of each column. Runs of equal values compress in the shuffle."""
+def _pack(postings: dict[str, np.ndarray], tasks: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """One row per destination. Postings come set by set, and a row names a set once for all those in its ``run``."""
     if not len(tasks):
         return
     order = np.argsort(tasks.astype(np.min_scalar_type(tasks.max())), kind="stable")
-    bounds = runs(tasks[order])
+    postings, tasks = _take(postings, order), tasks[order]
+    sets, cuts = runs(tasks, postings["fingerprint"], postings["size"]), runs(tasks)[:-1]
+    once = {name: postings.pop(name)[sets[:-1]] for name in ("fingerprint", "size")} | {"run": np.diff(sets)}
     packed = {
-        name: [part.tobytes() for part in np.split(values.astype(_POSTING_TYPES[name], copy=False), bounds[1:-1])]
-        for name, values in _take(columns, order).items()
+        name: [part.tobytes() for part in np.split(values.astype(_POSTING_TYPES[name], copy=False), starts[1:])]
+        for columns, starts in ((once, np.searchsorted(sets, cuts)), (postings, cuts))
+        for name, values in columns.items()
     }
-    yield pa.record_batch({"task": tasks[order[bounds[:-1]]].astype(np.int32), **packed})
+    yield pa.record_batch({"task": tasks[cuts].astype(np.int32), **packed})
 
 
 def _unpack(batches: Iterator[pa.RecordBatch], *names: str) -> dict[str, np.ndarray]:
-    buffers = {name: bytearray() for name in names}
+    """The columns ``names`` of all postings of a task, followed by ``size`` and ``fingerprint``."""
+    buffers = {name: bytearray() for name in (*names, "size", "fingerprint", "run")}
     for batch in batches:
         for name, buffer in buffers.items():
             for value in batch[name]:
                 buffer += value.as_buffer()
-    return {name: np.frombuffer(buffer, _POSTING_TYPES[name]) for name, buffer in buffers.items()}
+    postings = {name: np.frombuffer(buffer, _POSTING_TYPES[name]) for name, buffer in buffers.items()}
+    run = postings.pop("run")
+    return postings | {name: np.repeat(postings[name], run) for name in ("size", "fingerprint")}
