@@ -96,10 +96,10 @@ def _groups(documents: DataFrame, settings: JaccardSettings) -> tuple[DataFrame,
     first = F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "text_hash"))
     copies = members.where("size > 0").groupBy(*_SET).agg(first.alias("first"), F.count("*").alias("rows"))
     copies = materialize(copies.join(labels, _SET, "left").where("root IS NOT NULL OR rows > 1"))
-    linked = copies.where("root IS NOT NULL")
-    totals = linked.groupBy("root").agg(F.struct(F.min("first").alias("first"), F.sum("rows").alias("rows")).alias("value"))
-    unlinked = copies.where("root IS NULL").withColumn("value", F.struct("first", "rows"))
-    groups = linked.join(totals, "root").where("value.rows > 1").unionByName(unlinked)
+    linked = copies.where("root IS NOT NULL").groupBy(F.col("root").alias("key"))
+    totals = linked.agg(F.expr("struct(min(first) AS first, sum(rows) AS rows) AS value"), F.count("*").alias("rows"))
+    groups = look_up(copies, F.col("root"), totals, "value").withColumn("value", F.expr("nvl(value, struct(first, rows))"))
+    groups = groups.where("value.rows > 1")
     return members, groups.select(F.struct(*_SET).alias("key"), "value", "rows")
 
 
