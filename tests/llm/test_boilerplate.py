@@ -19,7 +19,9 @@ def test_recorded_documents_match_the_sql(spark, data_root):
 
 @pytest.mark.parametrize("broadcast_limit", [0, 1_000])
 def test_a_line_is_judged_against_its_own_site(spark, broadcast_limit):
-    large = [(n, f"https://LARGE.example/{n}", f"own {n}" + "\nhalf" * (n < 5) + "\n menu\r" * (n < 6)) for n in range(10)]
+    large = [
+        (n, f"https://LARGE.example/{n}", f"own {n}" + "\nhalf" * (n < 5) + "\n menu\r" * (n < 6)) for n in range(10)
+    ]
     small = [(10 + n, f"http://small.example:80/{n}", f"half\n\nown {n}\nhalf") for n in range(3)]
     tiny = [(20, "http://tiny.example/", "menu\nmenu\nmenu"), (21, "http://tiny.example/a", "menu")]
     pages = spark.createDataFrame(large + small + tiny, SCHEMA)
@@ -29,8 +31,16 @@ def test_a_line_is_judged_against_its_own_site(spark, broadcast_limit):
 
 def test_odd_pages(spark):
     long = "\n".join(f"line {n}" for n in range(30_000))
-    rows = [(1, None, "footer"), (1, None, "footer"), (None, "not a url", f"footer\n{long}"), (3, None, None), (4, None, "")]
-    pages = spark.createDataFrame(rows, SCHEMA).withColumns({name: F.lit("mine") for name in ("site", "rows", "n_lines")})
+    rows = [
+        (1, None, "footer"),
+        (1, None, "footer"),
+        (None, "not a url", f"footer\n{long}"),
+        (3, None, None),
+        (4, None, ""),
+    ]
+    pages = spark.createDataFrame(rows, SCHEMA).withColumns(
+        {name: F.lit("mine") for name in ("site", "rows", "n_lines")}
+    )
     cleaned = drop_boilerplate_lines(pages, host_of("url"), max_share=0.5, min_pages=3)
     assert [tuple(row) for row in cleaned.orderBy("doc_id").drop("url").collect()] == [
         (None, long, "mine", "mine", 30_001, 1),

@@ -27,7 +27,9 @@ def test_any_turns_survive_the_template(turns):
     formatted, mask = render(turns, ["assistant"])
     assert parse(formatted) == turns
     assert formatted.count("<turn>") == formatted.count("</turn>") == len(turns)
-    assert [unescape(formatted[start:end]) for start, end in mask] == [text for role, text in turns if role == "assistant"]
+    assert [unescape(formatted[start:end]) for start, end in mask] == [
+        text for role, text in turns if role == "assistant"
+    ]
 
 
 def test_text_outside_a_turn_is_refused():
@@ -77,7 +79,9 @@ def test_nulls_and_ties(spark):
 
 def test_a_long_conversation_comes_in_parts_with_one_digest(spark):
     turns = [("assistant" if n % 2 else "user", f"\\{n}</turn>") for n in range(1_000)]
-    parts = conversations(spark, [(7, min(n, 900), n, n, "message", *turn) for n, turn in enumerate(turns)], part_turns=50)
+    parts = conversations(
+        spark, [(7, min(n, 900), n, n, "message", *turn) for n, turn in enumerate(turns)], part_turns=50
+    )
     formatted = [row.formatted for row in parts.orderBy("turn", "message_id").collect()]
     assert [len(parse(part)) for part in formatted] == [50] * 20 and parse("".join(formatted)) == turns
     whole, learned = "".join(f"{role}\n{text}\n" for role, text in turns), "".join(text for _, text in turns[1::2])

@@ -20,7 +20,12 @@ def test_each_stage_takes_out_what_it_is_there_for(spark, tmp_path):
     clean = {n: " ".join(prose(n, 120)) for n in range(40)}
     texts = {n: text + "\nAll rights reserved" * (n < 20) for n, text in clean.items()}
     # The insult is made up for the test.
-    texts |= {50: "you stupid idiot", 51: "All rights reserved", 52: clean[0], 53: " ".join(mutated(prose(1, 120), 1, 1))}
+    texts |= {
+        50: "you stupid idiot",
+        51: "All rights reserved",
+        52: clean[0],
+        53: " ".join(mutated(prose(1, 120), 1, 1)),
+    }
     texts |= {54: f"{' '.join(prose(54, 200))} {ITEM}", 60: None, 61: "", 62: " ".join(prose(62, 50_000))}
     rows = [(n, text, None, None if n >= 60 else f"s{n % 2}") for n, text in texts.items()]
     docs = write_tables(spark, tmp_path, [*rows, rows[30], (None, "no id", None, "s0")])
@@ -31,7 +36,9 @@ def test_each_stage_takes_out_what_it_is_there_for(spark, tmp_path):
         assert docs.dtypes == columns
         gone.append(sorted(row.doc_id for row in before.select("doc_id").exceptAll(docs.select("doc_id")).collect()))
     assert gone == [[50], [51], [30, 52, 53], [54]]
-    assert all(row.text == clean[row.doc_id] and row.n_chars == len(row.text) for row in docs.where("doc_id < 40").collect())
+    assert all(
+        row.text == clean[row.doc_id] and row.n_chars == len(row.text) for row in docs.where("doc_id < 40").collect()
+    )
 
     mix = corpus_pipeline.mixed(spark, docs, str(tmp_path))
     assert dict(mix.groupBy("source").max("epoch").collect()) == {"s0": 3, "s1": 3, None: 1}

@@ -43,7 +43,9 @@ def test_block_max_wand_finds_what_scoring_everything_does(seed, block_size, thr
 
 def test_recorded_leaks_are_found_and_clean_documents_left(spark, data_root):
     folder = str(data_root / "sf0.01")
-    texts, items = by_id(read_table(spark, folder, "documents"), "text"), read_table(spark, folder, "benchmark").collect()
+    texts, items = by_id(
+        read_table(spark, folder, "documents"), "text"
+    ), read_table(spark, folder, "benchmark").collect()
     found = benchmark_leaks(spark, folder)
     leaks = {doc_id: [leak.item_id for leak in own] for doc_id, own in by_id(found, "leaks").items()}
     assert leaks == {doc_id: [item.item_id for item in items if item.text in text] for doc_id, text in texts.items()}
@@ -53,10 +55,22 @@ def test_recorded_leaks_are_found_and_clean_documents_left(spark, data_root):
 @pytest.mark.parametrize("shard_bytes", [700, 1 << 20])
 def test_leaks_are_found_anywhere_and_in_any_format(spark, shard_bytes):
     question, answer, long = prose(1, 24), prose(2, 8), prose(3, 300)
-    rows = [(1, " ".join(question), " ".join(answer))] * 2 + [(2, " ".join(long), None), (3, None, ""), (None, "?", "!")]
+    rows = [(1, " ".join(question), " ".join(answer))] * 2 + [
+        (2, " ".join(long), None),
+        (3, None, ""),
+        (None, "?", "!"),
+    ]
     texts = [prose(10 + n, n) + question + answer + prose(9, n % 7) for n in (0, 33, 63, 97, 127, 50_000)]
     texts += [",\n".join(question + answer).upper(), mutated(question + answer, 4, 2), prose(5, 50) + question]
-    texts += [prose(6, 333) + long, sorted(question + answer), prose(7, 50) + answer, question[:9], None, "", prose(8, 900)]
+    texts += [
+        prose(6, 333) + long,
+        sorted(question + answer),
+        prose(7, 50) + answer,
+        question[:9],
+        None,
+        "",
+        prose(8, 900),
+    ]
     table = documents(spark, texts).withColumn("leaks", F.lit("clash"))
     leaks = by_id(find_leaks(table, spark.createDataFrame(rows, ITEM), LeakSettings(shard_bytes=shard_bytes)), "leaks")
     assert [[leak.item_id for leak in leaks[n]] for n in range(len(texts))] == [[1]] * 9 + [[2]] + [[]] * 6
@@ -66,7 +80,9 @@ def test_leaks_are_found_anywhere_and_in_any_format(spark, shard_bytes):
 def test_dropping_keeps_clean_rows_whole(spark):
     leak = " ".join(prose(1, 20))
     items = spark.createDataFrame([(1, leak, "")], ITEM)
-    table = spark.createDataFrame([(1, leak, 0), (1, "clean", 1), (None, None, 2), (None, None, 2)], "doc_id long, text string, leaks int")
+    table = spark.createDataFrame(
+        [(1, leak, 0), (1, "clean", 1), (None, None, 2), (None, None, 2)], "doc_id long, text string, leaks int"
+    )
     assert drop_contaminated(table, items).collect() == table.collect()[1:]
     assert drop_contaminated(table, items.limit(0)).count() == 4
     assert drop_contaminated(table.limit(0), items).isEmpty()

@@ -51,7 +51,9 @@ def tangled_corpus():
     chain = prose(50, 400)
     texts += [chain[start : start + 100] for start in range(0, 300, 10)]
     passages = [prose(100 + n, 8 + 9 * n) for n in range(7)]
-    texts += [sum(pick.sample(passages, pick.randint(1, 4)), []) + prose(200 + n, pick.randint(0, 9)) for n in range(150)]
+    texts += [
+        sum(pick.sample(passages, pick.randint(1, 4)), []) + prose(200 + n, pick.randint(0, 9)) for n in range(150)
+    ]
     pick.shuffle(texts)
     return [" ".join(words) for words in texts]
 
@@ -74,7 +76,9 @@ def test_every_link_between_different_texts_is_found(spark):
     expected = links_by_brute_force({doc_id: found for found, doc_id in least.items()}, Fraction(3, 5))
     found = similar_texts(documents(spark, texts), JaccardSettings(3, 0.6, class_limits=(2, 6), hot_holders=8))
     assert {(a, b): index for a, b, index in found.links.collect()} == pytest.approx(expected)
-    assert by_id(found.members, "representative_id") == {n: least[frozenset(shingles(t, 3))] for n, t in enumerate(texts)}
+    assert by_id(found.members, "representative_id") == {
+        n: least[frozenset(shingles(t, 3))] for n, t in enumerate(texts)
+    }
 
 
 def test_odd_texts_and_the_exact_threshold(spark):
@@ -82,7 +86,9 @@ def test_odd_texts_and_the_exact_threshold(spark):
     texts = [None, None, "", " \t\r\n", "Two Words", "two\x0b\x0cwords ", "two words more", "É", "é", "a b", "a b"]
     texts += ["x " * 900, "x " * 7, " ".join(words), " ".join(words[:79]), " ".join(words[26:])]
     texts += [" ".join(long), " ".join(mutated(long, 3, 500))]
-    table = documents(spark, texts).withColumns({name: F.lit("clash") for name in ("size", "node", "text_hash", "group")})
+    table = documents(spark, texts).withColumns(
+        {name: F.lit("clash") for name in ("size", "node", "text_hash", "group")}
+    )
     groups = sorted(map(tuple, near_duplicate_groups(table).collect()))
     assert groups == groups_by_brute_force(dict(enumerate(texts)))
     assert [row[2] for row in groups] == [0, 1, 2, 3, 4, 4, 6, 7, 8, 9, 10, 11, 11, 13, 13, 15, 16, 16]
@@ -91,7 +97,14 @@ def test_odd_texts_and_the_exact_threshold(spark):
 def test_one_row_of_each_group_stays(spark):
     words = prose(1, 200)
     text, near = " ".join(words), " ".join(mutated(words, 2, 1))
-    rows = [(5, text, "a"), (5, text, "a"), (None, text, "b"), (9, near, "c"), (5, "other text", "d"), (None, "alone", "e")]
+    rows = [
+        (5, text, "a"),
+        (5, text, "a"),
+        (None, text, "b"),
+        (9, near, "c"),
+        (5, "other text", "d"),
+        (None, "alone", "e"),
+    ]
     rows += [(20, None, "f"), (21, "", "g"), (22, "", "h")]
     table = spark.createDataFrame(rows, "doc_id long, text string, key string")
     kept = drop_near_duplicates(table)

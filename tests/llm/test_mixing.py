@@ -39,7 +39,9 @@ def assert_balanced(plan):
 def test_recorded_documents_are_balanced(spark, data_root):
     folder = str(data_root / "sf0.01")
     plan, texts = source_mix(spark, folder).collect(), read_table(spark, folder, "documents").collect()
-    assert sorted(row[:2] for row in plan) == sorted((r.doc_id, len(re.findall(r"[^\x20\x09-\x0D]+", r.text))) for r in texts)
+    assert sorted(row[:2] for row in plan) == sorted(
+        (r.doc_id, len(re.findall(r"[^\x20\x09-\x0D]+", r.text))) for r in texts
+    )
     assert_balanced(plan)
 
 
@@ -48,7 +50,9 @@ def test_a_hot_source_is_split_and_the_draw_does_not_depend_on_partitions(spark)
     sources = ["hot"] * 1_500 + ["Z"] * 300 + ["é"] * 120 + ["😀"] * 4 + ["\uffff"] * 30 + [None] * 200
     table = spark.createDataFrame([(n, s, "w " * int(pick.lognormal(3, 1))) for n, s in enumerate(sources)], SCHEMA)
     one, two = (
-        sorted(plan_mix(table.repartition(n), cycling_weights(table, (1, 2, 3)), cell_units=64).collect()) for n in (1, 5)
+        sorted(
+            plan_mix(table.repartition(n), cycling_weights(table, (1, 2, 3)), cell_units=64).collect()
+        ) for n in (1, 5)
     )
     assert one == two and len(one) == len(sources)
     assert_balanced(one)
@@ -64,8 +68,17 @@ def test_flight_keeps_both_totals_and_every_chance():
 
 
 def test_odd_rows_are_mixed_as_planned(spark):
-    rows = [(1, "a", "x " * 300_000), (2, "b", None), (3, "b", ""), (None, None, "p q"), (None, None, "p q"), (4, "", "r\x0bs")]
-    table = spark.createDataFrame(rows, SCHEMA).withColumns({name: F.lit("mine") for name in ("size", "copies", "weight")})
+    rows = [
+        (1, "a", "x " * 300_000),
+        (2, "b", None),
+        (3, "b", ""),
+        (None, None, "p q"),
+        (None, None, "p q"),
+        (4, "", "r\x0bs"),
+    ]
+    table = spark.createDataFrame(rows, SCHEMA).withColumns(
+        {name: F.lit("mine") for name in ("size", "copies", "weight")}
+    )
     plan = plan_mix(table, cycling_weights(table, (1, 2, 3)))
     assert_balanced(plan.collect())
     mixed = apply_mix(table, plan)
@@ -75,7 +88,9 @@ def test_odd_rows_are_mixed_as_planned(spark):
 
 def test_sources_without_a_weight_give_nothing(spark):
     table = spark.createDataFrame([(n, "ab"[n % 2], "w w") for n in range(40)], SCHEMA)
-    plan = plan_mix(table, spark.createDataFrame([("a", 0.5), ("absent", 9.0)], "source string, weight double"), budget=0.25)
+    plan = plan_mix(
+        table, spark.createDataFrame([("a", 0.5), ("absent", 9.0)], "source string, weight double"), budget=0.25
+    )
     assert dict(plan.groupBy("source").sum("taken").collect()) == {"a": 20, "b": 0}
 
 

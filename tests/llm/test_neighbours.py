@@ -41,7 +41,9 @@ def test_copies_over_many_shards_tie_towards_the_smaller_id(spark):
     found = nearest_neighbours(table, table.where("vec_id < 30"), 5, GraphSettings(shard_vectors=100, block_queries=10))
     scores = vectors[:30] @ vectors.T - 1e9 * np.eye(30, 600)
     best = np.argsort(-scores, axis=1, kind="stable")[:, :5]
-    assert sorted(found.collect()) == [(q, n + 1, best[q, n], scores[q, best[q, n]]) for q in range(30) for n in range(5)]
+    assert sorted(found.collect()) == [
+        (q, n + 1, best[q, n], scores[q, best[q, n]]) for q in range(30) for n in range(5)
+    ]
 
 
 def test_odd_vectors_take_no_part(spark):

@@ -30,7 +30,9 @@ def encode(tokenizer_file):
 
 
 @settings(max_examples=1_500, deadline=None, database=None)
-@given(texts=st.lists(st.none() | st.text() | st.lists(st.sampled_from(FRAGMENTS), max_size=25).map("".join), max_size=4))
+@given(
+    texts=st.lists(st.none() | st.text() | st.lists(st.sampled_from(FRAGMENTS), max_size=25).map("".join), max_size=4)
+)
 def test_pieces_give_the_very_tokens_of_their_text(encode, texts):
     pieces, bounds = cut_pretokens(pa.array(["skipped", *texts], pa.string())[1:], [SPECIAL])
     tokens = [encode(piece.decode()) for piece in pieces.to_pylist()]

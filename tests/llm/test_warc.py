@@ -57,11 +57,18 @@ def test_a_record_can_be_read_from_its_offset_with_the_leading_dictionary(spark,
 def test_odd_pages_and_revisits(spark, tmp_path, min_revisit_bytes):
     # Made up to look like the end of one record and the start of another.
     forged, long = "é\r\n\r\nWARC/1.1\r\nContent-Length: 0\r\n\r\n\x00", "😀" * 1_500_000
-    rows = [(5, "http://a.example/é x\r\nPage-ID: 0", forged), (-2, None, forged), (None, "", forged), (9, "http://b/", long)]
+    rows = [
+        (5, "http://a.example/é x\r\nPage-ID: 0", forged),
+        (-2, None, forged),
+        (None, "", forged),
+        (9, "http://b/", long),
+    ]
     rows += [(3, "http://c/", None), (4, "http://d/", ""), (7, "http://e/", "same"), (7, "http://e/", "same")]
     pages = spark.createDataFrame(rows, SCHEMA).withColumns({name: F.lit("clash") for name in ("payload", "original")})
     write_warc(pages, str(tmp_path / "crawl"), min_revisit_bytes)
-    records = read_warc(spark, str(tmp_path / "crawl")).orderBy("page_id").drop("payload", "archive", "offset", "length")
+    records = read_warc(spark, str(tmp_path / "crawl")).orderBy("page_id").drop(
+        "payload", "archive", "offset", "length"
+    )
     assert records.collect() == [
         (None, "about:blank", "revisit", -2, *described(forged)),
         (-2, "about:blank", "response", None, *described(forged)),

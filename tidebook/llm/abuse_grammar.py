@@ -31,7 +31,8 @@ WORDS = {
 }
 # English insults with their weights. Those that have a harmless sense as well weigh less.
 INSULTS = {
-    **dict.fromkeys("idiot idiots moron morons imbecile cretin scum scumbag asshole bastard bitch dumbass".split(), 1.0),
+    **dict.fromkeys("idiot idiots moron morons imbecile cretin dumbass".split(), 1.0),
+    **dict.fromkeys("scum scumbag asshole bastard bitch".split(), 1.0),
     **dict.fromkeys("stupid dumb loser losers jerk pathetic worthless disgusting".split(), 0.8),
     **dict.fromkeys("trash garbage clown fool freak ugly useless".split(), 0.4),
 }

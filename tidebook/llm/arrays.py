@@ -55,3 +55,8 @@ def text_slices(texts: pa.Array) -> Iterator[slice]:
 def list_array(values: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.ListArray:
     """The rows as Arrow lists."""
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)
+
+
+def single_list(values: np.ndarray | pa.Array) -> pa.ListArray:
+    """One row that holds all the values."""
+    return list_array(values, np.array([0, len(values)]))

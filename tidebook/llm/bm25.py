@@ -58,12 +58,11 @@ def build_index(hashes: np.ndarray, bounds: np.ndarray, block_size: int = 32) ->
     )
 
 
-def search(
-    index: Index, hashes: np.ndarray, bounds: np.ndarray, threshold: float
-) -> list[tuple[int, int, float]]:
+def search(index: Index, hashes: np.ndarray, bounds: np.ndarray, threshold: float) -> list[tuple[int, int, float]]:
     """Every ``(query, item, score)`` that reaches a positive ``threshold``. A query's repeated terms count once."""
     known, term = find(index.terms, hashes)
-    query, term = np.divmod(np.unique((np.searchsorted(bounds, known, "right") - 1) * len(index.terms) + term), len(index.terms))
+    query = np.searchsorted(bounds, known, "right") - 1
+    query, term = np.divmod(np.unique(query * len(index.terms) + term), len(index.terms))
     target, found = np.zeros(len(term), np.int64), []
     while True:
         # One cursor per term of a query, at the first item from its target on, and in the order of those items.

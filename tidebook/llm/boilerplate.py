@@ -67,7 +67,8 @@ def _boilerplate_by_site(pages: DataFrame, max_share: float, min_pages: int) ->
     However many pages a site has, they are fewer than its mean number of lines to a page over ``max_share``.
     """
     hashes = F.array_except(F.transform(F.split("text", "\n"), _line_hash), F.array(_line_hash(F.lit(""))))
-    counts = pages.select("site", F.explode(hashes).alias("line")).groupBy("site", "line").agg(F.count("*").alias("pages"))
+    lines = pages.select("site", F.explode(hashes).alias("line"))
+    counts = lines.groupBy("site", "line").agg(F.count("*").alias("pages"))
     totals = pages.groupBy("site").agg(F.count("*").alias("rows"))
     totals = totals.select(F.col("site").alias("key"), F.col("rows").alias("value"), "rows")
     return (

@@ -65,7 +65,8 @@ def format_conversations(
         F.coalesce("text", F.lit("")).alias("text"),
         F.floor(F.col("turn") / part_turns).alias("part"),
     )
-    order = [*map(F.asc_nulls_last, ("conv_id", "turn", "message_id", "seq")), F.array_position(F.lit(list(KINDS)), F.col("kind"))]
+    kind_rank = F.array_position(F.lit(list(KINDS)), F.col("kind"))
+    order = [*map(F.asc_nulls_last, ("conv_id", "turn", "message_id", "seq")), kind_rank, "role", "text"]
 
     def parts(rows: Iterator[dict]) -> Iterator[tuple]:
         for (conv_id, _), stretch in groupby(rows, itemgetter("conv_id", "part")):
@@ -73,7 +74,7 @@ def format_conversations(
             for messages in batched(((place, turn) for place, turn in folded if turn), part_turns):
                 yield conv_id, *messages[0][0], *render((turn for _, turn in messages), loss_roles)
 
-    return map_rows(log.repartition("conv_id", "part").sortWithinPartitions(*order, "role", "text"), parts, _PART)
+    return map_rows(log.repartition("conv_id", "part").sortWithinPartitions(*order), parts, _PART)
 
 
 def conversation_digests(parts: DataFrame) -> DataFrame:

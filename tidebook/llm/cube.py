@@ -46,7 +46,9 @@ def _step(chances: np.ndarray, directions: np.ndarray, random: np.random.Generat
     speeds = np.abs(directions)
     ahead = np.where(directions > 0, 1 - chances, chances)
     forwards, backwards = (
-        np.divide(room, speeds, out=np.full_like(room, np.inf), where=speeds > 0).min(axis=1) for room in (ahead, 1 - ahead)
+        np.divide(
+            room, speeds, out=np.full_like(room, np.inf), where=speeds > 0
+        ).min(axis=1) for room in (ahead, 1 - ahead)
     )
     lengths = np.where(random.random(len(chances)) * (forwards + backwards) < backwards, forwards, -backwards)
     moved = chances + lengths[:, None] * directions

@@ -10,7 +10,7 @@ once. Without items, no document has a leak.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -95,19 +95,21 @@ def drop_contaminated(documents: DataFrame, items: DataFrame, settings: LeakSett
     return documents.where(F.size(leaks_in("text", items, settings)) == 0)
 
 
-def _finder(items: DataFrame, settings: LeakSettings):
+def _finder(items: DataFrame, settings: LeakSettings) -> Callable[[Column | str], Column]:
     """Index one shard of the items, and return the function that searches a column of texts for them."""
     table = items.toArrow().sort_by([(name, "ascending") for name in items.columns])
     alternating = np.arange(2 * len(table)).reshape(2, -1).T.ravel()
-    words = plain_words(pa.concat_arrays([table[part].combine_chunks() for part in ("question", "answer")]).take(alternating))
+    parts = pa.concat_arrays([table["question"].combine_chunks(), table["answer"].combine_chunks()])
+    words = plain_words(parts.take(alternating))
     hashes = word_hashes(words)
     index = build_index(*ngram_hashes(hashes, words.bounds[::2], settings.term_words))
-    shard = items.sparkSession.sparkContext.broadcast((tuple(index), table["item_id"].to_pylist(), hashes, words.bounds))
+    shard = items.sparkSession.sparkContext.broadcast(
+        (tuple(index), table["item_id"].to_pylist(), hashes, words.bounds)
+    )
 
     @F.arrow_udf(from_arrow_type(_LEAKS))
-    def leaks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            yield pa.array([found for rows in text_slices(texts) for found in _leaks(texts[rows], shard, settings)], _LEAKS)
+    def leaks(texts: pa.Array) -> pa.Array:
+        return pa.array([own for rows in text_slices(texts) for own in _leaks(texts[rows], shard, settings)], _LEAKS)
 
     return leaks
 

@@ -98,8 +98,8 @@ def _groups(documents: DataFrame, settings: JaccardSettings) -> tuple[DataFrame,
     copies = materialize(copies.join(labels, _SET, "left").where("root IS NOT NULL OR rows > 1"))
     linked = copies.where("root IS NOT NULL").groupBy(F.col("root").alias("key"))
     totals = linked.agg(F.expr("struct(min(first) AS first, sum(rows) AS rows) AS value"), F.count("*").alias("rows"))
-    groups = look_up(copies, F.col("root"), totals, "value").withColumn("value", F.expr("nvl(value, struct(first, rows))"))
-    groups = groups.where("value.rows > 1")
+    groups = look_up(copies, F.col("root"), totals, "value")
+    groups = groups.withColumn("value", F.coalesce("value", F.struct("first", "rows"))).where("value.rows > 1")
     return members, groups.select(F.struct(*_SET).alias("key"), "value", "rows")
 
 
@@ -113,7 +113,8 @@ def _may_link(threshold: Fraction) -> Column:
 
 
 def _postings(sets: DataFrame, *columns: str) -> DataFrame:
-    return sets.select("node", "size", *columns, F.inline(F.arrays_zip("signatures", "reaches")).alias("signature", "reach"))
+    entries = F.inline(F.arrays_zip("signatures", "reaches")).alias("signature", "reach")
+    return sets.select("node", "size", *columns, entries)
 
 
 def _pairs_with_leaders(sets: DataFrame, threshold: Fraction) -> DataFrame:
@@ -151,7 +152,9 @@ def _pairs_across_groups(sets: DataFrame, threshold: Fraction) -> DataFrame:
         )
     )
     mixed = postings.join(materialize(lists.where("groups > 1")), "signature").where(_may_link(threshold))
-    mixed = materialize(mixed.selectExpr("signature", "node", "root", "size", "reach", "tiles", "root = largest AS settled"))
+    mixed = materialize(
+        mixed.selectExpr("signature", "node", "root", "size", "reach", "tiles", "root = largest AS settled")
+    )
     seekers = mixed.where("NOT settled").selectExpr(
         "signature", "explode(sequence(0, tiles - 1)) AS tile", "node", "root", "size", "reach"
     )
@@ -164,8 +167,8 @@ def _pairs_across_groups(sets: DataFrame, threshold: Fraction) -> DataFrame:
         "reach AS other_reach",
         "settled",
     )
-    pairs = seekers.join(listed, ["signature", "tile"]).where("settled OR root < other_root").where(_may_link(threshold))
-    return pairs.select("node", "root", "other", "other_root").distinct()
+    pairs = seekers.join(listed, ["signature", "tile"]).where("settled OR root < other_root")
+    return pairs.where(_may_link(threshold)).select("node", "root", "other", "other_root").distinct()
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:

@@ -11,7 +11,7 @@ def sigmoid(odds: np.ndarray) -> np.ndarray:
 def fit_logistic(
     features: np.ndarray, outcomes: np.ndarray, prior: np.ndarray, counts: np.ndarray | float = 1.0, pull: float = 1.0
 ) -> np.ndarray:
-    """The weights that best give ``outcomes``, which may be fractions, drawn towards ``prior`` with strength ``pull``."""
+    """The weights that best give ``outcomes``, which may be fractions, under a ``pull`` towards ``prior``."""
 
     def loss(weights: np.ndarray) -> float:
         odds = features @ weights

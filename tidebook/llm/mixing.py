@@ -6,7 +6,8 @@ that the source's words and its number of documents both come out as expected.
 
 Documents have ``doc_id``, ``source`` and ``text``. A null text has size 0, and the null source is a source like any
 other. Rows that agree in id, source and size are drawn as one. Results depend on the rows and the seed only, not on
-how the rows are partitioned. An empty table gives an empty result.
+how the rows are partitioned. An empty table gives an empty result. Only the table of one row per source is ever
+lined up in one task.
 """
 
 from collections.abc import Sequence
@@ -47,11 +48,11 @@ def source_targets(sources: DataFrame, budget: float, max_epochs: int) -> DataFr
     # others get cannot exceed the true level, and the right choice meets it.
     filling = Window.orderBy(F.try_divide(most, weight).asc_nulls_first(), "source")
     before = filling.rowsBetween(Window.unboundedPreceding, -1)
-    onwards = filling.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    words = budget * F.sum("source_size").over(onwards) - F.coalesce(F.sum(most).over(before), F.lit(0.0))
-    weights = F.sum(weight).over(onwards) - F.coalesce(F.sum(weight).over(before), F.lit(0.0))
+    overall = filling.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    words = budget * F.sum("source_size").over(overall) - F.coalesce(F.sum(most).over(before), F.lit(0.0))
+    weights = F.sum(weight).over(overall) - F.coalesce(F.sum(weight).over(before), F.lit(0.0))
     levels = sources.withColumn("target", F.coalesce(F.try_divide(words, weights), F.lit(0.0)))
-    return levels.withColumn("target", F.least(most, weight * F.max("target").over(onwards)))
+    return levels.withColumn("target", F.least(most, weight * F.max("target").over(overall)))
 
 
 def plan_mix(
@@ -62,7 +63,7 @@ def plan_mix(
     seed: int = 0,
     cell_units: int = 20_000,
 ) -> DataFrame:
-    """For each row its ``doc_id``, ``size``, ``source_size``, ``target``, the words ``taken``, ``source`` and ``copies``.
+    """Each row's ``doc_id``, ``size``, ``source_size``, ``target``, words ``taken``, ``source`` and ``copies``.
 
     ``weights`` has a ``source`` and a ``weight``; see ``source_targets``. A source is dealt into cells of about
     ``cell_units``, which fly independently. The few units that they leave undecided are dealt again, until those of
@@ -80,7 +81,9 @@ def plan_mix(
         .where("rows > 0")
     )
     targets = materialize(source_targets(sources, budget, max_epochs))
-    by_source = targets.select(key_of("source").alias("key"), F.struct("source_size", "target", "rows").alias("value"), "rows")
+    by_source = targets.select(
+        key_of("source").alias("key"), F.struct("source_size", "target", "rows").alias("value"), "rows"
+    )
     epochs = F.coalesce(F.try_divide("of.target", "of.source_size"), F.lit(0.0))
     flying = look_up(units, key_of("source"), by_source, "of").select(
         *units.columns,
@@ -101,8 +104,10 @@ def plan_mix(
         plan = plan.unionByName(part)
 
     copies = F.col("copies") + F.col("chance").cast("long")
-    return plan.withColumn("repeats", F.explode(F.sequence(F.lit(1), "repeats"))).select(
-        "doc_id", "size", "source_size", "target", (copies * F.col("size")).alias("taken"), "source", copies.alias("copies")
+    return (
+        plan.withColumns({"copies": copies, "taken": copies * F.col("size")})
+        .withColumn("repeat", F.explode(F.sequence(F.lit(1), "repeats")))
+        .select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
     )
 
 

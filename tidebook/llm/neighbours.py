@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tidebook.llm import hnsw
-from tidebook.llm.arrays import bounds_of, list_array, ranges, rows_of, runs
+from tidebook.llm.arrays import bounds_of, ranges, rows_of, runs, single_list
 from tidebook.session import materialize_as_table
 
 _SHARD = (
@@ -62,7 +62,7 @@ def build_index(embeddings: DataFrame, settings: GraphSettings = GraphSettings()
             "vec_ids": owners[:, 1],
             "copies": np.bincount(owners[:, 0]),
         }
-        lists = {name: list_array(values, np.array([0, len(values)])) for name, values in arrays.items()}
+        lists = {name: single_list(values) for name, values in arrays.items()}
         return pa.table({"dimensions": [key[0]], "shard": [key[1]], "width": [neighbours.shape[1]], **lists})
 
     sharded = vectors.withColumn("shard", F.pmod(F.xxhash64("vec_id"), F.lit(shards)))
@@ -72,9 +72,10 @@ def build_index(embeddings: DataFrame, settings: GraphSettings = GraphSettings()
 def search_index(
     index: DataFrame, queries: DataFrame, k: int, settings: GraphSettings = GraphSettings(), exclude_self: bool = False
 ) -> DataFrame:
-    """The ``k`` nearest found for each query (``vec_id``, ``embedding``): ``query_id``, ``rank``, ``vec_id``, ``score``.
+    """The ``k`` nearest found for each of ``queries``, as ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
-    ``index`` is read twice, so pass a stored one. Scores are exact inner products in double precision.
+    Queries have a ``vec_id`` and an ``embedding``. ``index`` is read twice, so pass a stored one. Scores are exact
+    inner products in double precision.
     """
     blocks = max(1, math.ceil(queries.count() / settings.block_queries))
     last_shard = index.agg(F.max("shard")).first()[0] or 0
@@ -97,7 +98,8 @@ def nearest_neighbours(
     embeddings: DataFrame, queries: DataFrame, k: int, settings: GraphSettings = GraphSettings()
 ) -> DataFrame:
     """Index ``embeddings`` and search them for some of their own rows, none of which finds itself."""
-    return search_index(materialize_as_table(build_index(embeddings, settings)), queries, k, settings, exclude_self=True)
+    index = materialize_as_table(build_index(embeddings, settings))
+    return search_index(index, queries, k, settings, exclude_self=True)
 
 
 def _usable(embeddings: DataFrame) -> DataFrame:

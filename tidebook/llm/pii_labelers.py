@@ -16,9 +16,9 @@ BASE_PATTERNS = {
 # Common given names, and the titles that come before a name.
 GIVEN_NAMES = frozenset(
     """Ahmed Alice Ana Andrew Anna Barbara Carlos Carmen Charles Claire Daniel David Elena Elizabeth Emily Emma Fatima
-    Hans Helen Ivan James Jane Javier Jean Jennifer Jessica John José Joseph Juan Julia Karen Klaus Laura Linda Lisa Luis
-    Maria María Marie Mary Matthew Michael Mohammed Nicolas Olga Pablo Patricia Paul Peter Pierre Priya Richard Robert
-    Sarah Sophie Stefan Susan Thomas Ursula William Yuki""".split()
+    Hans Helen Ivan James Jane Javier Jean Jennifer Jessica John José Joseph Juan Julia Karen Klaus Laura Linda Lisa
+    Luis Maria María Marie Mary Matthew Michael Mohammed Nicolas Olga Pablo Patricia Paul Peter Pierre Priya Richard
+    Robert Sarah Sophie Stefan Susan Thomas Ursula William Yuki""".split()
 )
 TITLES = ("Mr", "Mrs", "Ms", "Dr", "Prof", "Herr", "Frau", "Mme", "Sr", "Sra")
 # Large mail providers, leading digits of card issuers, countries with IBANs, and how well-known access keys begin.
@@ -73,7 +73,9 @@ CUES = {
     "name": "name dear signed patient customer " + " ".join(TITLES).lower(),
 }
 PERSONAL_CUES = frozenset("i me my his her your personal private".split())
-IMPERSONAL_CUES = frozenset("isbn sku serial order invoice tracking part version build commit checksum sha id released".split())
+IMPERSONAL_CUES = frozenset(
+    "isbn sku serial order invoice tracking part version build commit checksum sha id released".split()
+)
 
 LABELERS = ("strict_pattern", "validity", "gazetteer", "kind_context", "personal_context")
 TRAITS = ("stands_alone", "has_separators", "varied", "mixes_letters_and_digits", "follows_a_sign")

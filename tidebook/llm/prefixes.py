@@ -26,7 +26,8 @@ def signatures(
     """
     least_overlap = math.ceil(threshold * size)
     # Larger sets use more groups, so that a group stays small. A pair meets under the grouping of its smaller set.
-    groupings = {_group_count(bits, threshold, classes) for bits in range(least_overlap.bit_length(), size.bit_length() + 1)}
+    partner_bits = range(least_overlap.bit_length(), size.bit_length() + 1)
+    groupings = {_group_count(bits, threshold, classes) for bits in partner_bits}
     found = [_combinations(tokens, arities, groups, least_overlap) for groups in groupings]
     keys, reaches = (np.concatenate(part) for part in zip(*found))
     order = np.lexsort((-reaches, keys))

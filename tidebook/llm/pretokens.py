@@ -53,7 +53,7 @@ def cut_pretokens(texts: pa.Array, special: Sequence[str]) -> tuple[pa.Array, np
 
 
 class LengthTable(NamedTuple):
-    """Open addressing from a piece's 64-bit hash to its token count, at nine bytes a slot. Count 0 marks a free slot."""
+    """Open addressing from a piece's 64-bit hash to its token count, in nine bytes a slot. A free one has 0."""
 
     hashes: np.ndarray
     lengths: np.ndarray

@@ -70,13 +70,15 @@ def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity, from a model that has not seen the labels of the held-out quarter."""
     score = toxicity_score("text", toxicity_model(spark, data_dir))
-    scored = read_table(spark, data_dir, "documents").select("doc_id", _held_out().alias("held_out"), score.alias("score"))
+    documents = read_table(spark, data_dir, "documents")
+    scored = documents.select("doc_id", _held_out().alias("held_out"), score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
 
 
 def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
     """The model learned from the labelled documents outside the held-out quarter."""
-    return fit_toxicity(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels").where(~_held_out()))
+    labels = read_table(spark, data_dir, "labels").where(~_held_out())
+    return fit_toxicity(read_table(spark, data_dir, "documents"), labels)
 
 
 def text_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,13 +13,13 @@ _ROW_BYTES = 256
 
 
 def map_rows(rows: DataFrame, function: Callable[[Iterator[dict]], Iterator[tuple]], schema: pa.Schema) -> DataFrame:
-    """Apply ``function`` to the rows of each partition, in their order. Its results leave in batches of bounded size."""
+    """Apply ``function`` to the rows of each partition, in order. Its results leave in batches of bounded size."""
 
     def as_batch(results: list[tuple]) -> pa.RecordBatch:
         return pa.record_batch(list(map(list, zip(*results))), schema=schema)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = (batch.slice(start, _ROWS_AT_ONCE) for batch in batches for start in range(0, len(batch), _ROWS_AT_ONCE))
+        pieces = (batch.slice(n, _ROWS_AT_ONCE) for batch in batches for n in range(0, len(batch), _ROWS_AT_ONCE))
         results, size = [], 0
         for result in function(row for piece in pieces for row in piece.to_pylist()):
             results.append(result)

@@ -18,7 +18,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidebook.llm.arrays import bounds_of, find, list_array, ranges, runs, text_slices
+from tidebook.llm.arrays import bounds_of, find, list_array, ranges, runs, single_list, text_slices
 from tidebook.llm.prefixes import signatures
 from tidebook.llm.words import hash_strings, ngram_hashes, split_words, word_hashes
 from tidebook.session import materialize, materialize_as_table
@@ -115,8 +115,8 @@ def _summarise(batches: Iterator[pa.RecordBatch], settings: JaccardSettings) ->
                 [part["doc_id"], part["text_hash"], fingerprints, sizes], ["doc_id", "text_hash", "fingerprint", "size"]
             )
             repeated = pa.StructArray.from_arrays([shingles, holders], ["shingle", "holders"]).filter(holders > 2)
-            lists = [list_array(values, np.array([0, len(values)])) for values in (members, repeated)]
-            yield pa.record_batch([*lists, [len(postings["shingle"])]], ["members", "repeated", "shingles"])
+            summary = [single_list(members), single_list(repeated), [len(postings["shingle"])]]
+            yield pa.record_batch(summary, ["members", "repeated", "shingles"])
 
 
 def _hot_shingles(repeated: DataFrame, settings: JaccardSettings) -> tuple[np.ndarray, np.ndarray]:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tidebook.llm.arrays import bounds_of, list_array, text_slices
+from tidebook.llm.arrays import bounds_of, single_list, text_slices
 from tidebook.llm.pretokens import LengthTable, cut_pretokens
 from tidebook.llm.words import hash_strings
 
@@ -47,9 +47,10 @@ def count_tokens(
 
     @F.arrow_udf("long")
     def n_tokens(texts: pa.Array) -> pa.Array:
-        if "counter" not in shared.value:
-            shared.value["counter"] = _Counter(shared.value["definition"], LengthTable(*shared.value["table"]), cache_size)
-        counts = [shared.value["counter"].count(*cut_pretokens(texts[rows], special)) for rows in text_slices(texts)]
+        kept = shared.value
+        if "counter" not in kept:
+            kept["counter"] = _Counter(kept["definition"], LengthTable(*kept["table"]), cache_size)
+        counts = [kept["counter"].count(*cut_pretokens(texts[rows], special)) for rows in text_slices(texts)]
         return pa.array(np.concatenate(counts))
 
     return documents.withColumn("n_tokens", n_tokens(F.col("text").cast("string")))
@@ -123,4 +124,4 @@ def _most_frequent(tallies: Iterable[tuple[pa.Array, pa.Array]], size: int) -> p
         sums = np.bincount(merged.indices.to_numpy(), np.append(counts, their_counts.filter(short).to_numpy()))
         kept = np.argsort(-sums)[:size]
         pieces, counts = merged.dictionary.take(kept), sums[kept].astype(np.int64)
-    return pa.record_batch([list_array(values, np.array([0, len(values)])) for values in (pieces, counts)], ["pieces", "counts"])
+    return pa.record_batch([single_list(pieces), single_list(counts)], ["pieces", "counts"])

@@ -170,4 +170,5 @@ def _choose(found: pa.Table) -> dict[str, float]:
 
 
 def _overlap(one: str, two: str) -> bool:
-    return one == two or any(stem.endswith(STEM) and other.startswith(stem[:-1]) for stem, other in ((one, two), (two, one)))
+    ways = ((one, two), (two, one))
+    return one == two or any(stem.endswith(STEM) and other.startswith(stem[:-1]) for stem, other in ways)

@@ -58,7 +58,7 @@ def write_warc(
     """
     spark = pages.sparkSession
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
-    pages = pages.select(F.col("page_id").cast("long"), "url", F.coalesce("html", F.lit("")).cast("binary").alias("payload"))
+    pages = pages.selectExpr("CAST(page_id AS BIGINT)", "url", "CAST(nvl(html, '') AS BINARY) AS payload")
     dictionary = spark.sparkContext.broadcast(_train_dictionary(pages, date, dictionary_bytes, sample_records, level))
 
     def frames(rows: Iterator[dict]) -> Iterator[tuple]:
@@ -75,7 +75,7 @@ def write_warc(
     writer = written.select(F.col("frame").cast("string")).write.option("maxRecordsPerFile", 0)
     writer.text(folder, compression="none", lineSep=warc_format.EMPTY_FRAME.decode("ascii"))
     made = Location(spark, folder)
-    side_by_side(Location.move_to, ((part, made / (part.name.removesuffix(".txt") + SUFFIX)) for part in made.children()))
+    side_by_side(Location.move_to, ((part, made / part.name.replace(".txt", SUFFIX)) for part in made.children()))
 
 
 def read_warc(spark: SparkSession, folder: str, payloads: bool = True) -> DataFrame:
@@ -91,7 +91,8 @@ def read_warc(spark: SparkSession, folder: str, payloads: bool = True) -> DataFr
             for offset, length, record in warc_format.archive_records(file["content"]):
                 fields, rest = warc_format.split_message(record)
                 if fields["warc-type"] in ("response", "revisit"):
-                    yield *_describe(fields, rest[: int(fields["content-length"])], payloads), file["path"], offset, length
+                    block = rest[: int(fields["content-length"])]
+                    yield *_describe(fields, block, payloads), file["path"], offset, length
 
     files = spark.read.format("binaryFile").option("pathGlobFilter", f"*{SUFFIX}").load(folder)
     return map_rows(files.select("path", "content"), records, _RECORD)
@@ -115,8 +116,8 @@ def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     """Add the ``original`` of each page that is a revisit. Only digests are shuffled to find them."""
     digest = F.unhex(F.sha2("payload", 256))
     first = F.min_by(F.struct("page_id", "url"), F.when(F.col("page_id").isNotNull(), F.struct("page_id", "url")))
-    eligible = pages.where(F.length("payload") >= min_revisit_bytes)
-    repeated = eligible.groupBy(digest.alias("key")).agg(first.alias("value"), F.count("*").alias("rows")).where("rows > 1")
+    by_digest = pages.where(F.length("payload") >= min_revisit_bytes).groupBy(digest.alias("key"))
+    repeated = by_digest.agg(first.alias("value"), F.count("*").alias("rows")).where("rows > 1")
     # An entry stands for some dozens of bytes, so a long URL counts as several.
     entries = 1 + F.coalesce(F.octet_length("value.url"), F.lit(0)) / 64
     found = look_up(pages, digest, repeated, "original", entries)

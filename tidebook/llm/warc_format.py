@@ -20,6 +20,7 @@ _FRAME_HEADER = "<II"
 EMPTY_FRAME = struct.pack(_FRAME_HEADER, _SKIPPABLE, 0)
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+_HTTP_HEADER = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
 _READ_AHEAD = 16_384
 
 
@@ -31,7 +32,7 @@ def payload_digest(payload: bytes) -> str:
 def page_record(page_id: int | None, url: str | None, payload: bytes, date: str, original: dict | None) -> bytes:
     """A response with the payload, or, given the ``page_id`` and ``url`` of an ``original``, a revisit without it."""
     digest = payload_digest(payload)
-    block = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
+    block = _HTTP_HEADER % len(payload)
     fields = {
         "WARC-Type": "revisit" if original else "response",
         "WARC-Record-ID": _record_id(page_id, url, digest, date),
