@@ -226,9 +226,8 @@ def test_a_candle_orders_trades_of_one_instant_by_their_number(ask):
 
 def test_missed_trades_are_counted_within_each_day(ask):
     numbers = ["1", "2", "02", "5", "5000000005", "n/a"]
-    ticks = [
-        tick(second, None, trade_id=number) for second, number in enumerate(numbers)
-    ] + [tick(DAY, 1, trade_id="3")]
+    ticks = [tick(second, None, trade_id=number) for second, number in enumerate(numbers)]
+    ticks += [tick(DAY, 1, trade_id="3")]
     assert ask("trade_capture_gaps", "trade_date ticks trades_seen trades_missed gaps longest_gap", ticks=ticks) == [
         (TODAY, 5, 4, 5_000_000_001, 2, 4_999_999_999),
         (TOMORROW, 1, 1, 0, 0, 0),

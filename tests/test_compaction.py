@@ -120,3 +120,17 @@ def test_gold_counts_compacted_silver_once_before_and_after_a_refresh(spark, tmp
     assert add_and_compact(2) == [(2,)]
     layers.refresh_gold(lake)
     assert add_and_compact(1) == [(3,)]
+
+
+def test_streams_forget_compacted_files_and_still_count_each_row_once(spark, lake):
+    stages = [[layers.bronze_book_step], [layers.silver_book_step], [layers.window_gold_step]]
+    for _ in range(2):
+        layers.run_steps(lake, stages)
+        lake.book_landing.append(book(spark, [level(0, "buy", 1, 1)]))
+        layers.compact_lake(lake)
+        assert files_per_folder(lake.bronze_book) == files_per_folder(lake.rule_counts) == [1]
+    layers.run_steps(lake, stages)
+
+    assert lake.bronze_book.progress.files(spark).count() == len(data_files(lake.book_landing.path)) == 5
+    assert bag(lake.bronze_book.read()) == bag(lake.book_landing.read())
+    assert bag(lake.gold().windows.read(), "symbol", "total_buy_notional") == {("BTC-USD", 8): 1, ("ETH-USD", None): 1}

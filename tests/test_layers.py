@@ -74,8 +74,9 @@ def test_a_restart_counts_a_failed_batch_once_and_lets_old_windows_be_revised(sp
     land(lake, level(YEAR, "buy", 50_000, 7))
     layers.run_steps(lake, TO_GOLD)
     land(lake, level(1, "buy", 50_000, 1))
-    with stopped_after(Table, "append_once"):
-        layers.run_steps(lake, TO_SILVER)
+    for stage in TO_SILVER:
+        with stopped_after(Table, "append_once"):
+            layers.run_steps(lake, [stage])
     with stopped_after(Table, "merge"):
         layers.run_steps(lake, [*TO_SILVER, [layers.window_gold_step]])
     layers.run_steps(Lake(spark, lake.root), TO_GOLD)

@@ -69,7 +69,7 @@ def test_bounded_windows_set_late_rows_aside_and_release_old_state(spark, books,
     totals = sorted(in_order(windows.read(), "window_start", "total_buy_notional"))
     assert totals == [(at(0), 2), (at(1_200), 1), (at(2 * DAY), 1)]
     assert bag(set_aside.read(), "book_time") == {(None,): 1, (at(DAY),): 1, (at(0),): 1}
-    assert spark.read.format("statestore").load(windows.checkpoint).count() == 1
+    assert spark.read.format("statestore").load(windows.progress.checkpoint.path).count() == 1
 
     # A timely row whose file is read only after its window was released.
     run((5, 5))

@@ -93,7 +93,7 @@ def _backfill(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Merge the small files of landing and silver."""
+    """Merge the small files of landing, bronze and silver."""
     layers.compact_lake(_lake(spark, options), options.target_bytes)
 
 

@@ -26,10 +26,10 @@ def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> None:
     table.recover()
     work = table.location / swaps.FOLDER / uuid.uuid4().hex
     try:
-        progress = readers.files_taken(table).count()
+        progress = readers.batches_planned(table)
         _plan(table, target_bytes).write.parquet((work / "plan").path)
         if _write_pieces(table, work, target_bytes):
-            if readers.files_taken(table).count() != progress:
+            if readers.batches_planned(table) != progress:
                 raise RuntimeError(f"A stream has gone on reading {table.path}. Stop it, and compact again.")
             swaps.swap_in(table.spark, table.location, work)
     finally:
@@ -43,24 +43,14 @@ def partition_files(table: Table) -> DataFrame:
 
 def _plan(table: Table, target_bytes: int) -> DataFrame:
     """The files to replace. A ``piece`` is named after its number and the streams that have read its rows."""
-    depth = len(table.partition_by)
-    taken = readers.files_taken(table).groupBy("key").agg(
-        F.collect_set("reader").alias("readers"), F.bool_and("committed").alias("committed")
-    )
-    inherited = F.regexp_extract_all("file", F.lit(readers.NAME_PATTERN), 0)
     alike = Window.partitionBy("folder", "readers")
     bytes_before = F.sum("length").over(alike.orderBy("file")) - F.col("length")
     # The pieces of one compaction may come out smaller than the target, but merging them again would gain nothing.
-    made_by = F.when(F.col("file").startswith(swaps.MERGED), F.regexp_replace("file", r"(ed|part)-\d+", ""))
+    made_by = F.when(F.col("file").contains(swaps.MERGED), F.regexp_replace("file", rf"({swaps.MERGED}|part-)\d+", ""))
     several = F.min("origin").over(alike) != F.max("origin").over(alike)
     return (
-        table.files()
-        .where(F.col("length") < target_bytes)
-        .join(taken, readers.file_key(table, "uri") == F.col("key"), "left")
-        .where("committed IS NOT FALSE")
-        .withColumn("folder", F.array_join(F.slice(F.split("path", "/"), -depth - 1, depth), "/"))
-        .withColumn("file", F.substring_index("path", "/", -1))
-        .withColumn("readers", F.sort_array(F.array_union(inherited, F.coalesce("readers", inherited))))
+        readers.files_with_readers(table)
+        .where((F.col("length") < target_bytes) & ~F.col("in_use"))
         .withColumn("origin", F.coalesce(made_by, "file"))
         .withColumn("fragmented", several)
         .where("fragmented")

@@ -19,7 +19,7 @@ from tidebook.operators.silver import enforce_types, silver_book, silver_ticks
 from tidebook.plans.compaction import TARGET_FILE_BYTES, compact
 from tidebook.plans.lake import Gold, Lake
 from tidebook.sources.journal import Load
-from tidebook.sources.readers import retire
+from tidebook.sources.readers import renew, retire
 from tidebook.sources.table import Table
 from tidebook.streaming.feeds import FEEDS, store_outcomes
 from tidebook.streaming.gold import merge_days, merge_windows
@@ -169,18 +169,22 @@ def rebuild_layers(lake: Lake) -> None:
 
 
 def compact_lake(lake: Lake, target_bytes: int = TARGET_FILE_BYTES) -> None:
-    """Merge the small files of landing, silver and the tables of rule counts and outcomes. Stop all steps first.
+    """Merge the small files of every table that is appended to, and let its streams forget them. Stop all steps first.
 
     The steps that have been started catch up beforehand, so that no partition stays divided into read and unread.
     """
     gold, started = lake.gold(), lake.layers()
-    readers = (lake.bronze_book, bronze_book_step), (lake.bronze_ticker, bronze_ticker_step)
-    readers += (gold.daily, daily_gold_step), (gold.windows, window_gold_step)
-    run_steps(lake, [[step for table, step in readers if table in started]])
-    layered = (lake.book_landing, lake.ticker_landing, lake.silver_book, lake.silver_ticker)
-    for table in (*layered, lake.rule_counts, *lake.outcomes.values()):
+    stages = (
+        [(lake.bronze_book, bronze_book_step), (lake.bronze_ticker, bronze_ticker_step)],
+        [(lake.silver_book, silver_book_step), (lake.silver_ticker, silver_ticker_step)],
+        [(gold.daily, daily_gold_step), (gold.windows, window_gold_step)],
+    )
+    run_steps(lake, [[step for table, step in stage if table.progress.folder.exists()] for stage in stages])
+    appended = [table for table in started if table not in (gold.daily, gold.windows)]
+    for table in (lake.book_landing, lake.ticker_landing, *appended, lake.rule_counts, *lake.outcomes.values()):
         if table.location.exists():
             compact(table, target_bytes)
+            renew(table)
 
 
 def layer_volumes(lake: Lake) -> DataFrame:

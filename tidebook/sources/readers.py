@@ -10,51 +10,83 @@ import uuid
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidebook.sources.files import Location
+from tidebook.sources.files import Location, side_by_side
+from tidebook.sources.progress import Progress
 from tidebook.sources.table import Table
 
 _ENROLLED, _NAME, _RETIRED = "_readers", "_reader", "_retired"
-NAME_PATTERN = "read[0-9a-f]{8}"
+_NAME_PATTERN = "read[0-9a-f]{8}"
 
 
 def follow(source: Table, target: Table, **options: str | int) -> DataFrame:
     """The rows of ``source`` as they appear, for the stream that writes ``target`` and has no other input."""
-    checkpoint = Location(target.spark, target.checkpoint)
-    if (checkpoint / _RETIRED).exists():
+    progress = target.progress.folder
+    if (progress / _RETIRED).exists():
         raise ValueError(f"{target.path} has been replaced by a rebuilt table and takes no more rows.")
-    if not (name := (checkpoint / _NAME).read_text()):
+    if not (name := (progress / _NAME).read_text()):
         name = f"read{uuid.uuid4().hex[:8]}"
-        (source.location / _ENROLLED / name).write_text(checkpoint.path)
-        (checkpoint / _NAME).write_text(name)
+        (source.location / _ENROLLED / name).write_text(progress.path)
+        (progress / _NAME).write_text(name)
     return source.read_stream(**options).where(~F.col("_metadata.file_name").contains(name))
 
 
 def retire(target: Table) -> None:
     """End the stream that writes ``target`` for good, so that compactions need no longer mind it."""
-    (Location(target.spark, target.checkpoint) / _RETIRED).touch()
+    (target.progress.folder / _RETIRED).touch()
 
 
-def file_key(table: Table, uri: Column | str) -> Column:
-    """What identifies a file within the table, however the scheme of its URI is spelt."""
-    return F.substring_index(uri, "/", -len(table.partition_by) - 1)
+def files_with_readers(source: Table) -> DataFrame:
+    """``Table.files`` with each one's ``folder`` and ``file`` name, and the sorted ``readers`` that have its rows.
 
+    ``unnamed`` are those of them that its name leaves out. It is ``in_use`` if its batch has yet to be completed.
+    """
+    depth = len(source.partition_by)
+
+    def key(uri: str) -> Column:
+        return F.substring_index(uri, "/", -depth - 1).alias("key")
 
-def files_taken(source: Table) -> DataFrame:
-    """Each ``key`` of a file that a ``reader`` has put into a batch, and whether that batch is ``committed``."""
     taken = source.spark.sql("SELECT '' AS key, '' AS reader, true AS committed WHERE false")
+    for name, progress in _readers(source).items():
+        taken = taken.union(progress.files(source.spark).select(key("path"), F.lit(name), "committed"))
+    by_file = taken.groupBy("key").agg(F.collect_set("reader").alias("takers"), F.bool_and("committed").alias("done"))
+    named = F.regexp_extract_all("file", F.lit(_NAME_PATTERN), 0)
+    return (
+        source.files()
+        .select("*", key("uri"))
+        .join(by_file, "key", "left")
+        .withColumn("folder", F.array_join(F.slice(F.split("path", "/"), -depth - 1, depth), "/"))
+        .withColumn("file", F.substring_index("path", "/", -1))
+        .withColumn("unnamed", F.array_except(F.coalesce("takers", named), named))
+        .withColumns({"readers": F.sort_array(F.concat(named, "unnamed")), "in_use": F.expr("done IS FALSE")})
+        .drop("key", "takers", "done")
+    )
+
+
+def batches_planned(source: Table) -> dict[str, int]:
+    """How far each reader has come, which tells whether any is still running."""
+    return {name: progress.planned() for name, progress in _readers(source).items()}
+
+
+def renew(source: Table) -> None:
+    """Let the stopped readers of ``source`` forget the files that compactions have taken away.
+
+    Spark remembers every file that a stream has ever read. Once the name of each remaining file says who has read
+    it, the streams can go on from empty checkpoints. While one has a batch to repeat, nothing is done.
+    """
+    readers = _readers(source).values()
+    if not readers or any(progress.planned() != progress.committed() for progress in readers):
+        return
+    unnamed = files_with_readers(source).where(F.size("unnamed") > 0)
+    renames = unnamed.select("folder", "file", F.concat_ws("-", "unnamed", "file")).toLocalIterator()
+    side_by_side(Location.move_to, ([source.location / folder / name for name in names] for folder, *names in renames))
+    for progress in readers:
+        progress.renew()
+
+
+def _readers(source: Table) -> dict[str, Progress]:
+    found = {}
     for entry in (source.location / _ENROLLED).children():
-        checkpoint = Location(source.spark, entry.read_text() or entry.path)
-        current = (checkpoint / _NAME).read_text() == entry.name and not (checkpoint / _RETIRED).exists()
-        if current and (checkpoint / "sources" / "0").children():
-            taken = taken.unionByName(_batches(source, checkpoint).withColumn("reader", F.lit(entry.name)))
-    return taken
-
-
-def _batches(source: Table, checkpoint: Location) -> DataFrame:
-    """Spark's checkpoint lists the files of each batch, and the batches that are committed, as lines of JSON."""
-    commits, done = [int(commit.name) for commit in (checkpoint / "commits").children()], -1
-    if commits:
-        offsets = source.spark.read.schema("logOffset bigint").json(f"{checkpoint.path}/offsets/{max(commits)}")
-        done = offsets.dropna().first().logOffset
-    listed = source.spark.read.schema("path string, batchId bigint").json(f"{checkpoint.path}/sources/0").dropna()
-    return listed.select(file_key(source, "path").alias("key"), (F.col("batchId") <= done).alias("committed"))
+        folder = Location(source.spark, entry.read_text() or entry.path)
+        if (folder / _NAME).read_text() == entry.name and not (folder / _RETIRED).exists():
+            found[entry.name] = Progress(folder)
+    return found

@@ -13,6 +13,7 @@ from tidebook.schemas import Schema, ddl
 from tidebook.session import cached
 from tidebook.sources.files import Location
 from tidebook.sources.journal import Journal, Load
+from tidebook.sources.progress import Progress
 from tidebook.sources.swaps import finish_swaps
 
 # The folder name that Spark gives to null and to empty text alike.
@@ -61,9 +62,9 @@ class Table:
         return Location(self.spark, self.path)
 
     @property
-    def checkpoint(self) -> str:
-        """Where the stream that writes this table keeps its progress, so that the two stay together."""
-        return f"{self.path}/_checkpoint"
+    def progress(self) -> Progress:
+        """The progress of the stream that writes this table, kept here so that the two stay together."""
+        return Progress(self.location / "_checkpoint")
 
     @property
     def journal(self) -> Journal:
@@ -232,6 +233,8 @@ class Table:
         """The stored folders that ``rows`` belong to, or None if they belong to too many partitions to name."""
         if not self.location.children():
             return []
+        if not self.partition_by:
+            return [""]
         names = self._partition_names(rows)
         wanted = names.orderBy(1).limit(_NAMED_PARTITIONS + 1).collect()
         return self._folders(wanted) if len(wanted) <= _NAMED_PARTITIONS else None

@@ -54,8 +54,8 @@ def unseen(rows: DataFrame, stored: DataFrame) -> DataFrame:
 
 def change_table(table: Table) -> Table:
     """What each ``batch`` added to a revised table and what it withdrew, for consumers that have acted on a row."""
-    schema = {**table.schema, "withdrawn": "boolean", "batch": "bigint"}
-    return Table(table.spark, f"{table.path}/_state/changes", schema, ("batch",))
+    schema = {**table.schema, "withdrawn": "boolean", "thousand": "bigint", "batch": "bigint"}
+    return Table(table.spark, f"{table.path}/_state/changes", schema, ("thousand", "batch"))
 
 
 def revise(table: Table, load: Load, stored: DataFrame, current: DataFrame) -> DataFrame:
@@ -67,13 +67,13 @@ def revise(table: Table, load: Load, stored: DataFrame, current: DataFrame) -> D
     changes, columns = change_table(table), list(table.schema)
     old, new = (rows.select(*columns, F.lit(rows is stored).alias("withdrawn")) for rows in (stored, current))
     differences = old.union(new).groupBy(*columns).agg(F.expr("IF(count(*) = 1, any(withdrawn), NULL) AS withdrawn"))
-    batch = F.lit(load.number).alias("batch")
-    changes.append_once(load, differences.where("withdrawn IS NOT NULL").select("*", batch))
+    batch = F.lit(load.number // 1_000).alias("thousand"), F.lit(load.number).alias("batch")
+    changes.append_once(load, differences.where("withdrawn IS NOT NULL").select("*", *batch))
 
     def combine(standing: DataFrame, changed: DataFrame) -> DataFrame:
         withdrawn, added = (changed.where(F.col("withdrawn") == flag).select(*columns) for flag in (True, False))
         return standing.subtract(withdrawn).union(added)
 
-    recorded = changes.read_partitions(table.spark.range(1).select(batch))
+    recorded = changes.read_partitions(table.spark.range(1).select(*batch))
     table.merge(load, recorded, combine, may_empty=True)
     return recorded

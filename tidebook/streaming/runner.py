@@ -7,7 +7,7 @@ Every job takes ``every_seconds``. With a number it runs until it is stopped, at
 from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from tidebook.session import cached
 from tidebook.sources.journal import Load
@@ -18,16 +18,25 @@ Store = Callable[[Load, DataFrame], None]
 _POLL_SECONDS = 1
 
 
-def append_stream(rows: DataFrame, table: Table, every_seconds: int | None = None) -> StreamingQuery:
-    """Append to a table that has no other writer, through Spark's exactly-once file sink."""
-    writer = table.as_stored(rows).writeStream.format("parquet").partitionBy(*table.partition_by)
-    return _start(writer.option("path", table.path), table, every_seconds)
-
-
 def for_each_batch(rows: DataFrame, table: Table, store: Store, every_seconds: int | None = None) -> StreamingQuery:
     """Call ``store(load, batch)`` to maintain ``table``. A batch that is repeated is the same load."""
-    writer = rows.writeStream.foreachBatch(lambda batch, number: store(Load("stream", number), batch))
-    return _start(writer.outputMode("update"), table, every_seconds)
+    renewals = table.progress.renewals
+    source = f"stream.{renewals}" if renewals else "stream"
+    trigger = {"availableNow": True} if every_seconds is None else {"processingTime": f"{every_seconds} seconds"}
+    return (
+        rows.writeStream.foreachBatch(lambda batch, number: store(Load(source, number), batch))
+        .outputMode("update")
+        .queryName(table.path)
+        .option("checkpointLocation", table.progress.checkpoint.path)
+        .trigger(**trigger)
+        .start()
+    )
+
+
+def append_stream(rows: DataFrame, table: Table, every_seconds: int | None = None) -> StreamingQuery:
+    """Append each batch once. Unlike Spark's own file sink, this leaves a table that can be compacted."""
+    table.recover()
+    return for_each_batch(rows, table, table.append_once, every_seconds)
 
 
 def for_each_update(rows: DataFrame, table: Table, store: Store, every_seconds: int | None = None) -> StreamingQuery:
@@ -53,8 +62,3 @@ def wait_for_all(queries: Iterable[StreamingQuery]) -> None:
     finally:
         for query in running:
             query.stop()
-
-
-def _start(writer: DataStreamWriter, table: Table, every_seconds: int | None) -> StreamingQuery:
-    trigger = {"availableNow": True} if every_seconds is None else {"processingTime": f"{every_seconds} seconds"}
-    return writer.queryName(table.path).option("checkpointLocation", table.checkpoint).trigger(**trigger).start()
