@@ -7,7 +7,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # Working on text takes about twenty times its size, so a task cuts its batches down to this many bytes.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 
 
 def bounds_of(lengths: np.ndarray) -> np.ndarray:
@@ -49,7 +49,9 @@ def text_slices(texts: pa.Array) -> Iterator[slice]:
     """Cut between texts into stretches of about ``SLICE_BYTES``. No text is split."""
     sizes = pc.binary_length(texts).fill_null(0).to_numpy()
     cuts = runs(bounds_of(sizes)[:-1] // SLICE_BYTES).tolist()
-    return map(slice, cuts[:-1], cuts[1:])
+    yield from map(slice, cuts[:-1], cuts[1:])
+    # Workers outlive their tasks, and would each hold on to the most that Arrow ever needed.
+    pa.default_memory_pool().release_unused()
 
 
 def list_array(values: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.ListArray:

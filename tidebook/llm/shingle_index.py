@@ -23,6 +23,7 @@ from tidebook.llm.prefixes import signatures
 from tidebook.llm.words import hash_strings, ngram_hashes, split_words, word_hashes
 from tidebook.session import materialize, materialize_as_table
 
+_PER_SET = ("size", "fingerprint")
 _POSTING_TYPES = {"shingle": np.int64, "fingerprint": np.int64, "size": np.int32, "run": np.int32, "holders": np.int32}
 
 
@@ -68,7 +69,7 @@ def index_shingles(documents: DataFrame, settings: JaccardSettings) -> tuple[Dat
     total = summaries.agg(F.sum("shingles")).first()[0] or 0
     tasks = max(spark.sparkContext.defaultParallelism, math.ceil(total / settings.shingles_per_task))
 
-    packed = "task int, fingerprint binary, size binary, run binary, shingle binary"
+    packed = "task int, size binary, fingerprint binary, run binary, shingle binary"
     sets = (
         texts.select("text")
         .mapInArrow(lambda batches: _post(batches, hot, tasks, settings), packed)
@@ -141,11 +142,10 @@ def _post(
 
 def _count(batches: Iterator[pa.RecordBatch], hot: Broadcast, tasks: int) -> Iterator[pa.RecordBatch]:
     """Tell each set which of its shingles other sets hold, and how many do."""
-    postings = _unpack(batches, "shingle")
+    packed = _unpack(batches, "shingle")
     hot_shingles, hot_holders = hot.value
-    ordered = np.sort(postings["shingle"])
-    recurring = np.union1d(ordered[1:][ordered[1:] == ordered[:-1]], hot_shingles)
-    postings = _take(postings, find(recurring, postings["shingle"])[0])
+    recurring = np.union1d(_repeated(packed["shingle"]), hot_shingles)
+    postings = _spelt_out(packed, find(recurring, packed["shingle"])[0])
     postings = _take(postings, np.lexsort((postings["size"], postings["fingerprint"], postings["shingle"])))
     postings = _take(postings, runs(*postings.values())[:-1])
 
@@ -160,7 +160,8 @@ def _count(batches: Iterator[pa.RecordBatch], hot: Broadcast, tasks: int) -> Ite
 
 def _sign(batches: Iterator[pa.RecordBatch], settings: JaccardSettings) -> Iterator[pa.RecordBatch]:
     """Index the sets that share enough shingles to have a partner."""
-    postings = _unpack(batches, "shingle", "holders")
+    packed = _unpack(batches, "shingle", "holders")
+    postings = _spelt_out(packed, np.arange(len(packed["shingle"])))
     postings = _take(postings, np.lexsort(list(postings.values())))
     arities = np.searchsorted(settings.class_limits, postings["holders"]) + 1
     bounds, threshold = runs(postings["fingerprint"], postings["size"]), settings.threshold
@@ -181,6 +182,11 @@ def _sign(batches: Iterator[pa.RecordBatch], settings: JaccardSettings) -> Itera
     )
 
 
+def _repeated(values: np.ndarray) -> np.ndarray:
+    ordered = np.sort(values)
+    return ordered[1:][ordered[1:] == ordered[:-1]]
+
+
 def _take(columns: dict[str, np.ndarray], rows: np.ndarray) -> dict[str, np.ndarray]:
     return {name: values[rows] for name, values in columns.items()}
 
@@ -192,7 +198,7 @@ def _pack(postings: dict[str, np.ndarray], tasks: np.ndarray) -> Iterator[pa.Rec
     order = np.argsort(tasks.astype(np.min_scalar_type(tasks.max())), kind="stable")
     postings, tasks = _take(postings, order), tasks[order]
     sets, cuts = runs(tasks, postings["fingerprint"], postings["size"]), runs(tasks)[:-1]
-    once = {name: postings.pop(name)[sets[:-1]] for name in ("fingerprint", "size")} | {"run": np.diff(sets)}
+    once = {name: postings.pop(name)[sets[:-1]] for name in _PER_SET} | {"run": np.diff(sets)}
     packed = {
         name: [part.tobytes() for part in np.split(values.astype(_POSTING_TYPES[name], copy=False), starts[1:])]
         for columns, starts in ((once, np.searchsorted(sets, cuts)), (postings, cuts))
@@ -202,12 +208,15 @@ def _pack(postings: dict[str, np.ndarray], tasks: np.ndarray) -> Iterator[pa.Rec
 
 
 def _unpack(batches: Iterator[pa.RecordBatch], *names: str) -> dict[str, np.ndarray]:
-    """The columns ``names`` of all postings of a task, followed by ``size`` and ``fingerprint``."""
-    buffers = {name: bytearray() for name in (*names, "size", "fingerprint", "run")}
+    buffers = {name: bytearray() for name in (*names, *_PER_SET, "run")}
     for batch in batches:
         for name, buffer in buffers.items():
             for value in batch[name]:
                 buffer += value.as_buffer()
-    postings = {name: np.frombuffer(buffer, _POSTING_TYPES[name]) for name, buffer in buffers.items()}
-    run = postings.pop("run")
-    return postings | {name: np.repeat(postings[name], run) for name in ("size", "fingerprint")}
+    return {name: np.frombuffer(buffer, _POSTING_TYPES[name]) for name, buffer in buffers.items()}
+
+
+def _spelt_out(packed: dict[str, np.ndarray], rows: np.ndarray) -> dict[str, np.ndarray]:
+    """Some of the unpacked postings, each with its own ``size`` and ``fingerprint`` as the last two columns."""
+    sets = np.searchsorted(bounds_of(packed["run"]), rows, "right") - 1
+    return {name: values[sets if name in _PER_SET else rows] for name, values in packed.items() if name != "run"}
