@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tidebook.llm.joins import key_of, look_up, unused_name
 from tidebook.llm.shingle_index import JaccardSettings, index_shingles
 from tidebook.operators.components import component_roots
-from tidebook.session import materialize
+from tidebook.session import broadcast_if_small, materialize
 
 # A long posting list is joined in tiles of about this many sets.
 _TILE = 1_000
@@ -151,7 +151,7 @@ def _pairs_across_groups(sets: DataFrame, threshold: Fraction) -> DataFrame:
             F.max("reach").alias("other_reach"),
         )
     )
-    mixed = postings.join(materialize(lists.where("groups > 1")), "signature").where(_may_link(threshold))
+    mixed = postings.join(broadcast_if_small(lists.where("groups > 1")), "signature").where(_may_link(threshold))
     mixed = materialize(
         mixed.selectExpr("signature", "node", "root", "size", "reach", "tiles", "root = largest AS settled")
     )
@@ -173,7 +173,9 @@ def _pairs_across_groups(sets: DataFrame, threshold: Fraction) -> DataFrame:
 
 def _verified(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
     """The pairs that meet the threshold, with their ``jaccard``. Only shared shingles can be in an intersection."""
-    ones = sets.select("node", "size", "shared")
+    pairs = materialize(pairs)
+    needed = broadcast_if_small(pairs.select(F.explode(F.array("node", "other")).alias("node")))
+    ones = sets.join(needed, "node", "left_semi").select("node", "size", "shared")
     both = pairs.join(ones, "node").join(ones.toDF("other", "other_size", "other_shared"), "other")
     # Generating the count keeps Spark from repeating the intersection wherever the count is used.
     overlap = F.explode(F.array(F.size(F.array_intersect("shared", "other_shared")).cast("long")))
