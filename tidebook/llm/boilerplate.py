@@ -45,7 +45,8 @@ def drop_boilerplate_lines(
         look_up(pages, site, boilerplate, known, F.size("value"), broadcast_limit)
         .withColumn(lines, F.split("text", "\n"))
         .withColumn(hits, F.array_intersect(hashes, known))
-        .withColumn(kept, F.when(F.array_size(hits) > 0, clean).otherwise(F.col(lines)))
+        # A later filter cannot move below a generator. Below a projection it would repeat all this for itself.
+        .withColumn(kept, F.explode(F.array(F.when(F.array_size(hits) > 0, clean).otherwise(F.col(lines)))))
         .withColumns(
             {
                 "text": F.array_join(kept, "\n"),
