@@ -26,7 +26,8 @@ _CANDIDATES = 2_000
 _MOST_INSULTS = 500
 # An entry must raise the log-likelihood of the labels by this much, which chance seldom does among all candidates.
 _LEAST_GAIN = 6.0
-# While entries are chosen, a text is taken to be toxic in proportion to its share of insults, and surely so at this.
+# While entries are chosen, a text with this share of insults is taken to be toxic. Below it the chance falls with the
+# square of the share, since any word strays into a text now and then.
 _TELLING_DENSITY = 0.02
 
 
@@ -150,13 +151,17 @@ def _choose(found: pa.Table) -> dict[str, float]:
     example = np.unique(found["example"].to_numpy(), return_inverse=True)[1]
     toxic, times = found["toxic"].to_numpy() > 0, found["times"].to_numpy()
     dose = np.minimum(1, times / found["words"].to_numpy() / _TELLING_DENSITY)
+    # Near copies of a toxic text would vouch for all its words. They have about one length, and share one vote.
+    alike = np.column_stack([entry, found["words"].to_numpy() // 4, toxic])
+    _, kind, witnesses = np.unique(alike, axis=0, return_inverse=True, return_counts=True)
+    votes = np.where(toxic, 1 / witnesses[kind], 1)
     chosen = np.isin(entries, list(INSULTS))
     # An entry that covers words of a chosen one would count them again.
     spent = np.array([any(_overlap(name, known) for known in INSULTS) for name in entries])
     while chosen.sum() < _MOST_INSULTS:
-        exposure = 0.005 + np.bincount(example, dose * chosen[entry])[example]
-        before, after = (np.minimum(0.995, chance) for chance in (exposure, exposure + dose))
-        gains = np.bincount(entry, np.log(np.where(toxic, after / before, (1 - after) / (1 - before)))) * ~spent
+        exposure = np.bincount(example, dose * chosen[entry])[example]
+        before, after = (np.minimum(0.995, 0.005 + share**2) for share in (exposure, exposure + dose))
+        gains = np.bincount(entry, votes * np.log(np.where(toxic, after / before, (1 - after) / (1 - before)))) * ~spent
         if gains.max() < _LEAST_GAIN:
             break
         # Among equals, a whole word claims less than a stem, and a long stem less than a short one.
