@@ -5,10 +5,13 @@ far as makes one of them 0 or 1. A step's mean is zero, so every unit keeps its
 are settled in that order, which leaves the smallest for the landing, where the totals can no longer be exact.
 """
 
+from itertools import product
+
 import numpy as np
 
 # So many units stay undecided after a flight.
 LANDING_UNITS = 8
+_STANDS_OUT = 1.25
 _SETTLED = 1e-9
 
 
@@ -21,6 +24,12 @@ def fly(chances: np.ndarray, loads: np.ndarray, random: np.random.Generator) ->
     """Settle all but ``LANDING_UNITS`` of the units, keeping both totals ``loads @ chances``."""
     chances = chances.copy()
     while len(units := undecided(chances)) > LANDING_UNITS:
+        # Its neighbours could not make up for a unit that is much larger, so that one moves against all the others.
+        stands_out = loads[0, units[0]] > _STANDS_OUT * loads[0, units[LANDING_UNITS]]
+        if stands_out and (direction := _against_the_rest(chances[units], loads[:, units])) is not None:
+            chances[units] = _step(chances[None, units], direction[None], random)[0]
+            continue
+        # Units of about one size move in threes, many at a time.
         triples = units[: 3 * max(1, len(units) // 6)].reshape(-1, 3)
         first, second = loads[:, triples]
         # The null space of two constraints on three units is their cross product, unless the two are parallel.
@@ -31,14 +40,20 @@ def fly(chances: np.ndarray, loads: np.ndarray, random: np.random.Generator) ->
     return chances
 
 
-def land(chances: np.ndarray, load: np.ndarray, random: np.random.Generator) -> np.ndarray:
-    """Settle the rest under the single total ``load @ chances``, which ends within half a unit of its value."""
-    chances = chances.copy()
-    while len(units := undecided(chances)) > 1:
-        pair = units[None, :2]
-        direction = load[pair[:, ::-1]] * [1.0, -1.0] if load[pair].any() else np.array([[1.0, -1.0]])
-        chances[pair] = _step(chances[pair], direction, random)
-    return np.round(chances)
+def land(chances: np.ndarray, loads: np.ndarray) -> np.ndarray:
+    """Of all ways to round the few undecided units, take that with the least relative errors in the totals."""
+    units, landed = undecided(chances), chances.copy()
+    roundings = np.array(list(product((0.0, 1.0), repeat=len(units))))
+    errors = (roundings - chances[units]) @ loads[:, units].T / np.maximum(loads.sum(axis=1), 1)
+    landed[units] = roundings[np.square(errors).sum(axis=1).argmin()]
+    return landed
+
+
+def _against_the_rest(chances: np.ndarray, loads: np.ndarray) -> np.ndarray | None:
+    """The null-space direction that raises the first unit and asks most of those with the most room, if any."""
+    room = np.sqrt(chances[1:] * (1 - chances[1:]))
+    shifts, _, rank, _ = np.linalg.lstsq(loads[:, 1:] * room, -loads[:, 0], rcond=1e-12)
+    return np.append(1.0, shifts * room) if rank == len(loads) else None
 
 
 def _step(chances: np.ndarray, directions: np.ndarray, random: np.random.Generator) -> np.ndarray:

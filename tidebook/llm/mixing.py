@@ -130,7 +130,7 @@ def _draw(units: DataFrame, cell: Column, landing: bool) -> DataFrame:
         loads = np.array([words[order], table["repeats"].to_numpy()], float)
         chances = cube.fly(table["chance"].to_numpy(), loads, random)
         if landing:
-            chances = cube.land(chances, loads[0], random)
+            chances = cube.land(chances, loads)
         return table.drop_columns(["cell", "chance"]).append_column("chance", [chances])
 
     schema = units.schema.toNullable()
