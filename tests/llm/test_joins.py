@@ -7,14 +7,10 @@ from tidebook.llm.joins import key_of, look_up
 
 @pytest.mark.parametrize("limit", [0, 10_000])
 def test_every_row_gets_its_value_whether_or_not_the_table_is_broadcast(spark, limit):
-    rows = spark.range(6_000).withColumn(
-        "key", F.expr("IF(id % 3 = 0, -1, id)")
-    ).withColumn("tags", F.expr("map(1, 2)"))
-    table = rows.where("key < 4000").groupBy("key").agg(
-        F.count("*").alias("rows")
-    ).withColumn("value", F.col("key") * 2)
+    rows = spark.range(6_000).selectExpr("id", "IF(id % 3 = 0, -1, id) AS key", "map(1, 2) AS `odd.name`")
+    table = rows.where("key < 4000").groupBy("key").count().selectExpr("key", "2 * key AS value", "count AS rows")
     found = look_up(rows, F.col("key"), table, "value", limit=limit)
-    assert found.columns == ["id", "key", "tags", "value"] and found.count() == 6_000
+    assert found.columns == ["id", "key", "odd.name", "value"] and found.count() == 6_000
     assert by_id(found, "value", "id") == {n: -2 if n % 3 == 0 else 2 * n if n < 4_000 else None for n in range(6_000)}
 
 

@@ -49,11 +49,8 @@ def test_a_hot_source_is_split_and_the_draw_does_not_depend_on_partitions(spark)
     pick = np.random.default_rng(0)
     sources = ["hot"] * 1_500 + ["Z"] * 300 + ["é"] * 120 + ["😀"] * 4 + ["\uffff"] * 30 + [None] * 200
     table = spark.createDataFrame([(n, s, "w " * int(pick.lognormal(3, 1))) for n, s in enumerate(sources)], SCHEMA)
-    one, two = (
-        sorted(
-            plan_mix(table.repartition(n), cycling_weights(table, (1, 2, 3)), cell_units=64).collect()
-        ) for n in (1, 5)
-    )
+    weights = cycling_weights(table, (1, 2, 3))
+    one, two = (sorted(plan_mix(table.repartition(n), weights, cell_units=64).collect()) for n in (1, 5))
     assert one == two and len(one) == len(sources)
     assert_balanced(one)
 

@@ -58,13 +58,9 @@ def _against_the_rest(chances: np.ndarray, loads: np.ndarray) -> np.ndarray | No
 
 def _step(chances: np.ndarray, directions: np.ndarray, random: np.random.Generator) -> np.ndarray:
     """Move each row forwards or backwards along its direction until it meets a face of the unit cube."""
-    speeds = np.abs(directions)
-    ahead = np.where(directions > 0, 1 - chances, chances)
-    forwards, backwards = (
-        np.divide(
-            room, speeds, out=np.full_like(room, np.inf), where=speeds > 0
-        ).min(axis=1) for room in (ahead, 1 - ahead)
-    )
+    speeds, ahead = np.abs(directions), np.where(directions > 0, 1 - chances, chances)
+    room = np.array([ahead, 1 - ahead])
+    forwards, backwards = np.divide(room, speeds, out=np.full_like(room, np.inf), where=speeds > 0).min(axis=2)
     lengths = np.where(random.random(len(chances)) * (forwards + backwards) < backwards, forwards, -backwards)
     moved = chances + lengths[:, None] * directions
     return np.where(np.abs(moved - np.round(moved)) < _SETTLED, np.round(moved), moved)

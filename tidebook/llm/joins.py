@@ -53,4 +53,5 @@ def look_up(
 
 def _hashable(rows: DataFrame) -> list[Column]:
     """Salting by a row's own values sends it to the same partition when a lost task is repeated."""
-    return [rows[n] for n, (_, kind) in enumerate(rows.dtypes) if "map<" not in kind and "variant" not in kind]
+    names = (name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind)
+    return [F.col("`" + name.replace("`", "``") + "`") for name in names]
