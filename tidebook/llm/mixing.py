@@ -61,7 +61,7 @@ def plan_mix(
     budget: float = 1.0,
     max_epochs: int = 3,
     seed: int = 0,
-    cell_units: int = 20_000,
+    cell_units: int = 1_000,
 ) -> DataFrame:
     """Each row's ``doc_id``, ``size``, ``source_size``, ``target``, words ``taken``, ``source`` and ``copies``.
 
