@@ -15,8 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidebook.llm.abuse_grammar import INSULTS, STEM, abuse_grammar, clause_words, score_clauses, stems_of
-from tidebook.llm.arrays import rows_of, text_slices
+from tidebook.llm.arrays import rows_of, runs, text_slices
 from tidebook.llm.logistic import fit_logistic
+from tidebook.llm.words import Words, word_hashes
 from tidebook.session import materialize
 
 THRESHOLD = 0.3
@@ -108,34 +109,57 @@ def _learn_insults(examples: DataFrame, toxic_share: float) -> dict[str, float]:
     candidates = pa.array(sorted({row.entry for row in strongest} | INSULTS.keys()))
 
     def occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part, lengths, entries, text, entry, times in _entries_by_text(batches, candidates):
-            columns = [part["example"].take(text), part["toxic"].take(text), lengths[text], entries.take(entry), times]
-            yield pa.record_batch(columns, ["example", "toxic", "words", "entry", "times"])
+        for part, words in _sliced_words(batches):
+            owners, hashes = rows_of(words.bounds), word_hashes(words)
+            before, after = (np.roll(hashes, step) * (np.roll(owners, step) == owners) for step in (1, -1))
+            for forms in _entry_forms(words):
+                places, held = _holdings(words, forms, candidates)
+                held, first, times = np.unique(held, return_index=True, return_counts=True)
+                text, entry = np.divmod(held, len(candidates))
+                yield pa.record_batch(
+                    {
+                        "example": part["example"].take(text),
+                        "toxic": part["toxic"].take(text),
+                        "words": np.diff(words.bounds)[text],
+                        "entry": candidates.take(entry),
+                        "times": times,
+                        "context": before[places[first]] - after[places[first]],
+                    }
+                )
 
     found = examples.withColumn("example", F.xxhash64("text")).mapInArrow(
-        occurrences, "example long, toxic int, words long, entry string, times long"
+        occurrences, "example long, toxic int, words long, entry string, times long, context long"
     )
     return _choose(found.toArrow().sort_by([("entry", "descending"), ("example", "ascending")]))
 
 
 def _count_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for part, _, entries, text, entry, _ in _entries_by_text(batches):
-        is_toxic = part["toxic"].to_numpy()[text] > 0
-        counts = [np.bincount(holders, minlength=len(entries)) for holders in (entry, entry[is_toxic])]
-        yield pa.record_batch([entries, *counts], ["entry", "texts", "toxic"])
+    for part, words in _sliced_words(batches):
+        for forms in _entry_forms(words):
+            entries = forms.drop_null().unique()
+            held = np.sort(_holdings(words, forms, entries)[1])
+            text, entry = np.divmod(held[runs(held)[:-1]], len(entries))
+            is_toxic = part["toxic"].to_numpy()[text] > 0
+            counts = [np.bincount(holders, minlength=len(entries)) for holders in (entry, entry[is_toxic])]
+            yield pa.record_batch([entries, *counts], ["entry", "texts", "toxic"])
 
 
-def _entries_by_text(batches: Iterator[pa.RecordBatch], among: pa.Array | None = None) -> Iterator[tuple]:
-    """For each slice of texts and each length of stem: which text holds which of the entries, and how many times."""
+def _sliced_words(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Words]]:
     for batch in batches:
-        for part in (batch[rows] for rows in text_slices(batch["text"])):
-            words = clause_words(part["text"])
-            owners = rows_of(words.bounds)
-            for forms in [words.vocabulary, *(stems_of(words.vocabulary, length) for length in _STEM_LENGTHS)]:
-                entries = forms.drop_null().unique() if among is None else among
-                numbers = pc.index_in(forms, entries).fill_null(-1).to_numpy()[words.codes]
-                pairs, times = np.unique((owners * len(entries) + numbers)[numbers >= 0], return_counts=True)
-                yield part, np.diff(words.bounds), entries, *np.divmod(pairs, len(entries)), times
+        for rows in text_slices(batch["text"]):
+            yield batch[rows], clause_words(batch["text"][rows])
+
+
+def _entry_forms(words: Words) -> list[pa.Array]:
+    """The vocabulary as whole words, and as stems of each length."""
+    return [words.vocabulary, *(stems_of(words.vocabulary, length) for length in _STEM_LENGTHS)]
+
+
+def _holdings(words: Words, forms: pa.Array, entries: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The places of the words whose form is among ``entries``, and ``text * len(entries) + entry`` for each."""
+    numbers = pc.index_in(forms, entries).fill_null(-1).to_numpy()[words.codes]
+    places = np.flatnonzero(numbers >= 0)
+    return places, rows_of(words.bounds)[places] * len(entries) + numbers[places]
 
 
 def _choose(found: pa.Table) -> dict[str, float]:
@@ -151,8 +175,9 @@ def _choose(found: pa.Table) -> dict[str, float]:
     example = np.unique(found["example"].to_numpy(), return_inverse=True)[1]
     toxic, times = found["toxic"].to_numpy() > 0, found["times"].to_numpy()
     dose = np.minimum(1, times / found["words"].to_numpy() / _TELLING_DENSITY)
-    # Near copies of a toxic text would vouch for all its words. They have about one length, and share one vote.
-    alike = np.column_stack([entry, found["words"].to_numpy() // 4, toxic])
+    # Near copies of a toxic text would vouch for all its words. Texts that hold an entry between the same two
+    # words therefore share one vote.
+    alike = np.column_stack([entry, found["context"].to_numpy(), toxic])
     _, kind, witnesses = np.unique(alike, axis=0, return_inverse=True, return_counts=True)
     votes = np.where(toxic, 1 / witnesses[kind], 1)
     chosen = np.isin(entries, list(INSULTS))
