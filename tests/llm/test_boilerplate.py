@@ -29,6 +29,17 @@ def test_a_line_is_judged_against_its_own_site(spark, broadcast_limit):
     assert [texts[n] for n in (0, 5, 10, 20)] == ["own 0\nhalf", "own 5", "\nown 0", "menu\nmenu\nmenu"]
 
 
+@pytest.mark.parametrize("copies_count_once, left_of_a_copy", [(False, ""), (True, "one\ntwo")])
+def test_a_much_copied_text_loses_only_its_footer_if_copies_count_once(spark, copies_count_once, left_of_a_copy):
+    copies = [(n, "site", "one\ntwo\nfooter") for n in range(20)]
+    others = [(20 + n, "site", f"own {n}\nfooter") for n in range(4)]
+    odd = [(30, "site", None), (31, "site", ""), (32, None, "footer")]
+    pages = spark.createDataFrame(copies + others + odd, SCHEMA)
+    cleaned = drop_boilerplate_lines(pages, "url", 0.5, 3, copies_count_once=copies_count_once)
+    expected = dict.fromkeys(range(20), left_of_a_copy) | {20 + n: f"own {n}" for n in range(4)}
+    assert by_id(cleaned, "text") == expected | {30: None, 31: "", 32: "footer"}
+
+
 def test_odd_pages(spark):
     long = "\n".join(f"line {n}" for n in range(30_000))
     rows = [

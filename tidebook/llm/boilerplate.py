@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidebook.llm.joins import look_up, unused_name
-from tidebook.session import BROADCAST_ROW_LIMIT
+from tidebook.session import BROADCAST_ROW_LIMIT, materialize
 
 _PADDING = " \t\r\x0b\x0c"
 
@@ -24,6 +24,7 @@ def drop_boilerplate_lines(
     max_share: float = 0.01,
     min_pages: int = 5,
     broadcast_limit: int = BROADCAST_ROW_LIMIT,
+    copies_count_once: bool = False,
 ) -> DataFrame:
     """Take from ``text`` each line that is on more than ``max_share`` of the pages of its ``host``.
 
@@ -31,6 +32,9 @@ def drop_boilerplate_lines(
     feeds and are compared without the white space around them. One counts once for a page, and goes wherever it
     stands. Blank lines stay, and so does the order of the rest.
 
+    A text that a site holds many times over would lose every line in every copy. With ``copies_count_once``, pages of
+    a site that have the same lines count as one page, so such a text stays for document deduplication to deal with.
+
     Every row is returned with all its columns, and with ``n_lines`` and ``n_dropped``, which replace any columns of
     those names. Each row is a page, repeated or not, and null hosts form one site. A null text stays null, has no
     lines and still counts as a page. An empty table gives an empty result.
@@ -38,7 +42,10 @@ def drop_boilerplate_lines(
     if not 0 < max_share <= 1:
         raise ValueError("The share must lie in (0, 1].")
     site, known, hits, lines, kept = F.xxhash64(host), *(unused_name() for _ in range(4))
-    boilerplate = _boilerplate_by_site(pages.select(site.alias("site"), "text"), max_share, min_pages)
+    counted = pages.select(site.alias("site"), _distinct_lines(F.col("text")).alias("lines"))
+    if copies_count_once:
+        counted = materialize(counted.withColumn("lines", F.sort_array("lines")).distinct())
+    boilerplate = _boilerplate_by_site(counted, max_share, min_pages)
     hashes = F.transform(lines, _line_hash)
     clean = F.filter(lines, lambda line: ~F.array_contains(hits, _line_hash(line)))
     return (
@@ -62,13 +69,17 @@ def _line_hash(line: Column) -> Column:
     return F.xxhash64(F.btrim(line, F.lit(_PADDING)))
 
 
+def _distinct_lines(text: Column) -> Column:
+    """The hashes of the lines that are not blank, each once."""
+    return F.array_except(F.transform(F.split(text, "\n"), _line_hash), F.array(_line_hash(F.lit(""))))
+
+
 def _boilerplate_by_site(pages: DataFrame, max_share: float, min_pages: int) -> DataFrame:
     """The hashes of each site's boilerplate.
 
     However many pages a site has, they are fewer than its mean number of lines to a page over ``max_share``.
     """
-    hashes = F.array_except(F.transform(F.split("text", "\n"), _line_hash), F.array(_line_hash(F.lit(""))))
-    lines = pages.select("site", F.explode(hashes).alias("line"))
+    lines = pages.select("site", F.explode("lines").alias("line"))
     counts = lines.groupBy("site", "line").agg(F.count("*").alias("pages"))
     totals = pages.groupBy("site").agg(F.count("*").alias("rows"))
     totals = totals.select(F.col("site").alias("key"), F.col("rows").alias("value"), "rows")
