@@ -24,9 +24,12 @@ def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def without_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the lines that a source repeats, and the documents that consisted of nothing else."""
+    """Drop the lines that a source repeats over different documents, and the documents that held nothing else.
+
+    Exact copies do not make each other's lines boilerplate. They pass, and the next stage keeps one of them.
+    """
     pages = docs.select("source", "text", F.struct("*").alias("document"))
-    cleaned = drop_boilerplate_lines(pages, host="source")
+    cleaned = drop_boilerplate_lines(pages, host="source", copies_count_once=True)
     kept = cleaned.where((F.col("n_dropped") == 0) | F.col("text").rlike(WORD_PATTERN))
     document = F.col("document").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
