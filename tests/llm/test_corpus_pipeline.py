@@ -44,6 +44,14 @@ def test_each_stage_takes_out_what_it_is_there_for(spark, tmp_path):
     assert dict(mix.groupBy("source").max("epoch").collect()) == {"s0": 3, "s1": 3, None: 1}
 
 
+def test_one_copy_stays_of_a_text_that_makes_up_a_third_of_its_source(spark, tmp_path):
+    clean = {n: f"{' '.join(prose(n, 60))}\n{' '.join(prose(100 + n, 60))}" for n in range(21)}
+    rows = [(n, f"{clean[min(n, 20)]}\nAll rights reserved", None, "s0") for n in range(30)]
+    write_tables(spark, tmp_path, rows)
+    mix = corpus_pipeline.run(spark, str(tmp_path))
+    assert sorted(mix.select("doc_id", "text").collect()) == sorted(clean.items())
+
+
 def test_no_documents_give_an_empty_mix(spark, tmp_path):
     write_tables(spark, tmp_path, [])
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
