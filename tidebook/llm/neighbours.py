@@ -37,7 +37,7 @@ class GraphSettings:
 
     degree: int = 16
     build_beam: int = 64
-    search_beam: int = 96
+    search_beam: int = 192
     shard_vectors: int = 10_000
     block_queries: int = 1_000
 
