@@ -62,6 +62,12 @@ def test_kpis_take_one_pruned_scan_and_one_shuffle_of_partial_sums(plan_of, quer
     assert not re.search("poll_id|landed_at|total_orders", plan)
 
 
+@pytest.mark.parametrize("query", [quality.snapshot_integrity, liquidity.liquidity_heatmap])
+def test_counts_at_two_grains_take_one_scan_and_two_shuffles(plan_of, query):
+    plan = plan_of(query)
+    assert (plan.count("FileScan"), plan.count("Exchange")) == (1, 2)
+
+
 def test_all_rules_are_counted_in_one_scan(plan_of):
     assert plan_of(quality.quality_report).count("FileScan") == 1
 

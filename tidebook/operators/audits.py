@@ -21,8 +21,16 @@ from tidebook.settings import CORE_BANDS, WINDOW_SECONDS, PriceBand
 
 def snapshot_integrity(silver: DataFrame) -> DataFrame:
     """Per snapshot, how often it was delivered and whether a side is missing or the prices cross."""
-    level_counts = [F.count_if(F.col("side") == side).alias(f"{side}_levels") for side in SIDES]
-    shapes = price_ranges(silver.select(*LEVEL).distinct(), level_counts)
+    levels_and_polls = (
+        timed(silver)
+        .groupingSets([LEVEL, (*SNAPSHOT, "poll_id")], *LEVEL, "poll_id")
+        .agg(F.when(F.grouping("price") == 0, F.count("*")).alias("level_rows"))
+    )
+    counts = [
+        F.sum("level_rows").alias("row_count"),
+        F.count("poll_id").alias("polls"),
+        *(F.count_if(F.col("side") == side).alias(f"{side}_levels") for side in SIDES),
+    ]
     status = (
         F.when(F.isnull("best_ask"), "no_asks")
         .when(F.isnull("best_bid"), "no_bids")
@@ -31,10 +39,7 @@ def snapshot_integrity(silver: DataFrame) -> DataFrame:
         .otherwise("ok")
     )
     return (
-        timed(silver)
-        .groupBy(*SNAPSHOT)
-        .agg(F.count("*").alias("row_count"), F.count_distinct("poll_id").alias("polls"))
-        .join(shapes, list(SNAPSHOT))
+        price_ranges(levels_and_polls, counts)
         .withColumns({"surplus_rows": F.expr("row_count - buy_levels - sell_levels"), "status": status})
         .select(*SNAPSHOT, "row_count", "polls", "buy_levels", "sell_levels", "surplus_rows", "status")
     )

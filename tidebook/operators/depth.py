@@ -139,18 +139,22 @@ def fill_costs(silver: DataFrame, order_notionals: Sequence[int] = (10_000, 100_
 
 def liquidity_heatmap(silver: DataFrame, period_seconds: int = 300, digits: int = 4) -> DataFrame:
     """Resting notional by period and price bucket. In the mean, a snapshot without the bucket counts as 0."""
-    rows = timed(silver).withColumn("period_start", period_start("book_time", period_seconds))
-    period = ["symbol", "period_start"]
-    snapshots = rows.groupBy(*period).agg(F.count_distinct("book_time").alias("snapshots"))
+    period = Window.partitionBy("symbol", "period_start")
     return (
-        rows.groupBy(*period, "side", cut_to_digits("price", digits).alias("price_bucket"))
+        timed(silver)
+        .groupBy(*SNAPSHOT_SIDE, cut_to_digits("price", digits).alias("price_bucket"))
+        .agg(F.sum("notional_value").alias("notional"))
+        .withColumn("period_start", period_start("book_time", period_seconds))
+        .withColumn("snapshot_number", F.dense_rank().over(period.orderBy("book_time")))
+        .groupBy("symbol", "period_start", "side", "price_bucket")
         .agg(
-            F.sum("notional_value").alias("total_notional"),
-            F.count_distinct("book_time").alias("snapshots_present"),
+            F.sum("notional").alias("total_notional"),
+            F.count("*").alias("snapshots_present"),
+            F.max("snapshot_number").alias("snapshot_number"),
         )
-        .join(snapshots, period)
+        .withColumn("snapshots", F.max("snapshot_number").over(period))
         .withColumn("mean_notional", ratio("total_notional", "snapshots"))
-        .drop("snapshots")
+        .drop("snapshot_number", "snapshots")
     )
 
 
