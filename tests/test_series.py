@@ -145,9 +145,8 @@ def test_swings_of_a_flat_price_take_one_correction_however_long_it_lasts(spark,
     assert (len(expected), len(corrections)) == (2, 1)
 
 
-@pytest.mark.parametrize("weeks", [4, 200])
-def test_a_sum_that_lingers_takes_one_correction_however_long_it_lasts(spark, corrections, weeks):
-    percents = [80, *[56, 54] * (7 * weeks), 61, 61]
+def intent_alarms(spark, percents) -> list[tuple]:
+    """The time, score and run-up of each alarm of a market that shows these buy intents twice a day."""
     rows = [("flat", at(step * DAY / 2), Decimal(buy), Decimal(100 - buy)) for step, buy in enumerate(percents)]
     schema = {
         "symbol": "string",
@@ -156,10 +155,29 @@ def test_a_sum_that_lingers_takes_one_correction_however_long_it_lasts(spark, co
         "total_sell_notional": NOTIONAL,
     }
     alarms = intent_change_points(frame(spark, schema, rows))
-    assert in_order(alarms, "window_start", "score", "windows_since_reset") == [(rows[-2][1], 31, len(rows) - 1)]
+    return sorted(in_order(alarms, "window_start", "score", "windows_since_reset"))
+
+
+@pytest.mark.parametrize("weeks", [4, 200])
+def test_a_sum_that_lingers_takes_one_correction_however_long_it_lasts(spark, corrections, weeks):
+    percents = [80, *[56, 54] * (7 * weeks), 61, 61]
+    assert intent_alarms(spark, percents) == [(at((len(percents) - 2) * DAY / 2), 31, len(percents) - 1)]
     assert len(corrections) == 1
 
 
+@pytest.mark.parametrize("levels, most_corrections", [(["56"], 1), (["37.5"], 1), (["66", "67.25", "69"], 2)])
+def test_alarms_at_an_even_beat_are_settled_at_once_for_200_weeks(spark, corrections, levels, most_corrections):
+    percents = [Decimal(58), *map(Decimal, random.Random(3).choices(levels, k=14 * 200))]
+    expected, bullish, bearish, last_alarm = [], 0, 0, -1
+    for step, percent in enumerate(percents):
+        bullish, bearish = max(bullish + percent - 55, 0), max(bearish + 45 - percent, 0)
+        if max(bullish, bearish) > 30:
+            expected.append((at(step * DAY / 2), max(bullish, bearish), step - last_alarm))
+            bullish, bearish, last_alarm = 0, 0, step
+    assert intent_alarms(spark, percents) == expected
+    assert len(corrections) <= most_corrections
+
+
 def test_a_machine_that_never_forgets_is_corrected_through_every_block(points, walks):
     limit = 1_000
     counter = StateMachine(

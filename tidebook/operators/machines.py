@@ -19,7 +19,8 @@ class StateMachine:
     """A rule written as column expressions over a ``state`` struct and a ``point`` struct.
 
     ``summarise`` reduces the points of a block to a few values. From a state and that summary, ``leap`` gives the
-    state after the block, or null if the summary cannot tell. The two save work and never change a result.
+    state after the block, or null if the summary cannot tell. ``restarts`` says that a firing leads back to the
+    initial state. These three save work and never change a result.
     """
 
     initial: Column
@@ -27,6 +28,7 @@ class StateMachine:
     fires: Step
     summarise: Callable[[Column], Column] = F.size
     leap: Step = lambda state, summary: F.lit(None)
+    restarts: bool = False
 
 
 def states_before(items: Column | str, entry: Column, advance: Step) -> Column:
@@ -67,7 +69,8 @@ def firings(
     however many raw rows lie behind it. Each block first runs from the initial state, and then again from the state
     that it is handed, until each begins as the one before it ends, which is the sequential result. An eventful block
     soon forgets where it started, and a state leaps over any number of quiet ones at once, so one correction is
-    usually enough.
+    usually enough. A machine that restarts at an even beat never forgets its phase, so if one correction is not
+    enough, each block is run once in all its likely phases.
     """
     point = F.struct(time, *(name for name in windows.columns if name not in (*keys, time)))
     exit_state = F.aggregate("points", "entry", machine.advance)
@@ -82,10 +85,21 @@ def firings(
         untried = ~state.eqNullSafe(block["entry"])
         return F.coalesce(F.when(untried, machine.leap(state, block["summary"])), block["exit"])
 
+    def leap_in_phase(state: Column, block: Column) -> Column:
+        phase = F.get(F.filter(block["phases"], lambda phase: phase["entry"].eqNullSafe(state)), 0)
+        return F.coalesce(phase["exit"], leap(state, block))
+
     points, states, place = blocks.select(*keys, "block", "points"), blocks.drop("points"), [*keys, "block"]
     due = F.coalesce(F.lag("exit").over(Window.partitionBy(*keys).orderBy("block")), machine.initial)
+    corrections, phases = 0, None
     while not states.withColumn("due", due).where("due IS DISTINCT FROM entry").isEmpty():
-        entries = handed_over(states, keys, machine.initial, leap)
+        if machine.restarts and corrections == 1:
+            phases = materialize(_phases(points, keys, machine))
+        if phases is None:
+            entries = handed_over(states, keys, machine.initial, leap)
+        else:
+            entries = handed_over(states.join(phases, place), keys, machine.initial, leap_in_phase)
+        corrections += 1
         checked = states.withColumnRenamed("entry", "tried").join(entries, place)
         rerun = checked.where("entry IS DISTINCT FROM tried").join(points, place).withColumn("exit", exit_state)
         states = materialize_as_table(checked.where("entry <=> tried").unionByName(rerun.drop("points")).drop("tried"))
@@ -93,3 +107,18 @@ def firings(
     met = F.arrays_zip(states_before("points", F.col("entry"), machine.advance), "points")
     steps = points.join(states, place).select(*keys, F.inline(met).alias("state", "point"))
     return steps.where(machine.fires(F.col("state"), F.col("point")))
+
+
+def _phases(points: DataFrame, keys: Sequence[str], machine: StateMachine) -> DataFrame:
+    """Each block's ``exit`` for every ``entry`` that a restart in the last stretch of the block before leads to."""
+
+    def since_restart(length: Column) -> Column:
+        return F.aggregate(F.slice("points", F.size("points") - length + 1, length), machine.initial, machine.advance)
+
+    def phase(entry: Column) -> Column:
+        return F.struct(entry.alias("entry"), F.aggregate("points", entry, machine.advance).alias("exit"))
+
+    lengths = F.sequence(F.lit(0), F.least(F.size("points"), F.lit(_STRETCH)))
+    endings = points.select(*keys, "block", F.array_distinct(F.transform(lengths, since_restart)).alias("endings"))
+    entries = endings.withColumn("entries", F.lag("endings").over(Window.partitionBy(*keys).orderBy("block")))
+    return entries.join(points, [*keys, "block"]).select(*keys, "block", F.transform("entries", phase).alias("phases"))

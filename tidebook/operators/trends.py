@@ -151,23 +151,41 @@ def intent_change_points(windows: DataFrame, slack: int = 5, alarm_level: int =
     def advance(state: Column, point: Column) -> Column:
         return F.when(fires(state, point), at_rest).otherwise(as_state(*sums(state, point)))
 
-    def drifts(points: Column) -> Column:
+    def summarise(points: Column) -> Column:
         def step(so_far: Column, point: Column) -> Column:
             return F.zip_with(so_far, F.array(*sums(at_rest, point)), _drifted)
 
-        return F.aggregate(points, F.array_repeat(_drift(*[F.lit(0)] * 4), len(_LEANINGS)), step)
+        is_constant = F.array_min(points["intent"]) == F.array_max(points["intent"])
+        return F.struct(
+            F.aggregate(points, F.array_repeat(_drift(*[F.lit(0)] * 4), len(_LEANINGS)), step).alias("drifts"),
+            F.when(is_constant, F.array(*sums(at_rest, points[0]))).alias("constant_steps"),
+            F.size(points).alias("length"),
+        )
+
+    def after_even_alarms(state: Column, summary: Column) -> Column:
+        """A constant intent raises alarms at even intervals, so only the windows after the last one count."""
+        steps = {name: summary["constant_steps"][number] for number, name in enumerate(_LEANINGS)}
+
+        def windows_to_alarm(start: Column) -> Column:
+            waits = (F.when(step > 0, F.floor((alarm_level - start[name]) / step)) for name, step in steps.items())
+            return F.least(*waits) + 1
+
+        left_over = (summary["length"] - windows_to_alarm(state)) % windows_to_alarm(at_rest)
+        return as_state(*(step * left_over.cast("int") for step in steps.values()))
 
     def leap(state: Column, summary: Column) -> Column:
-        sides = [(state[name], summary[number]) for number, name in enumerate(_LEANINGS)]
+        sides = [(state[name], summary["drifts"][number]) for number, name in enumerate(_LEANINGS)]
         peak = F.greatest(*(F.greatest(start + drift["rise"], drift["peak"]) for start, drift in sides))
         ends = (F.greatest(start + drift["change"], drift["end"]) for start, drift in sides)
-        return F.when(peak <= alarm_level, as_state(*ends))
+        quiet = F.when(peak <= alarm_level, as_state(*ends))
+        return quiet.when(summary["constant_steps"].isNotNull(), after_even_alarms(state, summary))
 
     at_rest = as_state(F.lit(0), F.lit(0))
     series = intents(windows).select(*WINDOW_KEYS, F.col("buy_intent_percent").cast(_PERCENT).alias("intent"))
     series = with_position(series, ["symbol"], "window_start")
     bullish, bearish = sums(F.col("state"), F.col("point"))
-    alarms = firings(series, ["symbol"], "window_start", StateMachine(at_rest, advance, fires, drifts, leap)).select(
+    machine = StateMachine(at_rest, advance, fires, summarise, leap, restarts=True)
+    alarms = firings(series, ["symbol"], "window_start", machine).select(
         "symbol",
         "point.window_start",
         F.when(bullish > bearish, "bullish").otherwise("bearish").alias("direction"),
