@@ -2,9 +2,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.texts import sql_rows
+from tests.llm.texts import by_id, sql_rows
 from tidebook.llm import hnsw
-from tidebook.llm.neighbours import GraphSettings, nearest_neighbours
+from tidebook.llm.neighbours import GraphSettings, build_index, nearest_neighbours, search_index
 from tidebook.llm.queries import nearest_embeddings
 from tidebook.llm.queries_sql import EXACT_NEAREST_EMBEDDINGS
 
@@ -46,6 +46,13 @@ def test_copies_over_many_shards_tie_towards_the_smaller_id(spark):
     ]
 
 
+def test_every_query_of_a_large_block_is_answered(spark):
+    vectors, queries = np.split(np.random.default_rng(2).normal(size=(2_550, 4)), [50])
+    table, asking = (spark.createDataFrame(list(enumerate(rows.tolist())), SCHEMA) for rows in (vectors, queries))
+    found = search_index(build_index(table), asking, 1)
+    assert by_id(found, "vec_id", "query_id") == dict(enumerate((queries @ vectors.T).argmax(axis=1)))
+
+
 def test_odd_vectors_take_no_part(spark):
     odd = [None, [], [0.0, -0.0], [1.0, None], [float("nan"), 1.0], [float("inf"), 1.0]]
     rows = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [-2.0, 1.0]), (3, [1e200, 0.0]), (4, [1.0]), (None, [9.0, 9.0])]

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -26,20 +26,22 @@ _SHARD = (
     "vectors array<double>, neighbours array<int>, vec_ids array<long>, copies array<long>"
 )
 _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
+_QUERIES_AT_ONCE = 1_024
 
 
 @dataclass(frozen=True)
 class GraphSettings:
     """A node links to ``degree`` others, chosen from ``build_beam``, and a search keeps its ``search_beam`` best.
 
-    Wider beams raise recall and cost. A shard has about ``shard_vectors`` vectors, a block ``block_queries``.
+    Wider beams raise recall and cost. A shard has about ``shard_vectors`` vectors, a block ``block_queries``. Each
+    shard travels once per block and each block once per shard, so least is shuffled where the two are alike in size.
     """
 
     degree: int = 16
     build_beam: int = 64
     search_beam: int = 192
     shard_vectors: int = 10_000
-    block_queries: int = 1_000
+    block_queries: int = 10_000
 
     def __post_init__(self):
         if not 2 <= self.degree <= self.build_beam:
@@ -66,7 +68,7 @@ def build_index(embeddings: DataFrame, settings: GraphSettings = GraphSettings()
         return pa.table({"dimensions": [key[0]], "shard": [key[1]], "width": [neighbours.shape[1]], **lists})
 
     sharded = vectors.withColumn("shard", F.pmod(F.xxhash64("vec_id"), F.lit(shards)))
-    return sharded.groupBy("dimensions", "shard").applyInArrow(build, _SHARD)
+    return _in_tasks(sharded, shards, "dimensions", "shard").applyInArrow(build, _SHARD)
 
 
 def search_index(
@@ -86,10 +88,13 @@ def search_index(
     def search(shard: pa.Table, block: pa.Table) -> pa.Table:
         if not len(shard) or not len(block):
             return _FOUND.empty_table()
-        return _search_shard(shard, block, k, max(settings.search_beam, 2 * k + 2), exclude_self)
+        beam = max(settings.search_beam, 2 * k + 2)
+        pieces = (block.slice(start, _QUERIES_AT_ONCE) for start in range(0, len(block), _QUERIES_AT_ONCE))
+        return pa.concat_tables(_search_shard(shard, piece, k, beam, exclude_self) for piece in pieces)
 
-    keys = ("dimensions", "shard", "block")
-    found = serving.groupBy(*keys).cogroup(asking.groupBy(*keys)).applyInArrow(search, from_arrow_schema(_FOUND))
+    tasks = (last_shard + 1) * blocks
+    serving, asking = (_in_tasks(side, tasks, "dimensions", "shard", "block") for side in (serving, asking))
+    found = serving.cogroup(asking).applyInArrow(search, from_arrow_schema(_FOUND))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
@@ -109,6 +114,11 @@ def _usable(embeddings: DataFrame) -> DataFrame:
     return usable.withColumn("dimensions", F.size("embedding"))
 
 
+def _in_tasks(rows: DataFrame, tasks: int, *keys: str) -> GroupedData:
+    """A group is few bytes and much work, so Spark must not be left to merge partitions by their size."""
+    return rows.repartition(tasks, *keys).groupBy(*keys)
+
+
 def _matrix(table: pa.Table) -> np.ndarray:
     return table["embedding"].combine_chunks().flatten().to_numpy().reshape(len(table), -1)
 
