@@ -9,7 +9,7 @@ import zstandard
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from tests.llm.texts import by_id
+from tests.llm.texts import by_id, prose
 from tidebook.llm.queries import archived_pages, read_table
 from tidebook.llm.warc import read_warc, write_warc
 from tidebook.llm.warc_format import archive_records, split_message
@@ -53,6 +53,17 @@ def test_a_record_can_be_read_from_its_offset_with_the_leading_dictionary(spark,
     assert sum(record.length for record in records) < 0.75 * alone
 
 
+def test_a_large_partition_is_cut_into_archives_that_each_open_with_the_dictionary(spark, tmp_path):
+    html = {n: " ".join(prose(n, 100)) for n in range(3_000)}
+    pages = spark.createDataFrame([(n, f"http://a.example/{n}", text) for n, text in html.items()], SCHEMA)
+    write_warc(pages.coalesce(1), str(tmp_path / "crawl"), dictionary_bytes=8_192, archive_bytes=200_000)
+    archives = [path.read_bytes() for path in (tmp_path / "crawl").glob("*.warc.zst")]
+    assert len(archives) > 3 and max(map(len, archives)) < 250_000
+    assert {struct.unpack_from("<I", archive) for archive in archives} == {(0x184D2A5D,)}
+    records = read_warc(spark, str(tmp_path / "crawl")).collect()
+    assert sorted((record.page_id, record.payload.decode()) for record in records) == sorted(html.items())
+
+
 @pytest.mark.parametrize("min_revisit_bytes", [0, 1])
 def test_odd_pages_and_revisits(spark, tmp_path, min_revisit_bytes):
     # Made up to look like the end of one record and the start of another.

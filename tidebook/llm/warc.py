@@ -4,7 +4,7 @@ Records are too small to compress well alone. A Zstandard dictionary trained on
 in common, while each stays readable by itself.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime
 
 import pyarrow as pa
@@ -20,6 +20,8 @@ from tidebook.sources.files import Location, side_by_side
 SUFFIX = ".warc.zst"
 # The dictionary learns from this much of a sampled payload, which bounds the sample in bytes.
 _SAMPLED_BYTES = 16_384
+# Spark ends a file after a number of rows, so records reach it in bundles of a known size, this many to an archive.
+_BUNDLES = 64
 
 _RECORD = pa.schema(
     {
@@ -45,8 +47,9 @@ def write_warc(
     dictionary_bytes: int = 112_640,
     sample_records: int = 2_000,
     level: int = 6,
+    archive_bytes: int = 64 << 20,
 ) -> None:
-    """Write a record for each row of ``page_id``, ``url`` and ``html`` into a new ``folder``, an archive a partition.
+    """Write a record for each row of ``page_id``, ``url`` and ``html`` into archives in a new ``folder``.
 
     The payload is the html in UTF-8, and empty for null. Of equal payloads of at least ``min_revisit_bytes``, that
     with the least id is a response and the others revisit it. A null id comes last, and rows that tie for the least
@@ -54,7 +57,8 @@ def write_warc(
     percent-encoded. Other columns are ignored. An empty table gives a folder without archives.
 
     The dictionary is trained on up to ``sample_records`` records from all over the table. Where there are too few to
-    train one, the archives have none.
+    train one, the archives have none. However large a partition is, its archives end after about ``archive_bytes``,
+    which is what a task has to hold to read one. No record is split.
     """
     spark = pages.sparkSession
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
@@ -64,15 +68,15 @@ def write_warc(
     def frames(rows: Iterator[dict]) -> Iterator[tuple]:
         trained = zstandard.ZstdCompressionDict(dictionary.value) if dictionary.value else None
         compressor = zstandard.ZstdCompressor(level, trained, write_checksum=True)
-        for number, row in enumerate(rows):
-            if number == 0 and dictionary.value:
-                yield (warc_format.dictionary_frame(dictionary.value),)
-            yield (compressor.compress(warc_format.page_record(**row, date=date)),)
+        opening = warc_format.dictionary_frame(dictionary.value) if dictionary.value else b""
+        records = (compressor.compress(warc_format.page_record(**row, date=date)) for row in rows)
+        for number, bundle in enumerate(_bundled(records, archive_bytes // _BUNDLES)):
+            yield (bundle if number % _BUNDLES else opening + bundle,)
 
     # Spark's text writer passes bytes through as they are and commits the files of one attempt of each task, on any
     # file system. It has to end each row with something, and an empty skippable frame is something that readers skip.
     written = map_rows(_with_originals(pages, min_revisit_bytes), frames, pa.schema({"frame": pa.binary()}))
-    writer = written.select(F.col("frame").cast("string")).write.option("maxRecordsPerFile", 0)
+    writer = written.select(F.col("frame").cast("string")).write.option("maxRecordsPerFile", _BUNDLES)
     writer.text(folder, compression="none", lineSep=warc_format.EMPTY_FRAME.decode("ascii"))
     made = Location(spark, folder)
     side_by_side(Location.move_to, ((part, made / part.name.replace(".txt", SUFFIX)) for part in made.children()))
@@ -98,6 +102,17 @@ def read_warc(spark: SparkSession, folder: str, payloads: bool = True) -> DataFr
     return map_rows(files.select("path", "content"), records, _RECORD)
 
 
+def _bundled(frames: Iterable[bytes], size: int) -> Iterator[bytes]:
+    bundle = bytearray()
+    for frame in frames:
+        bundle += frame
+        if len(bundle) >= size:
+            yield bytes(bundle)
+            bundle.clear()
+    if bundle:
+        yield bytes(bundle)
+
+
 def _describe(fields: dict[str, str], block: bytes, with_payload: bool) -> tuple:
     http, payload = warc_format.split_message(block)
     page_id, refers_to = (int(fields[name]) if name in fields else None for name in ("page-id", "refers-to-page-id"))
