@@ -11,14 +11,15 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.llm.texts import by_id, documents, mutated, prose
+from tidebook.llm import jaccard
 from tidebook.llm.jaccard import drop_near_duplicates, near_duplicate_groups, similar_texts
 from tidebook.llm.prefixes import signatures
 from tidebook.llm.queries import near_duplicates, read_table
 from tidebook.llm.shingle_index import JaccardSettings
 
 LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
-# Small enough for a small corpus to have every class of shingle, hot ones included.
-CROWDED = JaccardSettings(class_limits=(2, 6), hot_holders=8, shingles_per_task=2_000)
+# Small enough for a small corpus to have crowds and every class of shingle, hot ones included.
+CROWDED = JaccardSettings(class_limits=(2, 6), hot_holders=8, shingles_per_task=2_000, crowd_sets=3)
 
 
 def shingles(text, width=5):
@@ -64,17 +65,28 @@ def test_groups_equal_brute_force(spark):
     assert sorted(map(tuple, groups.collect())) == groups_by_brute_force(dict(enumerate(texts)))
 
 
+def test_large_groups_that_look_alike_are_not_compared_pair_by_pair(spark, monkeypatch):
+    templates = [prose(0, 240) + prose(1 + n, 60) for n in range(3)]
+    texts = [mutated(templates[n % 3], n, 1) for n in range(900)]
+    compared, verify = [], jaccard._verified
+    monkeypatch.setattr(jaccard, "_verified", lambda pairs, *rest: compared.append(pairs) or verify(pairs, *rest))
+    assert by_id(near_duplicate_groups(documents(spark, texts)), "component_id") == {n: n % 3 for n in range(900)}
+    assert sum(pairs.count() for pairs in compared) < 20 * len(texts)
+
+
 def test_recorded_documents_equal_brute_force(spark, data_root):
     folder = str(data_root / "sf0.001")
     texts = by_id(read_table(spark, folder, "documents"), "text")
     assert sorted(map(tuple, near_duplicates(spark, folder).collect())) == groups_by_brute_force(texts)
 
 
-def test_every_link_between_different_texts_is_found(spark):
+@pytest.mark.parametrize("crowd_sets", [1, 32])
+def test_every_link_between_different_texts_is_found(spark, crowd_sets):
     texts = tangled_corpus()
     least = {frozenset(shingles(text, 3)): doc_id for doc_id, text in reversed(list(enumerate(texts)))}
     expected = links_by_brute_force({doc_id: found for found, doc_id in least.items()}, Fraction(3, 5))
-    found = similar_texts(documents(spark, texts), JaccardSettings(3, 0.6, class_limits=(2, 6), hot_holders=8))
+    looser = JaccardSettings(3, 0.6, class_limits=(2, 6), hot_holders=8, crowd_sets=crowd_sets)
+    found = similar_texts(documents(spark, texts), looser)
     assert {(a, b): index for a, b, index in found.links.collect()} == pytest.approx(expected)
     assert by_id(found.members, "representative_id") == {
         n: least[frozenset(shingles(t, 3))] for n, t in enumerate(texts)

@@ -22,6 +22,8 @@ from tidebook.session import broadcast_if_small, materialize
 # A long posting list is joined in tiles of about this many sets.
 _TILE = 1_000
 _SET = ["fingerprint", "size"]
+# A crowd is many sets of one size that are already known to belong to one group.
+_CROWD = ["other_root", "other_size"]
 
 
 class SimilarTexts(NamedTuple):
@@ -38,7 +40,7 @@ def similar_texts(documents: DataFrame, settings: JaccardSettings = JaccardSetti
     members = members.where("size > 0")
     least = materialize(members.groupBy(*_SET).agg(F.min("doc_id").alias("value"), F.count("*").alias("rows")))
     ids = sets.join(least, _SET).select("node", "value")
-    pairs = _pairs_across_groups(sets.withColumn("root", F.col("node")), settings.threshold)
+    pairs = _pairs_across_groups(_postings(sets).withColumn("root", F.col("node")), sets, settings)
     links = (
         _verified(pairs, sets, settings.threshold)
         .join(ids.toDF("node", "one"), "node")
@@ -89,7 +91,7 @@ def _groups(documents: DataFrame, settings: JaccardSettings) -> tuple[DataFrame,
     members, sets = index_shingles(documents, settings)
     roots = component_roots(_verified(_pairs_with_leaders(sets, settings.threshold), sets, settings.threshold))
     rooted = sets.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    bridges = _verified(_pairs_across_groups(rooted, settings.threshold), sets, settings.threshold)
+    bridges = _verified(_pairs_across_groups(_postings(rooted, "root"), sets, settings), sets, settings.threshold)
     merged = component_roots(bridges.selectExpr("root AS node", "other_root AS other")).toDF("root", "merged")
     labels = rooted.join(merged, "root", "left").select(*_SET, F.coalesce("merged", "root").alias("root"))
 
@@ -133,12 +135,14 @@ def _pairs_with_leaders(sets: DataFrame, threshold: Fraction) -> DataFrame:
     return pairs.select(F.greatest("node", "other").alias("node"), F.least("node", "other").alias("other")).distinct()
 
 
-def _pairs_across_groups(sets: DataFrame, threshold: Fraction) -> DataFrame:
+def _pairs_across_groups(postings: DataFrame, sets: DataFrame, settings: JaccardSettings) -> DataFrame:
     """All candidates whose two sets differ in ``root``, as ``node``, ``root``, ``other`` and ``other_root``.
 
-    The largest group of a posting list is never joined with itself: only the sets outside it go looking.
+    The largest group of a posting list is never joined with itself: only the sets outside it go looking. They meet
+    the members of a crowd only if the crowd as a whole is similar enough, so two large groups that look alike
+    without linking are not paired up either.
     """
-    postings = _postings(sets, "root")
+    threshold = settings.threshold
     lists = (
         postings.groupBy("signature", "root")
         .agg(F.count("*").alias("length"), F.min("size").alias("size"), F.max("reach").alias("reach"))
@@ -155,9 +159,7 @@ def _pairs_across_groups(sets: DataFrame, threshold: Fraction) -> DataFrame:
     mixed = materialize(
         mixed.selectExpr("signature", "node", "root", "size", "reach", "tiles", "root = largest AS settled")
     )
-    seekers = mixed.where("NOT settled").selectExpr(
-        "signature", "explode(sequence(0, tiles - 1)) AS tile", "node", "root", "size", "reach"
-    )
+    seekers = mixed.where("NOT settled").drop("settled")
     listed = mixed.selectExpr(
         "signature",
         "pmod(xxhash64(node), tiles) AS tile",
@@ -167,8 +169,36 @@ def _pairs_across_groups(sets: DataFrame, threshold: Fraction) -> DataFrame:
         "reach AS other_reach",
         "settled",
     )
-    pairs = seekers.join(listed, ["signature", "tile"]).where("settled OR root < other_root")
-    return pairs.where(_may_link(threshold)).select("node", "root", "other", "other_root").distinct()
+    sizes = listed.groupBy(*_CROWD).agg(F.count_distinct("other").alias("sets"))
+    crowds = broadcast_if_small(sizes.where(F.col("sets") >= settings.crowd_sets))
+    crowded, scattered = (listed.join(crowds, _CROWD, how) for how in ("left_semi", "left_anti"))
+
+    once, every_tile = F.expr("settled OR root < other_root"), F.expr("explode(sequence(0, tiles - 1))")
+    approaches = seekers.join(crowded.select("signature", *_CROWD, "settled").distinct(), "signature").where(once)
+    close = _close_to_crowd(approaches.select("node", *_CROWD), crowded, sets, threshold)
+    admitted = approaches.join(close, ["node", *_CROWD], "left_semi").drop("settled")
+    in_crowds = admitted.withColumn("tile", every_tile).join(crowded, ["signature", "tile", *_CROWD])
+    elsewhere = seekers.withColumn("tile", every_tile).join(scattered, ["signature", "tile"]).where(once)
+    pairs = in_crowds.unionByName(elsewhere).where(_may_link(threshold))
+    return pairs.select("node", "root", "other", "other_root").distinct()
+
+
+def _close_to_crowd(approaches: DataFrame, crowded: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """The approaches of a set to a crowd that would link if one member held all the shingles of the crowd."""
+
+    def with_shingles(rows: DataFrame) -> DataFrame:
+        return sets.join(rows, "node").select("node", "size", *_CROWD, F.explode("shared").alias("shingle"))
+
+    approaches = broadcast_if_small(approaches.distinct())
+    members = crowded.join(approaches, _CROWD, "left_semi").select(F.col("other").alias("node"), *_CROWD)
+    held = with_shingles(broadcast_if_small(members.distinct())).select(*_CROWD, "shingle").distinct()
+    return (
+        with_shingles(approaches)
+        .join(broadcast_if_small(held), [*_CROWD, "shingle"], "left_semi")
+        .groupBy("node", "size", *_CROWD)
+        .agg(F.count("*").alias("overlap"))
+        .where(_similar(F.least("overlap", "other_size"), F.col("size"), F.col("other_size"), threshold))
+    )
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:

@@ -34,7 +34,7 @@ class JaccardSettings:
     The other settings affect only the cost. A shingle is indexed alone if at most ``class_limits[0]`` sets hold it,
     in pairs up to ``class_limits[1]``, and so on. Up to ``hot_shingles`` with over ``hot_holders`` holders each
     are counted ahead and broadcast, so that no task gets all holders of one. A task handles about
-    ``shingles_per_task``.
+    ``shingles_per_task``. From ``crowd_sets`` on, a group's sets of one size are first compared as a whole.
     """
 
     shingle_words: int = 5
@@ -43,6 +43,7 @@ class JaccardSettings:
     hot_holders: int = 1_000
     hot_shingles: int = 1_000_000
     shingles_per_task: int = 2_000_000
+    crowd_sets: int = 32
 
     def __post_init__(self):
         object.__setattr__(self, "threshold", Fraction(self.threshold).limit_denominator(1_000_000))
