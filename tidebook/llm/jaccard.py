@@ -169,29 +169,31 @@ def _pairs_across_groups(postings: DataFrame, sets: DataFrame, settings: Jaccard
         "reach AS other_reach",
         "settled",
     )
-    sizes = listed.groupBy(*_CROWD).agg(F.count_distinct("other").alias("sets"))
-    crowds = broadcast_if_small(sizes.where(F.col("sets") >= settings.crowd_sets))
-    crowded, scattered = (listed.join(crowds, _CROWD, how) for how in ("left_semi", "left_anti"))
+    members = listed.select(F.col("other").alias("node"), *_CROWD).distinct()
+    sizes = members.groupBy(*_CROWD).agg(F.count("*").alias("sets"))
+    crowds = broadcast_if_small(sizes.where(F.col("sets") >= settings.crowd_sets).drop("sets"))
+    crowd_postings = listed.select("signature", *_CROWD, "settled").distinct().join(crowds, _CROWD)
+    scattered = listed.join(crowds, _CROWD, "left_anti")
 
     once, every_tile = F.expr("settled OR root < other_root"), F.expr("explode(sequence(0, tiles - 1))")
-    approaches = seekers.join(crowded.select("signature", *_CROWD, "settled").distinct(), "signature").where(once)
-    close = _close_to_crowd(approaches.select("node", *_CROWD), crowded, sets, threshold)
+    approaches = seekers.join(crowd_postings, "signature").where(once)
+    close = _close_to_crowd(approaches.select("node", *_CROWD), members, sets, threshold)
     admitted = approaches.join(close, ["node", *_CROWD], "left_semi").drop("settled")
-    in_crowds = admitted.withColumn("tile", every_tile).join(crowded, ["signature", "tile", *_CROWD])
+    in_crowds = admitted.withColumn("tile", every_tile).join(listed, ["signature", "tile", *_CROWD])
     elsewhere = seekers.withColumn("tile", every_tile).join(scattered, ["signature", "tile"]).where(once)
     pairs = in_crowds.unionByName(elsewhere).where(_may_link(threshold))
     return pairs.select("node", "root", "other", "other_root").distinct()
 
 
-def _close_to_crowd(approaches: DataFrame, crowded: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
+def _close_to_crowd(approaches: DataFrame, members: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
     """The approaches of a set to a crowd that would link if one member held all the shingles of the crowd."""
 
     def with_shingles(rows: DataFrame) -> DataFrame:
         return sets.join(rows, "node").select("node", "size", *_CROWD, F.explode("shared").alias("shingle"))
 
     approaches = broadcast_if_small(approaches.distinct())
-    members = crowded.join(approaches, _CROWD, "left_semi").select(F.col("other").alias("node"), *_CROWD)
-    held = with_shingles(broadcast_if_small(members.distinct())).select(*_CROWD, "shingle").distinct()
+    approached = members.join(approaches.select(*_CROWD).distinct(), _CROWD)
+    held = with_shingles(broadcast_if_small(approached)).select(*_CROWD, "shingle").distinct()
     return (
         with_shingles(approaches)
         .join(broadcast_if_small(held), [*_CROWD, "shingle"], "left_semi")
