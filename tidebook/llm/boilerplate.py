@@ -79,7 +79,8 @@ def _boilerplate_by_site(pages: DataFrame, max_share: float, min_pages: int) ->
 
     However many pages a site has, they are fewer than its mean number of lines to a page over ``max_share``.
     """
-    lines = pages.select("site", F.explode("lines").alias("line"))
+    # For a plain explode, Spark would hash all lines twice more just to filter out the pages without any.
+    lines = pages.select("site", F.explode_outer("lines").alias("line"))
     counts = lines.groupBy("site", "line").agg(F.count("*").alias("pages"))
     totals = pages.groupBy("site").agg(F.count("*").alias("rows"))
     totals = totals.select(F.col("site").alias("key"), F.col("rows").alias("value"), "rows")
