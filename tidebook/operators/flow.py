@@ -1,29 +1,50 @@
 """What changed in the book from one snapshot to the next. Each function takes silver order-book rows."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidebook.functions.amounts import SIDES, on_side
+from tidebook.functions.clock import MICROS, micros_between
 from tidebook.operators.kpis import window_of
-from tidebook.operators.series import with_previous
+from tidebook.operators.series import blocks_served, own_block, with_previous
 from tidebook.operators.snapshots import LEVEL, SNAPSHOT, best_quotes, timed, two_sided
-from tidebook.schemas import TOTAL_SIZE
-from tidebook.session import broadcast_if_small
+from tidebook.schemas import AMOUNT, TOTAL_SIZE
+from tidebook.session import size_up
 from tidebook.settings import SNAPSHOT_GAP_SECONDS
 
 
 def level_changes(silver: DataFrame, max_gap_seconds: int = SNAPSHOT_GAP_SECONDS) -> DataFrame:
-    """The levels that each snapshot added, removed or resized. Applied to the one before, they give it."""
-    times = timed(silver).select(*SNAPSHOT).distinct()
-    # Each comparison asks for the rows of two snapshots, the one it reports on and the one before.
-    comparisons = broadcast_if_small(
-        with_previous(times, ["symbol"], "book_time", within=max_gap_seconds)
-        .where(F.col("previous").isNotNull())
-        .select(*SNAPSHOT, F.col("previous.book_time").alias("previous_time"))
-        .withColumn("seen_at", F.explode(F.array("previous_time", "book_time")))
+    """The levels that each snapshot added, removed or resized. Applied to the one before, they give it.
+
+    Rows are shuffled once, by symbol and block of time. There each snapshot becomes one row, with a map from
+    price to size for each side, and is compared with the row before it.
+    """
+    rows = timed(silver).select(*LEVEL, "size")
+    work = size_up(rows.groupBy(*SNAPSHOT).count())
+    if work.lopsided:
+        rows = rows.groupBy(*LEVEL).agg(F.sum("size").alias("size"))
+    block = Window.partitionBy("block", "symbol").orderBy("book_time")
+    # As the key of a map, a price's exact text is much quicker to look up than the decimal.
+    entry = F.struct(F.col("price").cast("string"), F.col("size").cast(TOTAL_SIZE))
+    pairs = (
+        rows.withColumn("block", F.explode(blocks_served("book_time", -max_gap_seconds)))
+        .repartition(work.tasks, "block", "symbol")
+        .groupBy("block", *LEVEL)
+        .agg(F.sum("size").alias("size"))
+        .groupBy("book_time", "block", "symbol")
+        .agg(*(F.map_from_entries(F.collect_list(on_side(side, entry))).alias(side) for side in SIDES))
+        .withColumns({f"previous_{name}": F.lag(name).over(block) for name in ("book_time", *SIDES)})
+        .withColumnRenamed("previous_book_time", "previous_time")
+        .where(F.col("block") == own_block("book_time", max_gap_seconds))
+        .where(micros_between("previous_time", "book_time") <= max_gap_seconds * MICROS)
     )
 
-    def size_at(time: str) -> Column:
-        return F.sum(F.when(F.col("seen_at") == F.col(time), F.col("size"))).cast(TOTAL_SIZE)
+    def sizes_on(side: str) -> Column:
+        def sizes(price: Column, old: Column, new: Column) -> Column:
+            level = F.lit(side).alias("side"), price.cast(AMOUNT).alias("price")
+            return F.struct(*level, old.alias("old_size"), new.alias("new_size"))
+
+        return F.map_values(F.map_zip_with(f"previous_{side}", side, sizes))
 
     change_type = (
         F.when(F.col("old_size").isNull(), "added")
@@ -31,10 +52,7 @@ def level_changes(silver: DataFrame, max_gap_seconds: int = SNAPSHOT_GAP_SECONDS
         .otherwise("resized")
     )
     return (
-        silver.select("symbol", F.col("book_time").alias("seen_at"), "side", "price", "size")
-        .join(comparisons, ["symbol", "seen_at"])
-        .groupBy(*LEVEL, "previous_time")
-        .agg(size_at("previous_time").alias("old_size"), size_at("book_time").alias("new_size"))
+        pairs.select(*SNAPSHOT, "previous_time", F.inline(F.concat(*map(sizes_on, SIDES))))
         .where("old_size IS DISTINCT FROM new_size")
         .select(*LEVEL, "previous_time", change_type.alias("change_type"), "old_size", "new_size")
     )
