@@ -1,14 +1,19 @@
 """What jobs shuffle and hold as the book grows. All prices and sizes here are made up."""
 
 import re
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 
-from tests.builders import at, bag, in_order, level, silver
+from tests.builders import at, bag, book, data_files, in_order, level, silver
 from tests.test_plans import explained
-from tidebook import session
+from tidebook import schemas, session
 from tidebook.operators import flow, snapshots
+from tidebook.operators.silver import silver_book
+from tidebook.sources.table import Table
+from tidebook.streaming import dedup
 
 
 def ladders(*seconds: float, levels: int = 10) -> list[dict]:
@@ -49,3 +54,13 @@ def test_level_changes_reach_across_the_edge_of_a_block(spark, monkeypatch, rows
         ("buy", 7, "added", None, 1),
         ("sell", 7, "removed", 1, None),
     ]
+
+
+def test_distinct_levels_are_written_by_the_tasks_that_found_them(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 20)
+    inbox = Table(spark, str(tmp_path / "inbox"), schemas.POLLED_BOOK)
+    table = dedup.level_table(spark, str(tmp_path / "levels"))
+    for rows in (ladders(0, 10, 20), ladders(0) * 5):
+        inbox.append(book(spark, rows))
+        dedup.stream_distinct_levels(silver_book(inbox.read_stream()), table).awaitTermination()
+        assert [pq.read_metadata(Path(table.path, file)).num_rows for file in data_files(table.path)] == [20] * 3

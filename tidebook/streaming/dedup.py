@@ -9,7 +9,7 @@ from tidebook.operators.silver import with_notional
 from tidebook.operators.snapshots import LEVEL, SNAPSHOT, timed
 from tidebook.operators.trades import distinct_trades
 from tidebook.schemas import AMOUNT, NOTIONAL
-from tidebook.session import cached, materialize
+from tidebook.session import broadcast_if_small, cached, materialize, size_up
 from tidebook.sources.journal import Load
 from tidebook.sources.table import Table
 from tidebook.streaming.merges import replace_rows, unseen
@@ -57,11 +57,14 @@ def stream_distinct_levels(silver: DataFrame, table: Table, every_seconds: int |
 
     def store(load: Load, batch: DataFrame) -> None:
         table.recover()
-        levels = timed(batch).select(*LEVEL, "size")
-        with cached(levels.select(*SNAPSHOT).distinct()) as snapshots:
+        levels = timed(batch).select(*LEVEL, "size", hour)
+        with cached(levels.groupBy(*SNAPSHOT).count()) as snapshots:
             # Of the stored hours, only the few snapshots that this batch delivers again reach the shuffle.
-            stored = table.read_partitions(snapshots.select(hour)).join(snapshots, list(SNAPSHOT), "left_semi")
-            table.append_once(load, with_notional(unseen(levels, stored)).select("*", hour))
+            hours = table.read_partitions(snapshots.select(hour))
+            again = hours.select(*SNAPSHOT).distinct().join(snapshots.select(*SNAPSHOT), list(SNAPSHOT))
+            stored = hours.join(broadcast_if_small(again), list(SNAPSHOT), "left_semi")
+            new = unseen(levels, stored, size_up(snapshots), ("epoch_hour", *SNAPSHOT))
+            table.append_once(load, with_notional(new), arranged=True)
 
     return for_each_batch(silver, table, store, every_seconds)
 

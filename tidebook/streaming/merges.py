@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidebook.operators.kpis import Kpi, add_up
+from tidebook.session import Workload
 from tidebook.sources.journal import Load
 from tidebook.sources.table import Table
 
@@ -42,13 +43,14 @@ def replace_rows(table: Table, load: Load, rows: DataFrame, keys: Sequence[str])
     table.merge(load, rows, combine)
 
 
-def unseen(rows: DataFrame, stored: DataFrame) -> DataFrame:
-    """The distinct ``rows`` that are not among the ``stored`` ones.
+def unseen(rows: DataFrame, stored: DataFrame, work: Workload, order: Sequence[str]) -> DataFrame:
+    """The distinct ``rows`` that are not among the ``stored`` ones, each task with a range of the columns ``order``.
 
-    One aggregation does both, so that copies collapse before the only shuffle.
+    One aggregation does both. It follows the shuffle, so that it holds no more than one range at a time.
     """
     old = stored.select(*rows.columns, F.lit(True).alias("seen"))
-    both = rows.withColumn("seen", F.lit(False)).unionByName(old)
+    new = (rows.distinct() if work.lopsided else rows).withColumn("seen", F.lit(False))
+    both = new.unionByName(old).repartitionByRange(work.tasks, *order)
     return both.groupBy(*rows.columns).agg(F.bool_or("seen").alias("seen")).where("NOT seen").drop("seen")
 
 
