@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from tests.builders import at, bag, book, data_files, in_order, level, silver
 from tests.test_plans import explained
 from tidebook import schemas, session
-from tidebook.operators import flow, snapshots
+from tidebook.operators import depth, flow, snapshots
 from tidebook.operators.silver import silver_book
 from tidebook.sources.table import Table
 from tidebook.streaming import dedup
@@ -64,3 +64,16 @@ def test_distinct_levels_are_written_by_the_tasks_that_found_them(spark, monkeyp
         inbox.append(book(spark, rows))
         dedup.stream_distinct_levels(silver_book(inbox.read_stream()), table).awaitTermination()
         assert [pq.read_metadata(Path(table.path, file)).num_rows for file in data_files(table.path)] == [20] * 3
+
+
+def test_depth_curves_take_one_shuffle_whose_tasks_grow_with_the_rows(hundred_rows):
+    assert shuffles(depth.depth_curves(hundred_rows)) == ["symbol, book_time, 4"]
+
+
+def test_the_copies_of_a_snapshot_that_outgrows_a_task_collapse_before_they_are_shuffled(spark, monkeypatch):
+    rows = silver(spark, ladders(0) * 3 + ladders(10))
+    expected = bag(depth.depth_curves(rows))
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 25)
+    curves = depth.depth_curves(rows)
+    assert "partial_sum" in explained(curves).rpartition("Exchange")[2]
+    assert bag(curves) == expected

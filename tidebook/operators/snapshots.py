@@ -1,7 +1,7 @@
 """Order-book snapshots. A snapshot is the silver rows of one symbol and ``book_time``.
 
 Retried writes and cached responses can repeat a snapshot any number of times. Everything here therefore
-collapses the copies before it brings a snapshot together, so that a task only ever sees its distinct prices.
+collapses the copies before it ranks or collects a snapshot's levels, so that a task only holds its distinct prices.
 """
 
 from collections.abc import Sequence
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tidebook.functions.amounts import best_first, on_side
 from tidebook.operators.series import with_next
 from tidebook.operators.silver import with_notional
+from tidebook.session import size_up
 from tidebook.settings import SNAPSHOT_GAP_SECONDS
 
 SNAPSHOT = ("symbol", "book_time")
@@ -26,14 +27,22 @@ def timed(silver: DataFrame) -> DataFrame:
 
 def down_the_side() -> WindowSpec:
     """The levels of one side of a snapshot, best first."""
-    return Window.partitionBy(*SNAPSHOT_SIDE).orderBy(best_first())
+    # A sort is quickest when its first key tells the most rows apart.
+    return Window.partitionBy("book_time", "symbol", "side").orderBy(best_first())
 
 
 def merged_levels(silver: DataFrame) -> DataFrame:
-    """One row per snapshot, side and price, with its summed ``size`` and ``notional``."""
-    sums = F.sum("size").alias("size"), F.sum("notional_value").alias("notional")
+    """One row per snapshot, side and price, with its summed ``size`` and ``notional``.
+
+    Unless one snapshot has very many copies, summing before the shuffle saves nothing. The bare rows are counted
+    and dealt out by snapshot instead, after which nothing within a snapshot needs another shuffle.
+    """
     # A join on the side would infer this filter for its own branch only, and keep it from sharing the shuffle.
-    return timed(silver).where(F.isnotnull("side")).groupBy(*LEVEL).agg(*sums)
+    rows = timed(silver).where(F.isnotnull("side")).select(*LEVEL, "size")
+    work = size_up(rows.groupBy(*SNAPSHOT).count())
+    if work.lopsided:
+        return _summed(with_notional(rows)).repartition(work.tasks, *SNAPSHOT)
+    return _summed(with_notional(rows.repartition(work.tasks, *SNAPSHOT)))
 
 
 def price_ranges(silver: DataFrame, also: Sequence[Column] = ()) -> DataFrame:
@@ -58,7 +67,7 @@ def best_quotes(silver: DataFrame) -> DataFrame:
     # Doubles sort faster. Prices that they cannot tell apart tie, and the exact comparison below decides.
     near_the_touch = _contenders(timed(silver), ["book_time", "symbol", "side"], best_first(F.expr("double(price)")))
     return (
-        merged_levels(near_the_touch)
+        _summed(near_the_touch)
         .groupBy(*SNAPSHOT)
         .agg(
             F.max(bid).alias("best_bid"),
@@ -94,6 +103,10 @@ def newest_snapshots(silver: DataFrame) -> DataFrame:
     )
 
 
+def _summed(silver: DataFrame) -> DataFrame:
+    return silver.groupBy(*LEVEL).agg(F.sum("size").alias("size"), F.sum("notional_value").alias("notional"))
+
+
 def _contenders(silver: DataFrame, keys: Sequence[str], order: Column) -> DataFrame:
     """The rows that come first for their ``keys`` within their own task, which include the first overall.
 
