@@ -77,3 +77,7 @@ def test_the_copies_of_a_snapshot_that_outgrows_a_task_collapse_before_they_are_
     curves = depth.depth_curves(rows)
     assert "partial_sum" in explained(curves).rpartition("Exchange")[2]
     assert bag(curves) == expected
+
+
+def test_fill_costs_take_one_shuffle_whose_tasks_grow_with_the_rows(hundred_rows):
+    assert shuffles(depth.fill_costs(hundred_rows)) == ["symbol, book_time, 4"]
