@@ -7,10 +7,10 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 
-from tests.builders import at, bag, book, data_files, in_order, level, silver
+from tests.builders import at, bag, book, data_files, frame, in_order, level, silver
 from tests.test_plans import explained
 from tidebook import schemas, session
-from tidebook.operators import depth, flow, snapshots
+from tidebook.operators import depth, flow, snapshots, support
 from tidebook.operators.silver import silver_book
 from tidebook.sources.table import Table
 from tidebook.streaming import dedup
@@ -81,3 +81,9 @@ def test_the_copies_of_a_snapshot_that_outgrows_a_task_collapse_before_they_are_
 
 def test_fill_costs_take_one_shuffle_whose_tasks_grow_with_the_rows(hundred_rows):
     assert shuffles(depth.fill_costs(hundred_rows)) == ["symbol, book_time, 4"]
+
+
+def test_breakouts_shuffle_the_book_by_snapshot_and_never_by_level(spark, hundred_rows):
+    keys = shuffles(support.breakouts(hundred_rows, frame(spark, schemas.POLLED_TICKER, [])))
+    assert "symbol, book_time, 4" in keys
+    assert not any(re.fullmatch(r"book_time, symbol, side, \d+", key) for key in keys)
