@@ -87,3 +87,9 @@ def test_breakouts_shuffle_the_book_by_snapshot_and_never_by_level(spark, hundre
     keys = shuffles(support.breakouts(hundred_rows, frame(spark, schemas.POLLED_TICKER, [])))
     assert "symbol, book_time, 4" in keys
     assert not any(re.fullmatch(r"book_time, symbol, side, \d+", key) for key in keys)
+
+
+def test_support_and_resistance_are_found_after_one_shuffle_of_the_book(hundred_rows):
+    *later, first = shuffles(support.support_resistance(hundred_rows))
+    assert first == "symbol, book_time, 4"
+    assert all("_block" in keys for keys in later)
