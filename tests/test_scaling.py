@@ -93,3 +93,9 @@ def test_support_and_resistance_are_found_after_one_shuffle_of_the_book(hundred_
     *later, first = shuffles(support.support_resistance(hundred_rows))
     assert first == "symbol, book_time, 4"
     assert all("_block" in keys for keys in later)
+
+
+def test_zones_get_their_votes_after_one_shuffle_of_the_book(hundred_rows):
+    *later, first = shuffles(support.persistent_zones(hundred_rows))
+    assert first == "symbol, book_time, 4"
+    assert all("book_date" in keys for keys in later)
