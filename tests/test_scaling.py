@@ -89,6 +89,19 @@ def test_breakouts_shuffle_the_book_by_snapshot_and_never_by_level(spark, hundre
     assert not any(re.fullmatch(r"book_time, symbol, side, \d+", key) for key in keys)
 
 
+def test_order_flow_sorts_only_the_best_rows_of_each_batch(spark, monkeypatch):
+    sorted_rows, contenders = [], snapshots._contenders
+
+    def counting(rows, *arguments):
+        sorted_rows.append(rows.count())
+        return contenders(rows, *arguments)
+
+    monkeypatch.setattr(snapshots, "_contenders", counting)
+    imbalance = flow.order_flow_imbalance(silver(spark, ladders(0, 10, levels=50)).coalesce(1))
+    assert in_order(imbalance, "pairs", "bid_flow", "ask_flow") == [(1, 1, 1)]
+    assert sorted_rows == [4]
+
+
 def test_support_and_resistance_are_found_after_one_shuffle_of_the_book(hundred_rows):
     *later, first = shuffles(support.support_resistance(hundred_rows))
     assert first == "symbol, book_time, 4"

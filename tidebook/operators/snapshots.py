@@ -4,8 +4,9 @@ Retried writes and cached responses can repeat a snapshot any number of times. E
 collapses the copies before it ranks or collects a snapshot's levels, so that a task only holds its distinct prices.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -65,7 +66,9 @@ def best_quotes(silver: DataFrame) -> DataFrame:
     """One row per snapshot, with the price and size of each side's best level."""
     bid, ask = on_side("buy", "price"), on_side("sell", "price")
     # Doubles sort faster. Prices that they cannot tell apart tie, and the exact comparison below decides.
-    near_the_touch = _contenders(timed(silver), ["book_time", "symbol", "side"], best_first(F.expr("double(price)")))
+    distance = best_first(F.expr("double(price)"))
+    candidates = _best_of_each_batch(timed(silver), distance)
+    near_the_touch = _contenders(candidates, ["book_time", "symbol", "side"], distance)
     return (
         _summed(near_the_touch)
         .groupBy(*SNAPSHOT)
@@ -107,6 +110,24 @@ def _summed(silver: DataFrame) -> DataFrame:
     return silver.groupBy(*LEVEL).agg(F.sum("size").alias("size"), F.sum("notional_value").alias("notional"))
 
 
+def _best_of_each_batch(silver: DataFrame, distance: Column) -> DataFrame:
+    """The rows with the least ``distance`` on their side of a snapshot within each Arrow batch.
+
+    The rows of a poll land together, so this drops most of a book while holding one batch at a time. In whatever
+    order they come, every row of a side's best level stays.
+    """
+
+    def keep_best(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = batch.select(["micros", "symbol", "side", "distance"]).to_pandas(strings_to_categorical=True)
+            sides = rows.groupby(["micros", "symbol", "side"], sort=False, observed=True, dropna=False)
+            beaten = rows["distance"] > sides["distance"].transform("min")
+            yield batch.filter(pa.array(~beaten))
+
+    levels = silver.select(*LEVEL, "size", F.unix_micros("book_time").alias("micros"), distance.alias("distance"))
+    return levels.mapInArrow(keep_best, levels.schema).drop("micros", "distance")
+
+
 def _contenders(silver: DataFrame, keys: Sequence[str], order: Column) -> DataFrame:
     """The rows that come first for their ``keys`` within their own task, which include the first overall.
 
