@@ -102,6 +102,16 @@ def test_order_flow_sorts_only_the_best_rows_of_each_batch(spark, monkeypatch):
     assert sorted_rows == [4]
 
 
+def test_the_top_of_the_book_is_exact_however_rows_fall_into_batches(spark):
+    # As doubles these two prices are equal.
+    best, behind = level(0, "buy", "99999999999.00000002", 1), level(0, "buy", "99999999999.00000001", 7)
+    rows = silver(spark, [behind, best, *ladders(0), best, behind, best])
+    for tasks in (1, 7):
+        top = depth.top_of_book(rows.repartition(tasks))
+        assert "MapInArrow" in explained(top).rpartition("Sort [book_time")[2]
+        assert in_order(top, "best_bid", "bid_size", "best_ask", "ask_size") == [(best["price"], 3, 101, 1)]
+
+
 def test_support_and_resistance_are_found_after_one_shuffle_of_the_book(hundred_rows):
     *later, first = shuffles(support.support_resistance(hundred_rows))
     assert first == "symbol, book_time, 4"
