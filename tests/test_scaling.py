@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from tests.builders import at, bag, book, data_files, frame, in_order, level, silver
 from tests.test_plans import explained
 from tidebook import schemas, session
-from tidebook.operators import depth, flow, snapshots, support
+from tidebook.operators import audits, depth, flow, snapshots, support
 from tidebook.operators.silver import silver_book
 from tidebook.sources.table import Table
 from tidebook.streaming import dedup
@@ -122,3 +122,12 @@ def test_zones_get_their_votes_after_one_shuffle_of_the_book(hundred_rows):
     *later, first = shuffles(support.persistent_zones(hundred_rows))
     assert first == "symbol, book_time, 4"
     assert all("book_date" in keys for keys in later)
+
+
+@pytest.mark.parametrize(("rows_per_task", "tasks"), [(45, 2), (25, 3)])
+def test_integrity_is_audited_by_tasks_that_grow_with_the_rows(spark, monkeypatch, rows_per_task, tasks):
+    monkeypatch.setattr(session, "ROWS_PER_TASK", rows_per_task)
+    audit = audits.snapshot_integrity(silver(spark, [*ladders(0, 10), *ladders(0), level(0, "sell", 99, 1, poll_id=2)]))
+    assert f"symbol, book_time, side, {tasks}" in shuffles(audit)
+    expected = [(at(0), 41, 2, 10, 11, 20, "locked"), (at(10), 20, 1, 10, 10, 0, "ok")]
+    assert sorted(in_order(audit.drop("symbol"))) == expected

@@ -13,24 +13,39 @@ from tidebook.operators.markets import with_default_settings, with_settings
 from tidebook.operators.quality import LEVEL_RULES, VALID_PRICE, VALID_SIDE, VALID_SIZE, any_failed
 from tidebook.operators.quantiles import exact_quantiles
 from tidebook.operators.series import with_previous
-from tidebook.operators.snapshots import LEVEL, SNAPSHOT, price_ranges, timed
+from tidebook.operators.snapshots import LEVEL, SNAPSHOT, SNAPSHOT_SIDE, timed
 from tidebook.schemas import DATE_AND_SYMBOL, TOTAL_SIZE
-from tidebook.session import materialize
+from tidebook.session import materialize, size_up
 from tidebook.settings import CORE_BANDS, WINDOW_SECONDS, PriceBand
 
 
 def snapshot_integrity(silver: DataFrame) -> DataFrame:
-    """Per snapshot, how often it was delivered and whether a side is missing or the prices cross."""
-    levels_and_polls = (
-        timed(silver)
-        .groupingSets([LEVEL, (*SNAPSHOT, "poll_id")], *LEVEL, "poll_id")
-        .agg(F.when(F.grouping("price") == 0, F.count("*")).alias("level_rows"))
+    """Per snapshot, how often it was delivered and whether a side is missing or the prices cross.
+
+    Rows are dealt out by side before their distinct prices are counted, so that no task holds a whole input split.
+    """
+    rows = timed(silver).select(*LEVEL, "poll_id")
+    work = size_up(rows.groupBy(*SNAPSHOT).count())
+    counted = rows.groupBy(*rows.columns).count() if work.lopsided else rows.withColumn("count", F.lit(1))
+    sides = (
+        counted.repartition(work.tasks, *SNAPSHOT_SIDE)
+        .groupBy("book_time", "symbol", "side")
+        .agg(
+            F.sum("count").alias("row_count"),
+            F.collect_set("poll_id").alias("polls"),
+            # In a set, a price's exact text is much quicker to look up than the decimal.
+            F.size(F.collect_set(F.col("price").cast("string"))).alias("levels"),
+            F.min("price").alias("lowest"),
+            F.max("price").alias("highest"),
+        )
+    )
+    snapshots = sides.groupBy(*SNAPSHOT).agg(
+        F.sum("row_count").alias("row_count"),
+        F.size(F.array_distinct(F.flatten(F.collect_list("polls")))).cast("bigint").alias("polls"),
+        *(F.sum(on_side(side, "levels").otherwise(0)).alias(f"{side}_levels") for side in SIDES),
+        F.max(on_side("buy", "highest")).alias("best_bid"),
+        F.min(on_side("sell", "lowest")).alias("best_ask"),
     )
-    counts = [
-        F.sum("level_rows").alias("row_count"),
-        F.count("poll_id").alias("polls"),
-        *(F.count_if(F.col("side") == side).alias(f"{side}_levels") for side in SIDES),
-    ]
     status = (
         F.when(F.isnull("best_ask"), "no_asks")
         .when(F.isnull("best_bid"), "no_bids")
@@ -39,8 +54,7 @@ def snapshot_integrity(silver: DataFrame) -> DataFrame:
         .otherwise("ok")
     )
     return (
-        price_ranges(levels_and_polls, counts)
-        .withColumns({"surplus_rows": F.expr("row_count - buy_levels - sell_levels"), "status": status})
+        snapshots.withColumns({"surplus_rows": F.expr("row_count - buy_levels - sell_levels"), "status": status})
         .select(*SNAPSHOT, "row_count", "polls", "buy_levels", "sell_levels", "surplus_rows", "status")
     )
 
