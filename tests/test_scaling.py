@@ -12,6 +12,8 @@ from tests.test_plans import explained
 from tidebook import schemas, session
 from tidebook.operators import audits, depth, flow, snapshots, support
 from tidebook.operators.silver import silver_book
+from tidebook.plans import layers
+from tidebook.plans.lake import Lake
 from tidebook.sources.table import Table
 from tidebook.streaming import dedup
 
@@ -131,3 +133,11 @@ def test_integrity_is_audited_by_tasks_that_grow_with_the_rows(spark, monkeypatc
     assert f"symbol, book_time, side, {tasks}" in shuffles(audit)
     expected = [(at(0), 41, 2, 10, 11, 20, "locked"), (at(10), 20, 1, 10, 10, 0, "ok")]
     assert sorted(in_order(audit.drop("symbol"))) == expected
+
+
+def test_counting_the_rows_of_the_layers_reads_no_amounts(spark, tmp_path):
+    lake = Lake(spark, str(tmp_path))
+    lake.bronze_book.append(book(spark, ladders(0)))
+    counts = layers.layer_volumes(lake).drop("control_total")
+    assert "ReadSchema: struct<symbol:string>" in explained(counts)
+    assert in_order(counts) == [("bronze_orderbook", "BTC-USD", 20)]

@@ -4,7 +4,7 @@ Every step is a stream with its own stored progress, so a run does only what is
 With ``every_seconds`` all steps run side by side until stopped. Without it they catch up in order and end.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial, reduce
 from itertools import chain, repeat
 
@@ -193,15 +193,18 @@ def layer_volumes(lake: Lake) -> DataFrame:
     That is the sum of sizes in bronze, and of notional in silver and gold.
     """
 
-    def amounts(table: Table) -> DataFrame:
+    def amounts(table: Table) -> Iterator[DataFrame]:
         columns = next(names for names in _CONTROLLED if names[0] in table.schema)
-        values = F.array(*(F.col(name).cast(schemas.NOTIONAL) for name in columns))
-        return table.read().select(F.lit(table.location.name).alias("table_name"), "symbol", F.posexplode(values))
+        rows = table.read().withColumn("table_name", F.lit(table.location.name))
+        # As plain columns, the amounts are not even read unless the total is asked for.
+        for name in columns:
+            counted, amount = F.lit(name == columns[0]), F.col(name).cast(schemas.NOTIONAL)
+            yield rows.select("table_name", "symbol", counted.alias("counted"), amount.alias("amount"))
 
     return (
-        reduce(DataFrame.unionByName, map(amounts, lake.layers()))
+        reduce(DataFrame.unionByName, chain.from_iterable(map(amounts, lake.layers())))
         .groupBy("table_name", "symbol")
-        .agg(F.count_if(F.col("pos") == 0).alias("row_count"), F.sum("col").alias("control_total"))
+        .agg(F.count_if("counted").alias("row_count"), F.sum("amount").alias("control_total"))
     )
 
 
