@@ -1,6 +1,7 @@
 """What jobs shuffle and hold as the book grows. All prices and sizes here are made up."""
 
 import re
+from collections import Counter
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -141,3 +142,10 @@ def test_counting_the_rows_of_the_layers_reads_no_amounts(spark, tmp_path):
     counts = layers.layer_volumes(lake).drop("control_total")
     assert "ReadSchema: struct<symbol:string>" in explained(counts)
     assert in_order(counts) == [("bronze_orderbook", "BTC-USD", 20)]
+
+
+def test_a_busy_market_lands_in_files_of_bounded_size(spark, tmp_path):
+    table = Table(spark, str(tmp_path), {"symbol": "string", "id": "bigint"}, ("symbol",))
+    table.append(spark.range(600_000, numPartitions=1).selectExpr("'busy' AS symbol", "id"))
+    sizes = Counter(pq.read_metadata(Path(table.path, file)).num_rows for file in data_files(table.path))
+    assert sizes == {250_000: 2, 100_000: 1}
