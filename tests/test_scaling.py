@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from tests.builders import at, bag, book, data_files, frame, in_order, level, silver
 from tests.test_plans import explained
 from tidebook import schemas, session
-from tidebook.operators import audits, depth, flow, snapshots, support
+from tidebook.operators import audits, depth, flow, snapshots, support, trades
 from tidebook.operators.silver import silver_book
 from tidebook.plans import layers
 from tidebook.plans.lake import Lake
@@ -149,3 +149,12 @@ def test_a_busy_market_lands_in_files_of_bounded_size(spark, tmp_path):
     table.append(spark.range(600_000, numPartitions=1).selectExpr("'busy' AS symbol", "id"))
     sizes = Counter(pq.read_metadata(Path(table.path, file)).num_rows for file in data_files(table.path))
     assert sizes == {250_000: 2, 100_000: 1}
+
+
+def test_walls_meet_the_extremes_of_a_slot_before_they_meet_its_prints(spark):
+    walls = silver(spark, ladders(20)).withColumnRenamed("price", "wall_price")
+    traded = [level(second, None, price, 1) for second, price in ((19, 90), (25, 99), (50, 102), (51, 110))]
+    prints = book(spark, traded).withColumnsRenamed({"book_time": "trade_time", "price": "trade_price"})
+    matches = trades.trades_at_walls(walls.drop("poll_id"), prints.drop("side"), 30)
+    assert "partial_min(trade_price" in explained(matches)
+    assert sorted(in_order(matches, "wall_price", "trade_time")) == [(99, at(25)), (101, at(50)), (102, at(50))]

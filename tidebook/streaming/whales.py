@@ -10,10 +10,10 @@ from tidebook.operators.kpis import is_whale
 from tidebook.operators.snapshots import timed
 from tidebook.operators.trades import priced_ticks, trades_at_walls
 from tidebook.schemas import AMOUNT, NOTIONAL, Schema
-from tidebook.session import cached
+from tidebook.session import cached, size_up
 from tidebook.sources.journal import Load
 from tidebook.sources.table import Table
-from tidebook.streaming.merges import revise
+from tidebook.streaming.merges import revise, unseen
 from tidebook.streaming.runner import for_each_batch
 
 ALERTS = {
@@ -82,13 +82,15 @@ def stream_wall_matches(
         return trades_at_walls(wall_rows.select(*_WALL).dropna(), print_rows.select(*_PRINT).dropna(), within_seconds)
 
     def store(load: Load, batch: DataFrame) -> None:
-        with cached(batch.distinct()) as events:
+        is_new, order = F.col("load_id") == str(load), ("epoch_hour", "symbol")
+        with cached(batch.withColumn("epoch_hour", epoch_hour(time))) as events:
+            stored = seen.read_partitions(events).where(~is_new)
+            first_seen = unseen(events, stored, size_up(events.groupBy(*order).count()), order)
+            seen.append_once(load, first_seen.withColumn("load_id", F.lit(str(load))), arranged=True)
             nearby = seen.read_partitions(events.select(F.explode(hours_around).alias("epoch_hour")))
-            old = nearby.where(F.col("load_id") != str(load)).select(*MATCHES)
-            with cached(events.subtract(old)) as new:
-                completed = matches(new, new.unionByName(old)).unionByName(matches(old, new))
-                table.append_once(load, completed.withColumn("epoch_hour", epoch_hour(time)))
-                seen.append_once(load, new.withColumns({"epoch_hour": epoch_hour(time), "load_id": F.lit(str(load))}))
+            new, old = nearby.where(is_new), nearby.where(~is_new)
+            completed = matches(new, nearby).unionByName(matches(old, new))
+            table.append_once(load, completed.withColumn("epoch_hour", epoch_hour(time)))
 
     return for_each_batch(walls.unionByName(prints, allowMissingColumns=True), table, store, every_seconds)
 
