@@ -1,5 +1,6 @@
 """What jobs shuffle and hold as the book grows. All prices and sizes here are made up."""
 
+import random
 import re
 from collections import Counter
 from pathlib import Path
@@ -8,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 
-from tests.builders import at, bag, book, data_files, frame, in_order, level, silver
+from tests.builders import at, bag, book, data_files, frame, in_order, level, silver, tick, ticks
 from tests.test_plans import explained
 from tidebook import schemas, session
 from tidebook.operators import audits, depth, flow, snapshots, support, trades
@@ -92,6 +93,34 @@ def test_breakouts_shuffle_the_book_by_snapshot_and_never_by_level(spark, hundre
     assert not any(re.fullmatch(r"book_time, symbol, side, \d+", key) for key in keys)
 
 
+def test_breakouts_pair_no_level_with_a_trade(spark, hundred_rows):
+    outcomes = support.breakouts(hundred_rows, ticks(spark, [tick(5, 98), tick(15, 111)]))
+    assert "Join" not in explained(outcomes)
+    assert len(shuffles(outcomes)) == 3
+
+
+def test_the_first_break_is_exact_among_dense_trades_across_the_turn_of_an_hour(spark):
+    draw = random.Random(7)
+
+    def price(spread: int) -> str:
+        # As doubles these prices are all equal.
+        return f"99999999999.{500 + round(draw.gauss(0, spread)):08d}"
+
+    def expected(row: dict) -> tuple:
+        near = [one for one in trades_seen if 0 < (one["time"] - row["book_time"]).total_seconds() <= 120]
+        sign = 1 if row["side"] == "buy" else -1
+        through = [one for one in near if sign * one["price"] < sign * row["price"]]
+        first = min(through, key=lambda one: (one["time"], one["poll_id"]), default={})
+        outcome = "broken" if through else "held" if near else "no_trades"
+        return row["book_time"], row["side"], row["price"], outcome, first.get("time"), first.get("price")
+
+    levels = [level(second, side, price(50), 1) for second in range(3_300, 3_800, 5) for side in ("buy", "sell")]
+    trades_seen = [tick(draw.randrange(3_450, 3_750), price(20), poll_id=-number) for number in range(900)]
+    other_market = tick(3_310, 1, "ETH-USD")
+    outcomes = support.breakouts(silver(spark, levels), ticks(spark, [*trades_seen * 2, other_market]))
+    assert bag(outcomes.drop("symbol")) == Counter(map(expected, levels))
+
+
 def test_order_flow_sorts_only_the_best_rows_of_each_batch(spark, monkeypatch):
     sorted_rows, contenders = [], snapshots._contenders
 

@@ -1,16 +1,21 @@
 """Support and resistance: the heaviest buy and sell level of each snapshot, and what trades did to them."""
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidebook.functions.amounts import best_first, by_side, cut_to_digits, on_side
-from tidebook.functions.clock import period_start, periods_touched, shifted, utc_date
+from tidebook.functions.clock import HOUR, MICROS, period_start, periods_touched, shifted, utc_date
 from tidebook.operators.series import with_previous
-from tidebook.operators.snapshots import LEVEL, SNAPSHOT, SNAPSHOT_SIDE, merged_levels
+from tidebook.operators.snapshots import SNAPSHOT, merged_levels
 from tidebook.operators.trades import priced_ticks
+from tidebook.schemas import ddl
 from tidebook.settings import BREAKOUT_SECONDS
 
 _ROLES = {"support": "buy", "resistance": "sell"}
+_LEVEL_IN_BLOCK = ("symbol", "micros", "side", "price")
 
 
 def heaviest_levels(silver: DataFrame) -> DataFrame:
@@ -66,59 +71,72 @@ def breaks_level(low: Column | str, high: Column | str) -> Column:
 def breakouts(silver: DataFrame, ticks: DataFrame, horizon_seconds: int = BREAKOUT_SECONDS) -> DataFrame:
     """Whether each support and resistance was ``broken`` within the horizon, and by which trade first.
 
-    Levels are compared with the low and high of each second rather than with every tick, so the work per
-    level does not grow with the tick rate. Ticks are looked up only in the two seconds that can hold the
-    first break: the snapshot's own, and the first later one that goes through the level.
+    A symbol's levels of one hour are brought together with the distinct trades that they can reach, and search
+    them there. No level is paired with a trade, so the work does not grow with the product of both polling rates.
     """
+    levels = heaviest_levels(silver).select(
+        period_start("book_time", HOUR).alias("block"),
+        "symbol",
+        F.unix_micros("book_time").alias("micros"),
+        "side",
+        "price",
+    )
+    reached_from = periods_touched(shifted("time", -horizon_seconds), "time", HOUR)
     prints = (
         priced_ticks(ticks)
-        .groupBy("symbol", "time", F.col("price").alias("trade_price"))
+        .groupBy("symbol", "time", "price")
         .agg(F.min("poll_id").alias("poll_id"))
-        .withColumn("second", period_start("time", 1))
+        .withColumns({"block": F.explode(reached_from), "micros": F.unix_micros("time")})
+        .drop("time")
     )
-    horizon = shifted("book_time", horizon_seconds)
-    suspects = _suspect_seconds(heaviest_levels(silver), ticks, horizon_seconds)
-    in_time = (F.col("time") > F.col("book_time")) & (F.col("time") <= horizon)
-    breaking = in_time & breaks_level("trade_price", "trade_price")
-    outcome = F.when(F.isnotnull("first"), "broken").when(F.col("traded"), "held").otherwise("no_trades")
+    both = levels.unionByName(prints, allowMissingColumns=True)
+    found = both.selectExpr(*_LEVEL_IN_BLOCK, "true AS traded", "micros AS broken_at", "price AS broken_by")
+    outcome = F.when(F.isnotnull("broken_at"), "broken").when(F.col("traded"), "held").otherwise("no_trades")
     return (
-        suspects.join(prints, ["symbol", "second"], "left")
-        .groupBy(*LEVEL, "traded")
-        .agg(F.min(F.when(breaking, F.struct("time", "poll_id", "trade_price"))).alias("first"))
+        both.groupBy("block", "symbol")
+        .applyInArrow(lambda block: _first_breaks(block, horizon_seconds), ddl(dict(found.dtypes)))
         .select(
-            *SNAPSHOT_SIDE,
-            F.col("price").alias("level_price"),
+            "symbol",
+            F.timestamp_micros("micros").alias("book_time"),
+            "side",
+            F.col("price").cast(levels.schema["price"].dataType).alias("level_price"),
             outcome.alias("outcome"),
-            F.col("first.time").alias("break_time"),
-            F.col("first.trade_price").alias("break_price"),
+            F.timestamp_micros("broken_at").alias("break_time"),
+            F.col("broken_by").cast(prints.schema["price"].dataType).alias("break_price"),
         )
     )
 
 
-def _suspect_seconds(levels: DataFrame, ticks: DataFrame, horizon_seconds: int) -> DataFrame:
-    """One or two rows per level: a ``second`` to search, and whether anything ``traded`` in its horizon."""
-    seconds = (
-        priced_ticks(ticks)
-        .groupBy(F.col("symbol").alias("tick_symbol"), period_start("time", 1).alias("second"))
-        .agg(
-            F.min("price").alias("low"),
-            F.max("price").alias("high"),
-            F.min("time").alias("first_time"),
-            F.max("time").alias("last_time"),
-        )
-    )
-    horizon = shifted("book_time", horizon_seconds)
-    overlaps = [
-        F.col("symbol") == F.col("tick_symbol"),
-        F.col("slot") == period_start("second", horizon_seconds),
-        F.col("last_time") > F.col("book_time"),
-        F.col("first_time") <= horizon,
-    ]
-    breaks_later = (F.col("second") > F.col("book_time")) & breaks_level("low", "high")
-    return (
-        levels.withColumn("slot", F.explode(periods_touched("book_time", horizon, horizon_seconds)))
-        .join(seconds, overlaps, "left")
-        .groupBy(*LEVEL)
-        .agg((F.count("second") > 0).alias("traded"), F.min(F.when(breaks_later, F.col("second"))).alias("later"))
-        .withColumn("second", F.explode(F.array_compact(F.array(period_start("book_time", 1), "later"))))
-    )
+def _first_breaks(block: pa.Table, horizon_seconds: int) -> pa.Table:
+    """Each level of a block, whether anything ``traded`` in its horizon, and the first trade through it if any.
+
+    The rows without a side are the trades.
+    """
+    # Ranks compare exactly as the decimal prices do.
+    ranked = block.append_column("rank", pc.rank(block["price"], tiebreaker="dense").cast(pa.int64()))
+    levels, trades = ranked.filter(block["side"].is_valid()), ranked.filter(block["side"].is_null())
+    trades = trades.sort_by([(name, "ascending") for name in ("micros", "poll_id", "rank")], null_placement="at_start")
+    times, seen = trades["micros"].to_numpy(), levels["micros"].to_numpy()
+    start, end = (np.searchsorted(times, seen + seconds * MICROS, "right") for seconds in (0, horizon_seconds))
+    paid, resting = trades["rank"].to_numpy(), levels["rank"].to_numpy()
+    below, above = (_first_below(sign * paid, sign * resting, start, end) for sign in (1, -1))
+    first = np.where(pc.equal(levels["side"], "buy").to_numpy(), below, above)
+    breaks = trades.select(["micros", "price"]).take(pa.array(first, mask=first >= end))
+    found = {"traded": start < end, "broken_at": breaks["micros"], "broken_by": breaks["price"]}
+    return pa.table({name: levels[name] for name in _LEVEL_IN_BLOCK} | found)
+
+
+def _first_below(values: np.ndarray, limits: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """For each of ``limits``, the first place from its ``start`` on that holds a lower value; its ``end`` at the most.
+
+    ``lows[k]`` has the minimum of every stretch of 2**k values. A search leaps over those that hold nothing lower,
+    the longest first.
+    """
+    lows = [values]
+    for power in range(int((end - start).max(initial=0)).bit_length() - 1):
+        lows.append(np.minimum(lows[-1][: -(2**power)], lows[-1][2**power :]))
+    place = start.copy()
+    for power in reversed(range(len(lows))):
+        fitting = np.flatnonzero(place + 2**power <= end)
+        place[fitting[lows[power][place[fitting]] >= limits[fitting]]] += 2**power
+    return place
