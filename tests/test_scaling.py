@@ -187,3 +187,29 @@ def test_walls_meet_the_extremes_of_a_slot_before_they_meet_its_prints(spark):
     matches = trades.trades_at_walls(walls.drop("poll_id"), prints.drop("side"), 30)
     assert "partial_min(trade_price" in explained(matches)
     assert sorted(in_order(matches, "wall_price", "trade_time")) == [(99, at(25)), (101, at(50)), (102, at(50))]
+
+
+def test_the_rules_of_silver_reach_the_scan_of_each_new_bronze_file(spark, monkeypatch, tmp_path):
+    plans, store = [], layers.store_silver_book
+
+    def explaining(lake, load, bronze):
+        plans.append(explained(silver_book(bronze)))
+        store(lake, load, bronze)
+
+    monkeypatch.setattr(layers, "store_silver_book", explaining)
+    lake = Lake(spark, str(tmp_path / "a lake + 100%"))
+    for second in (0, 10):
+        lake.bronze_book.append(book(spark, [*ladders(second), level(second, "buy", 1, 1, "OTHER-USD")]))
+        layers.silver_book_step(lake).awaitTermination()
+    assert [bool(re.search(r"PushedFilters: \[\w", plan)) for plan in plans] == [True, True]
+    assert bag(lake.silver_book.read(), "symbol", "book_time") == {("BTC-USD", at(0)): 20, ("BTC-USD", at(10)): 20}
+
+
+def test_raw_books_are_written_without_statistics_of_their_levels(spark, tmp_path):
+    lake = Lake(spark, str(tmp_path))
+    for table in (lake.book_landing, lake.bronze_book):
+        table.append(book(spark, ladders(0)).coalesce(1))
+        [file] = data_files(table.path)
+        columns = pq.read_metadata(Path(table.path, file)).row_group(0).to_dict()["columns"]
+        assert {one["path_in_schema"] for one in columns if not one["is_stats_set"]} == {"side", "price", "size"}
+        assert table.read().where("side = 'buy' AND price > 95").count() == 4

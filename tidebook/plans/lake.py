@@ -3,7 +3,7 @@
 import copy
 import json
 from collections.abc import Callable, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +24,9 @@ QUARANTINE = {"poll_id": "bigint", **schemas.BOOK, "failed_rules": "string"}
 _PUBLISHED = "_PUBLISHED"
 _KPIS = "_kpis.json"
 
+# Raw books are picked out by market and time. Every page holds whole snapshots, with both sides and all sizes.
+_LEVEL_VALUES = ("side", "price", "size")
+
 
 @dataclass(frozen=True)
 class Gold:
@@ -64,7 +67,9 @@ class Lake:
         self.rules = rules or (BOOK_RULES if markets is None else MARKET_RULES)
         self.stream_options = {} if files_per_batch is None else {"maxFilesPerTrigger": files_per_batch}
 
-        self.book_landing = Table(spark, f"{root}/landing/orderbook", schemas.BOOK, schemas.DATE_AND_SYMBOL)
+        self.book_landing = Table(
+            spark, f"{root}/landing/orderbook", schemas.BOOK, schemas.DATE_AND_SYMBOL, _LEVEL_VALUES
+        )
         self.ticker_landing = Table(spark, f"{root}/landing/ticker", schemas.TICKER, schemas.DATE_AND_SYMBOL)
         self.outcomes = {feed: outcome_table(spark, f"{root}/feeds/{feed}/response_outcomes") for feed in FEEDS}
         self.health = {feed: health_table(spark, f"{root}/feeds/{feed}/feed_health") for feed in FEEDS}
@@ -131,7 +136,7 @@ class Lake:
             return Table(self.spark, f"{base.path}/{name}", schema, partition_by)
 
         self._base = base
-        self.bronze_book = table("bronze_orderbook", schemas.BOOK)
+        self.bronze_book = replace(table("bronze_orderbook", schemas.BOOK), without_statistics=_LEVEL_VALUES)
         self.bronze_ticker = table("bronze_ticker", schemas.TICKER)
         self.silver_book = table("silver_orderbook", schemas.SILVER_BOOK, schemas.DATE_AND_SYMBOL)
         self.silver_ticker = table("silver_ticker", schemas.SILVER_TICKER, schemas.DATE_AND_SYMBOL)

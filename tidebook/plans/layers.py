@@ -19,7 +19,7 @@ from tidebook.operators.silver import enforce_types, silver_book, silver_ticks
 from tidebook.plans.compaction import TARGET_FILE_BYTES, compact
 from tidebook.plans.lake import Gold, Lake
 from tidebook.sources.journal import Load
-from tidebook.sources.readers import renew, retire
+from tidebook.sources.readers import follow_files, renew, retire, rows_of
 from tidebook.sources.table import Table
 from tidebook.streaming.feeds import FEEDS, store_outcomes
 from tidebook.streaming.gold import merge_days, merge_windows
@@ -63,8 +63,12 @@ def bronze_ticker_step(lake: Lake, every_seconds: int | None = None) -> Streamin
 
 def silver_book_step(lake: Lake, every_seconds: int | None = None) -> StreamingQuery:
     """Validate new bronze order-book rows into silver."""
-    store = partial(store_silver_book, lake)
-    return for_each_batch(lake.stream(lake.bronze_book, lake.silver_book), lake.silver_book, store, every_seconds)
+    bronze, silver = lake.bronze_book, lake.silver_book
+
+    def store(load: Load, files: DataFrame) -> None:
+        store_silver_book(lake, load, rows_of(bronze, files))
+
+    return for_each_batch(follow_files(bronze, silver, **lake.stream_options), silver, store, every_seconds)
 
 
 def silver_ticker_step(lake: Lake, every_seconds: int | None = None) -> StreamingQuery:

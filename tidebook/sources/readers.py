@@ -6,6 +6,7 @@ A stream with a new checkpoint has a new name, and therefore reads everything.
 """
 
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,14 +21,24 @@ _NAME_PATTERN = "read[0-9a-f]{8}"
 
 def follow(source: Table, target: Table, **options: str | int) -> DataFrame:
     """The rows of ``source`` as they appear, for the stream that writes ``target`` and has no other input."""
-    progress = target.progress.folder
-    if (progress / _RETIRED).exists():
-        raise ValueError(f"{target.path} has been replaced by a rebuilt table and takes no more rows.")
-    if not (name := (progress / _NAME).read_text()):
-        name = f"read{uuid.uuid4().hex[:8]}"
-        (source.location / _ENROLLED / name).write_text(progress.path)
-        (progress / _NAME).write_text(name)
-    return source.read_stream(**options).where(~F.col("_metadata.file_name").contains(name))
+    unread = _enrol(source, target)
+    return source.read_stream(**options).where(unread)
+
+
+def follow_files(source: Table, target: Table, **options: str | int) -> DataFrame:
+    """Like ``follow``, but with the ``uri`` of each file in place of its rows, which ``rows_of`` then reads.
+
+    No filter or choice of columns reaches the scan from inside ``foreachBatch``. A job that needs only part of a
+    batch is therefore quicker if it opens the files itself.
+    """
+    unread = _enrol(source, target)
+    first_rows = source.read_stream(**options).where((F.col("_metadata.row_index") == 0) & unread)
+    return first_rows.select(F.col("_metadata.file_path").alias("uri"))
+
+
+def rows_of(source: Table, files: DataFrame) -> DataFrame:
+    """The rows in a batch of ``follow_files``."""
+    return source.read_files([unquote(file.uri) for file in files.collect()])
 
 
 def retire(target: Table) -> None:
@@ -83,6 +94,18 @@ def renew(source: Table) -> None:
         progress.renew()
 
 
+def _enrol(source: Table, target: Table) -> Column:
+    """Name the stream that writes ``target`` if it is new, and return the condition that a file is unread by it."""
+    progress = target.progress.folder
+    if (progress / _RETIRED).exists():
+        raise ValueError(f"{target.path} has been replaced by a rebuilt table and takes no more rows.")
+    if not (name := (progress / _NAME).read_text()):
+        name = f"read{uuid.uuid4().hex[:8]}"
+        (source.location / _ENROLLED / name).write_text(progress.path)
+        (progress / _NAME).write_text(name)
+    return ~F.col("_metadata.file_name").contains(name)
+
+
 def _readers(source: Table) -> dict[str, Progress]:
     found = {}
     for entry in (source.location / _ENROLLED).children():
