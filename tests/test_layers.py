@@ -8,6 +8,7 @@ from functools import partial
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.builders import (
     TODAY,
@@ -21,15 +22,18 @@ from tests.builders import (
     in_order,
     level,
     responses,
+    silver,
     tick,
     ticker_body,
     ticks,
 )
 from tests.failures import stopped_after, stopped_at
+from tests.test_plans import explained
 from tidebook import schemas
 from tidebook.operators.dashboard import notional_trend
 from tidebook.operators.kpis import Kpi
 from tidebook.plans import layers
+from tidebook.plans.compaction import compact
 from tidebook.plans.lake import Gold, Lake
 from tidebook.plans.onboarding import backfill_markets
 from tidebook.plans.refreshing import delay_table, update_while_serving
@@ -218,3 +222,43 @@ def test_refreshes_during_an_update_show_the_window_as_it_was_or_as_it_will_be(l
     assert (before, after) == ([(50_000,)], [(100_000,)])
     assert meanwhile and all(rows in (before, after) for rows in meanwhile)
     assert delay_table(lake).read().where("delay_seconds > 0").count() == 2
+
+
+def test_volumes_go_on_from_a_tally_and_read_only_the_files_added_since(spark, tmp_path):
+    lake = Lake(spark, str(tmp_path / "a lake + 100%"))
+    # These symbols are made up to be awkward as folder names.
+    symbols = [None, "", "007", "A/B {*}+%41:,"]
+    rows = silver(spark, [level(0, "buy", 2, 3)]).withColumn("symbol", F.explode(F.lit(symbols)))
+    lake.bronze_book.append(book(spark, [level(None, None, None, None, None)] * 2))
+    lake.bronze_ticker.append(ticks(spark, []))
+    lake.silver_book.append(rows)
+    earlier, files = layers.tally(lake), data_files(lake.root)
+    lake.bronze_ticker.append(ticks(spark, [tick(0, 1)]))
+    lake.silver_book.append(rows)
+
+    volumes = layers.layer_volumes(lake, earlier)
+    assert len(volumes.inputFiles()) == len(data_files(lake.root) - files)
+    assert bag(volumes) == bag(layers.layer_volumes(lake))
+    assert set(in_order(volumes)) == {
+        ("bronze_orderbook", None, 2, None),
+        ("bronze_ticker", "BTC-USD", 1, 1),
+        *(("silver_orderbook", symbol, 2, 12) for symbol in symbols),
+    }
+
+
+def test_a_table_whose_files_were_replaced_since_a_tally_is_totalled_anew_in_one_scan(spark, tmp_path):
+    lake = Lake(spark, str(tmp_path))
+    rows = silver(spark, [level(0, "buy", 2, 3), level(0, "sell", 1, 1), level(30, "sell", 1, 1)])
+    lake.silver_book.append(rows)
+    merge_windows(lake.gold().windows, Load("first"), rows)
+    earlier = layers.tally(lake)
+    lake.silver_book.append(rows)
+    compact(lake.silver_book)
+    merge_windows(lake.gold().windows, Load("second"), rows)
+
+    volumes = layers.layer_volumes(lake, earlier)
+    assert explained(volumes).count("FileScan") == 2
+    assert sorted(in_order(volumes)) == [
+        ("gold_orderbook_30s_metrics", "BTC-USD", 2, 16),
+        ("silver_orderbook", "BTC-USD", 6, 16),
+    ]

Total each stored file once in rebuild_from_landing

Symptom: Totalling the six tables after a small update cost as much as totalling all history again.
Evidence: With 11.6 million book rows, the second totals read 17,466,271 rows in 24 CPU seconds, right after the first had read 16,352,074. Each scanned both gold tables twice.
Fix: layer_volumes can go on from an earlier tally and reads only the files added since. A table that has lost or replaced a file is read whole, and gold gives both of its amounts in one scan.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 3912 -> 2824 s, shuffle 7.01 -> 7.01 GB, spill 0.00 -> 0.00 GB, read 8.75 -> 7.90 GB, longest task 50 -> 33 s, peak JVM execution memory of a task 671 -> 738 MB; at 6 GB of input CPU 17527 -> 11489 s, shuffle 46.43 -> 46.43 GB, spill 6.17 -> 5.36 GB, read 54.61 -> 49.36 GB, longest task 58 -> 61 s, peak JVM execution memory of a task 1007 -> 906 MB; with hot keys, at 1 GB of input CPU 2974 -> 2566 s, shuffle 7.01 -> 7.01 GB, spill 0.00 -> 0.00 GB, read 8.74 -> 7.90 GB, longest task 42 -> 32 s, peak JVM execution memory of a task 671 -> 671 MB.

@@ -4,20 +4,23 @@ Every step is a stream with its own stored progress, so a run does only what is
 With ``every_seconds`` all steps run side by side until stopped. Without it they catch up in order and end.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from functools import partial, reduce
 from itertools import chain, repeat
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidebook import schemas
-from tidebook.operators.kpis import Kpi
+from tidebook.operators.kpis import Kpi, add_up
 from tidebook.operators.quality import failing, rule_counts
 from tidebook.operators.silver import enforce_types, silver_book, silver_ticks
 from tidebook.plans.compaction import TARGET_FILE_BYTES, compact
 from tidebook.plans.lake import Gold, Lake
+from tidebook.session import materialize
 from tidebook.sources.journal import Load
 from tidebook.sources.readers import follow_files, renew, retire, rows_of
 from tidebook.sources.table import Table
@@ -34,6 +37,14 @@ _FOLLOW_SECONDS = 5
 _CONTROLLED = (("total_buy_notional", "total_sell_notional"), ("notional_value",), ("size",))
 
 
+@dataclass(frozen=True)
+class Tally:
+    """The ``layer_volumes`` of one moment, with the URIs of the ``files`` that they were read from."""
+
+    volumes: DataFrame
+    files: Sequence[str]
+
+
 def store_silver_book(lake: Lake, load: Load, bronze: DataFrame) -> None:
     """Append the rows that pass the rules to silver, and record how every rule fared."""
     rows = _ready_for_rules(lake, bronze)
@@ -191,24 +202,45 @@ def compact_lake(lake: Lake, target_bytes: int = TARGET_FILE_BYTES) -> None:
             renew(table)
 
 
-def layer_volumes(lake: Lake) -> DataFrame:
+def layer_volumes(lake: Lake, earlier: Tally | None = None) -> DataFrame:
     """The stored rows of each of the six tables per symbol, with a ``control_total`` to compare rebuilds by.
 
-    That is the sum of sizes in bronze, and of notional in silver and gold.
+    That is the sum of sizes in bronze, and of notional in silver and gold. A stored file never changes, so of a
+    table that still has all the files of an ``earlier`` tally, only those added since are read.
     """
-
-    def amounts(table: Table) -> Iterator[DataFrame]:
-        columns = next(names for names in _CONTROLLED if names[0] in table.schema)
-        rows = table.read().withColumn("table_name", F.lit(table.location.name))
-        # As plain columns, the amounts are not even read unless the total is asked for.
-        for name in columns:
-            counted, amount = F.lit(name == columns[0]), F.col(name).cast(schemas.NOTIONAL)
-            yield rows.select("table_name", "symbol", counted.alias("counted"), amount.alias("amount"))
-
-    return (
-        reduce(DataFrame.unionByName, chain.from_iterable(map(amounts, lake.layers())))
-        .groupBy("table_name", "symbol")
-        .agg(F.count_if("counted").alias("row_count"), F.sum("amount").alias("control_total"))
+    parts, carried = [], []
+    for table in lake.layers():
+        name, rows = table.location.name, table.read()
+        if earlier:
+            tallied, present = {uri for uri in earlier.files if f"/{name}/" in uri}, set(rows.inputFiles())
+            if tallied and tallied <= present:
+                rows = table.read_files(sorted(map(unquote, present - tallied)))
+                carried.append(name)
+        parts.append(_row_volumes(name, rows))
+    if carried:
+        parts.append(earlier.volumes.where(F.col("table_name").isin(carried)))
+    return add_up(reduce(DataFrame.unionByName, parts), ("table_name", "symbol"))
+
+
+def tally(lake: Lake) -> Tally:
+    """Compute ``layer_volumes`` now, for later calls to go on from."""
+    volumes = layer_volumes(lake)
+    return Tally(materialize(volumes), volumes.inputFiles())
+
+
+def _row_volumes(table_name: str, rows: DataFrame) -> DataFrame:
+    """What each row adds to the volumes of its table."""
+    columns = next(names for names in _CONTROLLED if names[0] in rows.columns)
+    if len(columns) == 1:
+        # As a plain column, the amount is not even read unless the total is asked for.
+        amounts = rows.select("symbol", F.lit(0).alias("position"), F.col(columns[0]).alias("amount"))
+    else:
+        amounts = rows.select("symbol", F.posexplode(F.array(*columns)).alias("position", "amount"))
+    return amounts.select(
+        F.lit(table_name).alias("table_name"),
+        "symbol",
+        (F.col("position") == 0).cast("bigint").alias("row_count"),
+        F.col("amount").cast(schemas.NOTIONAL).alias("control_total"),
     )
 
 

@@ -105,8 +105,8 @@ def rebuild_from_landing(
         deliver(inputs.book(), lake.book_landing, cuts=cuts), deliver(inputs.ticks(), lake.ticker_landing, cuts=cuts)
     )
 
-    def volumes(stage: str) -> DataFrame:
-        return materialize(layers.layer_volumes(lake).selectExpr(f"'{stage}' AS stage", "*"))
+    def at_stage(stage: str, volumes: DataFrame) -> DataFrame:
+        return volumes.selectExpr(f"'{stage}' AS stage", "*")
 
     next(loads)
     layers.update_layers(lake)
@@ -114,10 +114,11 @@ def rebuild_from_landing(
     compact(lake.book_landing)
     compact(lake.ticker_landing)
     layers.rebuild_layers(lake)
-    rebuilt = volumes("rebuilt")
+    rebuilt = layers.tally(lake)
     next(loads)
     layers.update_layers(lake)
-    return rebuilt.union(volumes("resumed"))
+    resumed = materialize(layers.layer_volumes(lake, rebuilt))
+    return at_stage("rebuilt", rebuilt.volumes).union(at_stage("resumed", resumed))
 
 
 def stream_drift_capture(spark: SparkSession, data_dir: str) -> DataFrame:
