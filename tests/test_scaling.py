@@ -213,3 +213,15 @@ def test_raw_books_are_written_without_statistics_of_their_levels(spark, tmp_pat
         columns = pq.read_metadata(Path(table.path, file)).row_group(0).to_dict()["columns"]
         assert {one["path_in_schema"] for one in columns if not one["is_stats_set"]} == {"side", "price", "size"}
         assert table.read().where("side = 'buy' AND price > 95").count() == 4
+
+
+def test_silver_learns_of_new_bronze_files_without_reading_their_rows(spark, tmp_path):
+    lake = Lake(spark, str(tmp_path))
+    for rows in ([], [*ladders(0) * 2, level(None, "buy", 1, 1), level(None, None, None, None, None)]):
+        lake.bronze_book.append(book(spark, rows).coalesce(1))
+        step = layers.silver_book_step(lake)
+        step.awaitTermination()
+        assert [progress.numInputRows for progress in step.recentProgress] == [1]
+    assert bag(lake.silver_book.read(), "book_time") == {(at(0),): 40, (None,): 1}
+    counts = lake.rule_counts.read().where("rule = 'valid_price'")
+    assert sorted(in_order(counts, "load_id", "passed", "failed")) == [("stream-0", 0, 0), ("stream-1", 41, 1)]

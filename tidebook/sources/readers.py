List bronze files instead of scanning them in rebuild_from_landing

Symptom: The silver step opened every new bronze file and went through all its rows, only to learn the file's name.
Evidence: With 11.6 million book rows, those three scans read 20,368,559 of the query's 141,326,697 rows.
Fix: The step streams a listing of the files. Its stored progress, the rules and their counts are unchanged.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 3912 -> 2824 s, shuffle 7.01 -> 7.01 GB, spill 0.00 -> 0.00 GB, read 8.75 -> 7.90 GB, longest task 50 -> 33 s, peak JVM execution memory of a task 671 -> 738 MB; at 6 GB of input CPU 17527 -> 11489 s, shuffle 46.43 -> 46.43 GB, spill 6.17 -> 5.36 GB, read 54.61 -> 49.36 GB, longest task 58 -> 61 s, peak JVM execution memory of a task 1007 -> 906 MB; with hot keys, at 1 GB of input CPU 2974 -> 2566 s, shuffle 7.01 -> 7.01 GB, spill 0.00 -> 0.00 GB, read 8.74 -> 7.90 GB, longest task 42 -> 32 s, peak JVM execution memory of a task 671 -> 671 MB.

@@ -32,8 +32,7 @@ def follow_files(source: Table, target: Table, **options: str | int) -> DataFram
     batch is therefore quicker if it opens the files itself.
     """
     unread = _enrol(source, target)
-    first_rows = source.read_stream(**options).where((F.col("_metadata.row_index") == 0) & unread)
-    return first_rows.select(F.col("_metadata.file_path").alias("uri"))
+    return source.list_stream(**options).where(unread).select(F.col("_metadata.file_path").alias("uri"))
 
 
 def rows_of(source: Table, files: DataFrame) -> DataFrame:

@@ -104,6 +104,13 @@ class Table:
         reader = self.spark.readStream.schema(self._file_schema).options(maxFileAge=_ANY_AGE, **options)
         return self._restore(reader.parquet(self.path))
 
+    def list_stream(self, **options: str | int) -> DataFrame:
+        """Like ``read_stream``, but with one row for each file. None is opened unless its ``content`` is selected."""
+        self.recover()
+        partitions = {name: self.schema[name] for name in self.partition_by}
+        reader = self.spark.readStream.format("binaryFile").schema(ddl(_FILE_LISTING | partitions))
+        return reader.options(maxFileAge=_ANY_AGE, **options).load(self.path)
+
     def files(self) -> DataFrame:
         """The partition, ``path``, ``uri`` and ``length`` of each data file. None of them is opened."""
         partitions = {name: self.schema[name] for name in self.partition_by}
