@@ -70,6 +70,41 @@ def test_distinct_levels_are_written_by_the_tasks_that_found_them(spark, monkeyp
         assert [pq.read_metadata(Path(table.path, file)).num_rows for file in data_files(table.path)] == [20] * 3
 
 
+@pytest.mark.parametrize("rows_per_task", [15, 50])
+def test_a_batch_of_levels_is_read_once_to_count_it_and_once_to_store_it(spark, monkeypatch, tmp_path, rows_per_task):
+    monkeypatch.setattr(session, "ROWS_PER_TASK", rows_per_task)
+    inbox = Table(spark, str(tmp_path / "inbox"), schemas.POLLED_BOOK)
+    table = dedup.level_table(spark, str(tmp_path / "levels"))
+    first = [*ladders(-1, 0, 3_600), level(0, "buy", 1, 1, None), level(0, "buy", 1, 1, ""), level(0, None, None, None)]
+    second = [*ladders(-1, 10), level(0, None, None, None)]
+    untimed = level(None, "buy", 1, 1)
+    for rows in (first * 2, [*second * 2, untimed]):
+        inbox.append(book(spark, rows).coalesce(1))
+        query = dedup.stream_distinct_levels(inbox.read_stream(), table)
+        query.awaitTermination()
+        assert [progress.numInputRows for progress in query.recentProgress] == [2 * len(rows)]
+    inbox.append(book(spark, [untimed]))
+    dedup.stream_distinct_levels(inbox.read_stream(), table).awaitTermination()
+
+    columns = (*snapshots.LEVEL, "size")
+    assert bag(table.read(), *columns) == Counter({tuple(row[name] for name in columns) for row in first + second})
+
+
+def test_ranges_divide_a_crowded_block_among_tasks_and_put_quiet_blocks_together(spark, monkeypatch):
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 1_000)
+    counts = [(0, 0, 400), *((1, key, 4) for key in range(525)), (2, 0, 250), (3, 0, 250)]
+    groups = frame(spark, {"hour": "int", "second": "int", "count": "bigint"}, counts)
+    ranges = session.task_ranges(groups, session.size_up(groups), groups["hour"], groups["second"])
+    assert sorted(in_order(ranges, "task", "block", "first", "last")) == [
+        (0, 0, 0, 0),
+        (0, 1, 0, 149),
+        (1, 1, 150, 399),
+        (2, 1, 400, 524),
+        (2, 2, 0, 0),
+        (2, 3, 0, 0),
+    ]
+
+
 def test_depth_curves_take_one_shuffle_whose_tasks_grow_with_the_rows(hundred_rows):
     assert shuffles(depth.depth_curves(hundred_rows)) == ["symbol, book_time, 4"]
 

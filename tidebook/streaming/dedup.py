@@ -1,15 +1,17 @@
 """Tables without the repeats that polling brings. A repeat is recognised however late it comes."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidebook.functions.clock import epoch_hour
+from tidebook.functions.clock import epoch_hour, period_start
 from tidebook.operators.silver import with_notional
 from tidebook.operators.snapshots import LEVEL, SNAPSHOT, timed
 from tidebook.operators.trades import distinct_trades
 from tidebook.schemas import AMOUNT, NOTIONAL
-from tidebook.session import broadcast_if_small, cached, materialize, size_up
+from tidebook.session import Workload, broadcast_if_small, cached, materialize, size_up, task_ranges
 from tidebook.sources.journal import Load
 from tidebook.sources.table import Table
 from tidebook.streaming.merges import replace_rows, unseen
@@ -33,6 +35,9 @@ TRADES = {
     "notional_value": NOTIONAL,
 }
 
+# One task lines up the counts of the snapshots within such a period.
+_BLOCK_SECONDS = 60
+
 _TRADES_PER_RANGE_BITS = 18
 _TRADE_RANGES = 4_096
 
@@ -57,14 +62,15 @@ def stream_distinct_levels(silver: DataFrame, table: Table, every_seconds: int |
 
     def store(load: Load, batch: DataFrame) -> None:
         table.recover()
-        levels = timed(batch).select(*LEVEL, "size", hour)
+        levels = timed(batch).select(*LEVEL, "size")
         with cached(levels.groupBy(*SNAPSHOT).count()) as snapshots:
             # Of the stored hours, only the few snapshots that this batch delivers again reach the shuffle.
             hours = table.read_partitions(snapshots.select(hour))
             again = hours.select(*SNAPSHOT).distinct().join(snapshots.select(*SNAPSHOT), list(SNAPSHOT))
             stored = hours.join(broadcast_if_small(again), list(SNAPSHOT), "left_semi")
-            new = unseen(levels, stored, size_up(snapshots), ("epoch_hour", *SNAPSHOT))
-            table.append_once(load, with_notional(new), arranged=True)
+            work = size_up(snapshots)
+            new = unseen(*_with_tasks([levels, stored], snapshots, work), work)
+            table.append_once(load, with_notional(new).select("*", hour), arranged=True)
 
     return for_each_batch(silver, table, store, every_seconds)
 
@@ -87,3 +93,13 @@ def stream_trades(ticks: DataFrame, table: Table, every_seconds: int | None = No
         table.append_once(load, compared.where("stored_poll IS NULL"))
 
     return for_each_batch(ticks, table, store, every_seconds)
+
+
+def _with_tasks(sides: Sequence[DataFrame], snapshots: DataFrame, work: Workload) -> list[DataFrame]:
+    """Give levels of the counted ``snapshots`` their ``task``. Each takes a stretch of time, so it writes few files."""
+    if work.tasks == 1:
+        return [levels.select(*LEVEL, "size", F.lit(0).alias("task")) for levels in sides]
+    block, snapshot = period_start("book_time", _BLOCK_SECONDS), F.struct(*SNAPSHOT)
+    ranges = broadcast_if_small(task_ranges(snapshots, work, block, snapshot))
+    in_range = (block == F.col("block")) & snapshot.between(F.col("first"), F.col("last"))
+    return [levels.join(ranges, in_range, "left").select(*LEVEL, "size", "task") for levels in sides]

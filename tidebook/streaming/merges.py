@@ -43,15 +43,17 @@ def replace_rows(table: Table, load: Load, rows: DataFrame, keys: Sequence[str])
     table.merge(load, rows, combine)
 
 
-def unseen(rows: DataFrame, stored: DataFrame, work: Workload, order: Sequence[str]) -> DataFrame:
+def unseen(rows: DataFrame, stored: DataFrame, work: Workload, order: Sequence[str] = ()) -> DataFrame:
     """The distinct ``rows`` that are not among the ``stored`` ones, each task with a range of the columns ``order``.
 
     One aggregation does both. It follows the shuffle, so that it holds no more than one range at a time.
+    Without an ``order``, each row of both inputs names its ``task``, and Spark need not sample them for ranges.
     """
     old = stored.select(*rows.columns, F.lit(True).alias("seen"))
     new = (rows.distinct() if work.lopsided else rows).withColumn("seen", F.lit(False))
-    both = new.unionByName(old).repartitionByRange(work.tasks, *order)
-    return both.groupBy(*rows.columns).agg(F.bool_or("seen").alias("seen")).where("NOT seen").drop("seen")
+    both = new.unionByName(old)
+    dealt = both.repartitionByRange(work.tasks, *order) if order else both.repartitionById(work.tasks, "task")
+    return dealt.groupBy(*rows.columns).agg(F.bool_or("seen").alias("seen")).where("NOT seen").drop("seen")
 
 
 def change_table(table: Table) -> Table:
