@@ -3,6 +3,8 @@
 import random
 import re
 from collections import Counter
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -90,6 +92,27 @@ def test_a_batch_of_levels_is_read_once_to_count_it_and_once_to_store_it(spark,
     assert bag(table.read(), *columns) == Counter({tuple(row[name] for name in columns) for row in first + second})
 
 
+def test_levels_are_compared_without_reading_other_columns_or_hours_that_have_no_repeat(spark, monkeypatch, tmp_path):
+    hours_read, unseen = [], dedup.unseen
+
+    def listing(rows, stored, *arguments):
+        hours_read.append(len({Path(file).parent for file in stored.inputFiles()}))
+        return unseen(rows, stored, *arguments)
+
+    monkeypatch.setattr(dedup, "unseen", listing)
+    inbox = Table(spark, str(tmp_path / "inbox"), schemas.POLLED_BOOK)
+    table = dedup.level_table(spark, str(tmp_path / "levels"))
+    for rows in (ladders(0, 3_600, 7_200), ladders(0, 3_610, 7_210)):
+        inbox.append(book(spark, rows))
+        query = dedup.stream_distinct_levels(silver_book(inbox.read_stream()), table)
+        query.awaitTermination()
+    assert hours_read == [0, 1]
+    assert table.read().count() == 100
+    with redirect_stdout(StringIO()) as plan:
+        query.explain()
+    assert "book_time" in plan.getvalue() and not re.search("landed_at|notional_value", plan.getvalue())
+
+
 def test_ranges_divide_a_crowded_block_among_tasks_and_put_quiet_blocks_together(spark, monkeypatch):
     monkeypatch.setattr(session, "ROWS_PER_TASK", 1_000)
     counts = [(0, 0, 400), *((1, key, 4) for key in range(525)), (2, 0, 250), (3, 0, 250)]

@@ -60,19 +60,19 @@ def stream_distinct_levels(silver: DataFrame, table: Table, every_seconds: int |
     """Store each distinct snapshot, side, price and size once, whichever polls delivered it."""
     hour = epoch_hour("book_time").alias("epoch_hour")
 
-    def store(load: Load, batch: DataFrame) -> None:
+    def store(load: Load, levels: DataFrame) -> None:
         table.recover()
-        levels = timed(batch).select(*LEVEL, "size")
         with cached(levels.groupBy(*SNAPSHOT).count()) as snapshots:
-            # Of the stored hours, only the few snapshots that this batch delivers again reach the shuffle.
-            hours = table.read_partitions(snapshots.select(hour))
-            again = hours.select(*SNAPSHOT).distinct().join(snapshots.select(*SNAPSHOT), list(SNAPSHOT))
-            stored = hours.join(broadcast_if_small(again), list(SNAPSHOT), "left_semi")
+            known = table.read_partitions(snapshots.select(hour)).select(*SNAPSHOT).distinct()
+            again = broadcast_if_small(known.join(snapshots.select(*SNAPSHOT), list(SNAPSHOT)))
+            # Few snapshots are delivered again. Only their hours are read in full, and only they reach the shuffle.
+            stored = table.read_partitions(again.select(hour)).join(again, list(SNAPSHOT), "left_semi")
             work = size_up(snapshots)
             new = unseen(*_with_tasks([levels, stored], snapshots, work), work)
             table.append_once(load, with_notional(new).select("*", hour), arranged=True)
 
-    return for_each_batch(silver, table, store, every_seconds)
+    # From inside a batch, no choice of columns would reach the scan.
+    return for_each_batch(timed(silver).select(*LEVEL, "size"), table, store, every_seconds)
 
 
 def stream_trades(ticks: DataFrame, table: Table, every_seconds: int | None = None) -> StreamingQuery:
