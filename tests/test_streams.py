@@ -1,6 +1,7 @@
 """The streaming jobs under late rows, repeats and stops. Every job is started anew after each delivery."""
 
 from collections.abc import Callable
+from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
@@ -9,10 +10,10 @@ from pyspark.sql import DataFrame
 from tests.builders import at, bag, data_files, frame, in_order, level, tick
 from tests.failures import stopped_after, stopped_at
 from tidebook import schemas
-from tidebook.operators.silver import ANY_MARKET_RULES, silver_book
+from tidebook.operators.silver import ANY_MARKET_RULES, silver_book, with_notional
 from tidebook.sources.journal import Journal
 from tidebook.sources.table import Table
-from tidebook.streaming import boards, dedup, gold, intent, monitor, whales
+from tidebook.streaming import boards, dedup, gold, intent, monitor, runner, whales
 from tidebook.streaming.merges import change_table
 from tidebook.streaming.runner import wait_for_all
 
@@ -77,6 +78,37 @@ def test_bounded_windows_set_late_rows_aside_and_release_old_state(spark, books,
     assert bag(set_aside.read(), "book_time")[at(5),] == 1
 
 
+def test_bounded_windows_cache_only_totals_and_rows_in_doubt(spark, books, path, tmp_path, monkeypatch):
+    windows, set_aside = gold.window_table(spark, path), gold.set_aside_table(spark, str(tmp_path / "late"))
+    held, cached = [], runner.cached
+
+    @contextmanager
+    def counting(rows: DataFrame):
+        with cached(rows):
+            held.append(rows.count())
+            yield rows
+
+    monkeypatch.setattr(runner, "cached", counting)
+    # This puts the watermark at 15 seconds, within a window that is still open.
+    first = [*[level(1_245, "buy", 1, 1)] * 100, *[level(None, "buy", 1, 1)] * 2]
+    gold.stream_bounded_windows(books.after(*first), windows, set_aside).awaitTermination()
+    assert held[0] == 3
+
+    around_it = [level(second, "buy", 1, 1) for second in (-1, -1, 0, 15, 15.001)]
+    with stopped_after(Journal, "finish"):
+        gold.stream_bounded_windows(books.after(*around_it), windows, set_aside).awaitTermination()
+    gold.stream_bounded_windows(books.after(), windows, set_aside).awaitTermination()
+    assert sorted(in_order(windows.read(), "window_start", "total_buy_notional")) == [(at(0), 3), (at(1_230), 100)]
+    assert bag(set_aside.read(), "book_time") == {(None,): 2, (at(-1),): 2}
+
+
+def test_bounded_windows_set_aside_a_timely_row_without_a_symbol(spark, books, path, tmp_path):
+    windows, set_aside = gold.window_table(spark, path), gold.set_aside_table(spark, str(tmp_path / "late"))
+    unchecked = Inbox(books.table, with_notional).after(level(0, "buy", 1, 1, None), level(0, "buy", 1, 1, ""))
+    gold.stream_bounded_windows(unchecked, windows, set_aside).awaitTermination()
+    assert in_order(set_aside.read(), "symbol") == [(None,)]
+
+
 def test_windows_from_spark_state_survive_a_repeated_batch(spark, books, path):
     table = gold.window_table(spark, path)
     gold.stream_window_state(books.after(whale(0), whale(30 * DAY)), table).awaitTermination()

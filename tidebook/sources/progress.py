Keep only rows in doubt in stream_gold_bounded_lateness

Symptom: To find the few rows to set aside, each batch was cached whole, read back three times and shuffled for a join.
Evidence: With 11.6 million book rows, the cache held about 200 MB a batch. The query read 1,834 MB from files and cache and shuffled 127 MB, to set aside 94,981 rows.
Fix: Timely rows ahead of the batch's watermark are sure to be counted, so they are left out before the cache. The same join decides about the others.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1409 -> 1170 s, shuffle 1.23 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 21.05 -> 3.51 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 4616 -> 3685 s, shuffle 7.30 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 110.62 -> 20.66 GB, longest task 18 -> 19 s, peak JVM execution memory of a task 269 -> 151 MB; with hot keys, at 1 GB of input CPU 1383 -> 1086 s, shuffle 1.23 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 21.12 -> 3.58 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -40,6 +40,11 @@ class Progress:
             return last
         return json.loads((self.checkpoint / "offsets" / str(last)).read_text().splitlines()[-1])["logOffset"]
 
+    def watermark(self, batch: int) -> int:
+        """The watermark of a ``batch`` that has begun, in milliseconds since the epoch. No later time is late in it."""
+        _, settings, *_ = (self.checkpoint / "offsets" / str(batch)).read_text().splitlines()
+        return json.loads(settings)["batchWatermarkMs"]
+
     def files(self, spark: SparkSession) -> DataFrame:
         """The ``path`` of each file that has been chosen, and whether its batch is ``committed``."""
         logs = [(self.checkpoint / "sources" / "0").path] if self.planned() >= 0 else []

@@ -105,6 +105,10 @@ def stream_bounded_windows(
     watermark = f"{2 * tolerance_seconds + WINDOW_SECONDS} seconds"
     totals = _running_totals(silver.where(timely).withWatermark("book_time", watermark))
 
+    def needed(load: Load) -> Column:
+        # A timely row ahead of the watermark is sure to be counted. That leaves the totals and the rows in doubt.
+        return F.isnull("timely_at") | (F.unix_millis("timely_at") <= table.progress.watermark(load.number))
+
     def store(load: Load, batch: DataFrame) -> None:
         changed, rows = (batch.where(F.isnotnull(part)).select(f"{part}.*") for part in ("total", "row"))
         replace_rows(table, load, window_rows(changed), WINDOW_KEYS)
@@ -112,10 +116,10 @@ def stream_bounded_windows(
         placed = rows.withColumn("window_start", F.when(timely, window_of("book_time")))
         set_aside.append_once(load, placed.join(changed, list(WINDOW_KEYS), "left_anti"))
 
-    both = totals.selectExpr("struct(*) AS total").unionByName(
-        silver.select(F.struct(*set_aside.schema).alias("row")), allowMissingColumns=True
-    )
-    return for_each_update(both, table, store, every_seconds)
+    timely_at = F.when(timely & F.isnotnull("symbol"), F.col("book_time")).alias("timely_at")
+    arrivals = silver.select(F.struct(*set_aside.schema).alias("row"), timely_at)
+    both = totals.selectExpr("struct(*) AS total").unionByName(arrivals, allowMissingColumns=True)
+    return for_each_update(both, table, store, every_seconds, needed)
 
 
 def _running_totals(silver: DataFrame) -> DataFrame:

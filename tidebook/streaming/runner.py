@@ -6,7 +6,7 @@ Every job takes ``every_seconds``. With a number it runs until it is stopped, at
 
 from collections.abc import Callable, Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tidebook.session import cached
@@ -39,14 +39,23 @@ def append_stream(rows: DataFrame, table: Table, every_seconds: int | None = Non
     return for_each_batch(rows, table, table.append_once, every_seconds)
 
 
-def for_each_update(rows: DataFrame, table: Table, store: Store, every_seconds: int | None = None) -> StreamingQuery:
-    """Like ``for_each_batch``, for the changed rows of an aggregation in Spark's state store."""
+def for_each_update(
+    rows: DataFrame,
+    table: Table,
+    store: Store,
+    every_seconds: int | None = None,
+    needed: Callable[[Load], Column] | None = None,
+) -> StreamingQuery:
+    """Like ``for_each_batch``, for the changed rows of an aggregation in Spark's state store.
+
+    A batch is cached while it is stored. ``needed`` may give a condition for the only rows that ``store`` wants.
+    """
 
     def compute_and_store(load: Load, batch: DataFrame) -> None:
-        with cached(batch):
+        with cached(batch.where(needed(load)) if needed else batch) as kept:
             # Spark saves its state only as a batch is computed, so even one that the table has taken must be.
-            batch.count()
-            store(load, batch)
+            kept.count()
+            store(load, kept)
 
     return for_each_batch(rows, table, compute_and_store, every_seconds)
 
