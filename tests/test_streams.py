@@ -109,6 +109,23 @@ def test_bounded_windows_set_aside_a_timely_row_without_a_symbol(spark, books, p
     assert in_order(set_aside.read(), "symbol") == [(None,)]
 
 
+def test_a_batch_that_only_releases_windows_gets_its_receipts_and_is_not_stored(spark, books, tmp_path, monkeypatch):
+    tables = gold.window_table(spark, str(tmp_path / "windows")), gold.set_aside_table(spark, str(tmp_path / "late"))
+    merged, replace_rows = [], gold.replace_rows
+
+    def noting(table, load, *arguments):
+        merged.append(load.number)
+        replace_rows(table, load, *arguments)
+
+    monkeypatch.setattr(gold, "replace_rows", noting)
+    for second in (0, DAY):
+        gold.stream_bounded_windows(books.after(whale(second)), *tables).awaitTermination()
+    assert merged == [0, 2]
+    assert [table.read().count() for table in tables] == [2, 0]
+    for table in tables:
+        assert [receipt.name for receipt in (table.journal.folder / "from-stream").children()] == ["0_3"]
+
+
 def test_windows_from_spark_state_survive_a_repeated_batch(spark, books, path):
     table = gold.window_table(spark, path)
     gold.stream_window_state(books.after(whale(0), whale(30 * DAY)), table).awaitTermination()

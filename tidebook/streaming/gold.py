@@ -119,7 +119,7 @@ def stream_bounded_windows(
     timely_at = F.when(timely & F.isnotnull("symbol"), F.col("book_time")).alias("timely_at")
     arrivals = silver.select(F.struct(*set_aside.schema).alias("row"), timely_at)
     both = totals.selectExpr("struct(*) AS total").unionByName(arrivals, allowMissingColumns=True)
-    return for_each_update(both, table, store, every_seconds, needed)
+    return for_each_update(both, table, store, every_seconds, needed, also=[set_aside])
 
 
 def _running_totals(silver: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ Every job takes ``every_seconds``. With a number it runs until it is stopped, at
 ``None`` it works off what has arrived and ends; started again, it goes on from its stored progress.
 """
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -45,17 +45,23 @@ def for_each_update(
     store: Store,
     every_seconds: int | None = None,
     needed: Callable[[Load], Column] | None = None,
+    also: Sequence[Table] = (),
 ) -> StreamingQuery:
     """Like ``for_each_batch``, for the changed rows of an aggregation in Spark's state store.
 
     A batch is cached while it is stored. ``needed`` may give a condition for the only rows that ``store`` wants.
+    A batch without rows, such as Spark runs to release state, only gets its receipts: from ``table``, and from the
+    tables that ``store`` ``also`` writes.
     """
 
     def compute_and_store(load: Load, batch: DataFrame) -> None:
         with cached(batch.where(needed(load)) if needed else batch) as kept:
             # Spark saves its state only as a batch is computed, so even one that the table has taken must be.
-            kept.count()
-            store(load, kept)
+            if kept.count():
+                store(load, kept)
+            else:
+                for written in (table, *also):
+                    written.journal.pass_over(load)
 
     return for_each_batch(rows, table, compute_and_store, every_seconds)
 
